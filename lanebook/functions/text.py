@@ -13,9 +13,14 @@ _WHITE_SPACE_CODES = (
 WHITE_SPACE = "".join(map(chr, _WHITE_SPACE_CODES))
 
 
+def quoted(name: str) -> str:
+    """A column name as a Spark SQL identifier."""
+    return "`" + name.replace("`", "``") + "`"
+
+
 def named(name: str) -> Column:
     """The column with exactly this name, even if the name holds dots or backticks."""
-    return F.col("`" + name.replace("`", "``") + "`")
+    return F.expr(quoted(name))
 
 
 def is_blank(cell: Column) -> Column:

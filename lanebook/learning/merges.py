@@ -1,6 +1,6 @@
 """Learning from accepted recipes which further spellings are likely variants of each other."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -8,97 +8,113 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanebook.functions.spelling import fold, ngram_key, token_key
+from lanebook.functions.text import named
 from lanebook.operators.joins import lookup_join
-from lanebook.operators.shares import count_by, most_frequent
-from lanebook.operators.spellings import KeyFunction, cluster_spellings, one_edit_pairs
-from lanebook.runtime.parallel import together
+from lanebook.operators.shares import count_by, dominant_value, most_frequent
+from lanebook.operators.spellings import one_edit_pairs
 from lanebook.runtime.scratch import materialise
 
-PAIR = ("column_name", "rare", "common", "n_rare", "n_common")
+_SPELLING = ["column_name", "spelling"]
+_PAIR = ["column_name", "rare", "common"]
 
-_MIN_TYPO_LENGTH = 3
+# Ways of looking at a spelling. Whether a pair agrees in each is what the model mostly sees.
+_VIEWS = ("token_key", "bigram_key", "digits", "letters", "context")
 
+_MIN_TYPO_LENGTH = 3
 
-def candidate_pairs(counts: DataFrame) -> DataFrame:
-    """Spellings beside a commoner one that is one typo away or leads their key cluster.
 
-    A cluster's members are paired with its leader only, never with each other.
-    """
-    counts = materialise(counts)
-
-    def with_leader(key: KeyFunction) -> DataFrame:
-        members = cluster_spellings(counts, key).where(F.col("spelling") != F.col("proposal"))
-        leaders = counts.toDF("column_name", "proposal", "n_common")
-        led = lookup_join(members, leaders, ["column_name", "proposal"])
-        return led.select("column_name", "spelling", "proposal", "n", "n_common").toDF(*PAIR)
-
-    typos, by_tokens, by_bigrams = together(
-        counts.sparkSession,
-        lambda: one_edit_pairs(counts, _MIN_TYPO_LENGTH),
-        lambda: with_leader(token_key),
-        lambda: with_leader(ngram_key),
-    )
-    return by_tokens.unionByName(by_bigrams).unionByName(typos).distinct()
+def propose_merges(df: DataFrame, context_of: Mapping[str, str], rules: DataFrame) -> DataFrame:
+    """The candidate pairs on which the accepted rules are silent, each with its ``score``."""
+    pairs = materialise(candidate_pairs(describe_spellings(df, context_of, rules)))
+    decided = F.col("merged").isNotNull()
+    return score_pairs(pairs.where(decided), pairs.where(~decided)).drop("merged", "evidence")
 
 
-def label_pairs(pairs: DataFrame, rules: DataFrame) -> DataFrame:
-    """Add ``merged``: whether accepted ``edit_rules`` give both spellings the same target.
+def describe_spellings(df: DataFrame, context_of: Mapping[str, str], rules: DataFrame) -> DataFrame:
+    """Each spelling of some columns with its rows ``n``, its views and its accepted ``target``.
 
-    It is null unless the rules know both, as a spelling or as a target. Edit lists are never
-    complete, so silence is not a refusal.
+    ``context_of`` names, for each column, another on which true variants agree, as those of a
+    model do on its make. ``rules`` are the ``edit_rules`` of recipes that people have accepted.
     """
+    cells = (
+        F.struct(
+            F.lit(name).alias("column_name"),
+            named(name).alias("spelling"),
+            named(context).alias("context"),
+        )
+        for name, context in context_of.items()
+    )
+    seen = df.select(F.inline(F.array(*cells))).dropna(subset="spelling")
+    spellings = dominant_value(count_by(seen, *seen.columns), _SPELLING, "context").drop("n_top")
+
     mentions = rules.dropna(subset=["from_value", "to_value"]).select(
         F.col("header_name").alias("column_name"),
         F.explode(F.array("from_value", "to_value")).alias("spelling"),
-        "to_value",
+        F.col("to_value").alias("target"),
     )
-    votes = count_by(mentions, "column_name", "spelling", "to_value")
-    targets = materialise(votes.groupBy("column_name", "spelling").agg(most_frequent("to_value").alias("target")))
-    for side in ("rare", "common"):
-        known = targets.toDF("column_name", side, f"{side}_target")
-        pairs = lookup_join(pairs, known, ["column_name", side], "left")
-    return pairs.select(*PAIR, (F.col("rare_target") == F.col("common_target")).alias("merged"))
+    targets = dominant_value(count_by(mentions, *mentions.columns), _SPELLING, "target")
 
+    folded = F.col("folded")
+    views = {
+        "token_key": token_key(folded),
+        "bigram_key": ngram_key(folded),
+        "digits": F.regexp_replace(folded, r"\P{Nd}", ""),
+        "letters": F.regexp_replace(folded, r"\P{L}", ""),
+    }
+    described = spellings.withColumn("folded", fold(F.col("spelling"))).withColumns(views)
+    return materialise(described.join(targets.select(*_SPELLING, "target"), _SPELLING, "left"))
 
-def score_pairs(examples: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add ``score``, the probability of a merge under a logistic model of labelled ``examples``."""
-    labelled = _with_features(examples).select(F.col("merged").cast("double").alias("label"), "x")
-    # One featureless example of each answer keeps the fit defined when an answer never occurs.
-    smoothing = examples.sparkSession.range(0, 2, 1, 1).select(
-        F.col("id").cast("double").alias("label"), F.lit([0.0] * len(_features())).alias("x")
-    )
-    training = labelled.unionByName(smoothing).withColumn("features", array_to_vector("x"))
-    model = LogisticRegression(regParam=0.001, maxIter=25).fit(training)
-    scored = model.transform(_with_features(pairs).withColumn("features", array_to_vector("x")))
-    return scored.select(*pairs.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
+def candidate_pairs(spellings: DataFrame) -> DataFrame:
+    """Each spelling beside a commoner one that is one typo away or leads its key cluster.
 
-def propose_merges(counts: DataFrame, rules: DataFrame) -> DataFrame:
-    """The candidate pairs on which the accepted rules are silent, each with its ``score``."""
-    pairs = materialise(label_pairs(candidate_pairs(counts), rules))
-    decided = F.col("merged").isNotNull()
-    return score_pairs(pairs.where(decided), pairs.where(~decided).drop("merged"))
-
+    A cluster's members are paired with its leader only, never with each other. ``merged`` tells
+    whether the rules give both the same target. It is null unless they know both spellings: edit
+    lists are never complete, so silence is not a refusal.
+    """
+    keys = spellings.unpivot([*_SPELLING, "n"], ["token_key", "bigram_key"], "view", "key").dropna()
+    cluster = ["column_name", "view", "key"]
+    leaders = keys.groupBy(*cluster).agg(
+        most_frequent("spelling").alias("common"), F.count("*").alias("size")
+    )
+    led = lookup_join(keys, materialise(leaders.where(F.col("size") > 1)), cluster)
+    clustered = led.withColumnRenamed("spelling", "rare").where(F.col("rare") != F.col("common"))
+    typos = one_edit_pairs(spellings.select(*_SPELLING, "n"), _MIN_TYPO_LENGTH)
 
-def _with_features(pairs: DataFrame) -> DataFrame:
-    folded = pairs.withColumns({f"{side}_folded": fold(F.col(side)) for side in ("rare", "common")})
-    return folded.withColumn("x", F.array(*(feature.cast("double") for feature in _features())))
+    pairs = materialise(clustered.select(*_PAIR).union(typos.select(*_PAIR)).distinct())
+    described = spellings.select(*_SPELLING, F.struct("n", "target", *_VIEWS))
+    for side in ("rare", "common"):
+        key = ["column_name", side]
+        pairs = lookup_join(pairs, described.toDF(*key, f"of_{side}"), key)
+    rare, common = F.col("of_rare"), F.col("of_common")
+    return pairs.select(
+        *_PAIR,
+        rare["n"].alias("n_rare"),
+        common["n"].alias("n_common"),
+        (rare["target"] == common["target"]).alias("merged"),
+        F.array(*(clue.cast("double") for clue in _clues())).alias("evidence"),
+    )
 
 
-def _features() -> list[Column]:
-    rare, common = F.col("rare_folded"), F.col("common_folded")
+def score_pairs(examples: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add ``score``, the probability of a merge under a logistic model of decided ``examples``."""
+    # One example of each answer, without evidence, keeps the fit defined if an answer never occurs.
+    smoothing = examples.sparkSession.range(0, 2, 1, 1).select("id", F.lit([0.0] * len(_clues())))
+    training = examples.select(F.col("merged").cast("double"), "evidence").union(smoothing)
+    features = array_to_vector(F.col("evidence"))
+    regression = LogisticRegression(labelCol="merged", regParam=0.001, maxIter=20)
+    model = regression.fit(training.withColumn("features", features))
+    scored = model.transform(pairs.withColumn("features", features))
+    return scored.select(*pairs.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
-    def same(view: KeyFunction) -> Column:
-        return view(rare).eqNullSafe(view(common))
 
+def _clues() -> list[Column]:
+    rare, common = F.col("of_rare"), F.col("of_common")
     return [
-        same(token_key),
-        same(ngram_key),
-        same(lambda text: F.regexp_replace(text, r"\P{Nd}", "")),
-        same(lambda text: F.regexp_replace(text, r"\P{L}", "")),
+        *(rare[view].eqNullSafe(common[view]) for view in _VIEWS),
         F.length("rare") > F.length("common"),
         F.length("rare") < F.length("common"),
-        F.log1p(F.length(common)),
-        F.log("n_rare"),
-        F.log(F.col("n_common") / F.col("n_rare")),
+        F.log1p(F.length("common")),
+        F.log(rare["n"]),
+        F.log(common["n"] / rare["n"]),
     ]

@@ -1,6 +1,6 @@
 """How likely a vehicle is to fail, given what is known before its inspection."""
 
-from pyspark.ml import Pipeline, PipelineModel
+from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import FeatureHasher
 from pyspark.ml.functions import vector_to_array
@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanebook.plans.records import failed, vehicle_age
+from lanebook.runtime.parallel import on_all_cores
 from lanebook.runtime.scratch import materialise, staging_area
 
 _CATEGORICAL = ("category", "make", "model", "kind", "station_code", "employee_id")
@@ -22,26 +23,28 @@ _LEAST_RISK = 1e-6
 
 
 def train_risk_model(records: DataFrame, path: str) -> None:
-    """Fit a logistic regression on the records with a decision, and save it at ``path``."""
+    """Fit a logistic regression on the records with a decision, and save it at a new ``path``."""
     spark = records.sparkSession
     features = _features()
-    examples = records.dropna(subset="decision").select(
+    judged = on_all_cores(records).dropna(subset="decision")
+    examples = judged.select(
         failed().cast("double").alias("label"), *(value.alias(n) for n, value in features.items())
     )
     # One featureless pass and one such failure keep the fit defined when an outcome never occurs.
     smoothing = spark.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("label"))
+    hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_SLOTS)
+    hashed = hasher.transform(examples.unionByName(smoothing, allowMissingColumns=True))
     with staging_area(spark):
-        training = materialise(examples.unionByName(smoothing, allowMissingColumns=True))
-        hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_SLOTS)
+        training = materialise(hashed.select("label", "features"))
         regression = LogisticRegression(
-            regParam=_PRIOR_PRECISION / training.count(), standardization=False, maxIter=40
+            regParam=_PRIOR_PRECISION / training.count(), standardization=False, maxIter=20
         )
-        Pipeline(stages=[hasher, regression]).fit(training).write().overwrite().save(path)
+        PipelineModel([hasher, regression.fit(training)]).save(path)
 
 
 def score_risk(records: DataFrame, path: str) -> DataFrame:
     """Add ``risk``, the probability of failing under the saved model, strictly between 0 and 1."""
-    scored = PipelineModel.load(path).transform(records.withColumns(_features()))
+    scored = PipelineModel.load(path).transform(on_all_cores(records).withColumns(_features()))
     probability = vector_to_array(F.col("probability"))[1]
     risk = F.least(F.greatest(probability, F.lit(_LEAST_RISK)), F.lit(1 - _LEAST_RISK))
     return scored.select(*records.columns, risk.alias("risk"))

@@ -42,10 +42,26 @@ def with_generated_key(values: DataFrame, key: str, start: int = 1) -> DataFrame
     return number_rows(values, key, ["first_seen", *others], start).drop("first_seen")
 
 
+def with_stored_key(values: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Give distinct rows the smallest ``key`` among their ``n_copies`` equals in ``table``.
+
+    Nulls are equal, and the key is null for a row that is not stored. One aggregation over both
+    inputs does the work of de-duplicating the table and of joining to it.
+    """
+    compared = [name for name in table.columns if name != key]
+    groups = values.unionByName(table, allowMissingColumns=True).groupBy(*compared)
+    matched = groups.agg(
+        F.min("first_seen").alias("first_seen"),
+        F.min(key).alias(key),
+        F.count(key).alias("n_copies"),
+    )
+    return matched.where(F.col("first_seen").isNotNull())
+
+
 def redirects(table: DataFrame, kept: DataFrame, key: str) -> DataFrame:
     """Each superseded ``key`` of ``table`` with ``kept_id``, the key of its surviving copy.
 
-    ``kept`` is a stored result of ``drop_repeats(table, key)``, or the part of it that matters.
+    ``kept`` is a stored result of ``drop_repeats`` or ``with_stored_key`` on that table.
     """
     values = [name for name in table.columns if name != key]
     repeated = kept.where(F.col("n_copies") > 1).select(*values, F.col(key).alias("kept_id"))

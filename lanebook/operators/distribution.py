@@ -76,6 +76,7 @@ def histogram(df: DataFrame, column: str, bins: int) -> DataFrame:
     chosen = left + (value > low + (left + 0.5) * width).cast("int")
     counts = count_by(values, chosen.cast("int").alias("bin_no"))
     all_bins = df.sparkSession.range(0, bins, 1, 1).select(F.col("id").cast("int").alias("bin_no"))
+    # The broadcast side has one row per bin at most.
     return all_bins.join(F.broadcast(counts), "bin_no", "left").select(
         "bin_no",
         (low + (bin_no - 0.5) * width).alias("lower_edge"),
@@ -113,8 +114,8 @@ def _coarsened(values: DataFrame, count: int, probabilities: Sequence[float]) ->
     The mapping keeps the order, so the values at the wanted positions stay the same.
     """
     margin = 3 * _SKETCH_ERROR + 2 / count
-    around = [min(max(p + side, 0), 1) for p in sorted(probabilities) for side in (-margin, margin)]
-    edges = values.approxQuantile("value", around, _SKETCH_ERROR)
+    around = [p + side for p in sorted(probabilities) for side in (-margin, margin)]
+    edges = values.approxQuantile("value", [min(max(p, 0.0), 1.0) for p in around], _SKETCH_ERROR)
     value, coarse = F.col("value"), F.lit(edges[0])
     for low, high in zip(edges[::2], edges[1::2], strict=True):
         coarse = F.when(value >= low, F.least(value, F.lit(high))).otherwise(coarse)

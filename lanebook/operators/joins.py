@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
-from lanebook.functions.text import named
+from lanebook.functions.text import named, quoted
 
 BROADCAST_LIMIT_SETTING = "spark.lanebook.broadcastLimitBytes"
 DEFAULT_BROADCAST_LIMIT = 32 * 1024 * 1024
@@ -33,11 +33,9 @@ def join_on(
     unique on both sides, and ``lookup_join`` elsewhere.
     """
     other = {key: f"_right_{key}" for key in keys}
-    matches = [
-        named(key).eqNullSafe(named(other[key])) if null_safe else named(key) == named(other[key])
-        for key in keys
-    ]
-    return left.join(right.withColumnsRenamed(other), matches, how).drop(*other.values())
+    equals = "<=>" if null_safe else "="
+    match = F.expr(" AND ".join(f"{quoted(key)} {equals} {quoted(other[key])}" for key in keys))
+    return left.join(right.withColumnsRenamed(other), match, how).drop(*other.values())
 
 
 def lookup_join(
@@ -74,11 +72,13 @@ def lookup_join(
 
 def measure_bytes(df: DataFrame) -> int:
     """The uncompressed size of ``df``, counted from its rows rather than estimated from files."""
-    size = F.lit(CELL_BYTES * (len(df.columns) + 1)).cast("long")
-    for field in df.schema:
-        if isinstance(field.dataType, _VARIABLE_WIDTH):
-            size += F.coalesce(F.octet_length(named(field.name).cast("string")), F.lit(0))
-    return df.agg(F.sum(size)).first()[0] or 0
+    sizes = [
+        f"coalesce(octet_length(string({quoted(field.name)})), 0)"
+        for field in df.schema
+        if isinstance(field.dataType, _VARIABLE_WIDTH)
+    ]
+    row_size = " + ".join([f"{CELL_BYTES * (len(df.columns) + 1)}L", *sizes])
+    return df.selectExpr(f"sum({row_size})").collect()[0][0] or 0
 
 
 def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:

@@ -18,7 +18,7 @@ from lanebook.runtime.scratch import materialise
 Order = Sequence[Column | str]
 
 # monotonically_increasing_id() keeps the row's index within its partition in this many low bits.
-_ROW_BITS = 33
+ROW_BITS = 33
 
 
 def largest_first(measure: str, *tie_breaks: str) -> list[Column]:
@@ -31,6 +31,11 @@ def smallest_first(*names: str) -> list[Column]:
     return [F.asc_nulls_last(name) for name in names]
 
 
+def row_in_partition() -> Column:
+    """A row's index within its task, from 0."""
+    return F.monotonically_increasing_id() % (1 << ROW_BITS)
+
+
 def number_rows(df: DataFrame, name: str, order_by: Order, start: int = 1) -> DataFrame:
     """Put a column ``name`` in front that numbers the rows from ``start`` without gaps."""
     sliced = _sorted_slices(df, order_by)
@@ -90,10 +95,8 @@ def with_successor(df: DataFrame, key: str, order_by: Order, where: Column) -> D
 
 
 def _sorted_slices(df: DataFrame, order_by: Order) -> DataFrame:
-    placed = df.orderBy(*order_by).withColumn("_place", F.monotonically_increasing_id())
-    place = F.col("_place")
-    parts = {"_slice": F.shiftright(place, _ROW_BITS).cast("int"), "_row": place % (1 << _ROW_BITS)}
-    return materialise(placed.withColumns(parts).drop("_place"))
+    place = {"_slice": F.spark_partition_id(), "_row": row_in_partition()}
+    return materialise(df.orderBy(*order_by).withColumns(place))
 
 
 def _totals_before_slices(sliced: DataFrame, amounts: Mapping[str, Column]) -> dict[str, list[int]]:

@@ -1,10 +1,11 @@
 """Pairs of large sets that have members in common."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanebook.operators.joins import lookup_join
-from lanebook.operators.shares import count_by
+from lanebook.operators.shares import count_by, roll_up
+from lanebook.runtime.parallel import together
 from lanebook.runtime.scratch import materialise
 
 # A member of more sets than this is widespread. The value affects the work, never the result.
@@ -28,49 +29,52 @@ def similar_sets(
     members are only counted for pairs that are candidates anyway: those with an ordinary member
     in common, and those whose widespread members alone could reach the threshold.
     """
-    memberships = df.select(F.col(owner).alias("owner"), F.col(member).alias("member"))
-    distinct = materialise(memberships.dropna().distinct())
-    sizes = count_by(distinct, "owner").where(F.col("n") > size_above).toDF("owner", "size")
-    sized = lookup_join(distinct, materialise(sizes), ["owner"])
-    reach = count_by(sized, "member").where(F.col("n") > 1).toDF("member", "n_owners")
-    shared = materialise(lookup_join(sized, materialise(reach), ["member"]))
-
-    ordinary = shared.where(F.col("n_owners") <= widespread_above)
-    widespread = shared.where(F.col("n_owners") > widespread_above)
-    counted = _pairs(ordinary, weight=1).unionByName(
-        _pairs(_able_to_match_alone(widespread, min_overlap, size_above), weight=0)
+    pairs = df.select(F.col(owner).alias("owner"), F.col(member).alias("member"))
+    memberships = materialise(pairs.dropna().distinct())
+    sizes, reach = together(
+        df.sparkSession,
+        lambda: _counted(memberships, "owner", "size", above=size_above),
+        lambda: _counted(memberships, "member", "n_sets", above=1),
     )
-    candidates = materialise(counted.groupBy("a", "b", "sizes").agg(F.sum("n").alias("n")))
+    shared = materialise(lookup_join(memberships, reach, ["member"]))
+    is_widespread = F.col("n_sets") > widespread_above
+    loads = shared.groupBy("owner").agg(F.count_if(is_widespread).alias("n_widespread"))
+    sets = sizes.join(loads, "owner").select("owner", F.struct("*").alias("set"))
+    described = lookup_join(shared, materialise(sets), ["owner"])
+    ordinary, widespread = described.where(~is_widespread), described.where(is_widespread)
 
-    common = candidates.unionByName(_widespread_in_common(candidates, widespread))
-    n = F.sum("n")
-    overlaps = common.groupBy("a", "b", "sizes").agg((n / (F.col("sizes") - n)).alias("overlap"))
-    return overlaps.where(F.col("overlap") >= min_overlap).drop("sizes")
+    # At best a set shares all its widespread members with a partner that has hardly any others.
+    own = F.col("set.n_widespread")
+    best_alone = own / (F.col("set.size") + F.greatest(size_above + 1 - own, F.lit(0)))
+    met = _pairs(ordinary, weight=1).union(_pairs(widespread.where(best_alone >= min_overlap), 0))
+    at_most = F.col("n") + F.least("a.n_widespread", "b.n_widespread")
+    candidates = materialise(roll_up(met, "a", "b").where(_jaccard(at_most) >= min_overlap))
 
+    common = roll_up(candidates.union(_members_in_common(candidates, widespread)), "a", "b")
+    overlaps = common.select("a.owner", "b.owner", _jaccard(F.col("n"))).toDF("a", "b", "overlap")
+    return overlaps.where(F.col("overlap") >= min_overlap)
 
-def _pairs(memberships: DataFrame, weight: int) -> DataFrame:
-    left = memberships.select("member", "owner", "size").toDF("member", "a", "size_a")
-    right = memberships.select("member", "owner", "size").toDF("member", "b", "size_b")
-    met = left.join(right, "member").where(F.col("a") < F.col("b"))
-    sizes = (F.col("size_a") + F.col("size_b")).alias("sizes")
-    return met.select("a", "b", sizes, F.lit(weight).cast("long").alias("n"))
 
+def _counted(memberships: DataFrame, key: str, name: str, above: int) -> DataFrame:
+    return materialise(count_by(memberships, key).where(F.col("n") > above).toDF(key, name))
 
-def _able_to_match_alone(widespread: DataFrame, min_overlap: float, size_above: int) -> DataFrame:
-    """The rows of the sets that could reach the threshold on widespread members only.
 
-    With w such members, a set shares at most w with another, whose own size exceeds
-    ``size_above``. That bounds their overlap from above.
-    """
-    owned = count_by(widespread, "owner", "size")
-    n = F.col("n")
-    best = n / (F.col("size") + F.greatest(size_above + 1 - n, F.lit(0)))
-    able = materialise(owned.where(best >= min_overlap).select("owner"))
-    return lookup_join(widespread, able, ["owner"], "left_semi")
-
-
-def _widespread_in_common(candidates: DataFrame, widespread: DataFrame) -> DataFrame:
-    of_a = widespread.select("owner", "member").toDF("a", "member")
-    of_b = widespread.select("owner", "member").toDF("b", "member")
-    both = candidates.drop("n").join(of_a, "a").join(of_b, ["b", "member"], "left_semi")
-    return count_by(both, "a", "b", "sizes")
+def _jaccard(n_common: Column) -> Column:
+    return n_common / (F.col("a.size") + F.col("b.size") - n_common)
+
+
+def _pairs(memberships: DataFrame, weight: int) -> DataFrame:
+    sets = memberships.select("member", "set")
+    met = sets.toDF("member", "a").join(sets.toDF("member", "b"), "member")
+    ordered = met.where(F.col("a.owner") < F.col("b.owner"))
+    return ordered.select("a", "b", F.lit(weight).alias("n"))
+
+
+def _members_in_common(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
+    """Count each pair's shared members by looking those of its sparser set up in the other."""
+    members = memberships.select("owner", "member")
+    a_is_sparser = F.col("a.n_widespread") <= F.col("b.n_widespread")
+    sparser = F.when(a_is_sparser, F.col("a.owner")).otherwise(F.col("b.owner"))
+    other = F.when(a_is_sparser, F.col("b.owner")).otherwise(F.col("a.owner"))
+    offered = pairs.withColumn("owner", sparser).join(members, "owner").withColumn("owner", other)
+    return count_by(offered.join(members, ["owner", "member"], "left_semi"), "a", "b")

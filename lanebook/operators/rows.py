@@ -18,8 +18,10 @@ def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructTy
 
 
 def conform(df: DataFrame, schema: StructType) -> DataFrame:
-    """The columns of ``schema``, picked by name and cast to its types. A missing one is an error."""
-    return df.select(*(named(f.name).cast(f.dataType).alias(f.name) for f in schema))
+    """The columns of ``schema``, picked by name and cast to its types. None may be missing."""
+    if missing := set(schema.names) - set(df.columns):
+        raise ValueError(f"Missing columns: {', '.join(sorted(missing))}.")
+    return df.to(schema)
 
 
 def stack_columns(

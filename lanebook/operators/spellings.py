@@ -59,34 +59,35 @@ def cluster_families(counts: DataFrame) -> DataFrame:
 def one_edit_pairs(counts: DataFrame, min_length: int) -> DataFrame:
     """Every pair of spellings at edit distance 1: ``common``, ``rare``, ``n_common``, ``n_rare``.
 
-    A spelling is indexed under each (position, text without the character there). It looks up the
-    same entries to find replacements, and (position, its whole text) to find insertions. Two
-    spellings that meet are one edit apart, so the join yields the result and not a set of
-    candidates, and an entry is shared by at most one spelling per character of the alphabet.
+    Each spelling is indexed under the hashes of its texts with one character deleted. Such a text
+    is either another whole spelling (an insertion), or shared with spellings shortened at the same
+    position (a replacement), of which there is one per letter of the alphabet at most. So the
+    joins yield the result itself and not candidates; the last check only rules out equal hashes.
     """
     spelling, at = F.col("spelling"), F.col("at")
-    long_enough = materialise(counts.where(F.length(spelling) >= min_length))
-    places = long_enough.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(spelling) + 1)))
-
-    def entries(rows: DataFrame, text: Column, side: str) -> DataFrame:
-        # Negated counts make the pair's common spelling the smaller struct.
-        ranked = F.struct((-F.col("n")).alias("minus_n"), spelling)
-        return rows.select("column_name", at, F.xxhash64(text).alias("rest"), ranked.alias(side))
-
-    inside = places.where(at <= F.length(spelling))
-    shortened = F.overlay(spelling, F.lit(""), at, F.lit(1))
-    probes = entries(inside, shortened, "a").unionByName(entries(places, spelling, "a"))
-    met = probes.join(entries(inside, shortened, "b").hint("merge"), ["column_name", "at", "rest"])
-    apart = F.levenshtein("a.spelling", "b.spelling", 1) == 1
-    pairs = met.where((F.col("a") != F.col("b")) & apart).select(
-        "column_name", F.least("a", "b").alias("common"), F.greatest("a", "b").alias("rare")
+    long_enough = counts.where(F.length(spelling) >= max(min_length, 1))
+    known = materialise(long_enough.withColumn("id", F.monotonically_increasing_id()))
+    whole = known.select("id", F.xxhash64("column_name", spelling).alias("text"))
+    shortened = known.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(spelling)))).select(
+        "id", at, F.xxhash64("column_name", F.overlay(spelling, F.lit(""), at, 1)).alias("text")
     )
-    return pairs.distinct().select(
-        "column_name",
-        F.col("common.spelling").alias("common"),
-        F.col("rare.spelling").alias("rare"),
-        (-F.col("common.minus_n")).alias("n_common"),
-        (-F.col("rare.minus_n")).alias("n_rare"),
+
+    def meet(others: DataFrame, on: list[str]) -> DataFrame:
+        # Spark estimates the index from the unexploded table and might broadcast it.
+        met = shortened.hint("merge").join(others.withColumnRenamed("id", "other"), on)
+        return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+
+    pairs = meet(whole, ["text"]).union(meet(shortened, ["text", "at"])).where("a < b").distinct()
+    # With its count negated, the commoner spelling is the smaller struct.
+    ranked = known.select("id", F.struct((-F.col("n")).alias("minus_n"), spelling, "column_name"))
+    spelt = pairs.join(ranked.toDF("a", "left"), "a").join(ranked.toDF("b", "right"), "b")
+    common, rare = F.least("left", "right"), F.greatest("left", "right")
+    return spelt.where(F.levenshtein("left.spelling", "right.spelling", 1) == 1).select(
+        common["column_name"].alias("column_name"),
+        common["spelling"].alias("common"),
+        rare["spelling"].alias("rare"),
+        (-common["minus_n"]).alias("n_common"),
+        (-rare["minus_n"]).alias("n_rare"),
     )
 
 

@@ -1,10 +1,12 @@
 """Cleaning: replay a recipe over inspection records, and export the result."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lanebook.recipes.steps import Recipe, apply_recipe
-from lanebook.schema import COLUMN_OF, HEADER_OF
-from lanebook.sources.exports import read_export, write_export
+from lanebook.schema import CLEANED_RECORD, COLUMN_OF, HEADER_OF
+from lanebook.sources.delimited import missing_to_null, with_types
+from lanebook.sources.exports import read_export, read_export_in_order, write_export
 
 # Columns that say where a record came from. Recipes do not see them.
 _ORIGIN = ("src_order", "file_name", "line_no")
@@ -30,3 +32,17 @@ def export_cleaned(raw_rows: DataFrame, recipe: Recipe, path: str) -> DataFrame:
     cleaned = clean(raw_rows, recipe).orderBy("file_name", "line_no").drop(*_ORIGIN)
     write_export(cleaned, path, HEADER_OF)
     return read_export(raw_rows.sparkSession, path, cleaned.schema, HEADER_OF)
+
+
+def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
+    """What ``export_cleaned`` wrote, as typed records with ``src_order``.
+
+    Missing-value tokens, bad numbers and columns that the recipe removed are null.
+    """
+    cells = read_export_in_order(spark, path)
+    absent = F.lit(None).cast("string")
+    texts = (
+        (missing_to_null(F.col(header)) if header in cells.columns else absent).alias(name)
+        for name, header in HEADER_OF.items()
+    )
+    return with_types(cells.select("src_order", *texts), CLEANED_RECORD).drop("n_bad_cells")

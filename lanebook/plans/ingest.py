@@ -4,7 +4,7 @@ Deliveries come as a table of lines (file_name, landed_at, line_no, line); ``rea
 from a folder. A file can be delivered several times, and only its earliest delivery counts.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lanebook.functions.text import blank_to_null, strip
@@ -36,6 +36,7 @@ class RawStore:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
+        self.folder = folder
         self._rows = BatchTable(spark, f"{folder}/rows", RAW_ROWS)
         self._quarantine = BatchTable(spark, f"{folder}/quarantine", REJECTED_LINES)
         self._ledger = BatchTable(spark, f"{folder}/loaded_files", LOADED_FILES)
@@ -102,7 +103,8 @@ def multiline_rows(lines: DataFrame, layouts: DataFrame, sep: str = COMMA) -> Da
 
 def rejected_lines(lines: DataFrame, layouts: DataFrame, sep: str = COMMA) -> DataFrame:
     """The lines that ``raw_rows`` leaves out, each with its text and the first reason that fits."""
-    return _judged_lines(lines, layouts, sep).dropna(subset="reason")
+    loaded = F.col("loadable") & delimited.is_well_formed(sep)
+    return _with_reason(delimited.body_lines(lines, layouts).where(~loaded.eqNullSafe(True)), sep)
 
 
 def audit_deliveries(lines: DataFrame, sep: str = COMMA) -> DataFrame:
@@ -148,33 +150,28 @@ def _split(
     rows = multiline_rows(lines, layouts, sep)
     last_line = F.col("line_no") + F.col("n_lines") - 1
     used = rows.select("file_name", F.explode(F.sequence("line_no", last_line)).alias("line_no"))
-    unused = _judged_lines(lines, layouts, sep).join(used, ["file_name", "line_no"], "anti")
-    # A line that is sound on its own but unused lies inside another line's open quote.
-    return rows, unused.fillna("quoting", subset="reason")
+    unused = delimited.body_lines(lines, layouts).join(used, ["file_name", "line_no"], "anti")
+    return rows, _with_reason(unused, sep)
 
 
 def _as_records(well_formed: DataFrame, layouts: DataFrame, sep: str, *keep: str) -> DataFrame:
-    cells = delimited.bound_cells(RECORD.names)
-    return delimited.with_cells(well_formed, layouts.where("loadable"), sep).select(
-        "file_name", *keep, *(blank_to_null(strip(cell)).alias(name) for name, cell in cells.items())
-    )
-
-
-def _judged_lines(lines: DataFrame, layouts: DataFrame, sep: str) -> DataFrame:
-    n_fields = F.when(F.col("loadable"), delimited.field_count(F.col("text"), sep))
-    counted = delimited.body_lines(lines, layouts).withColumn("n_fields", n_fields)
-    return counted.withColumn("reason", _reason()).select(*REJECTED_LINES.names)
+    parsed = delimited.with_cells(well_formed, layouts.where("loadable"), sep, strip, blank_to_null)
+    return parsed.select("file_name", *keep, *delimited.bound_cells(RECORD.names))
 
 
-def _reason() -> Column:
-    n_fields, n_columns = F.col("n_fields"), F.col("n_columns")
-    return (
-        F.when(~F.col("loadable"), "header")
-        .when(n_fields == n_columns, None)
+def _with_reason(rejected: DataFrame, sep: str) -> DataFrame:
+    loadable, n_fields, n_columns = F.col("loadable"), F.col("n_fields"), F.col("n_columns")
+    reason = (
+        F.when(~loadable, "header")
         .when(n_fields < n_columns, "too_few_fields")
         .when(n_fields > n_columns, "too_many_fields")
         .otherwise("quoting")
     )
+    return (
+        rejected.withColumn("n_fields", F.when(loadable, delimited.field_count(F.col("text"), sep)))
+        .withColumn("reason", reason)
+        .select(*REJECTED_LINES.names)
+    )
 
 
 def _lines_as_in_first(lines: DataFrame, repeats: DataFrame) -> DataFrame:

@@ -29,11 +29,16 @@ def exported_rows(lines: DataFrame) -> DataFrame:
     return read_typed(lines, CLEANED_RECORD, HEADER_OF)
 
 
+def staged_records(lines: DataFrame) -> DataFrame:
+    """Cleaned exports parsed once into a staging table, with ``src_order`` by file and line."""
+    rows = exported_rows(lines).drop("make_model", "n_bad_cells")
+    return materialise(with_source_order(rows, lines))
+
+
 def load_export(lines: DataFrame, model: Model, run_id: str | None = None) -> dict[str, DataFrame]:
-    """Load cleaned exports. They are parsed once into a staging table, which is dropped after."""
+    """Load cleaned exports, and drop their staging table afterwards."""
     with staging_area(lines.sparkSession):
-        rows = exported_rows(lines).drop("make_model", "n_bad_cells")
-        return load_records(materialise(with_source_order(rows, lines)), model, run_id)
+        return load_records(staged_records(lines), model, run_id)
 
 
 def load_records(
@@ -46,7 +51,8 @@ def load_records(
 
     A second call with the same ``run_id`` and records finishes an interrupted load and leaves the
     finished tables alone. Generated keys depend only on the records, so old and new tables fit.
-    ``only`` limits the call to some tables; it must include those that they are built from.
+    ``only`` fills just some tables, which must include those that they are built from, and
+    leaves the others empty for a later call.
     """
     spark = records.sparkSession
     run_id = run_id or unique_name("load")

@@ -5,9 +5,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from lanebook.operators.dimensions import redirect, redirects, with_generated_key
-from lanebook.operators.joins import join_on
-from lanebook.operators.rows import drop_repeats
+from lanebook.operators.dimensions import redirect, redirects, with_generated_key, with_stored_key
 from lanebook.plans.model import Model, read_model
 from lanebook.plans.normalise import BUILDERS, WAVES, Tables
 from lanebook.runtime.parallel import for_each, together
@@ -27,6 +25,7 @@ def merge_records(records: DataFrame, model: Model) -> dict[str, int]:
     nothing. ``model`` may be a part of the seven tables, such as the vehicles alone.
     """
     spark = records.sparkSession
+    for_each(spark, lambda table: table.create(), model.values())
     merge = _Merge(records, model)
     added: dict[str, int] = {}
     with staging_area(spark):
@@ -69,9 +68,7 @@ class _Merge:
 
         matched, first_free = together(
             rows.sparkSession,
-            lambda: materialise(
-                join_on(rows, drop_repeats(stored, key), values, "left", null_safe=True)
-            ),
+            lambda: materialise(with_stored_key(rows, stored, key)),
             lambda: _first_free_key(self.stored, name),
         )
         is_new = F.col(key).isNull()

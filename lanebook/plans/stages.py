@@ -9,19 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanebook.operators.rows import literal_rows
-from lanebook.plans.clean import export_cleaned
+from lanebook.plans.clean import export_cleaned, read_cleaned
 from lanebook.plans.ingest import RawStore
-from lanebook.plans.load import exported_rows, load_export
+from lanebook.plans.load import load_records
 from lanebook.plans.model import Model, open_model, read_model
 from lanebook.plans.report import DEFAULTS, REPORT_TABLES, ReportSettings, publish_report
 from lanebook.recipes.documents import read_recipe_files
 from lanebook.recipes.loading import load_recipe
+from lanebook.recipes.steps import Recipe
 from lanebook.runtime import files
 from lanebook.runtime.scratch import materialise, staging_area, unique_name
 from lanebook.runtime.stamps import is_stamped, stamp
 from lanebook.sources.dataset import SCHEMAS
 from lanebook.sources.delimited import COMMA
-from lanebook.sources.lines import read_lines
 
 log = logging.getLogger(__name__)
 
@@ -52,6 +52,7 @@ class InspectionJob:
     recipe: str | DataFrame | None = None
     labels: str | DataFrame | None = None
     sep: str = COMMA
+    multiline: bool = False
     settings: ReportSettings = DEFAULTS
 
     @property
@@ -95,7 +96,7 @@ class InspectionJob:
 
     def exported(self) -> DataFrame:
         """The typed rows of the cleaned export."""
-        return exported_rows(read_lines(self.spark, self.export_path))
+        return read_cleaned(self.spark, self.export_path)
 
     def report_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(files.literal(f"{self.report_path}/{name}"))
@@ -117,23 +118,22 @@ class InspectionJob:
     def _run_stage(self, stage: str, run_id: str) -> None:
         match stage:
             case "ingest" if isinstance(self._given("landing"), str):
-                self.raw.ingest_folder(self.landing, self.sep)
+                self.raw.ingest_folder(self.landing, self.sep, self.multiline)
             case "ingest":
-                self.raw.ingest(self.landing, self.sep)
+                self.raw.ingest(self.landing, self.sep, self.multiline)
             case "clean":
-                saved = self._given("recipe")
-                if isinstance(saved, str):
-                    saved = read_recipe_files(self.spark, saved)
-                export_cleaned(self.raw.rows(), load_recipe(saved), self.export_path)
+                if not files.exists(self.spark, self.raw.folder):
+                    raise ValueError("the ingest stage has never run")
+                export_cleaned(self.raw.rows(), self._load_recipe(), self.export_path)
             case "load":
-                load_export(read_lines(self.spark, self.export_path), self.model, run_id)
+                load_records(materialise(self.exported()), self.model, run_id)
             case "report":
                 records = materialise(self.exported())
                 publish_report(records, self._label_table(), self.report_path, self.settings)
 
     def _output_folders(self, stage: str) -> list[str]:
         return {
-            "ingest": [f"{self.output}/raw"],
+            "ingest": [self.raw.folder],
             "clean": [self.export_path],
             "load": [table.path for table in self.model.values()],
             "report": [f"{self.report_path}/{name}" for name in REPORT_TABLES],
@@ -144,6 +144,10 @@ class InspectionJob:
             raise ValueError(f"no {name} was given")
         return getattr(self, name)
 
+    def _load_recipe(self) -> Recipe:
+        saved = self._given("recipe")
+        return load_recipe(read_recipe_files(self.spark, saved) if isinstance(saved, str) else saved)
+
     def _label_table(self) -> DataFrame:
         schema = SCHEMAS["category_labels"]
         if isinstance(self.labels, str):

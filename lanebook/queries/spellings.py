@@ -64,8 +64,7 @@ def learn_spelling_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     records = under_headers(read_records(spark, data_dir))
     recipes = read_table(spark, data_dir, "recipes")
     accepted = recipes.where(F.col("recipe_name").isin(STANDARD_RECIPE, CATALOGUE_RECIPE))
-    counts = spellings.spelling_counts(records, [_MAKE, _MODEL])
-    proposals = propose_merges(counts, edit_rules(accepted)).toDF(
+    proposals = propose_merges(records, {_MAKE: _MODEL, _MODEL: _MAKE}, edit_rules(accepted)).toDF(
         "header_name", "from_value", "to_value", "n_from", "n_to", "score"
     )
     order_by = largest_first("score", "header_name", "from_value", "to_value")

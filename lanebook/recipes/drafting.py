@@ -11,6 +11,7 @@ from lanebook.operators.shares import roll_up
 from lanebook.operators.spellings import KeyFunction, cluster_spellings, spelling_counts
 from lanebook.recipes.steps import SUPPORTED_MODE, MassEdit
 from lanebook.runtime.scratch import materialise, staging_area
+from lanebook.sources.tables import overwriting
 
 RULES_PER_FILE = 100_000
 
@@ -31,7 +32,7 @@ def write_draft(
         rules = _proposed_rules(df, passes)
         n_files = max(math.ceil(rules.count() / rules_per_file), 1)
         recipes = _as_recipes(rules, [column for column, _ in passes], n_files)
-        recipes.write.mode("overwrite").option("maxRecordsPerFile", 1).text(path)
+        overwriting(recipes, path).option("maxRecordsPerFile", 1).text(path)
 
 
 def _proposed_rules(df: DataFrame, passes: Sequence[tuple[str, KeyFunction]]) -> DataFrame:

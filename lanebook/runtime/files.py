@@ -40,6 +40,18 @@ def matching(spark: SparkSession, folder: str, pattern: str) -> list[str]:
     return [status.getPath().toString() for status in file_system.globStatus(location) or ()]
 
 
+def holds_only_output(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is absent, or a folder with nothing visible but Spark's part files."""
+    file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        return True
+    visible, parts = (
+        len(file_system.globStatus(locate(spark, f"{literal(path)}/{pattern}")[1]))
+        for pattern in ("[^_.]*", "part-*")
+    )
+    return file_system.getFileStatus(location).isDirectory() and visible == parts
+
+
 def folder_depth(spark: SparkSession, path: str) -> int:
     """The number of folders from the root down to ``path``, or to its parent if it is a file."""
     file_system, location = locate(spark, path)

@@ -1,4 +1,4 @@
-"""Submit independent Spark actions together, so that small ones do not leave the cluster idle."""
+"""Keeping the cluster busy: independent actions run together, and costly rows on all cores."""
 
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
@@ -6,7 +6,7 @@ from contextvars import copy_context
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
@@ -31,3 +31,15 @@ def for_each(
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
     """Run several different actions at once; see ``for_each``."""
     return for_each(spark, lambda action: action(), actions)
+
+
+def on_all_cores(scan: DataFrame) -> DataFrame:
+    """Redistribute a scan that has few splits, ahead of work that costs far more than a shuffle.
+
+    Splits follow compressed bytes, so well-compressed text can leave most cores idle. A large
+    table has splits enough and is returned as it is.
+    """
+    cores = scan.sparkSession.sparkContext.defaultParallelism
+    if 2 * len(scan.inputFiles()) > cores or 2 * scan.rdd.getNumPartitions() > cores:
+        return scan
+    return scan.repartition(cores)

@@ -8,19 +8,24 @@ The format: line 1 is the header. A field is bare, or wholly wrapped in double q
 quotes doubled. A byte-order mark and a line's trailing carriage return are not content.
 """
 
-from collections.abc import Collection, Mapping
+from collections.abc import Callable, Collection, Mapping
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from lanebook.functions.casts import to_type
-from lanebook.functions.text import named, regex_literal
+from lanebook.functions.text import blank_to_null, named, regex_literal
 from lanebook.operators.joins import lookup_join
+from lanebook.runtime.parallel import on_all_cores
 from lanebook.schema import TEXT, columns
 
 COMMA, TAB = ",", "\t"
 
+# Spark's CSV options for doubled inner quotes. By default it would expect a backslash.
+QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # What an export writes for a missing value, besides an empty cell.
 MISSING_TOKENS = ("NA",)
 
@@ -36,12 +41,14 @@ def occurrences(text: Column, char: str) -> Column:
 
 
 def field_count(text: Column, sep: str) -> Column:
-    """The number of fields, or null if the quoting is broken. An empty text is one field."""
+    """The number of fields, or null if the quoting is broken. An empty text is one field.
+
+    Most lines have no quote and never meet the regular expression.
+    """
     well_quoted = rf"\A{_field(sep)}(?:{regex_literal(sep)}{_field(sep)})*+\z"
-    outside_quotes = F.when(~text.contains('"'), text).when(
-        text.rlike(well_quoted), F.regexp_replace(text, '"[^"]*+"', "")
-    )
-    return F.regexp_count(outside_quotes, F.lit(regex_literal(sep))) + 1
+    outside_quotes = F.regexp_replace(text, '"[^"]*+"', "")
+    separators = F.when(~text.contains('"'), occurrences(text, sep))
+    return separators.when(text.rlike(well_quoted), occurrences(outside_quotes, sep)) + 1
 
 
 def with_headers(files: DataFrame, lines: DataFrame, sep: str) -> DataFrame:
@@ -55,14 +62,8 @@ def with_headers(files: DataFrame, lines: DataFrame, sep: str) -> DataFrame:
 def read_headers(lines: DataFrame, sep: str) -> DataFrame:
     """The files with a well-formed header: their identifying columns and ``header``."""
     text = F.regexp_replace(without_line_end(F.col("line")), r"\A\x{FEFF}", "")
-    fields = F.regexp_extract_all(
-        F.concat(text, F.lit(sep)), F.lit(f"({_field(sep)}){regex_literal(sep)}")
-    )
-    names = F.transform(
-        fields, lambda name: F.replace(F.regexp_replace(name, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
-    )
     first_lines = lines.where((F.col("line_no") == 1) & field_count(text, sep).isNotNull())
-    return first_lines.withColumn("header", names).drop("line_no", "line")
+    return first_lines.withColumn("header", _split_fields(text, sep)).drop("line_no", "line")
 
 
 def with_layout(headers: DataFrame, wanted: Collection[str]) -> DataFrame:
@@ -78,7 +79,7 @@ def with_layout(headers: DataFrame, wanted: Collection[str]) -> DataFrame:
 def body_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines below the header in the given files, with their ``text`` and file's columns."""
     file_key = [name for name in files.columns if name in lines.columns]
-    body = lookup_join(lines.where(F.col("line_no") > 1), files, file_key)
+    body = lookup_join(on_all_cores(lines).where(F.col("line_no") > 1), files, file_key)
     return body.withColumn("text", without_line_end(F.col("line")))
 
 
@@ -87,25 +88,35 @@ def is_well_formed(sep: str) -> Column:
     return field_count(F.col("text"), sep) == F.col("n_columns")
 
 
-def with_cells(records: DataFrame, files: DataFrame, sep: str) -> DataFrame:
+def with_cells(
+    records: DataFrame, files: DataFrame, sep: str, *tidy: Callable[[Column], Column]
+) -> DataFrame:
     """Parse each well-formed ``text`` into an array ``cells``, in which empty cells are null.
 
     One all-text schema, as wide as the widest header in ``files``, serves all of them; shorter
-    records are padded. Cell 0 is a dummy, because the parser treats a leading byte-order mark and
-    an empty line specially. The real cells thus count from 1, like ``positions``.
+    records are padded. An empty cell is put in front, so that the real ones count from 1, like
+    ``positions``, and position 0 reads as null.
+
+    The ``tidy`` functions are applied to each cell in turn. Doing so on the array, and not column
+    by column, keeps the generated code small enough for the JVM to compile.
     """
     width = files.agg(F.max("n_columns")).first()[0] or 1
     schema = columns(**{f"cell_{index}": TEXT for index in range(width + 1)})
-    padded = F.concat(F.lit(f"0{sep}"), "text", F.repeat(F.lit(sep), width - F.col("n_columns")))
-    options = {"sep": sep, "escape": '"', "maxColumns": str(width + 2)}
-    parsed = records.withColumn("cells", F.from_csv(padded, schema.simpleString(), options))
-    return parsed.withColumn("cells", F.array("cells.*"))
+    padded = F.concat(F.lit(sep), "text", F.repeat(F.lit(sep), width - F.col("n_columns")))
+    options = {**QUOTING, "sep": sep, "maxColumns": str(width + 2)}
+    # The parser takes these two characters for the end of its input, and would lose cells.
+    unusual = F.col("text").contains("\0") | F.col("text").contains("\uffff")
+    row = F.when(~unusual, F.from_csv(padded, schema.simpleString(), options))
+    cells = F.when(F.col("_row").isNotNull(), F.array("_row.*")).otherwise(
+        F.transform(_split_fields(padded, sep), blank_to_null)
+    )
+    parsed = records.withColumn("_row", row)
+    return parsed.withColumn("cells", reduce(F.transform, tidy, cells)).drop("_row")
 
 
-def bound_cells(names: Collection[str]) -> dict[str, Column]:
-    """The cell for each name, in the order given to ``with_layout``; null where a file lacks it."""
-    positions = (F.nullif(F.col("positions")[index], F.lit(0)) for index in range(len(names)))
-    return {name: F.get("cells", at) for name, at in zip(names, positions, strict=True)}
+def bound_cells(names: Collection[str]) -> list[Column]:
+    """One column per name, in the order given to ``with_layout``; null where a file lacks it."""
+    return [F.expr(f"get(cells, get(positions, {at}))").alias(name) for at, name in enumerate(names)]
 
 
 def read_typed(
@@ -122,15 +133,17 @@ def read_typed(
     """
     wanted = [(header_of or {}).get(name, name) for name in schema.names]
     files = with_layout(read_headers(lines, sep), wanted)
-    parsed = with_cells(body_lines(lines, files).where(is_well_formed(sep)), files, sep)
-    texts = parsed.select(
-        "file_name",
-        "line_no",
-        *(
-            F.when(~cell.isin("", *missing), cell).alias(name)
-            for name, cell in bound_cells(schema.names).items()
-        ),
-    )
+    body = body_lines(lines, files).where(is_well_formed(sep))
+    parsed = with_cells(body, files, sep, lambda cell: missing_to_null(cell, missing))
+    return with_types(parsed.select("file_name", "line_no", *bound_cells(schema.names)), schema)
+
+
+def missing_to_null(cell: Column, missing: Collection[str] = MISSING_TOKENS) -> Column:
+    return F.when(~cell.isin("", *missing), cell)
+
+
+def with_types(texts: DataFrame, schema: StructType) -> DataFrame:
+    """Convert text columns to their types in ``schema``; ``n_bad_cells`` counts the failures."""
     typed = {
         field.name: to_type(named(field.name), field.dataType)
         for field in schema
@@ -141,6 +154,19 @@ def read_typed(
     return converted.withColumn("n_bad_cells", F.col("n_bad_cells") - n_filled)
 
 
+def _split_fields(text: Column, sep: str) -> Column:
+    """The unquoted fields of a well-quoted text of any width."""
+
+    def unquoted(field: Column) -> Column:
+        return F.replace(F.regexp_replace(field, r'\A"|"\z', ""), F.lit('""'), F.lit('"'))
+
+    field_and_separator = F.lit(f"({_field(sep)}){regex_literal(sep)}")
+    fields = F.regexp_extract_all(F.concat(text, F.lit(sep)), field_and_separator)
+    return F.transform(fields, unquoted)
+
+
 def _field(sep: str) -> str:
+    if len(sep.encode()) != 1 or sep in '"\r\n':
+        raise ValueError(f"The separator must be one plain ASCII character, not {sep!r}.")
     # Possessive quantifiers never backtrack, so very long fields need no deep stack.
     return rf'(?:(?:"[^"]*+")++|[^"{regex_literal(sep)}]*+)'

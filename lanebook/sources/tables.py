@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
 from lanebook.operators.rows import conform, literal_rows
@@ -29,10 +29,10 @@ class ParquetTable:
         self.replace(literal_rows(self.spark, [], self.schema))
 
     def replace(self, rows: DataFrame) -> None:
-        self._write(conform(rows, self.schema), "overwrite")
+        self._save(overwriting(conform(rows, self.schema), self.path))
 
     def append(self, rows: DataFrame) -> None:
-        self._write(conform(rows, self.schema), "append")
+        self._save(conform(rows, self.schema).write.mode("append"))
 
     def read(self) -> DataFrame:
         """The rows stored now; later appends do not show in the returned frame."""
@@ -41,8 +41,8 @@ class ParquetTable:
     def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(files.literal(self.path))
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
-        rows.write.mode(mode).parquet(self.path)
+    def _save(self, writer: DataFrameWriter) -> None:
+        writer.parquet(self.path)
 
 
 @dataclass(frozen=True)
@@ -60,12 +60,22 @@ class CatalogTable(ParquetTable):
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _save(self, writer: DataFrameWriter) -> None:
         self.create()
-        rows.write.mode(mode).insertInto(self.name)
+        writer.insertInto(self.name)
+
+
+def overwriting(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``, and nothing else.
+
+    Spark's overwrite mode empties whatever folder it is given, so a mistyped path is refused.
+    """
+    if not files.holds_only_output(rows.sparkSession, path):
+        raise FileExistsError(f"{path} holds files that are not the output of an earlier run.")
+    return rows.write.mode("overwrite")
 
 
 def replace_table(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as Parquet in place of whatever table was at ``path``, and read them back."""
-    rows.write.mode("overwrite").parquet(path)
+    overwriting(rows, path).parquet(path)
     return ParquetTable(rows.sparkSession, path, rows.schema).read()

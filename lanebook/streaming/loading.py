@@ -1,7 +1,7 @@
 """Cleaning and loading records as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lanebook.operators.dimensions import first_wins
 from lanebook.operators.joins import lookup_join, measure_bytes
@@ -11,11 +11,15 @@ from lanebook.plans.normalise import POST, Tables, posts
 from lanebook.plans.records import usable
 from lanebook.recipes.steps import Recipe
 from lanebook.runtime.parallel import together
+from lanebook.runtime.settings import session_settings
 from lanebook.schema import LONG, MODEL, ORDERED_RECORD, VEHICLE_ATTRIBUTES, columns, joined
 from lanebook.sources.batches import BatchTable
 from lanebook.streaming.job import StreamJob
 from lanebook.streaming.sinks import KeyedTable, unseen
 
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+
 
 class CleanedRecords(StreamJob):
     """Appends each record, cleaned by a recipe, to a Parquet table exactly once."""
@@ -42,6 +46,12 @@ class Vehicles(StreamJob):
         super().__init__(spark, folder)
         self.vehicles = KeyedTable(spark, f"{folder}/vehicles", self.SCHEMA, ["vehicle_id"])
 
+    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
+        """The state has a row per vehicle, so it goes to disk unless the session says otherwise."""
+        provider = self.spark.conf.get(_STATE_STORE, None) or _ROCKS_DB
+        with session_settings(self.spark, {_STATE_STORE: provider}):
+            return super().start(records, every)
+
     def result(self) -> DataFrame:
         return self.vehicles.read()
 

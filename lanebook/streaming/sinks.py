@@ -7,7 +7,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
-from lanebook.operators.joins import join_on
 from lanebook.operators.ordering import first_rows_per_group
 from lanebook.schema import LONG, columns, joined
 from lanebook.sources.batches import BatchTable
@@ -67,5 +66,7 @@ def unseen(rows: DataFrame, histories: Sequence[DataFrame], date: str) -> DataFr
     if len(dates) <= _MAX_LISTED_DATES:
         listed = F.col(date).isin([value for value in dates if value is not None])
         history = history.where(listed | F.col(date).isNull())
-    new = join_on(rows.distinct(), history, rows.columns, "left_anti", null_safe=True)
-    return new.sortWithinPartitions(date)
+    # An anti join would send all copies of a row to one task; this merges them before the shuffle.
+    both = rows.withColumn("known", F.lit(False)).union(history.withColumn("known", F.lit(True)))
+    merged = both.groupBy(*rows.columns).agg(F.bool_or("known").alias("known"))
+    return merged.where(~F.col("known")).drop("known").sortWithinPartitions(date)

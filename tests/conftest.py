@@ -4,17 +4,21 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from lanebook.operators.joins import BROADCAST_LIMIT_SETTING
-from tests.support import settings
+from lanebook.runtime.settings import session_settings
+from tests.awkward_data import write_awkward_data
+from tests.support import AS_IF_LARGE
 
 
 @pytest.fixture(scope="session")
-def spark():
+def spark(tmp_path_factory):
     session = (
         SparkSession.builder.master("local[*]")
         .appName("lanebook-tests")
-        .config("spark.driver.memory", "4g")
+        .config("spark.driver.memory", "6g")
         .config("spark.sql.shuffle.partitions", "8")
+        .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
@@ -24,20 +28,21 @@ def spark():
 
 
 @pytest.fixture(scope="session")
-def test_data() -> Path:
-    """The folder that holds sf0.001, sf0.01 and sf0.1."""
-    return Path(os.environ["TEST_DATA_DIR"])
+def sample_data() -> str:
+    """A data folder of about 60,000 records."""
+    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def awkward_data(tmp_path_factory) -> str:
+    """A data folder full of nulls, hot keys, extreme numbers and broken lines."""
+    folder = tmp_path_factory.mktemp("awkward")
+    write_awkward_data(folder)
+    return str(folder)
 
 
 @pytest.fixture
 def as_if_large(spark):
-    """Make small inputs take the routes of large ones: no broadcasts and no merged partitions."""
-    with settings(
-        spark,
-        {
-            BROADCAST_LIMIT_SETTING: "-1",
-            "spark.sql.autoBroadcastJoinThreshold": "-1",
-            "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        },
-    ):
+    """Make small inputs take the routes of large ones."""
+    with session_settings(spark, AS_IF_LARGE):
         yield

@@ -1,18 +1,28 @@
 """Helpers for building small inputs and comparing results."""
 
+import io
 import math
-from contextlib import contextmanager
+from contextlib import redirect_stdout
 from datetime import datetime
 
 import duckdb
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
+from lanebook.operators.joins import BROADCAST_LIMIT_SETTING
 from lanebook.operators.rows import literal_rows
 from lanebook.schema import ORDERED_RECORD
 from lanebook.sources.dataset import SCHEMAS
 
+# Nothing is broadcast, and small partitions are not merged.
+AS_IF_LARGE = {
+    BROADCAST_LIMIT_SETTING: "-1",
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
 PLAIN_RECORD = {
     "station_name": "North",
     "station_code": "A",
@@ -74,20 +84,10 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [rank(value) for value in row])
 
 
-@contextmanager
-def settings(spark, values: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)
+def plan_of(df: DataFrame) -> str:
+    with redirect_stdout(io.StringIO()) as text:
+        df.explain("formatted")
+    return text.getvalue()
 
 
 def run_sql(data_dir, statement: str) -> pa.Table:
@@ -95,23 +95,37 @@ def run_sql(data_dir, statement: str) -> pa.Table:
     with duckdb.connect() as database:
         for name in SCHEMAS:
             database.execute(f"CREATE VIEW {name} AS FROM '{data_dir}/{name}.parquet'")
-        return database.execute(statement).to_arrow_table()
+        return database.sql(statement).to_arrow_table()
 
 
 def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
     """Same columns, types and rows, in any row order; floats may differ in their last digits."""
-    assert actual.column_names == expected.column_names
-    assert [_type_name(t) for t in actual.schema.types] == [
-        _type_name(t) for t in expected.schema.types
-    ]
+    assert _columns(actual) == _columns(expected)
     assert actual.num_rows == expected.num_rows
-    found, wanted = (in_order(zip(*t.to_pydict().values())) for t in (actual, expected))
-    for row, wanted_row in zip(found, wanted, strict=True):
-        assert row == wanted_row or all(map(_close, row, wanted_row)), f"{row} != {wanted_row}"
-
-
-def _type_name(data_type: pa.DataType) -> str:
-    return f"list of {data_type.value_type}" if pa.types.is_list(data_type) else str(data_type)
+    actual, expected = _sorted(actual), _sorted(expected)
+    for name in actual.column_names:
+        if not actual[name].equals(expected[name]):
+            cells = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
+            for index, (found, wanted) in enumerate(cells):
+                assert _close(found, wanted), (
+                    f"{actual.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}"
+                )
+
+
+def _columns(rows: pa.Table) -> list[tuple]:
+    return [(f.name, [f.type.value_type] if pa.types.is_list(f.type) else f.type) for f in rows.schema]
+
+
+def _sorted(rows: pa.Table) -> pa.Table:
+    """The rows in the order of their exact columns, which always include a key."""
+    keys = {
+        name: pa.array(map(repr, cells.to_pylist()), pa.string())
+        if pa.types.is_list(cells.type)
+        else cells
+        for name, cells in zip(rows.column_names, rows.columns, strict=True)
+        if not pa.types.is_floating(cells.type)
+    }
+    return rows.take(pc.sort_indices(pa.table(keys), [(name, "ascending") for name in keys]))
 
 
 def _close(a, b) -> bool:
