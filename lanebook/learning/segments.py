@@ -40,7 +40,8 @@ def segment_mixes(mixes: DataFrame, k: int = 5) -> DataFrame:
         segmented = mixes.join(F.broadcast(numbered), "mix")
         return segmented.select(*mixes.columns, (F.col("segment") - 1).alias("segment"))
 
-    laid_out = points.repartition(n_points // _MIXES_PER_TASK + 1, "mix").sortWithinPartitions("mix")
+    n_tasks = n_points // _MIXES_PER_TASK + 1
+    laid_out = points.repartition(n_tasks, "mix").sortWithinPartitions("mix")
     vectors = laid_out.withColumn("features", array_to_vector("mix"))
 
     def fit(seed: int) -> KMeansModel:

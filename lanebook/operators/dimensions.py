@@ -26,18 +26,20 @@ def distinct_keys(df: DataFrame, key: str) -> DataFrame:
 
 
 def distinct_values(df: DataFrame, values: Sequence[str], order: Column | str) -> DataFrame:
-    """The distinct combinations of ``values``, nulls equal, with ``first_seen``: least ``order``."""
+    """The distinct combinations of ``values``, with their least ``order`` as ``first_seen``."""
     return df.groupBy(*values).agg(F.min(order).alias("first_seen"))
 
 
-def distinct_tokens(df: DataFrame, column: str, separator: str, token: str, order: str) -> DataFrame:
+def distinct_tokens(
+    df: DataFrame, column: str, separator: str, token: str, order: str
+) -> DataFrame:
     """``distinct_values`` for the entries of a list, first seen by row and then by position."""
     entries = split_explode(df.select(order, column), column, separator, token, "_position")
     return distinct_values(entries, [token], F.struct(order, "_position"))
 
 
 def with_generated_key(values: DataFrame, key: str, start: int = 1) -> DataFrame:
-    """Number distinct rows by ``first_seen``, then by their own columns, and drop ``first_seen``."""
+    """Replace ``first_seen`` by a key that numbers the rows by it, then by their own columns."""
     others = [name for name in values.columns if name != "first_seen"]
     return number_rows(values, key, ["first_seen", *others], start).drop("first_seen")
 

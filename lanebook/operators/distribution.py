@@ -1,13 +1,14 @@
 """Exact quantiles, histograms and correlations for columns of any length."""
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanebook.functions.numbers import pearson
-from lanebook.functions.text import named
+from lanebook.functions.text import named, quoted
 from lanebook.operators.joins import CELL_BYTES, lookup_join
 from lanebook.operators.ordering import running_totals
 from lanebook.operators.shares import count_by
@@ -19,32 +20,29 @@ SINGLE_TASK_VALUES = 10_000
 _SKETCH_ERROR = 1e-3
 
 
-def exact_quantiles(df: DataFrame, column: str, probabilities: Sequence[float]) -> list[float | None]:
-    """Exact, linearly interpolated quantiles of a column's non-null values; None without any.
+def exact_quantiles(
+    df: DataFrame, names: Sequence[str], probabilities: Sequence[float]
+) -> dict[str, list[float | None]]:
+    """Exact, linearly interpolated quantiles of each column's non-null values; None without any."""
+    if not names:
+        return {}
+    numbers = df.select(*(named(name).cast("double").alias(name) for name in names))
+    counts = numbers.agg(*(F.count(named(name)).alias(name) for name in names)).first().asDict()
+    short = [name for name in names if 0 < counts[name] <= SINGLE_TASK_VALUES]
+    long = {name: count for name, count in counts.items() if count > SINGLE_TASK_VALUES}
 
-    A long column is neither gathered nor sorted. A sketch brackets each quantile, values outside
-    the brackets are merely counted, and only those inside are put in order, across the cluster.
-    """
-    values = df.select(named(column).cast("double").alias("value")).dropna()
-    count = values.count()
-    if count == 0:
-        return [None] * len(probabilities)
-    if count <= SINGLE_TASK_VALUES:
-        return values.agg(F.percentile("value", list(probabilities))).first()[0]
-
-    positions = [(count - 1) * p for p in probabilities]
-    indexes = sorted({bound(at) for at in positions for bound in (math.floor, math.ceil)})
-    frequencies = count_by(values, _coarsened(values, count, probabilities).alias("value"))
-    ranked, _ = running_totals(frequencies, ["value"], {"up_to": F.col("n")})
-    found = ranked.agg(*(F.min(F.when(F.col("up_to") > i, F.col("value"))) for i in indexes))
-    value_at = dict(zip(indexes, found.first(), strict=True))
-    neighbours = [(value_at[math.floor(at)], value_at[math.ceil(at)], at % 1) for at in positions]
-    return [low + (high - low) * fraction for low, high, fraction in neighbours]
+    quantiles = {name: [None] * len(probabilities) for name in names}
+    if short:
+        gathered = (F.percentile(named(name), list(probabilities)).alias(name) for name in short)
+        quantiles.update(numbers.agg(*gathered).first().asDict())
+    if long:
+        quantiles.update(_bracketed_quantiles(numbers, long, probabilities))
+    return quantiles
 
 
 def mean_and_median(df: DataFrame, column: str) -> DataFrame:
     """One row: the number ``n`` of non-null values, their ``mean`` and their exact ``median``."""
-    (median,) = exact_quantiles(df, column, [0.5])
+    (median,) = exact_quantiles(df, [column], [0.5])[column]
     return df.agg(
         F.count(column).alias("n"),
         F.avg(column).alias("mean"),
@@ -108,15 +106,45 @@ def correlations(df: DataFrame, x: str, y: str) -> DataFrame:
     )
 
 
-def _coarsened(values: DataFrame, count: int, probabilities: Sequence[float]) -> Column:
-    """``value`` where it lies near a wanted quantile, and elsewhere one stand-in per gap.
+def _bracketed_quantiles(
+    numbers: DataFrame, counts: Mapping[str, int], probabilities: Sequence[float]
+) -> dict[str, list[float]]:
+    """Quantiles of long columns, which are neither gathered nor sorted.
+
+    A sketch brackets each quantile. Values outside the brackets are merely counted, and only those
+    inside are put in order, across the cluster and one column after the other.
+    """
+    margin = 3 * _SKETCH_ERROR + 2 / SINGLE_TASK_VALUES
+    around = (p + side for p in sorted(probabilities) for side in (-margin, margin))
+    brackets = numbers.approxQuantile(
+        [quoted(name) for name in counts], [min(max(p, 0.0), 1.0) for p in around], _SKETCH_ERROR
+    )
+    coarse = F.array(*map(_coarsened, map(named, counts), brackets))
+    cells = numbers.select(F.posexplode(coarse).alias("column_no", "value")).dropna()
+    ranked, _ = running_totals(count_by(cells, *cells.columns), cells.columns, {"end": F.col("n")})
+
+    def value_at(index: int) -> Column:
+        return F.min_by("value", F.when(F.col("end") > index, F.col("end")))
+
+    def quantile(start: int, count: int, p: float) -> Column:
+        position = (count - 1) * p
+        low, high = (value_at(start + bound(position)) for bound in (math.floor, math.ceil))
+        return low + (high - low) * (position % 1)
+
+    starts = dict(zip(counts, accumulate(counts.values(), initial=0), strict=False))
+    found = (
+        F.array(*(quantile(starts[name], count, p) for p in probabilities)).alias(name)
+        for name, count in counts.items()
+    )
+    return ranked.agg(*found).first().asDict()
+
+
+def _coarsened(value: Column, edges: Sequence[float]) -> Column:
+    """``value`` where it lies inside a bracket, and elsewhere one stand-in per gap.
 
-    The mapping keeps the order, so the values at the wanted positions stay the same.
+    The mapping keeps the order, so the values at the bracketed positions stay the same.
     """
-    margin = 3 * _SKETCH_ERROR + 2 / count
-    around = [p + side for p in sorted(probabilities) for side in (-margin, margin)]
-    edges = values.approxQuantile("value", [min(max(p, 0.0), 1.0) for p in around], _SKETCH_ERROR)
-    value, coarse = F.col("value"), F.lit(edges[0])
+    coarse = F.when(value.isNotNull(), edges[0])
     for low, high in zip(edges[::2], edges[1::2], strict=True):
         coarse = F.when(value >= low, F.least(value, F.lit(high))).otherwise(coarse)
     return coarse

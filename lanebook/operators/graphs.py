@@ -12,7 +12,7 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
     ``component`` is one of the component's nodes. Nodes that share no link get no row.
 
-    Each pass contracts the graph: every link elects a leader, and every node merges into the best
+    Each pass shrinks the graph: every link elects a leader, and every node merges into the best
     leader among its links. Leaders are ranked by hash, so even a chain in sorted order shrinks by
     a constant factor per pass. A link with many nodes is never expanded into pairs.
     """

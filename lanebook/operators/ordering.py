@@ -74,7 +74,7 @@ def first_rows(df: DataFrame, k: int, name: str, order_by: Order) -> DataFrame:
 def first_rows_per_group(
     df: DataFrame, groups: Sequence[str], k: int, name: str, order_by: Order
 ) -> DataFrame:
-    """Each group's first ``k`` rows, numbered from 1. Spark applies the limit before the shuffle."""
+    """Each group's first ``k`` rows, numbered from 1. Spark cuts them before the shuffle."""
     position = F.row_number().over(Window.partitionBy(*groups).orderBy(*order_by))
     return df.withColumn(name, position).where(F.col(name) <= k)
 

@@ -7,21 +7,18 @@ from pyspark.sql.types import IntegralType, NumericType, StructField
 from lanebook.functions.text import named
 from lanebook.operators.distribution import exact_quantiles
 from lanebook.operators.sketches import distinct_sketch
-from lanebook.runtime.parallel import for_each
 
 QUARTILES = {"q1": 0.25, "median": 0.5, "q3": 0.75}
 
 # A quantile sketch of this size is off by about 0.15% of the rows at most.
 _QUANTILE_SKETCH_SIZE = 2048
+_MERGE_GROUPS = 1024
 
 
 def profile(df: DataFrame) -> DataFrame:
     """Each column's type, size and nulls; for numbers also extremes, mean and exact quartiles."""
     numeric = [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
-    found = for_each(
-        df.sparkSession, lambda name: exact_quantiles(df, name, list(QUARTILES.values())), numeric
-    )
-    quartiles = dict(zip(numeric, found, strict=True))
+    quartiles = exact_quantiles(df, numeric, list(QUARTILES.values()))
 
     def summary(field: StructField) -> Column:
         cell = named(field.name)
@@ -46,26 +43,36 @@ def profile(df: DataFrame) -> DataFrame:
 def sketch_profile(df: DataFrame) -> DataFrame:
     """Exact nulls, estimated distinct values and, for integers, estimated quartiles, in one scan.
 
-    The quartiles are values of the column itself, with all 64 bits intact.
+    The quartiles are values of the column itself, with all 64 bits intact. The tasks' sketches are
+    merged in two levels, since a large table has too many of them for one task.
     """
+    integral = {field.name for field in df.schema if isinstance(field.dataType, IntegralType)}
 
-    def summary(field: StructField) -> Column:
-        cell = named(field.name)
+    def sketches(name: str) -> Column:
+        cell = named(name)
+        parts = [F.count_if(cell.isNull()).alias("nulls"), distinct_sketch(cell).alias("distinct")]
+        if name in integral:
+            parts.append(F.kll_sketch_agg_bigint(cell, _QUANTILE_SKETCH_SIZE).alias("ranks"))
+        return F.struct(*parts).alias(name)
+
+    def summary(name: str) -> Column:
+        n_distinct = F.hll_sketch_estimate(F.hll_union_agg(named(name)["distinct"]))
         quartiles = dict.fromkeys(QUARTILES, F.lit(None).cast("long"))
-        if isinstance(field.dataType, IntegralType):
-            sketch = F.kll_sketch_agg_bigint(cell, _QUANTILE_SKETCH_SIZE)
+        if name in integral:
+            ranks = F.kll_merge_agg_bigint(named(name)["ranks"], _QUANTILE_SKETCH_SIZE)
             quartiles = {
-                name: F.when(F.count(cell) > 0, F.kll_sketch_get_quantile_bigint(sketch, F.lit(p)))
-                for name, p in QUARTILES.items()
+                label: F.when(n_distinct > 0, F.kll_sketch_get_quantile_bigint(ranks, F.lit(p)))
+                for label, p in QUARTILES.items()
             }
         return F.struct(
-            F.lit(field.name).alias("column_name"),
-            F.count_if(cell.isNull()).alias("n_missing"),
-            F.hll_sketch_estimate(distinct_sketch(cell)).alias("n_distinct"),
-            *(quartile.alias(name) for name, quartile in quartiles.items()),
+            F.lit(name).alias("column_name"),
+            F.coalesce(F.sum(named(name)["nulls"]), F.lit(0)).alias("n_missing"),
+            n_distinct.alias("n_distinct"),
+            *(quartile.alias(label) for label, quartile in quartiles.items()),
         )
 
-    return _row_per_column(df, [summary(field) for field in df.schema])
+    groups = df.withColumn("_group", F.spark_partition_id() % _MERGE_GROUPS).groupBy("_group")
+    return _row_per_column(groups.agg(*map(sketches, df.columns)), [*map(summary, df.columns)])
 
 
 def _row_per_column(df: DataFrame, summaries: list[Column]) -> DataFrame:

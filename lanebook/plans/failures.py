@@ -32,7 +32,8 @@ def top_defects(records: DataFrame, k: int = 10) -> DataFrame:
     failures = records.where(failed())
     codes = failures.select("category", F.explode(defect_set()).alias("defect_code"))
     counts = count_by(codes, "category", "defect_code")
-    top = first_rows_per_group(counts, ["category"], k, "rank_no", largest_first("n", "defect_code"))
+    order_by = largest_first("n", "defect_code")
+    top = first_rows_per_group(counts, ["category"], k, "rank_no", order_by)
     sized = join_on(top, failures.groupBy("category").count(), ["category"], null_safe=True)
     share = (F.col("n") / F.col("count")).alias("share")
     return sized.select("category", "rank_no", "defect_code", "n", share)

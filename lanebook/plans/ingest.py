@@ -108,7 +108,7 @@ def rejected_lines(lines: DataFrame, layouts: DataFrame, sep: str = COMMA) -> Da
 
 
 def audit_deliveries(lines: DataFrame, sep: str = COMMA) -> DataFrame:
-    """One row per delivery: readable lines, header drift, and whether it equals the file's first."""
+    """Per delivery: readable lines, header drift, and whether it equals the file's first."""
     sizes = count_by(lines, *DELIVERY)
     in_order = Window.partitionBy("file_name").orderBy("landed_at")
     deliveries = materialise(
@@ -123,14 +123,15 @@ def audit_deliveries(lines: DataFrame, sep: str = COMMA) -> DataFrame:
     )
     body = delimited.body_lines(lines, deliveries.select(*DELIVERY, "n_columns"))
     readable = body.groupBy(*DELIVERY).agg(
-        F.count("*").alias("n_lines"), F.count_if(delimited.is_well_formed(sep)).alias("n_well_formed")
+        F.count("*").alias("n_lines"),
+        F.count_if(delimited.is_well_formed(sep)).alias("n_well_formed"),
     )
     is_first = F.col("delivery_no") == 1
     unchanged = _lines_as_in_first(lines, deliveries.where(~is_first & F.col("same_size")))
 
     names, expected = F.coalesce("header", F.array()), F.lit(RECORD_HEADERS)
-    audited = deliveries.join(readable, DELIVERY, "left").join(unchanged, DELIVERY, "left").fillna(0)
-    return audited.select(
+    audited = deliveries.join(readable, DELIVERY, "left").join(unchanged, DELIVERY, "left")
+    return audited.fillna(0).select(
         "file_name",
         "delivery_no",
         "n_lines",

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from lanebook.operators.dimensions import redirect, redirects, with_generated_key, with_stored_key
 from lanebook.plans.model import Model, read_model
 from lanebook.plans.normalise import BUILDERS, WAVES, Tables
-from lanebook.runtime.parallel import for_each, together
+from lanebook.runtime.parallel import for_each
 from lanebook.runtime.scratch import materialise, staging_area
 from lanebook.schema import NATURALLY_KEYED, PRIMARY_KEY
 
@@ -66,11 +66,7 @@ class _Merge:
             if parent_key in self.moves:
                 stored = redirect(stored, parent_key, self.moves[parent_key])
 
-        matched, first_free = together(
-            rows.sparkSession,
-            lambda: materialise(with_stored_key(rows, stored, key)),
-            lambda: _first_free_key(self.stored, name),
-        )
+        matched = materialise(with_stored_key(rows, stored, key))
         is_new = F.col(key).isNull()
         n_new, repeated = matched.agg(F.count_if(is_new), F.max("n_copies") > 1).first()
         if repeated and _users_of(self.stored, name):
@@ -78,6 +74,7 @@ class _Merge:
 
         new = matched.where(is_new)
         if n_new:
+            first_free = _first_free_key(self.stored, name)
             new = with_generated_key(new.select(*rows.columns), key, first_free)
         new = new.select(key, *values)
         self.keyed[name] = matched.where(~is_new).select(key, *values).unionByName(new)
@@ -93,6 +90,7 @@ def _users_of(tables: Tables, name: str) -> list[DataFrame]:
 def _first_free_key(tables: Tables, name: str) -> int:
     """One above all stored keys, and above dangling uses of the key, which must stay dangling."""
     key = PRIMARY_KEY[name]
-    uses = (user.select(key).where(F.col(key) < _REACHABLE_KEYS) for user in _users_of(tables, name))
+    reachable = F.col(key) < _REACHABLE_KEYS
+    uses = (user.select(key).where(reachable) for user in _users_of(tables, name))
     taken = reduce(DataFrame.unionByName, uses, tables[name].select(key))
     return (taken.agg(F.max(key)).first()[0] or 0) + 1

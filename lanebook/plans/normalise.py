@@ -76,10 +76,9 @@ def defect_links(records: DataFrame, built: Tables) -> DataFrame:
     placed = lookup_join(lists.dropna(subset="defects"), posts(built).drop("station_name"), POST)
     keyed = lookup_join(defect_codes(placed), built["defects"], ["defect_code"])
     found = dimensions.distinct_values(keyed, [*visit, "own", "defect_id"], "src_order")
-    return (
-        found.join(built["inspections"], visit)
-        .groupBy("defect_id", "inspection_id")
-        .agg(F.min("first_seen").alias("first_seen"), F.max(F.col("own") == own).alias("exact_match"))
+    links = found.join(built["inspections"], visit).groupBy("defect_id", "inspection_id")
+    return links.agg(
+        F.min("first_seen").alias("first_seen"), F.bool_or(F.col("own") == own).alias("exact_match")
     )
 
 

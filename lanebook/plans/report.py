@@ -118,7 +118,9 @@ def rate_histogram(rates: DataFrame, settings: ReportSettings = DEFAULTS) -> Dat
     return distribution.histogram(rates, "fail_rate", settings.histogram_bins)
 
 
-def extremes(rates: DataFrame, tallies: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+def extremes(
+    rates: DataFrame, tallies: DataFrame, settings: ReportSettings = DEFAULTS
+) -> DataFrame:
     """The strictest and the most lenient stations, once under each name that their code has."""
 
     def side(name: str, prefix: str, order_by: list[Column]) -> DataFrame:
@@ -158,7 +160,8 @@ def publish_report(
         stored.update(zip(tables, written, strict=True))
 
     def publish_from_tallies() -> None:
-        tallies = materialise(rates_by(tallied(records), "station_code", "station_name", "category"))
+        finest = ("station_code", "station_name", "category")
+        tallies = materialise(rates_by(tallied(records), *finest))
         publish(
             station_volume=lambda: station_volume(tallies),
             category_share=lambda: category_share(tallies, labels, settings),

@@ -21,7 +21,7 @@ from lanebook.runtime import files
 from lanebook.runtime.scratch import materialise, staging_area, unique_name
 from lanebook.runtime.stamps import is_stamped, stamp
 from lanebook.sources.dataset import SCHEMAS
-from lanebook.sources.delimited import COMMA
+from lanebook.sources.delimited import COMMA, QUOTING
 
 log = logging.getLogger(__name__)
 
@@ -146,10 +146,14 @@ class InspectionJob:
 
     def _load_recipe(self) -> Recipe:
         saved = self._given("recipe")
-        return load_recipe(read_recipe_files(self.spark, saved) if isinstance(saved, str) else saved)
+        if isinstance(saved, str):
+            saved = read_recipe_files(self.spark, saved)
+        return load_recipe(saved)
 
     def _label_table(self) -> DataFrame:
         schema = SCHEMAS["category_labels"]
         if isinstance(self.labels, str):
-            return self.spark.read.csv(self.labels, schema, header=True, escape='"', enforceSchema=False)
+            return self.spark.read.csv(
+                self.labels, schema, header=True, enforceSchema=False, **QUOTING
+            )
         return literal_rows(self.spark, [], schema) if self.labels is None else self.labels

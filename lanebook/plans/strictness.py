@@ -9,7 +9,8 @@ from lanebook.plans.records import tallied
 
 def adjusted_for_mix(records: DataFrame) -> DataFrame:
     """Each station's failures over those ``expected`` from its vehicles' categories and years."""
-    stations = rates.expected_failures(_judged(records), "station_code", ["category", "first_reg_year"])
+    strata = ["category", "first_reg_year"]
+    stations = rates.expected_failures(_judged(records), "station_code", strata)
     strictness = F.try_divide("n_failed", "expected").alias("strictness")
     return stations.select("station_code", "n", "n_failed", "expected", strictness)
 

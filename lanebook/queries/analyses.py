@@ -40,7 +40,8 @@ def failure_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def strictness_load_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether busier stations are stricter: Pearson and Spearman correlation of load and rate."""
     stations = report.station_rates(tallied(inputs.usable_records(spark, data_dir)))
-    return correlations(materialise(stations), "n", "fail_rate").withColumnRenamed("n", "n_stations")
+    figures = correlations(materialise(stations), "n", "fail_rate")
+    return figures.withColumnRenamed("n", "n_stations")
 
 
 def mix_adjusted_strictness(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,5 +85,5 @@ def frequent_defect_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After each failure: how soon the vehicle returned, whether elsewhere, and whether it passed."""
+    """After each failure: how soon and where the vehicle returned, and whether it passed."""
     return failures.retests(read_records(spark, data_dir))

@@ -42,7 +42,8 @@ def apply_large_edit_list(spark: SparkSession, data_dir: str) -> DataFrame:
     spelling = F.struct("make", "model")
     records = read_records(spark, data_dir).withColumn("before", spelling)
     edited = clean(records, inputs.recipe(spark, data_dir, CATALOGUE_RECIPE))
-    return edited.select("src_order", "make", "model", (spelling != F.col("before")).alias("changed"))
+    changed = spelling != F.col("before")
+    return edited.select("src_order", "make", "model", changed.alias("changed"))
 
 
 def read_edit_rules(spark: SparkSession, data_dir: str) -> DataFrame:

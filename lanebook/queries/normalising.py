@@ -24,7 +24,7 @@ def load_cleaned_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalise_records_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the cleaned records up to the inspections, resume, check all keys and size the tables."""
+    """Load the cleaned records up to the inspections, resume, check the keys, size the tables."""
     records = inputs.cleaned_records(spark, data_dir)
     target, run_id = model.open_model(spark, scratch_path(spark, "model")), unique_name("load")
     load.load_records(records, target, run_id, only=set(MODEL) - {"inspection_defects"})
@@ -108,7 +108,7 @@ def exact_record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What letting the first record win discards: attributes on which a vehicle's records differ."""
+    """What is lost when the first record wins: attributes on which a vehicle's records differ."""
     return quality.attribute_conflicts(read_records(spark, data_dir))
 
 
@@ -119,4 +119,5 @@ def reconcile_records_and_facts(spark: SparkSession, data_dir: str) -> DataFrame
 
 def _load(records: DataFrame, *tables: str) -> dict[str, DataFrame]:
     spark = records.sparkSession
-    return load.load_records(records, model.open_model(spark, scratch_path(spark, "model")), only=tables)
+    target = model.open_model(spark, scratch_path(spark, "model"))
+    return load.load_records(records, target, only=tables)

@@ -29,11 +29,9 @@ def merge_into_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
     def sizes(tables: model.Tables, name: str) -> DataFrame:
         return model.table_figures(tables).select("table_name", F.col("n_rows").alias(name))
 
-    return (
-        sizes(stored, "n_before")
-        .join(literal_rows(spark, added.items(), columns(table_name=TEXT, n_added=LONG)), "table_name")
-        .join(sizes(model.read_model(target), "n_after"), "table_name")
-    )
+    before, after = sizes(stored, "n_before"), sizes(model.read_model(target), "n_after")
+    gains = literal_rows(spark, added.items(), columns(table_name=TEXT, n_added=LONG))
+    return before.join(gains, "table_name").join(after, "table_name")
 
 
 def upsert_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:

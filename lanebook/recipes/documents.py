@@ -13,7 +13,9 @@ _STEP_SCHEMA = """
     op string,
     columnName string,
     expression string,
-    edits array<struct<`from`: array<string>, `to`: string, fromBlank: boolean, fromError: boolean>>,
+    edits array<struct<
+        `from`: array<string>, `to`: string, fromBlank: boolean, fromError: boolean
+    >>,
     engineConfig struct<
         mode: string,
         facets: array<struct<selectError: boolean, omitBlank: boolean, omitError: boolean>>

@@ -41,11 +41,12 @@ def _proposed_rules(df: DataFrame, passes: Sequence[tuple[str, KeyFunction]]) ->
     counts = {name: everything.where(F.col("column_name") == name) for name in names}
     rules = []
     for step_no, (column, key) in enumerate(passes, start=1):
-        clusters = cluster_spellings(counts[column], key)
-        merges = clusters.where(F.col("spelling") != F.col("proposal")).select("spelling", "proposal")
+        clusters = cluster_spellings(counts[column], key).select("spelling", "proposal")
+        merges = clusters.where(F.col("spelling") != F.col("proposal"))
         rules.append(merges.withColumn("step_no", F.lit(step_no)))
-        merged = F.coalesce("proposal", "spelling").alias("spelling")
-        counts[column] = roll_up(counts[column].join(merges, "spelling", "left"), "column_name", merged)
+        edited = counts[column].join(merges, "spelling", "left")
+        spelling = F.coalesce("proposal", "spelling").alias("spelling")
+        counts[column] = roll_up(edited, "column_name", spelling)
     return reduce(DataFrame.unionByName, rules)
 
 
@@ -68,10 +69,11 @@ def _as_recipes(rules: DataFrame, step_columns: Sequence[str], n_files: int) ->
 def _step(step_no: int, column: str) -> Column:
     """Aggregate: the saved form of one mass-edit step."""
     no_facets = F.array().cast("array<string>")
+    config = F.struct(no_facets.alias("facets"), F.lit(SUPPORTED_MODE).alias("mode"))
     own_edits = F.collect_list(F.when(F.col("step_no") == step_no, F.col("edit")))
     return F.struct(
         F.lit(MassEdit.op).alias("op"),
-        F.struct(no_facets.alias("facets"), F.lit(SUPPORTED_MODE).alias("mode")).alias("engineConfig"),
+        config.alias("engineConfig"),
         F.lit(column).alias("columnName"),
         F.lit("value").alias("expression"),
         F.sort_array(own_edits).alias("edits"),

@@ -15,6 +15,9 @@ from lanebook.runtime.scratch import materialise
 
 Expressions = Mapping[str, Column | str]
 
+# The ways in which an edit or a facet can say that it looks at the cell as it is.
+_WHOLE_CELL = (None, "value", "grel:value")
+
 # The one formula that saved recipes use for a new column: two cells around a fixed text.
 _JOINED_CELLS = re.compile(
     r"""grel:\s*cells\['([^']+)'\]\.value\s*\+\s*"([^"\\]*)"\s*\+\s*cells\['([^']+)'\]\.value\s*"""
@@ -64,7 +67,7 @@ def _join_parts(parts: DataFrame) -> steps.Recipe:
     if len(outlines) > 1 or not documents.validate(parts).where(~F.col("valid")).isEmpty():
         raise RecipeError("The parts of a recipe must be valid and have the same steps.")
     outline = outlines[0][0]
-    if any((step.op, step.expression or "value") != (steps.MassEdit.op, "value") for step in outline):
+    if any(step.op != steps.MassEdit.op or step.expression not in _WHOLE_CELL for step in outline):
         raise RecipeError("A recipe in several parts may only hold mass edits of whole cells.")
 
     rules = documents.edit_rules(parts).select("step_no", "from_value", "to_value").distinct()
@@ -109,7 +112,7 @@ def _parse_mass_edit(step: dict[str, Any]) -> steps.MassEdit:
         target = _as_text(edit["to"])
         for spelling in map(_as_text, edit["from"]):
             if targets.setdefault(spelling, target) != target:
-                raise RecipeError(f"{spelling!r} has two targets, {targets[spelling]!r} and {target!r}")
+                raise RecipeError(f"spelling {spelling!r} has two targets")
     return steps.MassEdit(step["columnName"], targets)
 
 
@@ -141,7 +144,7 @@ def _parse_row_removal(facets: list[dict[str, Any]]) -> steps.RemoveRows:
 
 
 def _reject_options(settings: dict[str, Any], flags: tuple[str, ...]) -> None:
-    if settings.get("expression") not in (None, "value", "grel:value"):
+    if settings.get("expression") not in _WHOLE_CELL:
         raise RecipeError(f"expression {settings['expression']!r} is not supported")
     for flag in flags:
         if settings.get(flag):

@@ -18,7 +18,7 @@ _USAGE = columns(step_no=INT, header_name=TEXT, from_value=TEXT, to_value=TEXT,
 
 
 def step_effects(df: DataFrame, recipe: Recipe) -> DataFrame:
-    """One row per step: the rows before and after it, and the cells to which it gives a new text."""
+    """One row per step: the rows before and after it, and the cells whose text it changes."""
     if not recipe:
         return literal_rows(df.sparkSession, [], _EFFECTS)
     effects = [

@@ -40,6 +40,6 @@ def on_all_cores(scan: DataFrame) -> DataFrame:
     table has splits enough and is returned as it is.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if 2 * len(scan.inputFiles()) > cores or 2 * scan.rdd.getNumPartitions() > cores:
+    if 2 * len(scan._jdf.inputFiles()) > cores or 2 * scan.rdd.getNumPartitions() > cores:
         return scan
     return scan.repartition(cores)

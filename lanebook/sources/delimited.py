@@ -116,7 +116,7 @@ def with_cells(
 
 def bound_cells(names: Collection[str]) -> list[Column]:
     """One column per name, in the order given to ``with_layout``; null where a file lacks it."""
-    return [F.expr(f"get(cells, get(positions, {at}))").alias(name) for at, name in enumerate(names)]
+    return [F.expr(f"get(cells, get(positions, {i}))").alias(name) for i, name in enumerate(names)]
 
 
 def read_typed(

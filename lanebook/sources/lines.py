@@ -47,8 +47,9 @@ def read_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) ->
         F.count("*").alias("n"), F.max("place").alias("last_place")
     )
     last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("split"))
-    shifts = splits.select("file_name", "split", (last_line_no - F.col("last_place")).alias("shift"))
-    placed = lookup_join(scanned, materialise(shifts), ["file_name", "split"])
+    shift = (last_line_no - F.col("last_place")).alias("shift")
+    shifts = materialise(splits.select("file_name", "split", shift))
+    placed = lookup_join(scanned, shifts, ["file_name", "split"])
     return conform(placed.withColumn("line_no", F.col("place") + F.col("shift")), LINES)
 
 

@@ -59,10 +59,9 @@ def _mark_records(body: DataFrame, file_key: Sequence[str], block_lines: int) ->
     Only a line with an odd number of quotes, a *flip*, changes the state. The flips are counted
     per block of lines, carried from block to block, and then followed inside each block.
     """
-    is_flip = occurrences(F.col("text"), '"') % 2 == 1
-    lines = body.withColumns(
-        {"block": F.floor(F.col("line_no") / block_lines), "flip": F.when(is_flip, F.col("line_no"))}
-    )
+    line_no = F.col("line_no")
+    flip = F.when(occurrences(F.col("text"), '"') % 2 == 1, line_no)
+    lines = body.withColumns({"block": F.floor(line_no / block_lines), "flip": flip})
     block_key = [*file_key, "block"]
     blocks = lines.groupBy(*block_key).agg(F.count("flip").alias("n"), F.max("flip").alias("last"))
     earlier_blocks = (

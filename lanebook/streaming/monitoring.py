@@ -130,7 +130,7 @@ class OpenFailures(StreamJob):
         with staging_area(self.spark):
             known = self._verdicts.read(self._verdicts.batches(before=batch_no + 1))
             histories = lookup_join(known, materialise(affected), ["vehicle_id"], "left_semi")
-            standings = _failures_since_last_pass(histories)
+            standings = _failures_since_last_pass(materialise(histories))
             self.open.upsert(standings, batch_no, remove=F.col("n_failures") == 0)
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:

@@ -43,7 +43,7 @@ class KeyedTable:
             self._snapshots.write(self._latest(batch_no, before=batch_no + 1), batch_no)
 
     def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those from before a batch, which is what that batch must build on."""
+        """The current rows, or those from before a batch, on which that batch must build."""
         return self._latest(before, before).select(*self.schema.names)
 
     def _latest(self, snapshot_before: int | None, before: int | None) -> DataFrame:

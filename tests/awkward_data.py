@@ -24,12 +24,13 @@ VALUES = {
     "employee_id": [1, 1, 2, 3, 0, -5, LARGEST, None],
     "inspected_on": [
         *("2023-01-01", "2023-01-01", "2023-01-02", "2024-02-29", "2023-11-05", "9999-12-31"),
-        *("1582-10-10", "2023-02-30", "2023-1-1", "2023-01-01 ", "2023-01-01\n", "2023-05", "", None),
+        *("1582-10-10", "2023-02-30", "2023-1-1", "2023-01-01 ", "2023-01-01\n", "2023-05"),
+        *("", None),
     ],
     "kind": ["REGULAR", "REGULAR", "REPEAT", "", None],
     "decision": ["KORRAS", "KORRAS", "KORRAS", "UNFIT", "korras", "KORRAS ", "", None],
     "defects": [
-        *(None, None, None, "", ";", "D1", "D1;D2;D3", "D2; D1 ;D1", " D3\t;d3;"),
+        *(None, None, None, "", ";", "D1", "D1;D2;D3", "D2; D1 ;D1", "\xa0D3\t;d3;"),
         *('a "note",\nwith\tbreaks\r\n;D1', "D4;\x1fD4;\x85D5"),
     ],
     "vehicle_id": [*[10] * 150, *range(11, 300), 0, LARGEST, SMALLEST, *[None] * 20],
@@ -37,7 +38,7 @@ VALUES = {
     "make": ["ACME", "ÄCME", "ÄCME", "acme", "AC ME", "ME AC", "MEAC", "BOLT.", "NA", "", None],
     "model": [
         *("X1", "X-1", "x1", "X 1", "1 X", "1.0", "10", "-", " ", "NA", "Z", "z", "", None),
-        *("ROVER", "ROVERS", "ROOVER", "RÖVER", "RO🔧ER", "ORVER", "ROVE", "ROVER ROVER"),
+        *("ROVER", "ROVERS", "ROOVER", "RÖVER", "RO🔧ER", "ORVER", "ROVE", "ROVER\xa0ROVER"),
     ],
     "category": [*["M1"] * 30, *["N1"] * 15, *[None] * 15, "n1", "O4", "O4", "O4", "Muud", ""],
     "body_type": [*["SEDAN"] * 10, "VAN", "BOX", "BOX, COOLED", "-", " ", "", None],
@@ -52,7 +53,9 @@ RECIPES = {
     "chain": saved(mass_edit("MARK", *(([f"M{i}"], f"M{i + 1}") for i in range(9)))),
     "loop": saved(mass_edit("MUDEL", (["Z"], "z"), (["z"], "Z"), (["X1"], "Z"))),
     "conflict": saved(mass_edit("MARK", (["a", "b"], "c"), (["a"], "d"), (["b"], "c"))),
-    "holes": saved(mass_edit("MARK", ([None, "q"], None), (None, "r")), {}, {"op": "core/mass-edit"}),
+    "holes": saved(
+        mass_edit("MARK", ([None, "q"], None), (None, "r")), {}, {"op": "core/mass-edit"}
+    ),
     "unsupported": saved(
         mass_edit("MARK", engineConfig={"mode": "record-based"}),
         row_removal("MARK", omitBlank=True),
@@ -86,7 +89,8 @@ def write_tables(folder: Path, tables: dict) -> None:
     """Write a whole data folder; a table that is not given is empty."""
     for name, schema in SCHEMAS.items():
         rows = [dict(zip(schema.names, row, strict=True)) for row in tables.get(name, ())]
-        pq.write_table(pa.Table.from_pylist(rows, to_arrow_schema(schema)), folder / f"{name}.parquet")
+        content = pa.Table.from_pylist(rows, to_arrow_schema(schema))
+        pq.write_table(content, folder / f"{name}.parquet")
 
 
 def _record(rng: random.Random) -> dict:
@@ -115,9 +119,8 @@ def _files(rng: random.Random, sep: str) -> list[tuple]:
         rows = [[HEADER_OF.get(name, name) for name in names]]
         for _ in range(n_records):
             spoilt = rng.choice(["employee_id", "vehicle_id", "first_reg_year", *["none"] * 9])
-            rows.append(
-                [rng.choice(ODD_NUMBERS if n == spoilt else VALUES.get(n, ["1", "2.5"])) for n in names]
-            )
+            values = {**VALUES, spoilt: ODD_NUMBERS}
+            rows.append([rng.choice(values.get(name, ["1", "2.5"])) for name in names])
         return "\n".join(sep.join(field(value, quote) for value in row) for row in rows)
 
     names = RECORD.names
@@ -125,7 +128,7 @@ def _files(rng: random.Random, sep: str) -> list[tuple]:
     texts = {
         "plain": file(names, 1500),
         "shuffled": file(rng.sample([*names, "make_model", "LANE"], 15), 60),
-        "quoted": "﻿" + file(names, 40, quote=True).replace("\n", "\r\n"),
+        "quoted": "\N{BYTE ORDER MARK}" + file(names, 40, quote=True).replace("\n", "\r\n"),
         "narrow": file(["model", "body_type", "model", ""], 20),
         "one_column": file(["make"], 20),
         "broken": "\n".join([file(names, 5), *broken, file(names, 5), f'{sep * 12}"open']),
@@ -164,7 +167,9 @@ def _stored_model(rng: random.Random) -> dict[str, list[tuple]]:
         "stored_vehicles": rows(
             [*range(5, 100), LARGEST], "make", "model", "first_reg_year", "category", "body_type"
         ),
-        "stored_stations": rows(stations, ["North", "North", None], ["A", "A", "B", "closed", None]),
+        "stored_stations": rows(
+            stations, ["North", "North", None], ["A", "A", "B", "closed", None]
+        ),
         "stored_employees": rows([1, 2, 99]),
         "stored_station_employees": rows(posts, [1, 1, 2, 77, None], uses_of(stations)),
         "stored_inspections": rows(

@@ -6,7 +6,7 @@ ROWS = {"facets": [], "mode": "row-based"}
 
 
 def mass_edit(column: str, *edits: tuple[list, str], **changes) -> dict:
-    listed = [{"from": old, "fromBlank": False, "fromError": False, "to": new} for old, new in edits]
+    listed = [{"from": old, "fromBlank": False, "fromError": False, "to": to} for old, to in edits]
     step = {"engineConfig": ROWS, "columnName": column, "expression": "value", "edits": listed}
     return {"op": "core/mass-edit", **step, **changes}
 

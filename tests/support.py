@@ -107,13 +107,12 @@ def assert_same_table(actual: pa.Table, expected: pa.Table) -> None:
         if not actual[name].equals(expected[name]):
             cells = zip(actual[name].to_pylist(), expected[name].to_pylist(), strict=True)
             for index, (found, wanted) in enumerate(cells):
-                assert _close(found, wanted), (
-                    f"{actual.slice(index, 1).to_pylist()} != {expected.slice(index, 1).to_pylist()}"
-                )
+                assert _close(found, wanted), f"{name} in {actual.slice(index, 1).to_pylist()}"
 
 
 def _columns(rows: pa.Table) -> list[tuple]:
-    return [(f.name, [f.type.value_type] if pa.types.is_list(f.type) else f.type) for f in rows.schema]
+    types = [[t.value_type] if pa.types.is_list(t) else t for t in rows.schema.types]
+    return list(zip(rows.column_names, types, strict=True))
 
 
 def _sorted(rows: pa.Table) -> pa.Table:

@@ -8,14 +8,18 @@ from lanebook.sources.database import embedded_database
 from tests.saved_recipes import STANDARD, saved
 from tests.support import rows_of
 
-HEADER = "PUNKTI_KOOD,TOOTAJA,SOIDUK_ID,YV_KUUPAEV,YLEVAATUSOTSUS,RIKKED,MARK,MUDEL,KATEGOORIA,KERETYYP"
+HEADER = (
+    "PUNKTI_KOOD,TOOTAJA,SOIDUK_ID,YV_KUUPAEV,YLEVAATUSOTSUS,RIKKED,MARK,MUDEL,KATEGOORIA,KERETYYP"
+)
 
 
 @pytest.fixture
 def run(spark, tmp_path):
     (tmp_path / "landing").mkdir()
     (tmp_path / "landing/1.csv").write_text(
-        f"{HEADER}\nA,1,10,2023-01-01,UNFIT,D1;D2,acme,X-1,M1,VAN\nA,1,11,2023-01-01,KORRAS,,Q,,M1,VAN\n"
+        f"{HEADER}\n"
+        "A,1,10,2023-01-01,UNFIT,D1;D2,acme,X-1,M1,VAN\n"
+        "A,1,11,2023-01-01,KORRAS,,Q,,M1,VAN\n"
     )
     (tmp_path / "landing/2.csv").write_text(f"{HEADER}\nA,1,10,2023-01-02,KORRAS,,BOLT,Z,M1,BOX\n")
     (tmp_path / "recipe.json").write_text(STANDARD)
@@ -64,5 +68,6 @@ def test_a_stage_fails_without_the_output_of_the_one_before(run, capsys, stage):
 def test_queries_can_be_listed_and_stored(spark, tmp_path, sample_data, capsys):
     assert main(["list"]) == 0
     assert "preview_records" in capsys.readouterr().out
-    assert main(["query", "preview_records", f"--data={sample_data}", f"--output={tmp_path}/q"]) == 0
+    options = [f"--data={sample_data}", f"--output={tmp_path}/q"]
+    assert main(["query", "preview_records", *options]) == 0
     assert spark.read.parquet(f"{tmp_path}/q").count() == 6

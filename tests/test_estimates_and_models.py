@@ -84,8 +84,9 @@ def test_the_risk_model_beats_the_base_rate_on_later_months(spark, sample_data):
 @pytest.mark.parametrize("training", [[], [{}, {}]], ids=["no records", "only passes"])
 def test_risk_is_defined_for_any_record_and_blind_to_its_outcome(spark, tmp_path, training):
     train_risk_model(records(spark, *training), str(tmp_path / "model"))
-    cases = [{}, {"decision": "UNFIT", "defects": "D1"}, dict.fromkeys(RECORD.names), {"make": "NEW"}]
-    scored = score_risk(records(spark, *cases, {"first_reg_year": -(2**31)}), str(tmp_path / "model"))
+    odd = [dict.fromkeys(RECORD.names), {"make": "UNSEEN"}, {"first_reg_year": -(2**31)}]
+    cases = records(spark, {}, {"decision": "UNFIT", "defects": "D1"}, *odd)
+    scored = score_risk(cases, str(tmp_path / "model"))
     risks = [risk for _, risk in rows_of(scored, "src_order", "risk")]
     assert all(0 < risk < 1 for risk in risks)
     assert risks[0] == risks[1]
@@ -96,20 +97,23 @@ def test_imputed_body_types_are_as_good_as_the_commonest_of_the_model(spark, dat
     plain = run_sql(
         data_dir,
         f"""SELECT src_order, body_type, guess FROM {DATED}
-        LEFT JOIN (SELECT model, mode(body_type) AS guess FROM {DATED} WHERE {trains} GROUP BY model)
-        USING (model) WHERE NOT {trains}""",
+        LEFT JOIN (
+            SELECT model, mode(body_type) AS guess FROM {DATED} WHERE {trains} GROUP BY model
+        ) USING (model) WHERE NOT {trains}""",
     ).to_pandas()
     imputed = predictions.impute_body_type(spark, data_dir).toPandas()
     assert sorted(imputed.src_order) == sorted(plain.src_order)
     assert imputed.predicted.str.len().gt(0).all()
     known = pd.merge(imputed, plain).dropna(subset="body_type").query("body_type != ''")
-    assert (known.predicted == known.body_type).mean() >= (known.guess == known.body_type).mean() - 0.01
+    accuracy = known[["predicted", "guess"]].eq(known.body_type, axis=0).mean()
+    assert accuracy.predicted >= accuracy.guess - 0.01
 
 
 def test_imputation_backs_off_to_ever_coarser_evidence(spark):
     van = {"make": "BOLT", "model": "CARGO 3", "category": "N1", "body_type": "VAN"}
     training = records(spark, {}, {}, van)
-    cases = records(spark, {"model": "cargo-3"}, {"model": "?", "category": "N1"}, dict.fromkeys(van))
+    misspelt, unseen = {"model": "cargo-3"}, {"model": "?", "category": "N1"}
+    cases = records(spark, misspelt, unseen, dict.fromkeys(van))
     predicted = predict_body_type(training, cases)
     assert rows_of(predicted, "src_order", "predicted") == [(1, "VAN"), (2, "VAN"), (3, "SEDAN")]
     assert values_of(predict_body_type(training.limit(0), cases), "predicted") == [None] * 3

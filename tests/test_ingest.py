@@ -12,7 +12,8 @@ DELIVERED = 'MUDEL,MARK\n 007 ,"A, ""B"""\nshort\na,b,c\n"two\nlines",NA\n,'
 def test_every_line_is_either_loaded_or_quarantined(spark, tmp_path):
     raw = RawStore(spark, str(tmp_path))
     assert raw.ingest(lines(spark, f=DELIVERED, page="<html>\n</html>")) == 2
-    assert rows_of(raw.rows(), "line_no", "make", "model") == [(2, 'A, "B"', "007"), (7, None, None)]
+    loaded = rows_of(raw.rows(), "line_no", "make", "model")
+    assert loaded == [(2, 'A, "B"', "007"), (7, None, None)]
     assert rows_of(raw.quarantine()) == [
         ("f", 3, "too_few_fields", 1, "short"),
         ("f", 4, "too_many_fields", 3, "a,b,c"),
@@ -42,7 +43,8 @@ def test_only_new_files_of_a_folder_are_loaded(spark, tmp_path):
 
 
 def test_an_interrupted_ingestion_is_invisible_and_repeatable(spark, tmp_path, monkeypatch):
-    raw, delivered, write = RawStore(spark, str(tmp_path)), lines(spark, f="MARK\na"), BatchTable.write
+    raw, delivered = RawStore(spark, str(tmp_path)), lines(spark, f="MARK\na")
+    write = BatchTable.write
 
     def fail_at_the_ledger(table, rows, batch_no):
         if table.path.endswith("loaded_files"):

@@ -25,7 +25,8 @@ def by_hand(how: str, null_safe: bool) -> list[tuple]:
 @pytest.mark.parametrize("null_safe", [False, True])
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_broadcast_and_salted_joins_give_the_plain_result(spark, how, null_safe):
-    rows, lookup = table(spark, "id long, key string", ROWS), table(spark, "key string, v int", LOOKUP)
+    rows = table(spark, "id long, key string", ROWS)
+    lookup = table(spark, "key string, value int", LOOKUP)
     expected = by_hand(how, null_safe)
     assert rows_of(join_on(rows, lookup, ["key"], how, null_safe=null_safe)) == expected
     for size in (0, 2**40):

@@ -28,7 +28,12 @@ FLAT = [
 ]
 DAY = "2023-01-01"
 LOADED = {
-    "vehicles": [(i, None if i == 11 else "ACME", "X1", 2001, "M1", "SEDAN") for i in range(10, 14)],
+    "vehicles": [
+        (10, "ACME", "X1", 2001, "M1", "SEDAN"),
+        (11, None, "X1", 2001, "M1", "SEDAN"),
+        (12, "ACME", "X1", 2001, "M1", "SEDAN"),
+        (13, "ACME", "X1", 2001, "M1", "SEDAN"),
+    ],
     "stations": [(1, "North", "A"), (2, "South", "B"), (3, "South 2", "B")],
     "employees": [(1,), (2,)],
     "station_employees": [(1, 1, 1), (2, 1, 2), (3, 1, 3), (4, 2, 2), (5, 2, 3)],
@@ -116,4 +121,5 @@ def test_a_second_repair_changes_nothing(spark, tmp_path, awkward_data):
     twice = {name: rows.drop("n_copies") for name, rows in repair.merge_copies(once).items()}
     assert contents(twice) == contents(once)
     checks = check_keys({**stored, **once}, model.DECLARED_KEYS)
-    assert rows_of(checks.where("column_name = 'inspection_id'"), "n_null", "n_violations") == [(0, 0)] * 2
+    inspection_keys = checks.where(F.col("column_name") == "inspection_id")
+    assert rows_of(inspection_keys, "n_null", "n_violations") == [(0, 0), (0, 0)]

@@ -35,7 +35,8 @@ def test_an_empty_table_can_be_numbered_and_summed(spark):
 
 
 def test_nulls_come_last_at_both_ends_of_a_ranking(spark):
-    rates = table(spark, "key string, rate double", [("a", None), (None, 0.5), ("b", 0.5), ("c", 0.1)])
+    rows = [("a", None), (None, 0.5), ("b", 0.5), ("c", 0.1)]
+    rates = table(spark, "key string, rate double", rows)
     top = ordering.first_rows(rates, 3, "place", ordering.largest_first("rate", "key"))
     bottom = ordering.first_rows(rates, 3, "place", ordering.smallest_first("rate", "key"))
     assert rows_of(top, "place", "key") == [(1, "b"), (2, None), (3, "c")]

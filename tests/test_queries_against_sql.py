@@ -19,7 +19,8 @@ def results(request, spark):
     data takes the routes of large tables, so that both sides of every size check are compared.
     """
     data_dir = request.getfixturevalue(request.param)
-    calls = (item.callspec.params for item in request.session.items if "results" in item.fixturenames)
+    selected = (item for item in request.session.items if "results" in item.fixturenames)
+    calls = (item.callspec.params for item in selected)
     names = [call["name"] for call in calls if call["results"] == request.param]
     routes = AS_IF_LARGE if request.param == "awkward_data" else {}
     with session_settings(spark, routes), ThreadPoolExecutor(4) as pool:

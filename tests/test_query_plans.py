@@ -18,7 +18,8 @@ def test_a_recipe_needs_no_shuffle(spark, sample_data):
 def test_a_report_table_reads_only_its_columns_and_filters_in_the_scan(spark, sample_data):
     plan = plan_of(QUERIES["station_main_category"](spark, sample_data))
     (read_schema,) = re.findall(r"ReadSchema: (.*)", plan)
-    assert re.findall(r"(\w+):string", read_schema) == ["station_code", "model", "category", "body_type"]
+    read_columns = re.findall(r"(\w+):", read_schema)
+    assert read_columns == ["station_code", "model", "category", "body_type"]
     assert "Not(EqualTo(model,))" in plan
 
 

@@ -31,7 +31,8 @@ def test_edits_apply_once_per_step_to_whole_cells(spark):
 
 
 def test_numbers_are_edited_as_text_and_keep_their_type(spark):
-    years = apply_recipe(table(spark, "x int", [0, 19, 2001]), [MassEdit("x", {"19": "2019", "0": ""})])
+    recipe = [MassEdit("x", {"19": "2019", "0": ""})]
+    years = apply_recipe(table(spark, "x int", [0, 19, 2001]), recipe)
     assert values_of(years, "x") == [2001, 2019, None]
 
 

@@ -57,7 +57,9 @@ def test_overlaps_are_exact_whichever_members_count_as_widespread(spark, widespr
     for owner, member in rows:
         sets[owner].add(member)
     large = sorted(owner for owner in sets if len(sets[owner]) > 4)
-    overlaps = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(large, 2)]
+    overlaps = [
+        (a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(large, 2)
+    ]
     memberships = table(spark, "shop int, customer int", [*rows, (None, 1), (1, None)])
     found = similar_sets(memberships, "shop", "customer", 0.125, 4, widespread_above)
     assert rows_of(found) == [pair for pair in overlaps if pair[2] >= 0.125]
@@ -66,7 +68,12 @@ def test_overlaps_are_exact_whichever_members_count_as_widespread(spark, widespr
 def test_frequent_sets_count_very_long_baskets_whole(spark):
     baskets = [*[["a", "b", "c"]] * 6, [*map(str, range(5000)), "b", "a"], *[["z"]] * 93, [], None]
     found = frequent_sets(table(spark, "items array<string>", baskets), F.col("items"), 0.07, 2)
-    assert rows_of(found) == [(["a"], 7, 0.07), (["a", "b"], 7, 0.07), (["b"], 7, 0.07), (["z"], 93, 0.93)]
+    assert rows_of(found) == [
+        (["a"], 7, 0.07),
+        (["a", "b"], 7, 0.07),
+        (["b"], 7, 0.07),
+        (["z"], 93, 0.93),
+    ]
 
 
 def test_too_few_baskets_give_no_frequent_sets(spark):

@@ -29,13 +29,15 @@ def test_only_shares_strictly_under_the_threshold_are_lumped(spark):
 
 def test_lumping_keeps_as_many_values_as_can_reach_the_threshold(spark):
     counts = table(spark, "kind string, n long", [(str(i), 1) for i in range(50)])
-    assert values_of(shares.lumped_shares(counts, "kind", 0.02, "rest"), "sort_no") == [*range(1, 51)]
+    lumped = shares.lumped_shares(counts, "kind", 0.02, "rest")
+    assert values_of(lumped, "sort_no") == [*range(1, 51)]
 
 
 def test_null_can_be_the_dominant_value_but_loses_ties(spark):
     rows = [(1, None, 2), (1, "a", 1), (2, None, 1), (2, "b", 1), (2, "a", 1)]
     counts = table(spark, "key int, value string, n long", rows)
-    assert rows_of(shares.dominant_value(counts, ["key"], "value")) == [(1, None, 2, 3), (2, "a", 1, 3)]
+    dominant = shares.dominant_value(counts, ["key"], "value")
+    assert rows_of(dominant) == [(1, None, 2, 3), (2, "a", 1, 3)]
 
 
 def test_rows_without_a_verdict_count_for_support_but_not_for_the_rate(spark):
@@ -48,15 +50,17 @@ def test_rows_without_a_verdict_count_for_support_but_not_for_the_rate(spark):
 
 def test_fitted_effects_see_through_an_uneven_mix(spark):
     # Station b is twice as strict as a, but sees mostly the sturdy model and so fails fewer.
-    cells = [("a", "frail", 900, 360), ("a", "sturdy", 100, 5), ("b", "frail", 100, 80)]
-    tallies = table(
-        spark, "station string, model string, n long, n_failed long", [*cells, ("b", "sturdy", 900, 90)]
-    ).withColumn("n_judged", F.col("n"))
-    effect = dict(rows_of(rates.fit_effects(tallies, "station", ["model"], 10), "station", "effect"))
+    of_a = [("a", "frail", 900, 900, 360), ("a", "sturdy", 100, 100, 5)]
+    of_b = [("b", "frail", 100, 100, 80), ("b", "sturdy", 900, 900, 90)]
+    schema = "station string, model string, n long, n_judged long, n_failed long"
+    fitted = rates.fit_effects(table(spark, schema, of_a + of_b), "station", ["model"], 10)
+    effect = dict(rows_of(fitted, "station", "effect"))
     assert effect["b"] / effect["a"] == pytest.approx(2, rel=0.01)
 
 
-@pytest.mark.parametrize("volumes", [[4, 4, 4], [0, 0, 0, 1], [2, 5], [2**61, 2**60, 1, 1, 1, 1, 7]])
+@pytest.mark.parametrize(
+    "volumes", [[4, 4, 4], [0, 0, 0, 1], [2, 5], [2**61, 2**60, 1, 1, 1, 1, 7]]
+)
 def test_gini_equals_its_pairwise_definition(spark, volumes):
     (summary,) = rows_of(concentration.gini(curve_of(spark, volumes)))
     assert summary == (len(volumes), sum(volumes), pytest.approx(pairwise_gini(volumes)))
@@ -89,8 +93,11 @@ def test_quantiles_of_a_long_column_are_exact(spark, as_if_large, shape):
         "two values": [float(i % 2) for i in range(size)],
     }[shape]
     wanted = [0.5, 0, 0.25, 0.2501, 0.9999, 1]
-    found = distribution.exact_quantiles(table(spark, "x double", [*values, None]), "x", wanted)
-    assert found == pytest.approx(np.quantile(values, wanted), rel=1e-12)
+    df = table(spark, "x double", [*values, None]).withColumn("minus.x", -F.col("x"))
+    assert distribution.exact_quantiles(df, df.columns, wanted) == {
+        "x": pytest.approx(np.quantile(values, wanted), rel=1e-12),
+        "minus.x": pytest.approx(np.quantile(np.negative(values), wanted), rel=1e-12),
+    }
 
 
 def test_profile_interpolates_quartiles_and_skips_text(spark):
@@ -117,7 +124,8 @@ def test_histogram_bins_include_their_upper_edge(spark, values, bins):
 
 def test_correlations_give_ties_their_mean_rank(spark):
     pairs = [(1, 0.1), (1, 0.4), (2, 0.4), (9, 0.2), (30, 0.9)]
-    found = distribution.correlations(table(spark, "x long, y double", [*pairs, (5, None)]), "x", "y")
+    df = table(spark, "x long, y double", [*pairs, (5, None)])
+    found = distribution.correlations(df, "x", "y")
     expected = [pd.DataFrame(pairs).corr(method)[0][1] for method in ("pearson", "spearman")]
     assert rows_of(found) == [pytest.approx((5, *expected))]
 

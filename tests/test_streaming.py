@@ -50,9 +50,10 @@ def on(day: int) -> dict:
 
 def test_a_keyed_table_merges_and_deletes_across_snapshots(spark, tmp_path):
     keyed = KeyedTable(spark, str(tmp_path), columns(key=TEXT, n=LONG), ["key"], snapshot_every=2)
-    batches = [[("a", 1), (None, 1), ("b", 1)], [("a", 2), ("b", 0)], [(None, 3)], [("b", 4), ("a", 0)]]
+    batches = [{"a": 1, None: 1, "b": 1}, {"a": 2, "b": 0}, {None: 3}, {"b": 4, "a": 0}]
     for batch_no in (0, 1, 1, 2, 3):
-        keyed.upsert(table(spark, "key string, n long", batches[batch_no]), batch_no, F.col("n") == 0)
+        rows = table(spark, "key string, n long", batches[batch_no].items())
+        keyed.upsert(rows, batch_no, remove=F.col("n") == 0)
     assert rows_of(keyed.read(before=0)) == []
     assert rows_of(keyed.read(before=3)) == [("a", 2), (None, 3)]
     assert rows_of(keyed.read()) == [("b", 4), (None, 3)]
@@ -110,7 +111,8 @@ def test_facts_are_added_once_and_strangers_set_aside(spark, tmp_path, feed, mon
 def test_a_late_pass_closes_only_the_failures_before_it(spark, tmp_path, feed):
     job = OpenFailures(spark, str(tmp_path / "job"))
     shown = ("n_failures", "open_since")
-    assert rows_of(feed(job, on(1) | FAIL, on(5) | FAIL, on(9) | FAIL), *shown) == [(3, date(2023, 1, 1))]
+    failures = [on(day) | FAIL for day in (1, 5, 9)]
+    assert rows_of(feed(job, *failures), *shown) == [(3, date(2023, 1, 1))]
     assert rows_of(feed(job, on(5)), *shown) == [(1, date(2023, 1, 9))]
     assert rows_of(feed(job, on(10))) == []
     assert rows_of(feed(job, on(2) | FAIL)) == []

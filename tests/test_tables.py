@@ -23,7 +23,8 @@ def target(request, spark, tmp_path):
 
 def test_a_table_is_created_once_replaced_and_appended_to_by_name(spark, target):
     target.create()
-    assert (target.read().dtypes, rows_of(target.read())) == ([("id", "bigint"), ("text", "string")], [])
+    assert target.read().dtypes == [("id", "bigint"), ("text", "string")]
+    assert rows_of(target.read()) == []
     target.replace(table(spark, "id int, text string", [(9, "replaced")]))
     target.replace(table(spark, "id long, text string", ROWS[:2]))
     target.append(table(spark, "text string, id long", [row[::-1] for row in ROWS[2:]]))

@@ -11,8 +11,8 @@ import pytest
 from lanebook.runtime.settings import session_settings
 from lanebook.schema import INT, TEXT, columns
 from lanebook.sources import delimited
+from lanebook.sources.csv_files import read_csv, read_typed_tsv
 from lanebook.sources.exports import read_export, write_export
-from lanebook.sources.inference import infer_schema
 from lanebook.sources.lines import read_lines, with_source_order
 from lanebook.sources.multiline import assemble_records
 from tests.support import lines, rows_of, table
@@ -23,7 +23,8 @@ TRICKY_CHARS = "a \"',\t\\#é🔧\r\0\N{BYTE ORDER MARK}" + chr(0xFFFF)
 def tricky_rows(chars: str) -> list[tuple[str, ...]]:
     rng = random.Random(5)
     cells = ["".join(rng.choices(chars, k=rng.randint(0, 4))) for _ in range(3000)]
-    return [*zip(cells[::3], cells[1::3], cells[2::3], strict=True), ('",' * 100_000, "NULL", "007")]
+    rows = zip(cells[::3], cells[1::3], cells[2::3], strict=True)
+    return [*rows, ('",' * 100_000, "NULL", "007")]
 
 
 def as_csv(row: tuple[str, ...], sep: str) -> str:
@@ -62,20 +63,32 @@ def test_each_file_is_bound_by_its_own_header(spark):
     ]
 
 
-def test_an_inferred_schema_fits_every_cell(spark):
-    files = lines(spark, f="day\tid\tsize\tnote\n2023-01-02\t1\t2\t3", g="size\tnote\tid\n2.5\tx\tNA")
-    schema = infer_schema(files)
-    assert schema.simpleString() == "struct<day:date,id:bigint,note:string,size:double>"
-    assert rows_of(delimited.read_typed(files, schema)) == [
+def test_inferred_types_fit_every_cell_of_every_file(spark, tmp_path):
+    (tmp_path / "f").write_text("day\tid\tsize\tnote\n2023-01-02\t1\t2\t3\n")
+    (tmp_path / "g").write_text("size\tnote\tid\n2.5\tx\tNA\n")
+    typed = read_typed_tsv(spark, str(tmp_path))
+    assert [kind for _, kind in typed.dtypes[2:6]] == ["date", "bigint", "string", "double"]
+    assert rows_of(typed) == [
         ("f", 2, date(2023, 1, 2), 1, "3", 2.0, 0),
         ("g", 2, None, None, "x", 2.5, 0),
     ]
 
 
+def test_csv_files_with_different_headers_form_one_text_table(spark, tmp_path):
+    (tmp_path / "f").write_text('z,a\n 1.0 ,"two\nlines"\n 007 , \n')
+    (tmp_path / "g").write_text("z,b,a\nNA,x,y\n")
+    trimmed = read_csv(spark, str(tmp_path))
+    assert trimmed.columns == ["file_name", "line_no", "z", "a", "b"]
+    assert rows_of(trimmed) == [("f", 4, "007", None, None), ("g", 2, "NA", "y", "x")]
+    whole = read_csv(spark, str(tmp_path / "f"), trim=False, multiline=True)
+    assert rows_of(whole) == [("f", 2, " 1.0 ", "two\nlines"), ("f", 4, " 007 ", " ")]
+
+
 @pytest.mark.parametrize("block_lines", [1, 3, 4096])
 def test_records_are_assembled_across_blocks(spark, block_lines):
     sound = ['1,"two\n\n""quoted""\nlines"', "2,plain", '"3\nx","4\ny"']
-    text = "\n".join(["a,b", *sound, 'stray"quote,\nswallowed,"', "5,ok", '6,"never closed\n7,lost'])
+    stray, unclosed = 'stray"quote,\nswallowed,"', '6,"never closed\n7,lost'
+    text = "\n".join(["a,b", *sound, stray, "5,ok", unclosed])
     source = lines(spark, f=text)
     layouts = delimited.with_layout(delimited.read_headers(source, ","), ["a"])
     found = assemble_records(delimited.body_lines(source, layouts), ["file_name"], ",", block_lines)
@@ -112,4 +125,5 @@ def test_files_are_named_relative_to_the_folder_and_can_be_skipped(spark, tmp_pa
 
 def test_source_order_runs_through_the_files_by_name(spark):
     source = lines(spark, second="d\ne", first="a\nb\nc")
-    assert rows_of(with_source_order(source, source), "src_order", "line") == [*enumerate("abcde", 1)]
+    placed = with_source_order(source, source)
+    assert rows_of(placed, "src_order", "line") == [*enumerate("abcde", 1)]
