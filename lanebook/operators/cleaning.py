@@ -27,7 +27,9 @@ def mass_edit(df: DataFrame, column: str, edits: Edits) -> DataFrame:
     It is a hash join, whose cost per row does not grow with the list; a map literal would be
     searched entry by entry. Cells of other types are compared as text and keep their type.
     """
-    rules = edit_table(df.sparkSession, edits).toDF("_spelling", "_target")
+    # Grouping tells Spark that spellings are unique, so it skips the join if the column is unused.
+    spellings = edit_table(df.sparkSession, edits).groupBy(F.col("from_value").alias("_spelling"))
+    rules = spellings.agg(F.min("to_value").alias("_target"))
     size = None
     if not isinstance(edits, DataFrame):
         size = sum(3 * CELL_BYTES + len((old + new).encode()) for old, new in edits.items())

@@ -1,6 +1,6 @@
 """Building, extending and repairing keyed tables from flat rows."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -16,8 +16,8 @@ def first_wins(df: DataFrame, key: str, attributes: Sequence[str], order: str) -
     ``order`` must be unique. A null attribute stays null even if a later row has a value.
     """
     keyed = df.where(F.col(key).isNotNull())
-    first = F.min(F.struct(order, *attributes)).alias("first")
-    return keyed.groupBy(key).agg(first).select(key, "first.*")
+    first = F.min_by(F.struct(*attributes), order).alias("first")
+    return keyed.groupBy(key).agg(F.min(order).alias(order), first).select(key, order, "first.*")
 
 
 def distinct_keys(df: DataFrame, key: str) -> DataFrame:
@@ -71,7 +71,13 @@ def redirects(table: DataFrame, kept: DataFrame, key: str) -> DataFrame:
     return copies.where(F.col(key) != F.col("kept_id")).select(key, "kept_id")
 
 
-def redirect(df: DataFrame, key: str, moves: DataFrame) -> DataFrame:
-    """Point the foreign key ``key`` at surviving rows. Null and dangling keys stay as they are."""
-    moved = lookup_join(df, moves, [key], "left")
-    return moved.withColumn(key, F.coalesce("kept_id", key)).drop("kept_id")
+def redirect(df: DataFrame, moves: Mapping[str, DataFrame]) -> DataFrame:
+    """Point each column that has ``redirects`` in ``moves`` at the surviving rows.
+
+    Null and dangling keys stay as they are.
+    """
+    for key in df.columns:
+        if key in moves:
+            moved = lookup_join(df, moves[key], [key], "left")
+            df = moved.withColumn(key, F.coalesce("kept_id", key)).drop("kept_id")
+    return df

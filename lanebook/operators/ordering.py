@@ -59,13 +59,16 @@ def running_totals(
         for name, amount in amounts.items()
     }
     grand_totals = {name: totals[-1] for name, totals in before.items()}
-    return sliced.withColumns(sums).drop("_slice", "_row"), grand_totals
+    # Hashing the slice numbers would put several slices in some tasks and none in others.
+    dealt = sliced.repartitionById(max(map(len, before.values())), "_slice")
+    return dealt.withColumns(sums).drop("_slice", "_row"), grand_totals
 
 
 def first_rows(df: DataFrame, k: int, name: str, order_by: Order) -> DataFrame:
     """The first ``k`` rows, numbered from 1 in a leading column ``name``.
 
-    Each task keeps only its own best ``k``, so nothing is sorted in full.
+    Each task keeps only its own best ``k``, so nothing is sorted in full and the window, which
+    has no partition, sees ``k`` rows at most.
     """
     leading = df.orderBy(*order_by).limit(k)
     return leading.select(F.row_number().over(Window.orderBy(*order_by)).alias(name), "*")

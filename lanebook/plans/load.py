@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from lanebook.operators.dimensions import with_generated_key
 from lanebook.operators.keys import check_keys
 from lanebook.plans.model import DECLARED_KEYS, Model
-from lanebook.plans.normalise import BUILDERS, WAVES, Tables
+from lanebook.plans.normalise import Tables, build_tables
 from lanebook.runtime.parallel import for_each
 from lanebook.runtime.scratch import materialise, staging_area, unique_name
 from lanebook.runtime.stamps import is_stamped, stamp
@@ -63,22 +63,16 @@ def load_records(
             model[name].clear()
     for_each(spark, lambda name: model[name].create(), only)
 
-    built: dict[str, DataFrame] = {}
-
-    def build(name: str) -> DataFrame:
-        if name in unfinished:
-            rows = BUILDERS[name](records, built)
-            generated = name not in NATURALLY_KEYED
-            model[name].replace(with_generated_key(rows, PRIMARY_KEY[name]) if generated else rows)
-            stamp(spark, model[name].path, run_id)
-            log.info("Loaded table %s.", name)
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        keyed = rows if name in NATURALLY_KEYED else with_generated_key(rows, PRIMARY_KEY[name])
+        model[name].replace(keyed)
+        stamp(spark, model[name].path, run_id)
+        log.info("Loaded table %s.", name)
         return model[name].read()
 
+    finished = {name: model[name].read() for name in model if name not in unfinished}
     with staging_area(spark):
-        for wave in WAVES:
-            names = [name for name in wave if name in only]
-            built.update(zip(names, for_each(spark, build, names), strict=True))
-    return built
+        return build_tables(records, set(only) - set(finished), store, finished)
 
 
 def require_sound_keys(tables: Tables) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanebook.operators.dimensions import redirect, redirects, with_generated_key, with_stored_key
 from lanebook.plans.model import Model, read_model
-from lanebook.plans.normalise import BUILDERS, WAVES, Tables
+from lanebook.plans.normalise import Tables, build_tables
 from lanebook.runtime.parallel import for_each
 from lanebook.runtime.scratch import materialise, staging_area
 from lanebook.schema import NATURALLY_KEYED, PRIMARY_KEY
@@ -26,59 +26,48 @@ def merge_records(records: DataFrame, model: Model) -> dict[str, int]:
     """
     spark = records.sparkSession
     for_each(spark, lambda table: table.create(), model.values())
-    merge = _Merge(records, model)
-    added: dict[str, int] = {}
+    merge = _Merge(model)
     with staging_area(spark):
-        for wave in WAVES:
-            names = [name for name in wave if name in model]
-            added.update(zip(names, for_each(spark, merge.extend, names), strict=True))
-    return added
+        build_tables(records, list(model), merge.store)
+    return merge.added
 
 
 class _Merge:
-    """What the tables merged so far hand on to their children."""
+    """Appends each table's missing rows, and remembers what its children need to know."""
 
-    def __init__(self, records: DataFrame, model: Model) -> None:
-        self.records = records
+    def __init__(self, model: Model) -> None:
         self.model = model
         self.stored = read_model(model)
-        # The rows that the records give, under their stored or their new keys.
-        self.keyed: dict[str, DataFrame] = {}
+        self.added = dict.fromkeys(model, 0)
         # Per key column, the ids of rows that earlier loads stored again, with their first id.
         self.moves: dict[str, DataFrame] = {}
 
-    def extend(self, name: str) -> int:
-        """Append the table's missing rows and return their number."""
-        rows = BUILDERS[name](self.records, self.keyed)
+    def store(self, name: str, rows: DataFrame) -> DataFrame:
+        """Append those ``rows`` that are new, and return all under their stored or new keys."""
+        key = PRIMARY_KEY[name]
         if name in NATURALLY_KEYED:
-            new = materialise(rows.join(self.stored[name], PRIMARY_KEY[name], "anti"))
-            n_new = new.count()
-        else:
-            new, n_new = self._match_and_number(name, rows)
-        if n_new:
-            self.model[name].append(new)
-        return n_new
-
-    def _match_and_number(self, name: str, rows: DataFrame) -> tuple[DataFrame, int]:
-        stored = self.stored[name]
-        key, *values = stored.columns
-        for parent_key in values:
-            if parent_key in self.moves:
-                stored = redirect(stored, parent_key, self.moves[parent_key])
+            self._append(name, materialise(rows.join(self.stored[name], key, "anti")))
+            return rows
 
+        stored = redirect(self.stored[name], self.moves)
         matched = materialise(with_stored_key(rows, stored, key))
         is_new = F.col(key).isNull()
-        n_new, repeated = matched.agg(F.count_if(is_new), F.max("n_copies") > 1).first()
-        if repeated and _users_of(self.stored, name):
+        any_new, any_repeated = matched.agg(F.bool_or(is_new), F.max("n_copies") > 1).first()
+        if any_repeated and _users_of(self.stored, name):
             self.moves[key] = materialise(redirects(stored, matched, key))
 
-        new = matched.where(is_new)
-        if n_new:
-            first_free = _first_free_key(self.stored, name)
-            new = with_generated_key(new.select(*rows.columns), key, first_free)
-        new = new.select(key, *values)
-        self.keyed[name] = matched.where(~is_new).select(key, *values).unionByName(new)
-        return new, n_new
+        known = matched.where(~is_new).select(*stored.columns)
+        if not any_new:
+            return known
+        missing = matched.where(is_new).select(*rows.columns)
+        new = with_generated_key(missing, key, _first_free_key(self.stored, name))
+        self._append(name, new)
+        return known.unionByName(new)
+
+    def _append(self, name: str, new: DataFrame) -> None:
+        self.added[name] = new.count()
+        if self.added[name]:
+            self.model[name].append(new)
 
 
 def _users_of(tables: Tables, name: str) -> list[DataFrame]:

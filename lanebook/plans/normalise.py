@@ -8,7 +8,7 @@ Stations are distinct (name, code) pairs, but records reach them by code alone.
 names therefore has its inspections under both.
 """
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +16,8 @@ from pyspark.sql import functions as F
 from lanebook.operators import dimensions
 from lanebook.operators.joins import lookup_join
 from lanebook.operators.rows import split_explode
+from lanebook.runtime.parallel import for_each
+from lanebook.runtime.scratch import materialise
 from lanebook.schema import DEFECT_SEPARATOR, INSPECTION, VEHICLE_ATTRIBUTES, VERDICT, VISIT
 
 Tables = Mapping[str, DataFrame]
@@ -52,7 +54,7 @@ def station_employee_rows(records: DataFrame, built: Tables) -> DataFrame:
 
 
 def inspection_rows(records: DataFrame, built: Tables) -> DataFrame:
-    """Repeats collapse before the keys are looked up, so the fact table is shuffled only once."""
+    """Repeats collapse before the keys are looked up. No code or no inspector gives no row."""
     seen = dimensions.distinct_values(records.dropna(subset=POST), INSPECTION, "src_order")
     keyed = lookup_join(seen, posts(built).drop("station_name"), POST)
     return keyed.select("station_employee_id", *VERDICT, "first_seen")
@@ -76,10 +78,11 @@ def defect_links(records: DataFrame, built: Tables) -> DataFrame:
     placed = lookup_join(lists.dropna(subset="defects"), posts(built).drop("station_name"), POST)
     keyed = lookup_join(defect_codes(placed), built["defects"], ["defect_code"])
     found = dimensions.distinct_values(keyed, [*visit, "own", "defect_id"], "src_order")
-    links = found.join(built["inspections"], visit).groupBy("defect_id", "inspection_id")
+    # The inspection implies its visit. Grouping by that too reuses the join's partitioning.
+    links = found.join(built["inspections"], visit).groupBy(*visit, "defect_id", "inspection_id")
     return links.agg(
         F.min("first_seen").alias("first_seen"), F.bool_or(F.col("own") == own).alias("exact_match")
-    )
+    ).drop(*visit)
 
 
 def defect_codes(records: DataFrame) -> DataFrame:
@@ -104,9 +107,37 @@ BUILDERS: dict[str, Callable[[DataFrame, Tables], DataFrame]] = {
 }
 
 # Tables in one wave do not depend on each other and can be built at the same time.
-WAVES = (
+_WAVES = (
     ("stations", "employees", "defects"),
     ("vehicles", "station_employees"),
     ("inspections",),
     ("inspection_defects",),
 )
+
+# These need only the first record of each inspector under each station name and code.
+_STAFF_TABLES = {"stations", "employees", "station_employees"}
+
+
+def build_tables(
+    records: DataFrame,
+    names: Collection[str],
+    store: Callable[[str, DataFrame], DataFrame],
+    finished: Tables | None = None,
+) -> dict[str, DataFrame]:
+    """Build the named tables, parents first, on top of the ``finished`` ones, and return them all.
+
+    ``store(name, rows)`` takes a builder's rows and returns them with their keys.
+    """
+    built = dict(finished or {})
+    staff = records
+    if len(_STAFF_TABLES.intersection(names)) > 1:
+        firsts = dimensions.distinct_values(records, ["station_name", *POST], "src_order")
+        staff = materialise(firsts.withColumnRenamed("first_seen", "src_order"))
+
+    def build(name: str) -> DataFrame:
+        return store(name, BUILDERS[name](staff if name in _STAFF_TABLES else records, built))
+
+    for wave in _WAVES:
+        wanted = [name for name in wave if name in names]
+        built.update(zip(wanted, for_each(records.sparkSession, build, wanted), strict=True))
+    return built

@@ -22,15 +22,8 @@ def merge_copies(tables: Tables) -> dict[str, DataFrame]:
     spark = tables["inspections"].sparkSession
     moves: dict[str, DataFrame] = {}
 
-    def redirected(name: str) -> DataFrame:
-        table = tables[name]
-        for key in table.columns[1:]:
-            if key in moves:
-                table = redirect(table, key, moves[key])
-        return table
-
     def repair(name: str) -> DataFrame:
-        table = redirected(name)
+        table = redirect(tables[name], moves)
         key = table.columns[0]
         kept = materialise(drop_repeats(table, key))
         moves[key] = materialise(redirects(table, kept, key))
@@ -39,7 +32,7 @@ def merge_copies(tables: Tables) -> dict[str, DataFrame]:
     repaired: dict[str, DataFrame] = {}
     for wave in _WAVES:
         repaired.update(zip(wave, for_each(spark, repair, wave), strict=True))
-    links = drop_repeats(redirected("inspection_defects"), "inspection_defect_id")
+    links = drop_repeats(redirect(tables["inspection_defects"], moves), "inspection_defect_id")
     linked = links.join(repaired["inspections"], "inspection_id", "left_semi")
     return {**repaired, "inspection_defects": linked.select(*links.columns)}
 

@@ -57,13 +57,14 @@ DEFAULTS = ReportSettings()
 
 
 def station_volume(tallies: DataFrame) -> DataFrame:
-    """The records ``n`` per station code, null included."""
-    return shares.roll_up(tallies, "station_code")
+    """The records ``n`` per station code, null included, numbered from the busiest."""
+    volumes = shares.roll_up(tallies, "station_code")
+    return number_rows(volumes, "rank_no", largest_first("n", "station_code"))
 
 
 def station_curve(tallies: DataFrame) -> DataFrame:
     """The Pareto curve of the stations' volumes."""
-    return concentration.pareto_curve(station_volume(tallies), "station_code")
+    return concentration.pareto_curve(shares.roll_up(tallies, "station_code"), "station_code")
 
 
 def market_concentration(curve: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:

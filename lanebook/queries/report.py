@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from lanebook.operators.ordering import largest_first, number_rows
 from lanebook.operators.profile import profile
 from lanebook.plans import report
 from lanebook.plans.load import exported_rows
@@ -31,8 +30,7 @@ def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def station_volume(spark: SparkSession, data_dir: str) -> DataFrame:
     """The number of records per station, numbered from the busiest."""
-    volumes = report.station_volume(_tallies(spark, data_dir))
-    return number_rows(volumes, "rank_no", largest_first("n", "station_code"))
+    return report.station_volume(_tallies(spark, data_dir))
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -79,7 +79,7 @@ UNSUPPORTED_FACET_FLAGS = ("selectError", "omitBlank", "omitError")
 
 
 def apply_recipe(df: DataFrame, recipe: Recipe, carry: Sequence[str] = ()) -> DataFrame:
-    """Run the steps in order, each on the result of the one before, as one plan without a shuffle.
+    """Run the steps in order, each on the result of the one before, without shuffling the rows.
 
     ``carry`` names bookkeeping columns, such as a row's position. They come first in the result
     and do not count for the index of an added column.

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lanebook.functions.text import blank_to_null, strip
+from lanebook.runtime.scratch import materialise
 from lanebook.sources import delimited
 from lanebook.sources.inference import infer_schema
 from lanebook.sources.lines import read_lines
@@ -26,7 +27,7 @@ def read_csv(
     quoted cell may hold line breaks.
     """
     lines = read_lines(spark, path)
-    headers = delimited.read_headers(lines, sep)
+    headers = materialise(delimited.read_headers(lines, sep))
     places = headers.select(F.posexplode("header")).groupBy("col").agg(F.min("pos").alias("pos"))
     names = [row["col"] for row in places.orderBy("pos", "col").collect()]
     layouts = delimited.with_layout(headers, names)

@@ -19,6 +19,7 @@ from lanebook.functions.casts import to_type
 from lanebook.functions.text import blank_to_null, named, regex_literal
 from lanebook.operators.joins import lookup_join
 from lanebook.runtime.parallel import on_all_cores
+from lanebook.runtime.scratch import materialise
 from lanebook.schema import TEXT, columns
 
 COMMA, TAB = ",", "\t"
@@ -110,8 +111,9 @@ def with_cells(
     cells = F.when(F.col("_row").isNotNull(), F.array("_row.*")).otherwise(
         F.transform(_split_fields(padded, sep), blank_to_null)
     )
-    parsed = records.withColumn("_row", row)
-    return parsed.withColumn("cells", reduce(F.transform, tidy, cells)).drop("_row")
+    parsed = records.withColumn("_row", row).withColumn("cells", reduce(F.transform, tidy, cells))
+    # Filters stop at a generator. Pushed further down, each would parse the line all over again.
+    return parsed.withColumn("cells", F.explode_outer(F.array("cells"))).drop("_row")
 
 
 def bound_cells(names: Collection[str]) -> list[Column]:
@@ -132,7 +134,7 @@ def read_typed(
     its column's type becomes null too, and counts in the row's ``n_bad_cells``.
     """
     wanted = [(header_of or {}).get(name, name) for name in schema.names]
-    files = with_layout(read_headers(lines, sep), wanted)
+    files = materialise(with_layout(read_headers(lines, sep), wanted))
     body = body_lines(lines, files).where(is_well_formed(sep))
     parsed = with_cells(body, files, sep, lambda cell: missing_to_null(cell, missing))
     return with_types(parsed.select("file_name", "line_no", *bound_cells(schema.names)), schema)

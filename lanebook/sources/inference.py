@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructField, StructType
 
 from lanebook.functions.casts import is_number, to_day, to_integer
+from lanebook.runtime.scratch import materialise
 from lanebook.sources import delimited
 
 
@@ -19,13 +20,19 @@ def infer_types(
 
     Nothing is sampled, so one odd cell in any file widens the type.
     """
-    files = delimited.read_headers(lines, sep).withColumn("n_columns", F.array_size("header"))
+    header = F.col("header")
+    # Of a repeated name only the first column counts; the others lose their name.
+    firsts = F.transform(header, lambda name, i: F.when(F.array_position(header, name) > i, name))
+    files = materialise(delimited.read_headers(lines, sep)).withColumns(
+        {"n_columns": F.array_size(header), "header": firsts}
+    )
     body = delimited.body_lines(lines, files).where(delimited.is_well_formed(sep))
-    placed = delimited.with_cells(body, files, sep).select(
-        "header", "cells", F.explode(F.array_distinct("header")).alias("header_name")
+    named_cells = F.arrays_zip(header, F.slice("cells", 2, F.col("n_columns")))
+    cells = (
+        delimited.with_cells(body, files, sep)
+        .select(F.inline(named_cells).alias("header_name", "cell"))
+        .fillna("", subset="cell")
     )
-    cell = F.get("cells", F.array_position("header", F.col("header_name")).cast("int"))
-    cells = placed.select("header_name", F.coalesce(cell, F.lit("")).alias("cell"))
     # Null stands for no cell at all, so that names without any line below them get their row.
     names = files.select(F.explode("header").alias("header_name"))
 
@@ -33,6 +40,7 @@ def infer_types(
     is_missing = text.isin("", *missing)
     counts = (
         cells.unionByName(names, allowMissingColumns=True)
+        .dropna(subset="header_name")
         .groupBy("header_name")
         .agg(
             F.count_if(is_missing).alias("n_missing"),

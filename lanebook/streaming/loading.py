@@ -1,7 +1,7 @@
 """Cleaning and loading records as they arrive."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter
 
 from lanebook.operators.dimensions import first_wins
 from lanebook.operators.joins import lookup_join, measure_bytes
@@ -11,15 +11,11 @@ from lanebook.plans.normalise import POST, Tables, posts
 from lanebook.plans.records import usable
 from lanebook.recipes.steps import Recipe
 from lanebook.runtime.parallel import together
-from lanebook.runtime.settings import session_settings
 from lanebook.schema import LONG, MODEL, ORDERED_RECORD, VEHICLE_ATTRIBUTES, columns, joined
 from lanebook.sources.batches import BatchTable
 from lanebook.streaming.job import StreamJob
 from lanebook.streaming.sinks import KeyedTable, unseen
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKS_DB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 
 class CleanedRecords(StreamJob):
     """Appends each record, cleaned by a recipe, to a Parquet table exactly once."""
@@ -38,27 +34,30 @@ class CleanedRecords(StreamJob):
 
 
 class Vehicles(StreamJob):
-    """Keeps one row per vehicle from its first record, even if that record arrives last."""
+    """Keeps one row per vehicle from its first record, even if that record arrives last.
+
+    The table itself lets the earlier record win. Stream state would only be a second copy of it.
+    """
 
     SCHEMA = joined(columns(vehicle_id=LONG, first_src_order=LONG), MODEL["vehicles"][1:])
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.vehicles = KeyedTable(spark, f"{folder}/vehicles", self.SCHEMA, ["vehicle_id"])
-
-    def start(self, records: DataFrame, every: str | None = None) -> StreamingQuery:
-        """The state has a row per vehicle, so it goes to disk unless the session says otherwise."""
-        provider = self.spark.conf.get(_STATE_STORE, None) or _ROCKS_DB
-        with session_settings(self.spark, {_STATE_STORE: provider}):
-            return super().start(records, every)
+        self.vehicles = KeyedTable(
+            spark, f"{folder}/vehicles", self.SCHEMA, ["vehicle_id"], keep_least="first_src_order"
+        )
 
     def result(self) -> DataFrame:
         return self.vehicles.read()
 
+    def add_batch(self, records: DataFrame, batch_no: int) -> None:
+        """Merge one batch of usable records; merging it again replaces the first attempt."""
+        firsts = first_wins(records, "vehicle_id", VEHICLE_ATTRIBUTES, "src_order")
+        self.vehicles.upsert(firsts.withColumnRenamed("src_order", "first_src_order"), batch_no)
+
     def _writer(self, records: DataFrame) -> DataStreamWriter:
-        firsts = first_wins(usable(records), "vehicle_id", VEHICLE_ATTRIBUTES, "src_order")
-        changes = firsts.withColumnRenamed("src_order", "first_src_order").writeStream
-        return changes.outputMode("update").foreachBatch(self.vehicles.upsert)
+        descriptions = usable(records).select("src_order", "vehicle_id", *VEHICLE_ATTRIBUTES)
+        return descriptions.writeStream.foreachBatch(self.add_batch)
 
 
 class NewFacts(StreamJob):

@@ -18,8 +18,10 @@ _MAX_LISTED_DATES = 200
 class KeyedTable:
     """A table with one row per key, merged batch by batch.
 
-    A batch writes only the rows that it changes, and reading picks each key's latest. Every
-    ``snapshot_every`` batches the whole table is written once, so a read never goes further back.
+    A batch writes only the rows that it touches, and reading picks each key's latest or, given a
+    column ``keep_least``, the one with the least value there. Every ``snapshot_every`` batches the
+    whole table is written once, so a read never goes further back, and a retention policy may
+    remove whatever is older than the last two snapshots.
     """
 
     def __init__(
@@ -28,9 +30,11 @@ class KeyedTable:
         path: str,
         schema: StructType,
         keys: Sequence[str],
+        keep_least: str | None = None,
         snapshot_every: int = 20,
     ) -> None:
         self.schema, self.keys, self.snapshot_every = schema, list(keys), snapshot_every
+        self._winner_first = F.asc(keep_least) if keep_least else F.desc("changed_in")
         versioned = joined(schema, columns(changed_in=LONG, removed=BooleanType()))
         self._changes = BatchTable(spark, f"{path}/changes", versioned)
         self._snapshots = BatchTable(spark, f"{path}/snapshots", versioned)
@@ -51,7 +55,7 @@ class KeyedTable:
         changes = [no for no in self._changes.batches(before) if no > max(snapshot, default=-1)]
         versions = self._snapshots.read(snapshot).unionByName(self._changes.read(changes))
         if len(snapshot) + len(changes) > 1:
-            versions = first_rows_per_group(versions, self.keys, 1, "_age", [F.desc("changed_in")])
+            versions = first_rows_per_group(versions, self.keys, 1, "_rank", [self._winner_first])
         return versions.where(~F.col("removed"))
 
 

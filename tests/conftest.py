@@ -4,9 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from lanebook.runtime.settings import session_settings
 from tests.awkward_data import write_awkward_data
-from tests.support import AS_IF_LARGE
+from tests.support import AS_IF_LARGE, session_settings
 
 
 @pytest.fixture(scope="session")

@@ -2,7 +2,7 @@
 
 import io
 import math
-from contextlib import redirect_stdout
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
 
 import duckdb
@@ -84,6 +84,22 @@ def in_order(rows) -> list[tuple]:
     return sorted(rows, key=lambda row: [rank(value) for value in row])
 
 
+@contextmanager
+def session_settings(spark, values: dict[str, str]):
+    """Apply the settings inside the block, and restore the earlier ones after it."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    try:
+        for key, value in values.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)
+
+
 def plan_of(df: DataFrame) -> str:
     with redirect_stdout(io.StringIO()) as text:
         df.explain("formatted")

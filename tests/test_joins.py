@@ -2,8 +2,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanebook.operators.joins import BROADCAST_LIMIT_SETTING, join_on, lookup_join, measure_bytes
-from lanebook.runtime.settings import session_settings
-from tests.support import in_order, plan_of, rows_of, table
+from tests.support import in_order, plan_of, rows_of, session_settings, table
 
 ROWS = list(enumerate([*["hot", None, "unknown"] * 40, "cold", "twice"]))
 LOOKUP = [("hot", 1), ("cold", 2), ("twice", 3), ("twice", 4), (None, 5), ("unused", 6)]

@@ -5,8 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 import pytest
 
 from lanebook.queries import all_queries, sql
-from lanebook.runtime.settings import session_settings
-from tests.support import AS_IF_LARGE, assert_same_table, run_sql
+from tests.support import AS_IF_LARGE, assert_same_table, run_sql, session_settings
 
 QUERIES, STATEMENTS = all_queries(), sql.statements()
 

@@ -10,9 +10,15 @@ from tests.support import plan_of
 QUERIES = all_queries()
 
 
-def test_a_recipe_needs_no_shuffle(spark, sample_data):
+def test_a_recipe_shuffles_no_records(spark, sample_data):
     plan = plan_of(inputs.cleaned_records(spark, sample_data))
-    assert not re.search(r"\bExchange\b", plan)
+    shuffled = " ".join(re.findall(r"\) Exchange\nInput (.*)", plan))
+    assert set(re.findall(r"(\w+)#", shuffled)) == {"from_value", "min"}
+
+
+def test_the_edits_of_an_unused_column_are_skipped(spark, sample_data):
+    plan = plan_of(inputs.cleaned_records(spark, sample_data).select("employee_id"))
+    assert len(re.findall(r"\) BroadcastHashJoin", plan)) == 1
 
 
 def test_a_report_table_reads_only_its_columns_and_filters_in_the_scan(spark, sample_data):

@@ -6,13 +6,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from lanebook.recipes.steps import MassEdit
-from lanebook.runtime.settings import session_settings
 from lanebook.schema import LONG, MODEL, TEXT, columns
 from lanebook.streaming.job import record_stream
 from lanebook.streaming.loading import CleanedRecords, NewFacts, Vehicles
 from lanebook.streaming.monitoring import DailyVolume, OpenFailures, StationRates
 from lanebook.streaming.sinks import KeyedTable
-from tests.support import records, rows_of, table, values_of
+from tests.support import records, rows_of, session_settings, table, values_of
 
 FAIL = {"decision": "UNFIT"}
 
@@ -69,7 +68,8 @@ def test_cleaning_without_new_input_adds_nothing(spark, tmp_path, feed):
 def test_a_late_first_record_replaces_the_vehicle(spark, tmp_path, feed):
     job = Vehicles(spark, str(tmp_path / "job"))
     feed(job, {"src_order": 5})
-    vehicles = feed(job, {"src_order": 2, "make": None}, {"src_order": 9})
+    feed(job, {"src_order": 2, "make": None}, {"src_order": 9})
+    vehicles = feed(job, {"src_order": 3})
     assert rows_of(vehicles, "first_src_order", "make") == [(2, None)]
 
 

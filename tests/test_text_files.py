@@ -8,14 +8,13 @@ from datetime import date
 
 import pytest
 
-from lanebook.runtime.settings import session_settings
 from lanebook.schema import INT, TEXT, columns
 from lanebook.sources import delimited
 from lanebook.sources.csv_files import read_csv, read_typed_tsv
 from lanebook.sources.exports import read_export, write_export
 from lanebook.sources.lines import read_lines, with_source_order
 from lanebook.sources.multiline import assemble_records
-from tests.support import lines, rows_of, table
+from tests.support import lines, rows_of, session_settings, table
 
 TRICKY_CHARS = "a \"',\t\\#é🔧\r\0\N{BYTE ORDER MARK}" + chr(0xFFFF)
 
