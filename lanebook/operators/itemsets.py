@@ -2,11 +2,13 @@
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanebook.operators.joins import lookup_join, measure_bytes
+from lanebook.operators.shares import count_by, roll_up
 from lanebook.runtime.scratch import materialise
 
 
@@ -14,23 +16,47 @@ def frequent_sets(df: DataFrame, basket: Column, min_share: float, min_count: in
     """Every set of items found in at least ``min_share`` and ``min_count`` of the baskets.
 
     ``basket`` is an array without repeats; empty ones do not count. The result has the sorted
-    ``items``, their baskets ``n`` and ``support``. Parallel FP-growth never lists the subsets of
-    a basket, so long baskets are used whole.
+    ``items``, their baskets ``n`` and ``support``.
+
+    This is pattern growth. Each pass holds, for every frequent ``prefix``, the ``rest`` of the
+    baskets that contain it, and only items that keep a prefix frequent go on to the next pass. So
+    long baskets are used whole, but their subsets are never listed. MLlib's FP-growth keeps the
+    same data as one tree per item in a single task's memory; as table rows it can be any size.
     """
-    baskets = materialise(df.select(basket.alias("items")).where(F.size("items") > 0))
-    n_baskets = baskets.count()
-    needed = max(math.ceil(Fraction(str(min_share)) * n_baskets), min_count, 1)
-    if needed > n_baskets:
-        found = baskets.limit(0).withColumn("freq", F.lit(0).cast("long"))
-    else:
-        # FP-growth takes a share and lifts it to a whole count; half a basket below is safe.
-        miner = FPGrowth(
-            minSupport=(needed - 0.5) / n_baskets,
-            numPartitions=int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")),
-        )
-        found = miner.fit(baskets).freqItemsets
-    return found.select(
-        F.sort_array("items").alias("items"),
-        F.col("freq").alias("n"),
-        F.try_divide("freq", F.lit(n_baskets)).alias("support"),
+    baskets = count_by(df, F.sort_array(basket).alias("rest"))
+    tails = materialise(baskets.withColumn("prefix", F.slice("rest", 1, 0))).where(_has_rest())
+    n_baskets = tails.agg(F.sum("n")).first()[0] or 0
+    needed = max(math.ceil(Fraction(str(min_share)) * n_baskets), min_count)
+
+    levels = []
+    while True:
+        extended = tails.select("prefix", F.explode("rest").alias("item"), "n")
+        levels.append(materialise(roll_up(extended, "prefix", "item").where(F.col("n") >= needed)))
+        size = measure_bytes(levels[-1])
+        if size == 0:
+            break
+        tails = materialise(_grow(tails, levels[-1], size))
+    return reduce(DataFrame.unionByName, levels).select(
+        F.array_append("prefix", F.col("item")).alias("items"),
+        "n",
+        F.try_divide("n", F.lit(n_baskets)).alias("support"),
     )
+
+
+def _grow(tails: DataFrame, frequent: DataFrame, frequent_bytes: int) -> DataFrame:
+    """Move each frequent item of a rest into the prefix, keeping the frequent items behind it."""
+    # A prefix has at most (mean basket length / min_share) frequent items.
+    allowed = frequent.groupBy("prefix").agg(F.collect_list("item").alias("allowed"))
+    offered = lookup_join(tails, allowed, ["prefix"], lookup_bytes=frequent_bytes)
+    still_frequent = F.filter("rest", lambda item: F.array_contains("allowed", item))
+    pruned = offered.select("prefix", still_frequent.alias("rest"), "n")
+    grown = pruned.select("*", F.posexplode_outer("rest").alias("at", "item")).select(
+        F.array_append("prefix", F.col("item")).alias("prefix"),
+        F.slice("rest", F.col("at") + 2, F.size("rest")).alias("rest"),
+        "n",
+    )
+    return roll_up(grown.where(_has_rest()), "prefix", "rest")
+
+
+def _has_rest() -> Column:
+    return F.size("rest") > 0

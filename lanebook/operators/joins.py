@@ -65,7 +65,8 @@ def lookup_join(
     key_hash = F.hash(*(named(key).try_cast(rows.schema[key].dataType) for key in keys))
     salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     salts = F.coalesce(F.try_element_at(salts_of, key_hash), F.lit(1))
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64("*"), salts))
+    hashable = (named(name) for name, data_type in rows.dtypes if "map<" not in data_type)
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return join_on(spread, copied, [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
 

@@ -54,10 +54,9 @@ def station_employee_rows(records: DataFrame, built: Tables) -> DataFrame:
 
 
 def inspection_rows(records: DataFrame, built: Tables) -> DataFrame:
-    """Repeats collapse before the keys are looked up. No code or no inspector gives no row."""
-    seen = dimensions.distinct_values(records.dropna(subset=POST), INSPECTION, "src_order")
-    keyed = lookup_join(seen, posts(built).drop("station_name"), POST)
-    return keyed.select("station_employee_id", *VERDICT, "first_seen")
+    """Repeated records give one inspection, and those without a code or an inspector none."""
+    keyed = _with_post_key(records.select("src_order", *INSPECTION), built)
+    return dimensions.distinct_values(keyed, ["station_employee_id", *VERDICT], "src_order")
 
 
 def inspection_defect_rows(records: DataFrame, built: Tables) -> DataFrame:
@@ -75,7 +74,7 @@ def defect_links(records: DataFrame, built: Tables) -> DataFrame:
         "src_order", *VISIT, own.alias("own"), "defects"
     )
     visit = ["station_employee_id", "vehicle_id", "inspected_on"]
-    placed = lookup_join(lists.dropna(subset="defects"), posts(built).drop("station_name"), POST)
+    placed = _with_post_key(lists.dropna(subset="defects"), built)
     keyed = lookup_join(defect_codes(placed), built["defects"], ["defect_code"])
     found = dimensions.distinct_values(keyed, [*visit, "own", "defect_id"], "src_order")
     # The inspection implies its visit. Grouping by that too reuses the join's partitioning.
@@ -96,6 +95,10 @@ def posts(tables: Tables) -> DataFrame:
     return resolved.select("station_employee_id", "station_name", *POST)
 
 
+def _with_post_key(records: DataFrame, built: Tables) -> DataFrame:
+    return lookup_join(records, posts(built).drop("station_name"), POST).drop(*POST)
+
+
 BUILDERS: dict[str, Callable[[DataFrame, Tables], DataFrame]] = {
     "stations": station_rows,
     "employees": employee_rows,

@@ -78,11 +78,12 @@ def lineage(records: DataFrame, exact: bool = False) -> DataFrame:
     """
     complete = has_all(*VISIT)
     names = records.select("station_code", "station_name").dropna(subset="station_code").distinct()
-    matches = records.where(complete).select("src_order", *INSPECTION)
+    own = records.where(complete).select("src_order", *INSPECTION)
+    matches = lookup_join(own, materialise(names), ["station_code"])
     if not exact:
-        inspections = materialise(matches.drop("src_order").distinct())
-        matches = lookup_join(matches.select("src_order", *VISIT), inspections, VISIT)
-    linked = lookup_join(matches, materialise(names), ["station_code"]).select(
+        inspections = materialise(own.drop("src_order").distinct())
+        matches = lookup_join(matches.drop("decision", "kind"), inspections, VISIT)
+    linked = matches.select(
         "src_order", F.lit(True).alias("linked"), "station_name", "decision", "kind"
     )
     # A complete record always finds the inspection that it gave itself.

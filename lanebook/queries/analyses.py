@@ -16,68 +16,106 @@ from lanebook.sources.dataset import read_records
 
 
 def vehicle_pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How much of the inspection work goes to the most often inspected vehicles."""
+    """How much of the inspection work goes to the most often inspected vehicles.
+
+    It is the station curve over as many keys as there are vehicles, with one row for each.
+    """
     volumes = count_by(read_records(spark, data_dir).dropna(subset="vehicle_id"), "vehicle_id")
     return pareto_curve(volumes, "vehicle_id").drop("n_all", "share")
 
 
 def segment_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Concentration among the stations for each vehicle category and month."""
+    """Concentration among the stations for each vehicle category and month.
+
+    A segment with a low Gini coefficient has no dominant station and is easier to enter.
+    """
     return market.segment_concentration(read_records(spark, data_dir))
 
 
 def station_firm_groups(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations that share inspectors, grouped into likely firms with their market shares."""
+    """Stations that share inspectors, grouped into likely firms with their market shares.
+
+    The data names no owners, but a firm moves its staff between its own stations. A firm goes by
+    the smallest of its station codes.
+    """
     return market.firm_groups(read_records(spark, data_dir))
 
 
 def failure_rate_cube(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Volumes and failure rates by station, category and month, with all subtotals."""
+    """Volumes and failure rates by station, category and month, with all subtotals.
+
+    ``rolled_up`` tells a subtotal from a real null: it adds 4 for all stations, 2 for all
+    categories and 1 for all months.
+    """
     tallies = tallied(with_month(read_records(spark, data_dir)))
     return rates.rate_cube(tallies, ["station_code", "category", "year_month"])
 
 
 def strictness_load_correlation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether busier stations are stricter: Pearson and Spearman correlation of load and rate."""
+    """Whether busier stations are stricter: Pearson and Spearman correlation of load and rate.
+
+    It uses the stations that the report rates, each with the same weight.
+    """
     stations = report.station_rates(tallied(inputs.usable_records(spark, data_dir)))
     figures = correlations(materialise(stations), "n", "fail_rate")
     return figures.withColumnRenamed("n", "n_stations")
 
 
 def mix_adjusted_strictness(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's failures over those expected from the categories and ages that it sees."""
+    """Each station's failures over those expected from the categories and ages that it sees.
+
+    A ``strictness`` above 1 means more failures than the same vehicles would have had elsewhere.
+    """
     return strictness.adjusted_for_mix(read_records(spark, data_dir))
 
 
 def station_model_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's strictness, fitted together with the frailty of the models that it sees."""
+    """Each station's strictness, fitted together with the frailty of the models that it sees.
+
+    A station that sees many frail models is not blamed for them, nor a model for its stations.
+    """
     return strictness.adjusted_for_models(read_records(spark, data_dir))
 
 
 def inspector_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inspectors who fail far more or far fewer vehicles than their colleagues."""
+    """Inspectors who fail far more or far fewer vehicles than their colleagues.
+
+    Each is compared only within the same station, and is flagged beyond three standard errors.
+    """
     return strictness.inspector_outliers(read_records(spark, data_dir))
 
 
 def model_failure_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Makes and models ranked by failure rate, once their spellings are cleaned."""
+    """Makes and models ranked by failure rate, once their spellings are cleaned.
+
+    Only models with over 100 records are ranked.
+    """
     return failures.rank_models(inputs.cleaned_records(spark, data_dir))
 
 
 def failure_by_vehicle_age(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the failure rate of each category rises with the vehicle's age."""
+    """How the failure rate of each category rises with the vehicle's age.
+
+    Records whose age is unknown, negative or above 100 years are counted under a null age.
+    """
     tallies = tallied(read_records(spark, data_dir))
     by_age = rates.rates_by(tallies, "category", vehicle_age().alias("age"))
     return by_age.select("category", "age", "n", "fail_rate")
 
 
 def top_defects_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten defects found most often in each category's failed inspections."""
+    """The ten defects found most often in each category's failed inspections.
+
+    A defect counts once per record, and ``share`` is out of all the category's failures.
+    """
     return failures.top_defects(read_records(spark, data_dir))
 
 
 def frequent_defect_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The combinations of defects found in at least 0.2% of the defect lists, and in ten."""
+    """The combinations of defects found in at least 0.2% of the defect lists, and in ten.
+
+    Such combinations point at a common cause, or at checks worth doing together.
+    """
     sets = frequent_sets(read_records(spark, data_dir), defect_set(), min_share=0.002, min_count=10)
     return sets.where(F.size("items") > 1).select(
         F.col("items").alias("defect_codes"), F.size("items").alias("n_codes"), "n", "support"
@@ -85,5 +123,8 @@ def frequent_defect_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def retest_outcomes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """After each failure: how soon and where the vehicle returned, and whether it passed."""
+    """After each failure: how soon and where the vehicle returned, and whether it passed.
+
+    Repeated records are merged first. The outcome is null for a vehicle that has not come back.
+    """
     return failures.retests(read_records(spark, data_dir))

@@ -23,7 +23,11 @@ _FACET_COLUMNS = ("station_code", "kind", "decision", "make", "model", "category
 
 
 def clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Replay the standard recipe over all records and store the cleaned table."""
+    """Replay the standard recipe over all records and store the cleaned table.
+
+    The recipe unifies spellings of makes and models, adds ``make_model`` and removes records
+    without a model or a body type. Repeated records stay, and nothing is trimmed.
+    """
     return replace_table(inputs.cleaned_records(spark, data_dir), scratch_path(spark, "cleaned"))
 
 
@@ -38,7 +42,10 @@ def apply_fleet_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def apply_large_edit_list(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Standardise makes and models with the catalogue of spellings, and flag what changed."""
+    """Standardise makes and models with the catalogue of spellings, and flag what changed.
+
+    Every record keeps exactly one row, however long the catalogue is.
+    """
     spelling = F.struct("make", "model")
     records = read_records(spark, data_dir).withColumn("before", spelling)
     edited = clean(records, inputs.recipe(spark, data_dir, CATALOGUE_RECIPE))
@@ -47,39 +54,61 @@ def apply_large_edit_list(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_edit_rules(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mass edits of all recipes as one rule table."""
+    """The mass edits of all recipes as one rule table.
+
+    A row gives one listed spelling, its target and its place in the recipe. A recipe that is not a
+    JSON array of objects gives no rows.
+    """
     return documents.edit_rules(read_table(spark, data_dir, "recipes"))
 
 
 def validate_recipes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each recipe for broken JSON, unknown steps, unsupported options and conflicts."""
+    """Check each recipe for broken JSON, unknown steps, unsupported options and conflicts.
+
+    It costs next to nothing, unlike finding the problem in the middle of a large run.
+    """
     return documents.validate(read_table(spark, data_dir, "recipes"))
 
 
 def recipe_step_effects(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows in, rows out and cells changed for each step of the three recipes in use."""
+    """Rows in, rows out and cells changed for each step of the three recipes in use.
+
+    A step that removes far more than expected, or changes nothing, stands out here.
+    """
     names = (STANDARD_RECIPE, CATALOGUE_RECIPE, FLEET_RECIPE)
     return _per_recipe(spark, data_dir, names, tracing.step_effects)
 
 
 def edit_rule_usage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The records that each spelling rule matches; a rule without hits has gone stale."""
+    """The records that each spelling rule matches; a rule without hits has gone stale.
+
+    Hits are counted on the cells as the rule's step finds them, after the earlier edits.
+    """
     names = (STANDARD_RECIPE, CATALOGUE_RECIPE)
     return _per_recipe(spark, data_dir, names, tracing.rule_usage).drop("header_name")
 
 
 def value_facets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Frequency tables of the text columns, from which to pick values to edit or remove."""
+    """Frequency tables of the text columns, from which to pick values to edit or remove.
+
+    Blank cells, whether null or empty, are counted together under a null value.
+    """
     return facets(read_records(spark, data_dir), _FACET_COLUMNS)
 
 
 def drop_repeated_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each distinct record once, at its first position, with the number of its copies."""
+    """Each distinct record once, at its first position, with the number of its copies.
+
+    Records are copies if all thirteen columns are exactly equal, nulls included.
+    """
     return drop_repeats(read_records(spark, data_dir), "src_order")
 
 
 def validate_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Quarantine records that cannot be cleaned, linked or rated, and list the rules they break."""
+    """Quarantine records that cannot be cleaned, linked or rated, and list the rules they break.
+
+    A record has one row per broken rule. The sound records go to a table of their own.
+    """
     folder = scratch_path(spark, "validated")
     records = read_records(spark, data_dir)
     quarantine = quality.separate_unsound(records, f"{folder}/sound", f"{folder}/quarantine")

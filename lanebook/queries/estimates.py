@@ -13,25 +13,37 @@ from lanebook.sources.dataset import read_records
 
 
 def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Missing cells, estimated distinct values and estimated quartiles of each column."""
+    """Missing cells, estimated distinct values and estimated quartiles of each column.
+
+    It needs one scan and shuffles only sketches. Distinct counts are typically within 1%.
+    """
     return sketch_profile(read_records(spark, data_dir).select(*RECORD.names))
 
 
 def approx_station_reach(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Estimated distinct vehicles per station and month, with totals where either is null."""
+    """Estimated distinct vehicles per station and month, with totals where either is null.
+
+    A vehicle counts once in each total. Estimates are typically within 1%; ``n`` is exact.
+    """
     groups = ["station_code", "year_month"]
     visits = with_month(read_records(spark, data_dir)).dropna(subset=[*groups, "vehicle_id"])
     return distinct_cube(visits, groups, "vehicle_id").withColumnRenamed("n_distinct", "n_vehicles")
 
 
 def frequent_models(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The makes and models with at least 0.5% of the records. The counts happen to be exact."""
+    """The makes and models with at least 0.5% of the records.
+
+    The counts are exact. Each task merges its own long tail first, so a sketch would save little.
+    """
     named = remove_rows(remove_rows(read_records(spark, data_dir), "make"), "model")
     return heavy_hitters(named, ["make", "model"], 0.005).withColumnRenamed("n", "n_estimate")
 
 
 def approx_station_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Competitors: stations with over 100 vehicles that share at least 2% of their customers."""
+    """Competitors: stations with over 100 vehicles that share at least 2% of their customers.
+
+    The overlap is the vehicles that both have seen, out of those that either has. It is exact.
+    """
     records = read_records(spark, data_dir)
     pairs = similar_sets(records, "station_code", "vehicle_id", min_overlap=0.02, size_above=100)
     return pairs.toDF("station_a", "station_b", "overlap_estimate")

@@ -16,12 +16,20 @@ from lanebook.sources.tables import replace_table
 
 
 def audit_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Check each delivery for header drift, unreadable lines and changes since the first."""
+    """Check each delivery for header drift, unreadable lines and changes since the first.
+
+    Run it before loading, to learn which supplier changed its format. There is one row for every
+    delivery, including repeats of a file, which ingestion would ignore.
+    """
     return ingest.audit_deliveries(read_table(spark, data_dir, "landing_lines"))
 
 
 def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load each delivered file into the raw table once; a second ingestion adds nothing."""
+    """Load each delivered file into the raw table once; a second ingestion adds nothing.
+
+    The result is the raw table: a row of stripped text cells for each sound line of a file's
+    earliest delivery. Nothing is typed yet, so codes such as 007 stay as they were written.
+    """
     lines = read_table(spark, data_dir, "landing_lines")
     raw = ingest.RawStore(spark, scratch_path(spark, "raw"))
     raw.ingest(lines)
@@ -30,18 +38,30 @@ def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store every delivered line that cannot be loaded, and list it with the reason."""
+    """Store every delivered line that cannot be loaded, and list it with the reason.
+
+    Together with the raw table this accounts for every line below a header. The reasons are an
+    unusable header, broken quoting, and too few or too many fields.
+    """
     rejected = ingest.rejected_lines(*_first_deliveries(spark, data_dir))
     return replace_table(rejected, scratch_path(spark, "quarantine")).drop("line")
 
 
 def read_multiline_csv(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the delivered files, including records whose quoted cells hold line breaks."""
+    """Read the delivered files, including records whose quoted cells hold line breaks.
+
+    Each record is placed by its first line and says how many lines it spans. Its cells follow the
+    same rules as those of the raw table.
+    """
     return ingest.multiline_rows(*_first_deliveries(spark, data_dir))
 
 
 def clean_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean the delivered files with the standard recipe into a tab-separated export."""
+    """Clean the delivered files with the standard recipe into a tab-separated export.
+
+    The result is the export as it reads back: fourteen text columns, with the joined make and model
+    after the model. The recipe is checked before any file is written.
+    """
     recipe, export = inputs.recipe(spark, data_dir), scratch_path(spark, "export")
     with staging_area(spark):
         raw_rows = materialise(ingest.raw_rows(*_first_deliveries(spark, data_dir)))
@@ -49,25 +69,40 @@ def clean_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read the cleaned exports into typed columns, counting each row's bad numbers."""
+    """Read the cleaned exports into typed columns, counting each row's bad numbers.
+
+    Empty cells and NA are null. An id or a year that is not a plain integer is null too, and is
+    counted, so that one bad cell costs neither the row nor the run.
+    """
     rows = exported_rows(read_table(spark, data_dir, "cleaned_lines"))
     return rows.withColumnRenamed("n_bad_cells", "n_bad_numbers")
 
 
 def infer_export_types(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Infer the type of each exported column from all its cells."""
+    """Infer the type of each exported column from all its cells.
+
+    One row per header name shows how many cells would fit each type, and thus how many stand in the
+    way of a narrower one.
+    """
     return infer_types(read_table(spark, data_dir, "cleaned_lines"))
 
 
 def export_records_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Export all records as tab-separated text and read them back; only empty text turns null."""
+    """Export all records as tab-separated text and read them back; only empty text turns null.
+
+    Tabs, quotes, line breaks and padding inside cells all survive, so the export is safe to hand
+    on.
+    """
     export = scratch_path(spark, "export")
     write_export(read_records(spark, data_dir), export, HEADER_OF)
     return read_export(spark, export, ORDERED_RECORD, HEADER_OF)
 
 
 def run_all_stages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest and clean, stop, resume through load and report, and count each output's rows."""
+    """Ingest and clean, stop, resume through load and report, and count each output's rows.
+
+    The second call finds the first two stages finished and skips them, as it would after an outage.
+    """
     job = InspectionJob(
         spark,
         output=scratch_path(spark, "job"),

@@ -16,7 +16,11 @@ _FACT_TABLES = ("stations", "station_employees", "inspections")
 
 
 def load_cleaned_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the cleaned exports into the seven tables, and show these joined back together."""
+    """Load the cleaned exports into the seven tables, and show these joined back together.
+
+    Each inspection comes with its station, its inspector, its vehicle's make and model, and the
+    sorted codes of all defects recorded during its visit.
+    """
     target = model.open_model(spark, scratch_path(spark, "model"))
     tables = load.load_export(read_table(spark, data_dir, "cleaned_lines"), target)
     joined = model.joined_inspections(tables)
@@ -24,7 +28,11 @@ def load_cleaned_export(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def normalise_records_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the cleaned records up to the inspections, resume, check the keys, size the tables."""
+    """Load the cleaned records up to the inspections, resume, check the keys, size the tables.
+
+    The resumed load builds only what is missing. The result gives each table's rows and key range;
+    generated keys run from 1 without gaps.
+    """
     records = inputs.cleaned_records(spark, data_dir)
     target, run_id = model.open_model(spark, scratch_path(spark, "model")), unique_name("load")
     load.load_records(records, target, run_id, only=set(MODEL) - {"inspection_defects"})
@@ -45,12 +53,19 @@ def stage_numbered_records(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicles table: each vehicle as its first cleaned record describes it."""
+    """The vehicles table: each vehicle as its first cleaned record describes it.
+
+    Later records never fill in or correct an attribute; see ``vehicle_attribute_conflicts``.
+    """
     return _load(inputs.cleaned_records(spark, data_dir), "vehicles")["vehicles"]
 
 
 def station_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stations table: distinct names and codes, keyed in order of first appearance."""
+    """The stations table: distinct names and codes, keyed in order of first appearance.
+
+    A code that occurs under two names gives two stations, and null is a name or code like any
+    other.
+    """
     return _load(inputs.usable_records(spark, data_dir), "stations")["stations"]
 
 
@@ -60,31 +75,48 @@ def employee_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def defect_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The defects table: distinct defect codes, keyed in order of first appearance."""
+    """The defects table: distinct defect codes, keyed in order of first appearance.
+
+    Codes are stripped but otherwise exact, and a stray separator gives the empty code.
+    """
     return _load(inputs.usable_records(spark, data_dir), "defects")["defects"]
 
 
 def station_employee_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bridge that says which inspector works at which station, with the station spelt out."""
+    """The bridge that says which inspector works at which station, with the station spelt out.
+
+    An inspector seen under a code is paired with every station that has this code.
+    """
     records = inputs.usable_records(spark, data_dir)
     tables = _load(records, "stations", "employees", "station_employees")
     return lookup_join(tables["station_employees"], tables["stations"], ["station_id"])
 
 
 def inspection_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fact table of distinct inspections, with station and inspector spelt out."""
+    """The fact table of distinct inspections, with station and inspector spelt out.
+
+    The stored table holds only the bridge's key for the two. Records without a station code or an
+    inspector give no inspection.
+    """
     tables = _load(inputs.usable_records(spark, data_dir), *_FACT_TABLES)
     return model.placed_inspections(tables).select("inspection_id", "station_name", *INSPECTION)
 
 
 def explode_defect_codes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row per entry of each record's defect list."""
+    """One row per entry of each record's defect list.
+
+    Entries are stripped and numbered from 1. Empty and repeated ones stay.
+    """
     records = inputs.usable_records(spark, data_dir)
     return normalise.defect_codes(records.select("src_order", "defects"))
 
 
 def inspection_defect_links(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bridge from inspections to defects, marking links that a re-test merely inherits."""
+    """The bridge from inspections to defects, marking links that a re-test merely inherits.
+
+    Defects attach to all inspections of a visit. Keep the rows with ``exact_match`` to count only
+    those found by the inspection itself.
+    """
     records = inputs.usable_records(spark, data_dir)
     tables = _load(records, "defects", *_FACT_TABLES)
     path = scratch_path(spark, "inspection_defects")
@@ -98,7 +130,10 @@ def inspection_defect_links(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Trace each record to all inspections of its visit, keeping those that reach none."""
+    """Trace each record to all inspections of its visit, keeping those that reach none.
+
+    A record that lacks its station code, inspector, vehicle or date is not ``linked``.
+    """
     return quality.lineage(inputs.usable_records(spark, data_dir))
 
 
@@ -108,12 +143,19 @@ def exact_record_lineage(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def vehicle_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """What is lost when the first record wins: attributes on which a vehicle's records differ."""
+    """What is lost when the first record wins: attributes on which a vehicle's records differ.
+
+    A row shows the first and the latest value, and how many records the first one overrules.
+    """
     return quality.attribute_conflicts(read_records(spark, data_dir))
 
 
 def reconcile_records_and_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Why the delivered file, the report and the model count each station differently."""
+    """Why the delivered file, the report and the model count each station differently.
+
+    Cleaning removes records, the load drops those without keys and merges repeats, and a code with
+    several names multiplies the rest. Each of these effects has its own column.
+    """
     return quality.reconcile(read_records(spark, data_dir))
 
 

@@ -17,7 +17,11 @@ TRAIN_BEFORE = date(2023, 10, 1)
 
 
 def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Learn the risk of failing from inspections before October 2023, and score the later ones."""
+    """Learn the risk of failing from inspections before October 2023, and score the later ones.
+
+    The model sees the vehicle, the kind of inspection, the station and the inspector, and never the
+    outcome. Scoring uses the saved model, as a later job would.
+    """
     records, model = read_records(spark, data_dir), scratch_path(spark, "risk_model")
     train_risk_model(records.where(inspection_day() < TRAIN_BEFORE), model)
     scored = score_risk(records.where(inspection_day() >= TRAIN_BEFORE), model)
@@ -25,7 +29,11 @@ def failure_risk_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def impute_body_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict body types from the other vehicle columns, for all records not trained on."""
+    """Predict body types from the other vehicle columns, for all records not trained on.
+
+    Cleaning removes records without a body type; a prediction lets them stay. The later records
+    that do have one show how accurate it is.
+    """
     records = read_records(spark, data_dir)
     trains = (inspection_day() < TRAIN_BEFORE).eqNullSafe(True) & ~is_blank(F.col("body_type"))
     predicted = predict_body_type(records.where(trains), records.where(~trains))
@@ -33,5 +41,8 @@ def impute_body_type(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_segments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five groups of stations with a similar mix of vehicle categories."""
+    """Five groups of stations with a similar mix of vehicle categories.
+
+    Failure rates are best compared within a segment. Stations with under 20 records are left out.
+    """
     return segment_mixes(category_mixes(read_records(spark, data_dir)))

@@ -13,7 +13,11 @@ from lanebook.sources.dataset import read_table
 
 
 def publish_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write every table of the report, and return its headline figures."""
+    """Write every table of the report, and return its headline figures.
+
+    The single row gives the size and concentration of the market, typical strictness, the stations
+    at both ends and the category that fails most. It is read from the written tables.
+    """
     return _publish(spark, data_dir, inputs.usable_records(spark, data_dir))
 
 
@@ -34,28 +38,43 @@ def station_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_share(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The share of each vehicle category, those under 2% merged, ordered and labelled."""
+    """The share of each vehicle category, those under 2% merged, ordered and labelled.
+
+    These are the slices of the report's pie chart; the merged slice is called Muud.
+    """
     labels = read_table(spark, data_dir, "category_labels")
     return report.category_share(_tallies(spark, data_dir), labels)
 
 
 def station_pareto_curve(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stations ranked by volume, with the cumulative curve that tests the 80/20 rule."""
+    """Stations ranked by volume, with the cumulative curve that tests the 80/20 rule.
+
+    Plot ``cum_share`` against ``point_share`` to see how much work the busiest stations take.
+    """
     return report.station_curve(_tallies(spark, data_dir)).drop("cum_n", "n_all")
 
 
 def market_concentration(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The Gini coefficient of station volumes, and the share of the busiest fifth."""
+    """The Gini coefficient of station volumes, and the share of the busiest fifth.
+
+    One row. With fewer than five stations there is no busiest fifth, and its columns are null.
+    """
     return report.market_concentration(report.station_curve(_tallies(spark, data_dir)))
 
 
 def station_main_category(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The vehicle category that each station inspects most."""
+    """The vehicle category that each station inspects most.
+
+    It explains much of a station's failure rate, since heavy vehicles and cars fail differently.
+    """
     return report.main_categories(_tallies(spark, data_dir))
 
 
 def station_failure_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Failure rate, load and main category of every station with over 1000 records."""
+    """Failure rate, load and main category of every station with over 1000 records.
+
+    Smaller stations are left out because their rates are mostly noise.
+    """
     return report.station_rates(_tallies(spark, data_dir))
 
 
@@ -70,7 +89,10 @@ def station_rate_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_extremes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five strictest and the five most lenient stations, with their names."""
+    """The five strictest and the five most lenient stations, with their names.
+
+    They are labelled T1 to T5 and B1 to B5. A code with two names appears under both.
+    """
     return report.extremes(station_failure_rates(spark, data_dir), _tallies(spark, data_dir))
 
 

@@ -23,28 +23,45 @@ _MAKE, _MODEL = HEADER_OF["make"], HEADER_OF["model"]
 
 
 def cluster_by_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings that differ in case, accents, punctuation or word order, with one proposal."""
+    """Spellings that differ in case, accents, punctuation or word order, with one proposal.
+
+    Makes and models are clustered apart. The proposal is the cluster's commonest spelling.
+    """
     return spellings.cluster_spellings(_counts(spark, data_dir, "make", "model"), token_key)
 
 
 def cluster_by_bigrams(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings that differ in spacing or hyphens, with one proposal."""
+    """Spellings that differ in spacing or hyphens, with one proposal.
+
+    Spellings meet if their letters and digits form the same set of adjacent pairs, which finds
+    variants that word-based clustering cannot.
+    """
     return spellings.cluster_spellings(_counts(spark, data_dir, "make", "model"), ngram_key)
 
 
 def spelling_families(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Spellings connected through any chain of token and bigram clusters, with one canonical."""
+    """Spellings connected through any chain of token and bigram clusters, with one canonical.
+
+    This reaches variants that differ in both word order and spacing, by way of those between.
+    """
     families = spellings.cluster_families(_counts(spark, data_dir, "make", "model"))
     return families.withColumnsRenamed({"proposal": "canonical", "n_spellings": "family_size"})
 
 
 def near_spelling_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All pairs of models of five or more characters that are one typo apart."""
+    """All pairs of models of five or more characters that are one typo apart.
+
+    No cluster key catches a typo. The rarer spelling of a pair is the candidate for an edit.
+    """
     return spellings.one_edit_pairs(_counts(spark, data_dir, "model"), 5).drop("column_name")
 
 
 def draft_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Save clustered makes and models as a recipe, load it again and count what it changes."""
+    """Save clustered makes and models as a recipe, load it again and count what it changes.
+
+    The draft merges makes by words, then by character pairs, then models by words. It replaces a
+    manual clustering session, and is meant to be read by a person before it is used.
+    """
     records = under_headers(read_records(spark, data_dir))
     draft = scratch_path(spark, "draft")
     write_draft(records, [(_MAKE, token_key), (_MAKE, ngram_key), (_MODEL, token_key)], draft)
@@ -54,13 +71,21 @@ def draft_recipe(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def resolve_edit_chains(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Follow the pooled edits of all recipes to their ends, flagging loops."""
+    """Follow the pooled edits of all recipes to their ends, flagging loops.
+
+    Recipes written at different times can send a to b and b to c, or back to a. Each spelling comes
+    with its number of records, to show which chains matter.
+    """
     records = under_headers(read_records(spark, data_dir))
     return pooled_edits(read_table(spark, data_dir, "recipes"), records, [_MAKE, _MODEL])
 
 
 def learn_spelling_merges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank new merges of spellings by how much they resemble those of the accepted recipes."""
+    """Rank new merges of spellings by how much they resemble those of the accepted recipes.
+
+    Each row proposes replacing a rarer spelling by a commoner one, with the records of both and the
+    estimated probability that the merge is right.
+    """
     records = under_headers(read_records(spark, data_dir))
     recipes = read_table(spark, data_dir, "recipes")
     accepted = recipes.where(F.col("recipe_name").isin(STANDARD_RECIPE, CATALOGUE_RECIPE))

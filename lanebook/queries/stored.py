@@ -20,7 +20,11 @@ _HISTORY = joined(columns(origin=TEXT, source_id=LONG), MODEL["inspections"][2:]
 
 
 def merge_into_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the cleaned records into the seven stored tables; a second merge adds nothing."""
+    """Merge the cleaned records into the seven stored tables; a second merge adds nothing.
+
+    Stored rows keep their keys, and new rows point at them where they can. The result counts each
+    table before, what the merge added, and after both merges.
+    """
     records, stored = inputs.cleaned_records(spark, data_dir), read_stored_model(spark, data_dir)
     target = model.write_model(spark, stored, scratch_path(spark, "model"))
     added = merge_records(records, target)
@@ -35,17 +39,27 @@ def merge_into_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def upsert_vehicles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Insert the newly seen vehicles and leave the stored ones as they are."""
+    """Insert the newly seen vehicles and leave the stored ones as they are.
+
+    The result is the whole vehicles table, with ``is_new`` on the inserted rows.
+    """
     return _extended(spark, data_dir, "vehicles", inputs.cleaned_records(spark, data_dir))
 
 
 def extend_defect_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Add the newly seen defect codes without renumbering the stored ones."""
+    """Add the newly seen defect codes without renumbering the stored ones.
+
+    Existing links stay valid. New keys continue after the largest stored one.
+    """
     return _extended(spark, data_dir, "defects", inputs.usable_records(spark, data_dir))
 
 
 def append_history_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One table of all verdicts, stored and new, which a refresh rebuilds without doubling."""
+    """One table of all verdicts, stored and new, which a refresh rebuilds without doubling.
+
+    ``origin`` and ``source_id`` lead back to the inspection or record behind a row. The two inputs
+    order their columns differently, so the table binds them by name.
+    """
     stored = read_table(spark, data_dir, "stored_inspections").withColumns(
         {"origin": F.lit("stored"), "source_id": F.col("inspection_id")}
     )
@@ -61,18 +75,27 @@ def append_history_by_name(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def check_stored_keys(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count violations of the stored model's keys, and of the codes that joins take as unique."""
+    """Count violations of the stored model's keys, and of the codes that joins take as unique.
+
+    Every check has a row, also when it finds nothing. Nulls are counted apart.
+    """
     checks = check_keys(read_stored_model(spark, data_dir), model.DECLARED_KEYS + model.JOIN_CODES)
     return checks.withColumn("table_name", F.concat(F.lit("stored_"), "table_name"))
 
 
 def flatten_stored_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Join the stored model back into flat records, one per inspection."""
+    """Join the stored model back into flat records, one per inspection.
+
+    This lets the report run on earlier years. A broken key leaves nulls and never drops a row.
+    """
     return model.flatten(read_stored_model(spark, data_dir))
 
 
 def repair_repeated_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the rows that a repeated load stored again, and list the surviving inspections."""
+    """Merge the rows that a repeated load stored again, and list the surviving inspections.
+
+    Each keeps the smallest key among its copies, and inherits the defects of them all.
+    """
     merged = repair.merge_copies(read_stored_model(spark, data_dir))
     repaired = model.write_model(spark, merged, scratch_path(spark, "repaired"))
     inspections = merged["inspections"].select(
@@ -95,7 +118,11 @@ def publish_model_to_database(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def station_change_since_last_load(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each station's volume and failure rate in the new records against the stored year."""
+    """Each station's volume and failure rate in the new records against the stored year.
+
+    Both sides count distinct inspections, so repeats and second names do not distort the change.
+    ``presence`` tells new and closed stations from those that stayed.
+    """
     old = model.placed_inspections(read_stored_model(spark, data_dir))
     return market.station_change(old, read_records(spark, data_dir))
 

@@ -11,7 +11,10 @@ from lanebook.streaming.monitoring import DailyVolume, OpenFailures, StationRate
 
 
 def stream_clean_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Clean records with the standard recipe as they arrive, and store each exactly once."""
+    """Clean records with the standard recipe as they arrive, and store each exactly once.
+
+    The final table equals that of ``clean_records``.
+    """
     job = CleanedRecords(spark, scratch_path(spark, "cleaning"), inputs.recipe(spark, data_dir))
     return replay(read_records(spark, data_dir), job)
 
@@ -22,21 +25,33 @@ def stream_vehicle_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Turn arriving records into fact rows that the stored model does not have yet."""
+    """Turn arriving records into fact rows that the stored model does not have yet.
+
+    Keys come from the stored stations and inspectors. Records that match none are set aside.
+    """
     job = NewFacts(spark, scratch_path(spark, "facts"), read_stored_model(spark, data_dir))
     return replay(read_records(spark, data_dir), job)
 
 
 def stream_station_rates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Keep each station's volume and failure rate current."""
+    """Keep each station's volume and failure rate current.
+
+    All stations are kept; ``supported`` marks those that have grown large enough for the report.
+    """
     return replay(read_records(spark, data_dir), StationRates(spark, scratch_path(spark, "rates")))
 
 
 def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Count distinct inspections per station and day, correcting earlier days for late records."""
+    """Count distinct inspections per station and day, correcting earlier days for late records.
+
+    A record that is delivered again, in whichever batch, does not count twice.
+    """
     return replay(read_records(spark, data_dir), DailyVolume(spark, scratch_path(spark, "days")))
 
 
 def stream_open_failures(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Track the vehicles that have failed and not passed since, from verdicts in any order."""
+    """Track the vehicles that have failed and not passed since, from verdicts in any order.
+
+    A row says since when, how often, and where the vehicle last failed. A pass removes it.
+    """
     return replay(read_records(spark, data_dir), OpenFailures(spark, scratch_path(spark, "open")))

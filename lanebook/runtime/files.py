@@ -55,4 +55,6 @@ def holds_only_output(spark: SparkSession, path: str) -> bool:
 def folder_depth(spark: SparkSession, path: str) -> int:
     """The number of folders from the root down to ``path``, or to its parent if it is a file."""
     file_system, location = locate(spark, path)
+    if not file_system.exists(location):
+        raise FileNotFoundError(f"{path} does not exist.")
     return location.depth() - int(file_system.getFileStatus(location).isFile())
