@@ -6,7 +6,7 @@ once per distinct spelling and never per record. Results are proposals: no recor
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanebook.functions.spelling import fold, ngram_key, token_key
@@ -64,25 +64,24 @@ def one_edit_pairs(counts: DataFrame, min_length: int) -> DataFrame:
     position (a replacement), of which there is one per letter of the alphabet at most. So the
     joins yield the result itself and not candidates; the last check only rules out equal hashes.
     """
-    spelling, at = F.col("spelling"), F.col("at")
-    long_enough = counts.where(F.length(spelling) >= max(min_length, 1))
+    long_enough = counts.where(F.length("spelling") >= max(min_length, 1))
     known = materialise(long_enough.withColumn("id", F.monotonically_increasing_id()))
-    whole = known.select("id", F.xxhash64("column_name", spelling).alias("text"))
-    shortened = known.withColumn("at", F.explode(F.sequence(F.lit(1), F.length(spelling)))).select(
-        "id", at, F.xxhash64("column_name", F.overlay(spelling, F.lit(""), at, 1)).alias("text")
-    )
+    index = materialise(_deletion_index(known))
+    shortened = index.select("id", "at", "text")
+    whole = index.where(F.col("at") == 0).select("id", F.col("whole").alias("text"))
 
     def meet(others: DataFrame, on: list[str]) -> DataFrame:
-        # Spark estimates the index from the unexploded table and might broadcast it.
-        met = shortened.hint("merge").join(others.withColumnRenamed("id", "other"), on)
-        return met.select(F.least("id", "other").alias("a"), F.greatest("id", "other").alias("b"))
+        met = shortened.join(others.withColumnRenamed("id", "other"), on).where("id != other")
+        return met.select(F.least("id", "other"), F.greatest("id", "other"), "at")
 
-    pairs = meet(whole, ["text"]).union(meet(shortened, ["text", "at"])).where("a < b").distinct()
+    edits = meet(whole, ["text"]).union(meet(shortened, ["text", "at"])).toDF("a", "b", "at")
+    pairs = edits.groupBy("a", "b").agg(F.min("at").alias("at"))
     # With its count negated, the commoner spelling is the smaller struct.
-    ranked = known.select("id", F.struct((-F.col("n")).alias("minus_n"), spelling, "column_name"))
+    ranked = known.select("id", F.struct((-F.col("n")).alias("minus_n"), "spelling", "column_name"))
     spelt = pairs.join(ranked.toDF("a", "left"), "a").join(ranked.toDF("b", "right"), "b")
+    confirmed = _differ_only_at(F.col("at"), F.col("left.spelling"), F.col("right.spelling"))
     common, rare = F.least("left", "right"), F.greatest("left", "right")
-    return spelt.where(F.levenshtein("left.spelling", "right.spelling", 1) == 1).select(
+    return spelt.where(confirmed).select(
         common["column_name"].alias("column_name"),
         common["spelling"].alias("common"),
         rare["spelling"].alias("rare"),
@@ -91,6 +90,31 @@ def one_edit_pairs(counts: DataFrame, min_length: int) -> DataFrame:
     )
 
 
+def _deletion_index(known: DataFrame) -> DataFrame:
+    """Per spelling and position ``at``, the hash of its ``text`` without it, and of the ``whole``.
+
+    A text hashes to the XOR of its (character, position) hashes. A deletion only moves the later
+    characters up by one, so a running XOR gives all the hashes in time linear in the length.
+    """
+    chars = F.posexplode(F.regexp_extract_all("spelling", F.lit("(?s)(.)"))).alias("at", "char")
+    in_place, moved = (F.xxhash64("column_name", "char", F.col("at") - shift) for shift in (0, 1))
+    so_far = Window.partitionBy("id").orderBy("at").rowsBetween(Window.unboundedPreceding, 0)
+    entire = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    put_back = F.bit_xor(moved.bitwiseXOR(in_place)).over(so_far)
+    text = F.bit_xor(moved).over(entire).bitwiseXOR(put_back).bitwiseXOR(in_place)
+    # Partitioning before the explosion shuffles spellings and not their characters.
+    exploded = known.repartition("id").select("id", "column_name", chars)
+    whole = F.bit_xor(in_place).over(entire)
+    return exploded.select("id", "at", text.alias("text"), whole.alias("whole"))
+
+
+def _differ_only_at(at: Column, a: Column, b: Column) -> Column:
+    """Whether two texts agree before and after position ``at`` of the longer one."""
+    tail = F.greatest(F.length(a), F.length(b)) - at - 1
+    near = F.abs(F.length(a) - F.length(b)) <= 1
+    return near & (F.left(a, at) == F.left(b, at)) & (F.right(a, tail) == F.right(b, tail))
+
+
 def _folded(counts: DataFrame) -> DataFrame:
     return counts.withColumn("folded", fold(F.col("spelling")))
 

@@ -30,6 +30,9 @@ QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # What an export writes for a missing value, besides an empty cell.
 MISSING_TOKENS = ("NA",)
 
+# One freak header must not make every line of every other file this wide.
+_MAX_SHARED_WIDTH = 64
+
 
 def without_line_end(line: Column) -> Column:
     """A line without its trailing carriage return."""
@@ -95,18 +98,19 @@ def with_cells(
     """Parse each well-formed ``text`` into an array ``cells``, in which empty cells are null.
 
     One all-text schema, as wide as the widest header in ``files``, serves all of them; shorter
-    records are padded. An empty cell is put in front, so that the real ones count from 1, like
-    ``positions``, and position 0 reads as null.
+    records are padded, and unusual ones are split by pattern instead. An empty cell is put in
+    front, so that the real ones count from 1, like ``positions``, and position 0 reads as null.
 
     The ``tidy`` functions are applied to each cell in turn. Doing so on the array, and not column
     by column, keeps the generated code small enough for the JVM to compile.
     """
-    width = files.agg(F.max("n_columns")).first()[0] or 1
+    text, n_columns = F.col("text"), F.col("n_columns")
+    width = files.where(n_columns <= _MAX_SHARED_WIDTH).agg(F.max(n_columns)).first()[0] or 1
     schema = columns(**{f"cell_{index}": TEXT for index in range(width + 1)})
-    padded = F.concat(F.lit(sep), "text", F.repeat(F.lit(sep), width - F.col("n_columns")))
+    padded = F.concat(F.lit(sep), text, F.repeat(F.lit(sep), width - n_columns))
     options = {**QUOTING, "sep": sep, "maxColumns": str(width + 2)}
     # The parser takes these two characters for the end of its input, and would lose cells.
-    unusual = F.col("text").contains("\0") | F.col("text").contains("\uffff")
+    unusual = (n_columns > width) | text.contains("\0") | text.contains("\uffff")
     row = F.when(~unusual, F.from_csv(padded, schema.simpleString(), options))
     cells = F.when(F.col("_row").isNotNull(), F.array("_row.*")).otherwise(
         F.transform(_split_fields(padded, sep), blank_to_null)

@@ -18,7 +18,11 @@ from lanebook.streaming.sinks import KeyedTable, unseen
 
 
 class StationRates(StreamJob):
-    """Keeps each station's volume and failure rate. The state is three counts per station."""
+    """Keeps each station's volume and failure rate.
+
+    The state is three counts per station. Spark fixes its number of partitions at the first start,
+    from ``spark.sql.shuffle.partitions``, and a few are enough.
+    """
 
     SCHEMA = columns(
         station_code=TEXT,

@@ -59,6 +59,14 @@ def test_an_export_can_be_merged_and_the_tables_published(spark, tmp_path, run,
     assert rows_of(spark.read.jdbc(database.url, "defects")) == [(1, "D1"), (2, "D2")]
 
 
+def test_line_breaks_in_cells_survive_ingestion_and_export(spark, tmp_path, run):
+    (tmp_path / "landing/0.csv").write_text('MUDEL,KERETYYP,RIKKED\nZ,BOX,"loose\nwheel"\n')
+    assert run("--multiline", "--stages", "ingest", "clean") == 0
+    exported = InspectionJob(spark, str(tmp_path / "out")).exported()
+    in_order = [defects for _, defects in rows_of(exported, "src_order", "defects")]
+    assert in_order == ["loose\nwheel", "D1;D2", None]
+
+
 @pytest.mark.parametrize("stage", ["clean", "load", "report"])
 def test_a_stage_fails_without_the_output_of_the_one_before(run, capsys, stage):
     assert run("--stages", stage) == 1

@@ -22,7 +22,8 @@ def one_edit_apart(a: str, b: str) -> bool:
     short, long = sorted((a, b), key=len)
     if len(short) == len(long):
         return sum(x != y for x, y in zip(a, b, strict=True)) == 1
-    return any(long[:i] + long[i + 1 :] == short for i in range(len(long)))
+    shortened = (long[:i] + long[i + 1 :] for i in range(len(long)))
+    return len(long) == len(short) + 1 and short in shortened
 
 
 def test_a_cluster_proposes_its_commonest_then_smallest_spelling(spark):
@@ -48,6 +49,13 @@ def test_one_edit_pairs_are_exactly_those_of_brute_force(spark):
     assert rows_of(found) == in_order(expected)
 
 
+def test_a_typo_is_found_in_the_middle_of_a_giant_text(spark):
+    half = "".join(map(str, range(50_000)))
+    words = [f"{half}{middle}{half}" for middle in ("a", "b", "", "xyz")]
+    found = spellings.one_edit_pairs(counts_of(spark, words), min_length=3)
+    assert found.count() == 3
+
+
 @pytest.mark.parametrize("widespread_above", [1, 3, 100])
 def test_overlaps_are_exact_whichever_members_count_as_widespread(spark, widespread_above):
     rng = random.Random(4)

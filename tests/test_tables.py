@@ -4,7 +4,7 @@ from lanebook.runtime.scratch import unique_name
 from lanebook.schema import LONG, TEXT, columns
 from lanebook.sources.batches import BatchTable
 from lanebook.sources.database import DatabaseTable, embedded_database
-from lanebook.sources.tables import CatalogTable, ParquetTable
+from lanebook.sources.tables import CatalogTable, ParquetTable, replace_table
 from tests.support import rows_of, table
 
 SCHEMA = columns(id=LONG, text=TEXT)
@@ -37,6 +37,14 @@ def test_a_missing_column_is_an_error_and_not_a_column_of_nulls(spark, target):
         target.replace(spark.range(1))
 
 
+@pytest.mark.parametrize("name", ["", "plans.txt"], ids=["its folder", "the file"])
+def test_a_foreign_file_is_never_replaced(spark, tmp_path, name):
+    (tmp_path / "plans.txt").write_text("keep me")
+    with pytest.raises(FileExistsError):
+        replace_table(spark.range(1), str(tmp_path / name))
+    assert (tmp_path / "plans.txt").read_text() == "keep me"
+
+
 def test_a_database_table_is_rewritten_if_a_task_inserted_twice(spark, tmp_path, monkeypatch):
     target = DatabaseTable(spark, embedded_database(spark, str(tmp_path)), "notes", SCHEMA)
 

@@ -11,7 +11,7 @@ import pytest
 from lanebook.schema import INT, TEXT, columns
 from lanebook.sources import delimited
 from lanebook.sources.csv_files import read_csv, read_typed_tsv
-from lanebook.sources.exports import read_export, write_export
+from lanebook.sources.exports import read_export, read_export_in_order, write_export
 from lanebook.sources.lines import read_lines, with_source_order
 from lanebook.sources.multiline import assemble_records
 from tests.support import lines, rows_of, session_settings, table
@@ -51,6 +51,13 @@ def test_an_export_reads_back_without_loss_and_replaces_the_last_one(spark, tmp_
     assert {f.read_bytes()[:9] for f in (tmp_path / "export").glob("part-*")} == {b"no\tA\tb\tc\n"}
 
 
+def test_an_export_in_many_files_keeps_its_row_order(spark, tmp_path):
+    write_export(spark.range(0, 3000, 1, numPartitions=30), str(tmp_path / "export"))
+    placed = rows_of(read_export_in_order(spark, str(tmp_path / "export")))
+    assert [int(cell) for _, cell in placed] == [*range(3000)]
+    assert len({src_order for src_order, _ in placed}) == 3000
+
+
 def test_each_file_is_bound_by_its_own_header(spark):
     files = lines(spark, f="A\tn\nx\t1\nshort\nNA\t2.0", g="n\tother\tn\n3\ty\t4", h="A\n N/A ")
     parsed = delimited.read_typed(files, columns(a=TEXT, n=INT), {"a": "A"})
@@ -62,6 +69,13 @@ def test_each_file_is_bound_by_its_own_header(spark):
     ]
 
 
+def test_a_very_wide_file_is_read_beside_narrow_ones(spark):
+    filler = "\t" * 50_000
+    files = lines(spark, narrow="a\nx", wide=f'{filler}a\n{filler}"y ""z"""')
+    parsed = delimited.read_typed(files, columns(a=TEXT))
+    assert rows_of(parsed, "file_name", "a") == [("narrow", "x"), ("wide", 'y "z"')]
+
+
 def test_inferred_types_fit_every_cell_of_every_file(spark, tmp_path):
     (tmp_path / "f").write_text("day\tid\tsize\tnote\n2023-01-02\t1\t2\t3\n")
     (tmp_path / "g").write_text("size\tnote\tid\n2.5\tx\tNA\n")
