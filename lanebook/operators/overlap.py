@@ -39,20 +39,24 @@ def similar_sets(
     shared = materialise(lookup_join(memberships, reach, ["member"]))
     is_widespread = F.col("n_sets") > widespread_above
     loads = shared.groupBy("owner").agg(F.count_if(is_widespread).alias("n_widespread"))
-    sets = sizes.join(loads, "owner").select("owner", F.struct("*").alias("set"))
+    # With the size in front, sets compare by it.
+    summary = F.struct("size", "owner", "n_widespread").alias("set")
+    sets = sizes.join(loads, "owner").select("owner", summary)
     described = lookup_join(shared, materialise(sets), ["owner"])
     ordinary, widespread = described.where(~is_widespread), described.where(is_widespread)
 
-    # At best a set shares all its widespread members with a partner that has hardly any others.
-    own = F.col("set.n_widespread")
-    best_alone = own / (F.col("set.size") + F.greatest(size_above + 1 - own, F.lit(0)))
-    met = _pairs(ordinary, weight=1).union(_pairs(widespread.where(best_alone >= min_overlap), 0))
+    counted = _meetings(ordinary, ordinary).withColumn("n", F.lit(1))
+    possible = _possible_matches(widespread, min_overlap, size_above).withColumn("n", F.lit(0))
     at_most = F.col("n") + F.least("a.n_widespread", "b.n_widespread")
-    candidates = materialise(roll_up(met, "a", "b").where(_jaccard(at_most) >= min_overlap))
+    met = roll_up(counted.union(possible), "a", "b")
+    candidates = materialise(met.where(_jaccard(at_most) >= min_overlap))
 
     common = roll_up(candidates.union(_members_in_common(candidates, widespread)), "a", "b")
-    overlaps = common.select("a.owner", "b.owner", _jaccard(F.col("n"))).toDF("a", "b", "overlap")
-    return overlaps.where(F.col("overlap") >= min_overlap)
+    return common.select(
+        F.least("a.owner", "b.owner").alias("a"),
+        F.greatest("a.owner", "b.owner").alias("b"),
+        _jaccard(F.col("n")).alias("overlap"),
+    ).where(F.col("overlap") >= min_overlap)
 
 
 def _counted(memberships: DataFrame, key: str, name: str, above: int) -> DataFrame:
@@ -63,18 +67,30 @@ def _jaccard(n_common: Column) -> Column:
     return n_common / (F.col("a.size") + F.col("b.size") - n_common)
 
 
-def _pairs(memberships: DataFrame, weight: int) -> DataFrame:
-    sets = memberships.select("member", "set")
-    met = sets.toDF("member", "a").join(sets.toDF("member", "b"), "member")
-    ordered = met.where(F.col("a.owner") < F.col("b.owner"))
-    return ordered.select("a", "b", F.lit(weight).alias("n"))
+def _meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:
+    """One row per member that a set ``a`` shares with a larger set ``b``."""
+    of_a, of_b = (side.select("member", "set") for side in (smaller, larger))
+    met = of_a.toDF("member", "a").join(of_b.toDF("member", "b"), "member")
+    return met.where(F.col("a") < F.col("b")).drop("member")
+
+
+def _possible_matches(widespread: DataFrame, min_overlap: float, size_above: int) -> DataFrame:
+    """The pairs that could reach the threshold without any ordinary member in common.
+
+    At best a set shares all its widespread members with as small a partner as can be: for the
+    smaller set of the pair one of its own size, for the larger one just above ``size_above``.
+    """
+    size, n_widespread = F.col("set.size"), F.col("set.n_widespread")
+
+    def able(partner_size: Column) -> DataFrame:
+        return widespread.where(n_widespread / (size + partner_size - n_widespread) >= min_overlap)
+
+    return _meetings(able(size), able(F.greatest(F.lit(size_above + 1), n_widespread)))
 
 
 def _members_in_common(pairs: DataFrame, memberships: DataFrame) -> DataFrame:
-    """Count each pair's shared members by looking those of its sparser set up in the other."""
+    """Count each pair's shared members by looking those of the smaller set up in the larger."""
     members = memberships.select("owner", "member")
-    a_is_sparser = F.col("a.n_widespread") <= F.col("b.n_widespread")
-    sparser = F.when(a_is_sparser, F.col("a.owner")).otherwise(F.col("b.owner"))
-    other = F.when(a_is_sparser, F.col("b.owner")).otherwise(F.col("a.owner"))
-    offered = pairs.withColumn("owner", sparser).join(members, "owner").withColumn("owner", other)
-    return count_by(offered.join(members, ["owner", "member"], "left_semi"), "a", "b")
+    offered = pairs.withColumn("owner", F.col("a.owner")).join(members, "owner")
+    found = offered.withColumn("owner", F.col("b.owner")).join(members, members.columns, "semi")
+    return count_by(found, "a", "b")

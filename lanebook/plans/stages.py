@@ -19,7 +19,7 @@ from lanebook.recipes.loading import load_recipe
 from lanebook.recipes.steps import Recipe
 from lanebook.runtime import files
 from lanebook.runtime.scratch import materialise, staging_area, unique_name
-from lanebook.runtime.stamps import is_stamped, stamp
+from lanebook.runtime.stamps import is_finished, is_stamped, stamp
 from lanebook.sources.dataset import SCHEMAS
 from lanebook.sources.delimited import COMMA, QUOTING
 
@@ -42,14 +42,14 @@ class InspectionJob:
     """The inputs of the four stages and the folder for their outputs.
 
     Each input is a path or a table of the same content. A stage needs only its own: ``landing``
-    (CSV files, or their lines) to ingest, ``recipe`` (a JSON file, or its row) to clean, and
-    optionally ``labels`` (a CSV file or a table of category and legend) to report.
+    (CSV files, or their lines) to ingest, ``recipe`` (a JSON file, its row or its steps) to clean,
+    and optionally ``labels`` (a CSV file or a table of category and legend) to report.
     """
 
     spark: SparkSession
     output: str
     landing: str | DataFrame | None = None
-    recipe: str | DataFrame | None = None
+    recipe: str | DataFrame | Recipe | None = None
     labels: str | DataFrame | None = None
     sep: str = COMMA
     multiline: bool = False
@@ -96,6 +96,8 @@ class InspectionJob:
 
     def exported(self) -> DataFrame:
         """The typed rows of the cleaned export."""
+        if not is_finished(self.spark, self.export_path):
+            raise FileNotFoundError(f"There is no complete export at {self.export_path}.")
         return read_cleaned(self.spark, self.export_path)
 
     def report_table(self, name: str) -> DataFrame:
@@ -139,7 +141,7 @@ class InspectionJob:
             "report": [f"{self.report_path}/{name}" for name in REPORT_TABLES],
         }[stage]
 
-    def _given(self, name: str) -> str | DataFrame:
+    def _given(self, name: str) -> str | DataFrame | Recipe:
         if getattr(self, name) is None:
             raise ValueError(f"no {name} was given")
         return getattr(self, name)
@@ -148,7 +150,7 @@ class InspectionJob:
         saved = self._given("recipe")
         if isinstance(saved, str):
             saved = read_recipe_files(self.spark, saved)
-        return load_recipe(saved)
+        return load_recipe(saved) if isinstance(saved, DataFrame) else saved
 
     def _label_table(self) -> DataFrame:
         schema = SCHEMAS["category_labels"]

@@ -1,7 +1,8 @@
 """Ready-made queries over a data folder: functions of (spark, data_dir) that return a DataFrame.
 
-Queries that write tables put them in a new folder under ``spark.checkpoint.dir``. To choose the
-location, call the job in ``lanebook.plans`` or ``lanebook.streaming`` that the query wraps.
+Queries that write tables put them in a new folder under ``spark.checkpoint.dir``, which lasts as
+long as the application. To keep such tables, give a location of your own to the job in
+``lanebook.plans`` or ``lanebook.streaming`` that the query wraps.
 """
 
 import inspect

@@ -10,6 +10,8 @@ from pyspark.sql import SparkSession
 
 from lanebook.runtime import files
 
+_PREFIX = "_FINISHED_"
+
 
 def stamp(spark: SparkSession, folder: str, run_id: str) -> None:
     files.touch(spark, _stamp_path(folder, run_id))
@@ -19,7 +21,12 @@ def is_stamped(spark: SparkSession, folder: str, run_id: str) -> bool:
     return files.exists(spark, _stamp_path(folder, run_id))
 
 
+def is_finished(spark: SparkSession, folder: str) -> bool:
+    """Whether any run has stamped the folder, or Spark has marked it as completely written."""
+    return bool(files.matching(spark, folder, f"{{_SUCCESS,{_PREFIX}*}}"))
+
+
 def _stamp_path(folder: str, run_id: str) -> str:
     if not re.fullmatch(r"[\w.-]+", run_id):
         raise ValueError(f"A run id may hold letters, digits, '_', '.' and '-', unlike {run_id!r}.")
-    return f"{folder}/_FINISHED_{run_id}"
+    return f"{folder}/{_PREFIX}{run_id}"

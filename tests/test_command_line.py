@@ -73,6 +73,13 @@ def test_a_stage_fails_without_the_output_of_the_one_before(run, capsys, stage):
     assert f"Stage {stage} of run" in capsys.readouterr().err
 
 
+def test_a_half_written_export_is_not_loaded(tmp_path, run, capsys):
+    (tmp_path / "out/cleaned").mkdir(parents=True)
+    (tmp_path / "out/cleaned/part-00000.csv").write_text("MARK\nACME\n")
+    assert run("--stages", "load") == 1
+    assert "no complete export" in capsys.readouterr().err
+
+
 def test_queries_can_be_listed_and_stored(spark, tmp_path, sample_data, capsys):
     assert main(["list"]) == 0
     assert "preview_records" in capsys.readouterr().out
