@@ -17,7 +17,10 @@ _VOWELS, _TAILS = 21, 28
 
 def fold(text: Column) -> Column:
     """Lower-case, decompose (NFD) and keep only letters, decimal digits and white space."""
-    bare = F.translate(F.lower(text), *_base_letters())
+    # Only sigma lower-cases by context. For all else the table saves each executor the seconds
+    # that Spark's lower() takes to set itself up.
+    with_sigmas = F.when(text.contains("Σ"), F.lower(text)).otherwise(text)
+    bare = F.translate(with_sigmas, *_base_letters())
     return F.regexp_replace(_split_syllables(bare, text), rf"[^\p{{L}}\p{{Nd}}{_SPACE}]+", "")
 
 
@@ -42,15 +45,15 @@ def ngram_key(folded: Column, n: int = 2) -> Column:
 
 @cache
 def _base_letters() -> tuple[str, str]:
-    """Every composed letter and its base letter, as the two arguments of ``translate``.
+    """Every capital or composed letter and its small base letter, as arguments of ``translate``.
 
     Spark has no Unicode normalisation. Folding drops the combining marks anyway, and outside
     Hangul a decomposition holds one letter at most, so a character table does the same job.
     """
     base_of = {}
-    for char in filter(unicodedata.decomposition, map(chr, range(sys.maxunicode + 1))):
-        letters = "".join(filter(str.isalpha, unicodedata.normalize("NFD", char)))
-        if len(letters) == 1 and letters != char and char == char.lower():
+    for char in filter(str.isalpha, map(chr, range(sys.maxunicode + 1))):
+        letters = "".join(filter(str.isalpha, unicodedata.normalize("NFD", char.lower())))
+        if len(letters) == 1 and letters != char:
             base_of[char] = letters
     return "".join(base_of), "".join(base_of.values())
 

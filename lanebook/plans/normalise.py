@@ -111,9 +111,9 @@ BUILDERS: dict[str, Callable[[DataFrame, Tables], DataFrame]] = {
 
 # Tables in one wave do not depend on each other and can be built at the same time.
 _WAVES = (
-    ("stations", "employees", "defects"),
+    ("stations", "employees"),
     ("vehicles", "station_employees"),
-    ("inspections",),
+    ("inspections", "defects"),
     ("inspection_defects",),
 )
 

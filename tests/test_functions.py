@@ -61,7 +61,9 @@ def test_fold_agrees_with_unicode_decomposition(spark):
 
     chars = map(chr, range(sys.maxunicode + 1))
     composed = [c for c in chars if unicodedata.normalize("NFD", c) != c and not c.isspace()]
-    texts = [*composed, "Äb-c 7", "ØŁß", "İ", "A\N{COMBINING DIAERESIS}", "현대 i30🔧", "½²"]
+    capitals = filter(str.isupper, map(chr, range(0x2C00)))
+    words = ["Äb-c 7", "ØŁß", "ΣΟΦΟΣ Σ", "A\N{COMBINING DIAERESIS}", "현대 i30🔧", "½²", "𐐀"]
+    texts = [*composed, *capitals, *words]
     check(spark, fold, {text: expected(text) for text in texts})
 
 
