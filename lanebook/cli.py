@@ -13,10 +13,28 @@ from lanebook.plans.merge import merge_records
 from lanebook.plans.report import DEFAULTS, ReportSettings
 from lanebook.plans.stages import STAGES, InspectionJob, StageFailed
 from lanebook.queries import all_queries
+from lanebook.recipes.documents import read_recipe_files
+from lanebook.recipes.loading import load_recipe
 from lanebook.runtime.scratch import staging_area
 from lanebook.sources.database import Database
 from lanebook.sources.delimited import COMMA
 from lanebook.sources.lines import read_lines
+from lanebook.streaming.job import record_stream
+from lanebook.streaming.loading import CleanedRecords, NewFacts, Vehicles
+from lanebook.streaming.monitoring import DailyVolume, OpenFailures, StationRates
+
+_STREAM_JOBS = {
+    "cleaned-records": lambda spark, args: CleanedRecords(
+        spark, args.output, load_recipe(read_recipe_files(spark, args.recipe))
+    ),
+    "new-facts": lambda spark, args: NewFacts(
+        spark, args.output, model.read_model(model.open_model(spark, args.model))
+    ),
+    "vehicles": lambda spark, args: Vehicles(spark, args.output),
+    "station-rates": lambda spark, args: StationRates(spark, args.output),
+    "daily-volume": lambda spark, args: DailyVolume(spark, args.output),
+    "open-failures": lambda spark, args: OpenFailures(spark, args.output),
+}
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -65,6 +83,14 @@ def _publish(args: argparse.Namespace) -> None:
     model.table_figures(published).show(truncate=False)
 
 
+def _stream(args: argparse.Namespace) -> None:
+    """Keep a table current from the Parquet files of records that arrive in a folder."""
+    spark = _session()
+    job = _STREAM_JOBS[args.job](spark, args)
+    job.start(record_stream(spark, args.inbox, args.max_files), args.every).awaitTermination()
+    job.result().show()
+
+
 def _query(args: argparse.Namespace) -> None:
     """Run a ready-made query over a data folder."""
     result = all_queries()[args.name](_session(), args.data)
@@ -88,7 +114,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lanebook", description="Jobs for vehicle-inspection records.")
     commands = parser.add_subparsers(required=True, metavar="command")
     parsers = {}
-    for action in (_run, _merge, _publish, _query, _list):
+    for action in (_run, _merge, _publish, _stream, _query, _list):
         name = action.__name__.lstrip("_")
         parsers[name] = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         parsers[name].set_defaults(command=action)
@@ -118,6 +144,18 @@ def _parser() -> argparse.ArgumentParser:
     add("--url", required=True, help="JDBC URL of the database")
     add("--connections", type=int, default=Database.connections, help="connections per table")
 
+    jobs = parsers["stream"].add_subparsers(dest="job", required=True)
+    for name in _STREAM_JOBS:
+        add = jobs.add_parser(name).add_argument
+        add("--inbox", required=True, help="folder in which the records arrive")
+        add("--output", required=True, help="folder for the job's tables and checkpoint")
+        add("--every", help="interval such as '10 minutes'; without it, stop once caught up")
+        add("--max-files", type=int, help="most files per batch")
+        if name == "cleaned-records":
+            add("--recipe", required=True, help="cleaning recipe as JSON")
+        if name == "new-facts":
+            add("--model", required=True, help="folder of the seven tables")
+
     add = parsers["query"].add_argument
     add("name", choices=all_queries(), metavar="name", help="a name that 'list' shows")
     add("--data", required=True, help="folder with the input tables as Parquet")

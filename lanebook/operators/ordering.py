@@ -115,4 +115,5 @@ def _totals_before_slices(sliced: DataFrame, amounts: Mapping[str, Column]) -> d
 
 
 def _of_own_slice(values: list[int]) -> Column:
-    return F.lit(values).cast("array<bigint>")[F.col("_slice")]
+    # As SQL text, even a hundred thousand values reach the JVM in a single call.
+    return F.expr(f"array({', '.join(f'{value}L' for value in values)})[_slice]")

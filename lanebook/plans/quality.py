@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from lanebook.functions.text import is_blank
 from lanebook.operators.joins import join_on, lookup_join
 from lanebook.operators.rows import broken_rules, stack_columns
+from lanebook.operators.shares import most_frequent
 from lanebook.plans.normalise import POST
 from lanebook.plans.records import has_all, inspection_day, is_usable, usable
 from lanebook.runtime.parallel import together
@@ -70,6 +71,22 @@ def attribute_conflicts(records: DataFrame) -> DataFrame:
     return attributes.where(F.col("n_values") > 1)
 
 
+def name_conflicts(records: DataFrame) -> DataFrame:
+    """Each name of a station code that has several, with its period and the code's usual name."""
+    coded = records.dropna(subset="station_code")
+    names = materialise(
+        coded.groupBy("station_code", "station_name").agg(
+            F.count("*").alias("n"),
+            F.min(inspection_day()).alias("first_day"),
+            F.max(inspection_day()).alias("last_day"),
+        )
+    )
+    codes = names.groupBy("station_code").agg(
+        F.count("*").alias("n_names"), most_frequent("station_name").alias("usual_name")
+    )
+    return lookup_join(names, codes.where(F.col("n_names") > 1), ["station_code"])
+
+
 def lineage(records: DataFrame, exact: bool = False) -> DataFrame:
     """Each cleaned record beside the inspections of its visit, or alone with ``linked`` false.
 

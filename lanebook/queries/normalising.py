@@ -150,6 +150,14 @@ def vehicle_attribute_conflicts(spark: SparkSession, data_dir: str) -> DataFrame
     return quality.attribute_conflicts(read_records(spark, data_dir))
 
 
+def station_name_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The station codes whose inspections the load multiplies, because they have several names.
+
+    The days on which each name was used tell a renamed station from a slip in data entry.
+    """
+    return quality.name_conflicts(inputs.usable_records(spark, data_dir))
+
+
 def reconcile_records_and_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why the delivered file, the report and the model count each station differently.
 

@@ -6,7 +6,7 @@ from lanebook.cli import main
 from lanebook.plans.stages import InspectionJob
 from lanebook.sources.database import embedded_database
 from tests.saved_recipes import STANDARD, saved
-from tests.support import rows_of
+from tests.support import records, rows_of
 
 HEADER = (
     "PUNKTI_KOOD,TOOTAJA,SOIDUK_ID,YV_KUUPAEV,YLEVAATUSOTSUS,RIKKED,MARK,MUDEL,KATEGOORIA,KERETYYP"
@@ -80,6 +80,18 @@ def test_a_half_written_export_is_not_loaded(tmp_path, run, capsys):
     assert "no complete export" in capsys.readouterr().err
 
 
+def test_a_stream_resumes_from_its_checkpoint(spark, tmp_path):
+    (tmp_path / "recipe.json").write_text(STANDARD)
+    paths = {"inbox": "inbox", "recipe": "recipe.json", "output": "job"}
+    options = [f"--{option}={tmp_path / name}" for option, name in paths.items()]
+    for src_order in (1, 2):
+        arrived = records(spark, {"src_order": src_order, "make": "acme"})
+        arrived.write.mode("append").parquet(f"{tmp_path}/inbox")
+        assert main(["stream", "cleaned-records", *options]) == 0
+    cleaned = spark.read.parquet(f"{tmp_path}/job/cleaned")
+    assert rows_of(cleaned, "src_order", "make") == [(1, "ACME"), (2, "ACME")]
+
+
 def test_queries_can_be_listed_and_stored(spark, tmp_path, sample_data, capsys):
     assert main(["list"]) == 0
     assert "preview_records" in capsys.readouterr().out

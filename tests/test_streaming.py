@@ -65,6 +65,19 @@ def test_cleaning_without_new_input_adds_nothing(spark, tmp_path, feed):
     assert values_of(feed(job), "make") == ["BOLT", "BOLT"]
 
 
+def test_a_running_job_follows_its_inbox_batch_by_batch(spark, tmp_path):
+    inbox, job = tmp_path / "inbox", DailyVolume(spark, str(tmp_path / "job"))
+    inbox.mkdir()
+    query = job.start(record_stream(spark, str(inbox)), every="100 milliseconds")
+    try:
+        for n in (1, 2):
+            records(spark, {"vehicle_id": n}).write.mode("append").parquet(str(inbox))
+            query.processAllAvailable()
+            assert values_of(job.result(), "n") == [n]
+    finally:
+        query.stop()
+
+
 def test_a_late_first_record_replaces_the_vehicle(spark, tmp_path, feed):
     job = Vehicles(spark, str(tmp_path / "job"))
     feed(job, {"src_order": 5})
