@@ -12,9 +12,9 @@ def connected_components(memberships: DataFrame) -> DataFrame:
 
     ``component`` is one of the component's nodes. Nodes that share no link get no row.
 
-    Each pass shrinks the graph: every link elects a leader, and every node merges into the best
-    leader among its links. Leaders are ranked by hash, so even a chain in sorted order shrinks by
-    a constant factor per pass. A link with many nodes is never expanded into pairs.
+    Each pass shrinks the graph: every link elects a leader, every node picks the best leader among
+    its links, and merges into that leader's own pick. Leaders are ranked by hash, so even a chain
+    in sorted order shrinks by a constant factor. A link is never expanded into pairs of nodes.
     """
     node = F.col("node")
     rank = F.struct(F.xxhash64(node).alias("priority"), node)
@@ -27,16 +27,14 @@ def connected_components(memberships: DataFrame) -> DataFrame:
         if size == 0:
             break
         led = lookup_join(members, shared, ["link"], lookup_bytes=size)
-        merge = materialise(led.groupBy("node").agg(F.min("leader")["node"].alias("component")))
-        merges.append(merge)
-        moved = lookup_join(led, merge, ["node"]).select(F.col("component").alias("node"), "link")
-        members = materialise(moved.distinct())
+        best = materialise(led.groupBy("node").agg(F.min("leader")["node"].alias("component")))
+        merges.append(_followed_by(best, best))
+        moved = lookup_join(led, merges[-1], ["node"]).select("component", "link")
+        members = materialise(moved.toDF("node", "link").distinct())
 
     components = merges.pop() if merges else members.select(node, node.alias("component")).limit(0)
     for merge in reversed(merges):
-        resolved = lookup_join(merge, components.toDF("component", "root"), ["component"], "left")
-        component = F.coalesce("root", "component").alias("component")
-        components = materialise(resolved.select("node", component))
+        components = materialise(_followed_by(merge, components))
     return components
 
 
@@ -74,3 +72,9 @@ def follow_chains(steps: DataFrame) -> DataFrame:
         F.when(ended, F.col("hops")).alias("hops"),
         (~ended).alias("loops"),
     )
+
+
+def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+    """Two (node, component) mappings as one. A node that the second lacks stays where it is."""
+    both = lookup_join(first, second.toDF("component", "further"), ["component"], "left")
+    return both.select("node", F.coalesce("further", "component").alias("component"))

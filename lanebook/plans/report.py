@@ -42,14 +42,15 @@ REPORT_TABLES = (
 class ReportSettings:
     """The report's thresholds."""
 
+    # Only groups with more records than this are rated.
     support_above: int = 1000
-    """Only groups with more records than this are rated."""
+    # Categories with a smaller share than this are merged under a name that means "others".
     lump_below: float = 0.02
-    """Categories with a smaller share than this are merged."""
     lumped_name: str = "Muud"
+    # The share of all stations at which the Pareto curve is read off.
     busiest_share: float = 0.2
-    """The share of all stations at which the Pareto curve is read off."""
     histogram_bins: int = 30
+    # How many of the strictest, and of the most lenient, stations are named.
     n_extremes: int = 5
 
 

@@ -123,20 +123,27 @@ class OpenFailures(StreamJob):
     def add_batch(self, verdicts: DataFrame, batch_no: int) -> None:
         """Apply one batch of verdicts; applying it again replaces the first attempt."""
         self._verdicts.write(verdicts, batch_no)
-        arrived = self._verdicts.read([batch_no])
-        # A pass changes nothing for a vehicle without open failures.
-        waiting = self.open.read(batch_no).select("vehicle_id")
-        affected = (
-            waiting.join(arrived.select("vehicle_id").distinct(), "vehicle_id")
-            .unionByName(arrived.where("failed").select("vehicle_id"))
-            .distinct()
-        )
         with staging_area(self.spark):
+            affected = materialise(self._affected_vehicles(batch_no))
+            earliest = affected.agg(F.min("since").cast("string")).first()[0]
             known = self._verdicts.read(self._verdicts.batches(before=batch_no + 1))
-            histories = lookup_join(known, materialise(affected), ["vehicle_id"], "left_semi")
+            recent = known.where(F.col("inspection_day") >= F.lit(earliest).cast("date"))
+            histories = lookup_join(recent, affected.drop("since"), ["vehicle_id"], "left_semi")
             standings = _failures_since_last_pass(materialise(histories))
             self.open.upsert(standings, batch_no, remove=F.col("n_failures") == 0)
 
+    def _affected_vehicles(self, batch_no: int) -> DataFrame:
+        """The vehicles whose standing a batch can change, and ``since`` when their verdicts matter.
+
+        A pass changes nothing without open failures. Whatever came before the first open or newly
+        arrived failure is settled, which lets the scan skip the files of older verdicts.
+        """
+        arrived = self._verdicts.read([batch_no])
+        waiting = self.open.read(batch_no).select("vehicle_id", "open_since")
+        returned = waiting.join(arrived.select("vehicle_id").distinct(), "vehicle_id")
+        unsettled = arrived.where("failed").select("vehicle_id", "inspection_day").union(returned)
+        return unsettled.groupBy("vehicle_id").agg(F.min("inspection_day").alias("since"))
+
     def _writer(self, records: DataFrame) -> DataStreamWriter:
         judged = dated(records.dropna(subset=["vehicle_id", "decision"]))
         verdicts = judged.withColumn("failed", failed()).select(*self._VERDICT.names)

@@ -129,3 +129,13 @@ def test_a_late_pass_closes_only_the_failures_before_it(spark, tmp_path, feed):
     assert rows_of(feed(job, on(5)), *shown) == [(1, date(2023, 1, 9))]
     assert rows_of(feed(job, on(10))) == []
     assert rows_of(feed(job, on(2) | FAIL)) == []
+    assert rows_of(feed(job, on(20) | FAIL), *shown) == [(1, date(2023, 1, 20))]
+
+
+def test_a_replayed_batch_of_verdicts_leaves_the_same_failures(spark, tmp_path, feed, monkeypatch):
+    job = OpenFailures(spark, str(tmp_path / "job"))
+    feed(job, on(1) | FAIL, on(1) | FAIL | {"vehicle_id": 11})
+    crash_after_first_write(monkeypatch, job)
+    with pytest.raises(StreamingQueryException, match="lost before the commit"):
+        feed(job, on(2), on(2) | FAIL | {"vehicle_id": 11})
+    assert rows_of(feed(job), "vehicle_id", "n_failures") == [(11, 2)]
