@@ -51,8 +51,9 @@ def lookup_join(
 
     The lookup is measured, unless the caller knows a bound for it (``lookup_bytes``), so it should
     be cheap to scan. Under the limit it is broadcast and ``rows`` is not shuffled. Otherwise both
-    sides are shuffled, with each frequent key salted in proportion to its share. The salt is a
-    hash of the row, so a retried task repeats it; rows need some column that tells them apart.
+    sides are shuffled, after one more pass over the keys of ``rows`` has found the frequent ones,
+    and each of those is salted in proportion to its share. The salt is a hash of the row, so a
+    retried task repeats it; rows need some column that tells them apart.
     """
     limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if (measure_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= limit:
