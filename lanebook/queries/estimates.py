@@ -16,6 +16,7 @@ def approx_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Missing cells, estimated distinct values and estimated quartiles of each column.
 
     It needs one scan and shuffles only sketches. Distinct counts are typically within 1%.
+    The quartile sketch is randomised, so its estimates differ slightly from run to run.
     """
     return sketch_profile(read_records(spark, data_dir).select(*RECORD.names))
 

@@ -3,8 +3,9 @@
 import pytest
 
 from lanebook.plans.ingest import RawStore
+from lanebook.queries import sql
 from lanebook.sources.batches import BatchTable
-from tests.support import lines, rows_of, values_of
+from tests.support import assert_same_table, lines, rows_of, run_sql, session_settings, values_of
 
 DELIVERED = 'MUDEL,MARK\n 007 ,"A, ""B"""\nshort\na,b,c\n"two\nlines",NA\n,'
 
@@ -42,6 +43,26 @@ def test_only_new_files_of_a_folder_are_loaded(spark, tmp_path):
     assert rows_of(raw.rows(), "file_name", "make") == [("a.csv", "first"), ("b.csv", "second")]
 
 
+def test_real_files_load_like_the_table_of_their_lines(spark, tmp_path, sample_data):
+    deliveries = run_sql(
+        sample_data,
+        """SELECT file_name, string_agg(line || chr(10), '' ORDER BY line_no) AS content
+        FROM landing_lines GROUP BY file_name, landed_at
+        QUALIFY landed_at = min(landed_at) OVER (PARTITION BY file_name)""",
+    )
+    landing, raw = tmp_path / "landing", RawStore(spark, str(tmp_path / "raw"))
+    landing.mkdir()
+    for delivery in deliveries.to_pylist():
+        (landing / delivery["file_name"]).write_bytes(delivery["content"].encode())
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "50000"}):
+        raw.ingest_folder(str(landing))
+
+    stored = {"ingest_landed_files": raw.rows(), "quarantine_bad_lines": raw.quarantine()}
+    for query, rows in stored.items():
+        expected = run_sql(sample_data, sql.statements()[query])
+        assert_same_table(rows.drop("line").toArrow(), expected)
+
+
 def test_an_interrupted_ingestion_is_invisible_and_repeatable(spark, tmp_path, monkeypatch):
     raw, delivered = RawStore(spark, str(tmp_path)), lines(spark, f="MARK\na")
     write = BatchTable.write

@@ -60,6 +60,10 @@ def contents(tables) -> dict[str, list[tuple]]:
     return {name: rows_of(rows) for name, rows in tables.items()}
 
 
+def lose_the_cluster(*_):
+    raise OSError("cluster lost")
+
+
 def test_a_load_builds_the_seven_tables_for_spark_sql(spark, tmp_path, cleaned):
     namespace = unique_name("model")
     spark.sql(f"CREATE DATABASE {namespace}")
@@ -72,9 +76,6 @@ def test_a_load_builds_the_seven_tables_for_spark_sql(spark, tmp_path, cleaned):
 def test_a_load_that_breaks_off_leaves_sound_keys_and_can_be_finished(
     spark, tmp_path, cleaned, monkeypatch
 ):
-    def lose_the_cluster(*_):
-        raise OSError("cluster lost")
-
     target = model.open_model(spark, str(tmp_path))
     load.load_records(records(spark, {"vehicle_id": 99, "defects": "old"}), target)
     monkeypatch.setitem(normalise.BUILDERS, "inspections", lose_the_cluster)
@@ -95,6 +96,17 @@ def test_merging_part_by_part_gives_the_tables_of_one_load(spark, tmp_path, clea
     assert contents(model.read_model(target)) == LOADED
 
 
+def test_a_merge_that_breaks_off_is_completed_by_the_next(spark, tmp_path, cleaned, monkeypatch):
+    target = model.open_model(spark, str(tmp_path))
+    monkeypatch.setitem(normalise.BUILDERS, "inspections", lose_the_cluster)
+    with pytest.raises(OSError, match="cluster lost"):
+        merge_records(cleaned, target)
+    monkeypatch.undo()
+    added = merge_records(cleaned, target)
+    assert {name for name in added if added[name]} == {"inspections", "inspection_defects"}
+    assert contents(model.read_model(target)) == LOADED
+
+
 def test_a_merge_reuses_stored_keys_and_never_revives_a_dangling_one(spark, tmp_path):
     stored = {
         "stations": [(4, "North", "A"), (6, "North", "A")],

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanebook.functions.spelling import ngram_key, token_key
-from lanebook.recipes.documents import read_recipe_files
+from lanebook.recipes.documents import read_recipe_files, validate
 from lanebook.recipes.drafting import write_draft
 from lanebook.recipes.loading import load_recipe, parse_recipe
 from lanebook.recipes.steps import (
@@ -16,6 +16,7 @@ from lanebook.recipes.steps import (
     apply_recipe,
 )
 from lanebook.recipes.tracing import rule_usage, step_effects
+from lanebook.sources.dataset import read_table
 from tests.saved_recipes import joined_column, mass_edit, row_removal, saved
 from tests.support import rows_of, table, values_of
 
@@ -88,6 +89,19 @@ def test_what_is_not_understood_is_refused(text, problem):
         parse_recipe(text)
 
 
+def test_validation_predicts_which_saved_recipes_will_load(spark, sample_data):
+    def loads(text: str) -> bool:
+        try:
+            parse_recipe(text)
+        except RecipeError:
+            return False
+        return True
+
+    recipes = read_table(spark, sample_data, "recipes")
+    expected = [(name, loads(text)) for name, text in rows_of(recipes)]
+    assert rows_of(validate(recipes), "recipe_name", "valid") == expected
+
+
 @pytest.mark.parametrize("step", [RemoveColumn("y"), MassEdit("y", {}), AddColumn("x", "1", 0)])
 def test_a_step_on_the_wrong_column_is_refused(spark, step):
     with pytest.raises(RecipeError, match="Step 1: column"):
