@@ -38,6 +38,36 @@ def connected_components(memberships: DataFrame) -> DataFrame:
     return components
 
 
+def linked_components(edges: DataFrame) -> DataFrame:
+    """From stored (a, b) rows, each joining two nodes, to (node, component).
+
+    ``component`` is one of the component's nodes. Nodes without an edge to another get no row.
+
+    In each pass every node picks the best among itself and its neighbours, ranked by hash, and
+    merges into that one's own pick. Only the edges between the merged nodes go on.
+    """
+    a, b = F.col("a"), F.col("b")
+    merges = []
+    edges = edges.toDF("a", "b").where(a != b)
+    while not edges.isEmpty():
+        better = F.when(F.xxhash64(a) < F.xxhash64(b), a).otherwise(b).alias("pick")
+        offers = edges.select(F.explode(F.array(a, b)).alias("node"), better)
+        pick = F.min_by("pick", F.xxhash64("pick")).alias("component")
+        best = materialise(offers.groupBy("node").agg(pick))
+        size = measure_bytes(best)
+        merges.append(materialise(_followed_by(best, best, size)))
+        for end in "ab":
+            moved = lookup_join(edges, merges[-1].toDF(end, "moved"), [end], lookup_bytes=size)
+            edges = moved.withColumn(end, F.col("moved")).drop("moved")
+        apart = edges.where(a != b).select(F.least(a, b).alias("a"), F.greatest(a, b).alias("b"))
+        edges = materialise(apart.distinct())
+
+    components = merges.pop() if merges else edges.toDF("node", "component")
+    for merge in reversed(merges):
+        components = materialise(_followed_by(merge, components))
+    return components
+
+
 def follow_chains(steps: DataFrame) -> DataFrame:
     """Follow (source, target) steps, at most one per source, until a target has no step.
 
@@ -74,7 +104,8 @@ def follow_chains(steps: DataFrame) -> DataFrame:
     )
 
 
-def _followed_by(first: DataFrame, second: DataFrame) -> DataFrame:
+def _followed_by(first: DataFrame, second: DataFrame, size: int | None = None) -> DataFrame:
     """Two (node, component) mappings as one. A node that the second lacks stays where it is."""
-    both = lookup_join(first, second.toDF("component", "further"), ["component"], "left")
+    onward = second.toDF("component", "further")
+    both = lookup_join(first, onward, ["component"], "left", lookup_bytes=size)
     return both.select("node", F.coalesce("further", "component").alias("component"))

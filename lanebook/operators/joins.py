@@ -1,9 +1,10 @@
 """Joins that stay balanced when one key holds a large part of the rows."""
 
 from collections import Counter
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -46,32 +47,60 @@ def lookup_join(
     *,
     null_safe: bool = False,
     lookup_bytes: int | None = None,
+    salt_by: Sequence[str] | None = None,
+    hot_keys: Callable[[], dict[int, int]] | None = None,
 ) -> DataFrame:
     """Join ``rows``, where a key may be very frequent, to a lookup with few rows per key.
 
     The lookup is measured, unless the caller knows a bound for it (``lookup_bytes``), so it should
     be cheap to scan. Under the limit it is broadcast and ``rows`` is not shuffled. Otherwise both
     sides are shuffled, after one more pass over the keys of ``rows`` has found the frequent ones,
-    and each of those is salted in proportion to its share. The salt is a hash of the row, so a
-    retried task repeats it; rows need some column that tells them apart.
+    and each of those is salted in proportion to its share. A loop that joins the same rows again
+    and again passes one ``hot_key_finder`` as ``hot_keys`` and pays for that pass once.
+
+    The salt is a hash of the columns ``salt_by``, so a retried task repeats it. Name columns that
+    tell rows apart. The default, all columns, suits narrow tables only: it keeps Spark from pruning
+    any. Rows that are equal in those columns stay together, for adaptive execution to split.
     """
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
-    if (measure_bytes(lookup) if lookup_bytes is None else lookup_bytes) <= limit:
+    if fits_broadcast(lookup, lookup_bytes):
         return join_on(rows, F.broadcast(lookup), keys, how, null_safe=null_safe)
 
-    hot = {} if rows.isStreaming else _salts_by_key_hash(rows, keys)
+    hot = (hot_keys or hot_key_finder(rows, keys))()
     if not hot:
         return join_on(rows, lookup, keys, how, null_safe=null_safe)
 
-    key_hash = F.hash(*(named(key).try_cast(rows.schema[key].dataType) for key in keys))
+    key_hash = F.hash(*(_as_type_of(rows, lookup, key) for key in keys))
     salts_of = F.map_from_arrays(F.lit(list(hot)), F.lit(list(hot.values())))
     salts = F.coalesce(F.try_element_at(salts_of, key_hash), F.lit(1))
-    hashable = (named(name) for name, data_type in rows.dtypes if "map<" not in data_type)
-    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*hashable), salts))
+    salt_by = salt_by or [name for name, data_type in rows.dtypes if "map<" not in data_type]
+    spread = rows.withColumn("_salt", F.pmod(F.xxhash64(*map(named, salt_by)), salts))
     copied = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0).cast("long"), salts - 1)))
     return join_on(spread, copied, [*keys, "_salt"], how, null_safe=null_safe).drop("_salt")
 
 
+def hot_key_finder(rows: DataFrame, keys: Sequence[str]) -> Callable[[], dict[int, int]]:
+    """Looks for the frequent keys of ``rows`` when first called, and remembers them."""
+    return cache(lambda: {} if rows.isStreaming else _salts_by_key_hash(rows, keys))
+
+
+def broadcast_if_small(lookup: DataFrame, lookup_bytes: int | None = None) -> DataFrame:
+    """``lookup``, marked for broadcast if it is under the limit. For joins without hot keys."""
+    return F.broadcast(lookup) if fits_broadcast(lookup, lookup_bytes) else lookup
+
+
+def fits_broadcast(lookup: DataFrame, lookup_bytes: int | None = None) -> bool:
+    """Whether ``lookup`` is proven to be under the broadcast limit.
+
+    Only a count of its rows' bytes can prove that. The opposite needs no count: a scan of stored
+    files that are over the limit even when compressed is turned down without being read.
+    """
+    settings = lookup.sparkSession.conf
+    limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    if lookup_bytes is not None:
+        return lookup_bytes <= limit
+    return _stored_bytes(lookup) <= limit and measure_bytes(lookup) <= limit
+
+
 def measure_bytes(df: DataFrame) -> int:
     """The uncompressed size of ``df``, counted from its rows rather than estimated from files."""
     sizes = [
@@ -83,6 +112,23 @@ def measure_bytes(df: DataFrame) -> int:
     return df.selectExpr(f"sum({row_size})").collect()[0][0] or 0
 
 
+def _stored_bytes(df: DataFrame) -> int:
+    """The file bytes behind ``df`` if it only selects columns of a stored table, and else 0."""
+    plan = source = df._jdf.queryExecution().optimizedPlan()
+    while source.nodeName() == "Project":
+        source = source.child()
+    if source.nodeName() != "LogicalRelation" or not df._jdf.inputFiles():
+        return 0
+    return min(int(str(node.stats().sizeInBytes())) for node in (plan, source))
+
+
+def _as_type_of(rows: DataFrame, lookup: DataFrame, key: str) -> Column:
+    """The key in the type that ``rows`` has for it, so that both sides hash alike."""
+    wanted, found = rows.schema[key].dataType, lookup.schema[key].dataType
+    same = wanted.simpleString() == found.simpleString()
+    return named(key) if same else named(key).try_cast(wanted)
+
+
 def _salts_by_key_hash(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     """Into how many parts to split each frequent key, so that a part fills under one partition.
 

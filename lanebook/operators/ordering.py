@@ -38,10 +38,17 @@ def row_in_partition() -> Column:
 
 def number_rows(df: DataFrame, name: str, order_by: Order, start: int = 1) -> DataFrame:
     """Put a column ``name`` in front that numbers the rows from ``start`` without gaps."""
+    return number_and_count(df, name, order_by, start)[0]
+
+
+def number_and_count(
+    df: DataFrame, name: str, order_by: Order, start: int = 1
+) -> tuple[DataFrame, int]:
+    """The result of ``number_rows`` and its number of rows, which costs nothing more."""
     sliced = _sorted_slices(df, order_by)
     before = _totals_before_slices(sliced, {name: F.lit(1)})[name]
     number = _of_own_slice(before) + F.col("_row") + start
-    return sliced.select(number.alias(name), "*").drop("_slice", "_row")
+    return sliced.select(number.alias(name), "*").drop("_slice", "_row"), before[-1]
 
 
 def running_totals(
