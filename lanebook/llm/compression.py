@@ -4,8 +4,12 @@ One zstandard dictionary is trained on good text and one on bad. A text is compr
 and the difference of the two sizes over their sum is its *advantage*: positive if the good
 dictionary wins. A logistic curve, fitted on advantages that were measured out of fold, turns the
 advantage into the probability of being good.
+
+A text that merely repeats itself shrinks to almost nothing with either dictionary, and its advantage
+is noise. The curve therefore also takes the *density*, the mean compressed size per raw byte.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -30,11 +34,13 @@ _NEWTON_STEPS = 200
 
 @dataclass(frozen=True)
 class CompressionClassifier:
-    """The dictionaries of bad and of good text, the calibration, and the share of good text."""
+    """The dictionaries of bad and of good text, the calibration, and the share of good text.
+
+    ``calibration`` has the log odds per unit of advantage, per unit of density, and their offset.
+    """
 
     dictionaries: tuple[bytes, bytes]
-    slope: float
-    intercept: float
+    calibration: tuple[float, float, float]
     prior: float
 
 
@@ -53,32 +59,32 @@ def fit_classifier(
     prior = (n_good + 1) / (n_bad + n_good + 2)
     excerpts = _collect_excerpts(sample, 2 * sample_size)
     if min(map(len, excerpts)) < 2:
-        return CompressionClassifier((b"", b""), 0.0, float(np.log(prior / (1 - prior))), prior)
+        return CompressionClassifier((b"", b""), (0.0, 0.0, math.log(prior / (1 - prior))), prior)
 
-    advantages = [[], []]
+    measures = [[], []]
     for fold in range(_FOLDS):
         rest = [[t for i, t in enumerate(texts) if i % _FOLDS != fold] for texts in excerpts]
         dictionaries = _train_dictionaries(rest, dictionary_bytes)
-        for measured, texts in zip(advantages, excerpts):
-            measured.extend(_compare(dictionaries, texts[fold::_FOLDS])[-1])
-    slope, intercept = _calibrate(*map(np.array, advantages), prior)
-    dictionaries = _train_dictionaries(excerpts, dictionary_bytes)
-    return CompressionClassifier(dictionaries, slope, intercept, prior)
+        for measured, texts in zip(measures, excerpts):
+            measured.extend(zip(*_compare(dictionaries, texts[fold::_FOLDS])[2:]))
+    calibration = _calibrate(*map(np.array, measures), prior)
+    return CompressionClassifier(_train_dictionaries(excerpts, dictionary_bytes), calibration, prior)
 
 
 def score_documents(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
     """Score every row's whole text, in one pass without a shuffle.
 
     Returns ``doc_id``, ``score`` (the probability of being good), the compressed sizes
-    ``bad_bytes`` and ``good_bytes``, and ``advantage``. A null or empty text scores the prior.
-    Only the text is looked at, so repeated rows score alike and ids may be missing.
+    ``bad_bytes`` and ``good_bytes``, ``advantage`` and ``density``. A null or empty text scores the
+    prior. Only the text is looked at, so repeated rows score alike and ids may be missing.
     """
     compare = text_udf(
         partial(_compare, classifier.dictionaries),
-        "bad_bytes long, good_bytes long, advantage double",
+        "bad_bytes long, good_bytes long, advantage double, density double",
     )
     compared = docs.select("doc_id", compare("text").alias("sizes"))
-    log_odds = classifier.slope * F.col("sizes.advantage") + classifier.intercept
+    by_advantage, by_density, offset = classifier.calibration
+    log_odds = by_advantage * F.col("sizes.advantage") + by_density * F.col("sizes.density") + offset
     score = F.when(F.col("sizes.good_bytes") > 0, 1 / (1 + F.exp(-log_odds)))
     return compared.select("doc_id", score.otherwise(classifier.prior).alias("score"), "sizes.*")
 
@@ -114,7 +120,8 @@ def _train_dictionaries(classes: Sequence[list[bytes]], size: int) -> tuple[byte
 def _compare(dictionaries: Sequence[bytes], texts: list[bytes]) -> tuple[np.ndarray, ...]:
     pieces = [_pieces(text) for text in texts]
     bad, good = (_compressed_sizes(dictionary, pieces) for dictionary in dictionaries)
-    return bad, good, (bad - good) / np.maximum(bad + good, 1)
+    raw = np.array([max(len(text), 1) for text in texts])
+    return bad, good, (bad - good) / np.maximum(bad + good, 1), (bad + good) / (2 * raw)
 
 
 def _compressed_sizes(dictionary: bytes, texts: list[list[bytes]]) -> np.ndarray:
@@ -127,8 +134,8 @@ def _compressed_sizes(dictionary: bytes, texts: list[list[bytes]]) -> np.ndarray
     return np.array([sum(len(compress(piece)) for piece in pieces) for pieces in texts], np.int64)
 
 
-def _calibrate(bad: np.ndarray, good: np.ndarray, prior: float) -> tuple[float, float]:
-    """Slope and intercept by Platt scaling, whose soft targets keep a clean split finite."""
+def _calibrate(bad: np.ndarray, good: np.ndarray, prior: float) -> tuple[float, ...]:
+    """Slopes and offset by Platt scaling, whose soft targets keep a clean split finite."""
     sizes = [len(bad), len(good)]
     design = np.column_stack([np.concatenate([bad, good]), np.ones(sum(sizes))])
     targets = np.repeat([1 / (len(bad) + 2), (len(good) + 1) / (len(good) + 2)], sizes)
@@ -138,14 +145,14 @@ def _calibrate(bad: np.ndarray, good: np.ndarray, prior: float) -> tuple[float,
         log_odds = design @ line
         return weights @ (np.logaddexp(0, log_odds) - targets * log_odds)
 
-    line = np.zeros(2)
+    line = np.zeros(design.shape[1])
     for _ in range(_NEWTON_STEPS):
         fitted = (1 + np.tanh(design @ line / 2)) / 2
         gradient = design.T @ (weights * (fitted - targets))
         curvature = (design.T * (weights * fitted * (1 - fitted))) @ design
         step = np.linalg.lstsq(curvature, gradient, rcond=None)[0]
         if gradient @ step < 1e-10:
-            return float(line[0]), float(line[1])
+            return tuple(line.tolist())
         while loss(line - step) > loss(line):
             step /= 2
         line -= step

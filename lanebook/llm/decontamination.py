@@ -18,7 +18,7 @@ from lanebook.llm.corpus import attach, doc_key
 from lanebook.operators.joins import broadcast_if_small, lookup_join
 from lanebook.runtime.scratch import materialise
 
-_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+_SEPARATORS = "".join(char for char in map(chr, range(0x80)) if not char.isalnum())
 
 # The sieve in front of the join has at most this many rows of 64 bits, whatever the benchmark.
 _SIEVE_ROWS = 1 << 22
@@ -26,8 +26,12 @@ _SIEVE_ROWS = 1 << 22
 
 def words(text: Column) -> Column:
     """The runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased."""
-    lowered = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
-    return F.regexp_extract_all(F.coalesce(lowered, F.lit("")), F.lit(_WORD), 0)
+    spaced = F.translate(
+        F.coalesce(text, F.lit("")),
+        string.ascii_uppercase + _SEPARATORS,
+        string.ascii_lowercase + " " * len(_SEPARATORS),
+    )
+    return F.array_remove(F.split(spaced, " "), "")
 
 
 def find_contamination(

@@ -64,11 +64,11 @@ def canonical_digests(texts: DataFrame, key: Column | str) -> DataFrame:
     lowered = F.replace(F.lower(F.coalesce(text, F.lit(""))), F.lit("&"), F.lit(" and "))
     bare = F.regexp_replace(lowered, f"{_LINE_START}(?:{_COPYRIGHT_LINE}|{_LIST_MARKER})", "")
     respelled = reduce(
-        lambda done, pair: F.regexp_replace(done, rf"\b{pair[0]}", pair[1]),
+        lambda done, pair: F.regexp_replace(done, rf"(?<!\w){pair[0]}", pair[1]),
         EQUIVALENT_SPELLINGS.items(),
         text,
     )
-    has_variant = text.rlike(rf"(?<![a-z])(?:{'|'.join(EQUIVALENT_SPELLINGS)})")
+    has_variant = F.concat(F.lit(" "), text).rlike(rf"\W(?:{'|'.join(EQUIVALENT_SPELLINGS)})")
     canonical = F.regexp_replace(F.when(has_variant, respelled).otherwise(text), _NO_CONTENT, "")
     # One projection per step, so that each is computed once however often the next one uses it.
     steps = texts.select(key, bare.alias("text")).withColumn("text", canonical)

@@ -22,8 +22,8 @@ from lanebook.operators.ordering import number_rows, running_totals, smallest_fi
 from lanebook.runtime.parallel import together
 from lanebook.runtime.scratch import materialise
 
-_WORD = r"[^\x20\x09-\x0D]+"
-_WORD_END = r"(?<=[^\x20\x09-\x0D])(?=[\x20\x09-\x0D])"
+_WORD = r"\S+"
+_WORD_END = r"(?<=\S)(?=\s)"
 _QUOTIENTS_PER_TASK = 1 << 16
 
 
