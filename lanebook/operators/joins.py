@@ -53,18 +53,35 @@ def lookup_join(
     """Join ``rows``, where a key may be very frequent, to a lookup with few rows per key.
 
     The lookup is measured, unless the caller knows a bound for it (``lookup_bytes``), so it should
-    be cheap to scan. Under the limit it is broadcast and ``rows`` is not shuffled. Otherwise both
-    sides are shuffled, after one more pass over the keys of ``rows`` has found the frequent ones,
-    and each of those is salted in proportion to its share. A loop that joins the same rows again
-    and again passes one ``hot_key_finder`` as ``hot_keys`` and pays for that pass once.
+    be cheap to scan. Under the limit it is broadcast and ``rows`` is not shuffled. Otherwise this
+    is a ``salted_join``.
+    """
+    if fits_broadcast(lookup, lookup_bytes):
+        return join_on(rows, F.broadcast(lookup), keys, how, null_safe=null_safe)
+    return salted_join(
+        rows, lookup, keys, how, null_safe=null_safe, salt_by=salt_by, hot_keys=hot_keys
+    )
+
+
+def salted_join(
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "inner",
+    *,
+    null_safe: bool = False,
+    salt_by: Sequence[str] | None = None,
+    hot_keys: Callable[[], dict[int, int]] | None = None,
+) -> DataFrame:
+    """Shuffle both sides, splitting each frequent key of ``rows`` in proportion to its share.
+
+    Finding those keys takes one more pass over them. A loop that joins the same rows again and
+    again passes one ``hot_key_finder`` as ``hot_keys``, and pays for that pass once.
 
     The salt is a hash of the columns ``salt_by``, so a retried task repeats it. Name columns that
     tell rows apart. The default, all columns, suits narrow tables only: it keeps Spark from pruning
     any. Rows that are equal in those columns stay together, for adaptive execution to split.
     """
-    if fits_broadcast(lookup, lookup_bytes):
-        return join_on(rows, F.broadcast(lookup), keys, how, null_safe=null_safe)
-
     hot = (hot_keys or hot_key_finder(rows, keys))()
     if not hot:
         return join_on(rows, lookup, keys, how, null_safe=null_safe)

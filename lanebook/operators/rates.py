@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanebook.operators.joins import lookup_join, measure_bytes
+from lanebook.operators.joins import hot_key_finder, lookup_join, measure_bytes
 from lanebook.runtime.scratch import materialise
 
 TALLIES = ("n", "n_judged", "n_failed")
@@ -83,7 +83,8 @@ def fit_effects(tallies: DataFrame, key: str, others: Sequence[str], iterations:
 
     The key's effects start at 1, and each iteration refits first the other side and then the key
     (iterative proportional fitting). It runs on one stored row per pair of sides, not on records.
-    Both effect tables keep their size throughout, so they are measured only once.
+    Both effect tables keep their size throughout, so they are measured only once, and the
+    frequent keys of each side are looked for once at most.
     """
     cells = materialise(rates_by(tallies, key, F.struct(*others).alias("other")).drop("fail_rate"))
     flat = {
@@ -91,12 +92,15 @@ def fit_effects(tallies: DataFrame, key: str, others: Sequence[str], iterations:
         for side in (key, "other")
     }
     size = {side: measure_bytes(effects) for side, effects in flat.items()}
+    hot = {side: hot_key_finder(cells, [side]) for side in flat}
     exposure = F.sum(F.col("n_judged") * F.col("effect"))
     effect = F.coalesce(F.try_divide(F.sum("n_failed"), exposure), F.lit(0.0)).alias("effect")
 
     def refit(side: str, given: str, effects: DataFrame) -> DataFrame:
         known = effects.select(given, "effect")
-        weighted = lookup_join(cells, known, [given], null_safe=True, lookup_bytes=size[given])
+        weighted = lookup_join(
+            cells, known, [given], null_safe=True, lookup_bytes=size[given], hot_keys=hot[given]
+        )
         return weighted.groupBy(side).agg(*summed_tallies(), effect)
 
     fitted = cells.groupBy(key).agg(*summed_tallies(), F.lit(1.0).alias("effect"))

@@ -1,8 +1,10 @@
 """Keeping the cluster busy: independent actions run together, and costly rows on all cores."""
 
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from functools import partial
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -10,6 +12,21 @@ from pyspark.sql import DataFrame, SparkSession
 
 Item = TypeVar("Item")
 Result = TypeVar("Result")
+Action = Callable[[], Result]
+
+
+@contextmanager
+def in_background(spark: SparkSession) -> Iterator[Callable[[Action], Action]]:
+    """Yields a function that starts an action and returns another that waits for its result.
+
+    The threads inherit the caller's job group and staging area. An action may wait for those that
+    were started before it. The block ends only after every action has, so nothing is still writing
+    when the caller cleans up.
+    """
+    with ThreadPoolExecutor() as pool:
+        yield lambda action: pool.submit(
+            copy_context().run, inheritable_thread_target(spark)(action)
+        ).result
 
 
 def for_each(
@@ -17,15 +34,11 @@ def for_each(
 ) -> list[Result]:
     """Run ``action`` on all items at once and return the results in the order of the items.
 
-    The threads inherit the caller's job group and staging area. A failure is raised only after
-    every action has ended, so nothing is still writing when the caller cleans up.
+    A failure is raised only after every action has ended.
     """
-    with ThreadPoolExecutor() as pool:
-        pending = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(action), item)
-            for item in items
-        ]
-    return [future.result() for future in pending]
+    with in_background(spark) as start:
+        pending = [start(partial(action, item)) for item in items]
+    return [result() for result in pending]
 
 
 def together(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:

@@ -27,7 +27,10 @@ def shared_folder(spark: SparkSession) -> str:
         return configured.rstrip("/")
     if not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="lanebook-"))
+    own_folder = tempfile.mkdtemp(prefix="lanebook-")
+    file_system, location = files.locate(spark, own_folder)
+    file_system.deleteOnExit(location)
+    context.setCheckpointDir(own_folder)
     return context.getCheckpointDir()
 
 

@@ -17,6 +17,7 @@ def spark(tmp_path_factory):
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("warehouse")))
         .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.sql.artifact.isolation.enabled", "false")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
@@ -27,9 +28,16 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_data() -> str:
+def data_root() -> Path:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.01.", pytrace=False)
+    return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def sample_data(data_root) -> str:
     """A data folder of about 60,000 records."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return str(data_root / "sf0.01")
 
 
 @pytest.fixture(scope="session")

@@ -4,11 +4,12 @@ import io
 import math
 from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql.types import StructType
 
 from lanebook.operators.joins import BROADCAST_LIMIT_SETTING
@@ -146,3 +147,16 @@ def _sorted(rows: pa.Table) -> pa.Table:
 def _close(a, b) -> bool:
     both_floats = isinstance(a, float) and isinstance(b, float)
     return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-12) if both_floats else a == b
+
+
+@contextmanager
+def stored_steps():
+    """Collect every DataFrame that is written as Parquet inside the block."""
+    steps, write = [], DataFrameWriter.parquet
+
+    def record_and_write(writer, *args, **options):
+        steps.append(writer._df)
+        write(writer, *args, **options)
+
+    with mock.patch.object(DataFrameWriter, "parquet", record_and_write):
+        yield steps

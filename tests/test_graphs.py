@@ -1,6 +1,6 @@
 from collections import defaultdict
 
-from lanebook.operators.graphs import connected_components, follow_chains
+from lanebook.operators.graphs import connected_components, follow_chains, linked_components
 from tests.support import rows_of, table
 
 
@@ -28,3 +28,14 @@ def test_chains_end_or_loop(spark):
         *((i, 70, 70 - i, False) for i in range(70)),
         *((source, None, None, True) for source, _ in loop_with_tail),
     ]
+
+
+def test_edges_form_components_whatever_their_shape(spark):
+    chain = [(node, node + 1) for node in range(100)]
+    star = [(1000, node) for node in range(1001, 2000)]
+    edges = table(spark, "a long, b long", [*chain, *star, *star, (5000, 5000)])
+    components = defaultdict(list)
+    for node, component in rows_of(linked_components(edges)):
+        components[component].append(node)
+    assert sorted(components.values()) == [[*range(101)], [*range(1000, 2000)]]
+    assert all(component in nodes for component, nodes in components.items())

@@ -1,7 +1,9 @@
 import pytest
 from pyspark.sql import functions as F
 
+from lanebook.operators import joins
 from lanebook.operators.joins import BROADCAST_LIMIT_SETTING, join_on, lookup_join, measure_bytes
+from lanebook.runtime.scratch import materialise
 from tests.support import in_order, plan_of, rows_of, session_settings, table
 
 ROWS = list(enumerate([*["hot", None, "unknown"] * 40, "cold", "twice"]))
@@ -50,3 +52,19 @@ def test_a_lookup_is_broadcast_only_up_to_its_measured_size(spark, as_if_large):
     for limit, broadcast in ((size, True), (size - 1, False)):
         with session_settings(spark, {BROADCAST_LIMIT_SETTING: str(limit)}):
             assert ("Broadcast" in plan_of(lookup_join(rows, lookup, ["id"]))) == broadcast
+
+
+def test_a_stored_lookup_over_the_limit_is_not_read_to_measure_it(spark, monkeypatch):
+    lookup = materialise(spark.range(20_000).withColumn("noise", F.xxhash64("id")))
+    with session_settings(spark, {BROADCAST_LIMIT_SETTING: "10000"}):
+        assert joins.fits_broadcast(lookup.where("id < 10"))
+        monkeypatch.delattr(joins, "measure_bytes")
+        assert not joins.fits_broadcast(lookup.select("noise"))
+
+
+def test_a_salted_join_matches_struct_keys_with_null_fields(spark, as_if_large):
+    key = F.struct(F.when(F.col("id") % 2 == 0, 0).alias("part")).alias("key")
+    rows, lookup = spark.range(1000).select("id", key), spark.range(2).select(key)
+    joined = lookup_join(rows, lookup, ["key"], salt_by=["id"])
+    assert "_salt" in plan_of(joined)
+    assert joined.count() == 1000
