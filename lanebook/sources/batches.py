@@ -22,8 +22,8 @@ class BatchTable:
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
         """Add a batch, or replace what an interrupted attempt at the same batch left."""
-        conform(rows, self.schema).write.mode("overwrite").parquet(self._folder(batch_no))
-        files.touch(self.spark, f"{self._folder(batch_no)}/{_COMPLETE}")
+        conform(rows, self.schema).write.mode("overwrite").parquet(self.folder(batch_no))
+        files.touch(self.spark, f"{self.folder(batch_no)}/{_COMPLETE}")
 
     def batches(self, before: int | None = None) -> list[int]:
         """The numbers of the completely written batches, ascending."""
@@ -34,10 +34,10 @@ class BatchTable:
     def read(self, batches: Iterable[int] | None = None) -> DataFrame:
         """The rows of the given batches, by default of all complete ones."""
         wanted = self.batches() if batches is None else batches
-        folders = [files.literal(self._folder(batch_no)) for batch_no in wanted]
+        folders = [files.literal(self.folder(batch_no)) for batch_no in wanted]
         if not folders:
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def _folder(self, batch_no: int) -> str:
+    def folder(self, batch_no: int) -> str:
         return f"{self.path}/batch={batch_no}"

@@ -8,6 +8,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from lanebook.runtime.scratch import scratch_path
 from lanebook.schema import ORDERED_RECORD
+from lanebook.streaming.sinks import KeyedTable
 
 
 class StreamJob(ABC):
@@ -23,6 +24,16 @@ class StreamJob(ABC):
         writer = self._writer(records).option("checkpointLocation", f"{self.folder}/checkpoint")
         return writer.trigger(**trigger).start()
 
+    def catch_up(self, records: DataFrame) -> list[str]:
+        """Process all that has arrived, and stop.
+
+        Each keyed table of the job is then written whole, so that any Parquet reader can use it.
+        Returns the folders of those snapshots.
+        """
+        self.start(records).awaitTermination()
+        keyed = (table for table in vars(self).values() if isinstance(table, KeyedTable))
+        return [folder for table in keyed if (folder := table.snapshot())]
+
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's table as of the last finished batch."""
@@ -48,5 +59,5 @@ def replay(records: DataFrame, job: StreamJob, deliveries: int = 3) -> DataFrame
     delivery = F.pmod(F.xxhash64("src_order"), F.lit(deliveries))
     for delivery_no in range(deliveries):
         records.where(delivery == delivery_no).write.mode("append").parquet(inbox)
-        job.start(record_stream(job.spark, inbox)).awaitTermination()
+        job.catch_up(record_stream(job.spark, inbox))
     return job.result()

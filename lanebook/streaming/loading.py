@@ -11,26 +11,36 @@ from lanebook.plans.normalise import POST, Tables, posts
 from lanebook.plans.records import usable
 from lanebook.recipes.steps import Recipe
 from lanebook.runtime.parallel import together
+from lanebook.runtime.scratch import materialise, staging_area
 from lanebook.schema import LONG, MODEL, ORDERED_RECORD, VEHICLE_ATTRIBUTES, columns, joined
 from lanebook.sources.batches import BatchTable
+from lanebook.streaming.history import DayHistory
 from lanebook.streaming.job import StreamJob
-from lanebook.streaming.sinks import KeyedTable, unseen
+from lanebook.streaming.sinks import KeyedTable
 
 
 class CleanedRecords(StreamJob):
-    """Appends each record, cleaned by a recipe, to a Parquet table exactly once."""
+    """Appends each record, cleaned by a recipe, to a Parquet table exactly once.
+
+    The recipe runs on whole batches, where frequent spellings can be found and salted if an edit
+    list is too long to broadcast.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, recipe: Recipe) -> None:
         super().__init__(spark, folder)
         self.recipe = recipe
-        self.path = f"{folder}/cleaned"
+        schema = clean(literal_rows(spark, [], ORDERED_RECORD), recipe).schema
+        self.cleaned = BatchTable(spark, f"{folder}/cleaned", schema)
 
     def result(self) -> DataFrame:
-        schema = clean(literal_rows(self.spark, [], ORDERED_RECORD), self.recipe).schema
-        return self.spark.read.schema(schema).parquet(self.path)
+        return self.cleaned.read()
+
+    def add_batch(self, records: DataFrame, batch_no: int) -> None:
+        """Clean and store one batch; storing it again replaces the first attempt."""
+        self.cleaned.write(clean(records, self.recipe), batch_no)
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
-        return clean(records, self.recipe).writeStream.format("parquet").option("path", self.path)
+        return records.writeStream.foreachBatch(self.add_batch)
 
 
 class Vehicles(StreamJob):
@@ -64,14 +74,16 @@ class NewFacts(StreamJob):
     """Turns records into fact rows through the stored keys, leaving out those already loaded.
 
     Records whose inspector is not stored at their station go to the side table ``unmatched``.
+    The stored inspections are read once, with the first batch.
     """
 
     def __init__(self, spark: SparkSession, folder: str, stored: Tables) -> None:
         super().__init__(spark, folder)
         self.facts = BatchTable(spark, f"{folder}/facts", MODEL["inspections"][1:])
         self.unmatched = BatchTable(spark, f"{folder}/unmatched", ORDERED_RECORD)
+        self.history = DayHistory(spark, f"{folder}/history", self.facts.schema, "inspected_on")
         self._loaded = stored["inspections"]
-        self._posts = posts(stored).drop("station_name")
+        self._posts = materialise(posts(stored).drop("station_name"))
         self._posts_bytes = measure_bytes(self._posts)
 
     def result(self) -> DataFrame:
@@ -81,15 +93,21 @@ class NewFacts(StreamJob):
         """Store one batch of usable records; storing it again replaces the first attempt."""
 
         def with_posts(how: str) -> DataFrame:
-            return lookup_join(records, self._posts, POST, how, lookup_bytes=self._posts_bytes)
-
-        facts = with_posts("inner").select(*self.facts.schema.names)
-        known = [self._loaded, self.facts.read(self.facts.batches(before=batch_no))]
-        together(
-            self.spark,
-            lambda: self.facts.write(unseen(facts, known, "inspected_on"), batch_no),
-            lambda: self.unmatched.write(with_posts("left_anti"), batch_no),
-        )
+            size = self._posts_bytes
+            return lookup_join(
+                records, self._posts, POST, how, lookup_bytes=size, salt_by=["src_order"]
+            )
+
+        def store_facts() -> None:
+            loaded = self._loaded if batch_no == 0 else None
+            self.facts.write(self.history.add(with_posts("inner"), batch_no, loaded), batch_no)
+
+        with staging_area(self.spark):
+            together(
+                self.spark,
+                store_facts,
+                lambda: self.unmatched.write(with_posts("left_anti"), batch_no),
+            )
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
         return usable(records).writeStream.foreachBatch(self.add_batch)

@@ -1,6 +1,6 @@
 """Report figures that stay current as records arrive."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import BooleanType, DateType, DoubleType
@@ -13,8 +13,9 @@ from lanebook.runtime.parallel import together
 from lanebook.runtime.scratch import materialise, staging_area
 from lanebook.schema import INSPECTION, LONG, ORDERED_RECORD, RECORD, TEXT, columns
 from lanebook.sources.batches import BatchTable
+from lanebook.streaming.history import DayHistory
 from lanebook.streaming.job import StreamJob
-from lanebook.streaming.sinks import KeyedTable, unseen
+from lanebook.streaming.sinks import KeyedTable
 
 
 class StationRates(StreamJob):
@@ -63,7 +64,7 @@ class DailyVolume(StreamJob):
         inspection = columns(**{name: RECORD[name].dataType for name in INSPECTION})
         self.days = KeyedTable(spark, f"{folder}/days", self.SCHEMA, self.DAY)
         self.undated = BatchTable(spark, f"{folder}/undated", ORDERED_RECORD)
-        self._counted = BatchTable(spark, f"{folder}/counted", inspection)
+        self.history = DayHistory(spark, f"{folder}/history", inspection, "inspected_on")
 
     def result(self) -> DataFrame:
         return self.days.read()
@@ -71,16 +72,15 @@ class DailyVolume(StreamJob):
     def add_batch(self, records: DataFrame, batch_no: int) -> None:
         """Count one batch of records; counting it again replaces the first attempt."""
         is_dated = inspection_day().isNotNull()
-        together(
-            self.spark,
-            lambda: self._count(records.where(is_dated).select(*INSPECTION), batch_no),
-            lambda: self.undated.write(records.where(~is_dated), batch_no),
-        )
+        with staging_area(self.spark):
+            together(
+                self.spark,
+                lambda: self._count(records.where(is_dated).select(*INSPECTION), batch_no),
+                lambda: self.undated.write(records.where(~is_dated), batch_no),
+            )
 
     def _count(self, inspections: DataFrame, batch_no: int) -> None:
-        counted = self._counted.read(self._counted.batches(before=batch_no))
-        self._counted.write(unseen(inspections, [counted], "inspected_on"), batch_no)
-        new = tallied(dated(self._counted.read([batch_no])))
+        new = tallied(dated(self.history.add(inspections, batch_no)))
         gains = rates_by(new, *self.DAY).select(*self.SCHEMA.names)
         so_far = join_on(self.days.read(batch_no), gains, self.DAY, "left_semi", null_safe=True)
         sums = (F.sum(name).alias(name) for name in ("n", "n_failed"))
@@ -93,8 +93,10 @@ class DailyVolume(StreamJob):
 class OpenFailures(StreamJob):
     """Keeps the vehicles that have failed and not passed since.
 
-    A late verdict can fall anywhere in a vehicle's history, so the verdicts are kept as rows of a
-    table. A list per vehicle in stream state would grow without bound for one that never passes.
+    A vehicle's last pass only ever moves forward, so whatever lies before it is settled for good
+    and is forgotten. The last pass is stream state, one small row per vehicle that is looked up by
+    key. The failures after it are rows of a table, since a list per vehicle would grow without
+    bound for one that never passes. A batch reads those open failures and nothing else of the past.
     """
 
     SCHEMA = columns(
@@ -104,62 +106,64 @@ class OpenFailures(StreamJob):
         last_failed_on=DateType(),
         station_code=TEXT,
     )
-    _VERDICT = columns(
-        vehicle_id=LONG,
-        inspection_day=DateType(),
-        src_order=LONG,
-        station_code=TEXT,
-        failed=BooleanType(),
+    _FAILURE = columns(
+        vehicle_id=LONG, inspection_day=DateType(), src_order=LONG, station_code=TEXT
     )
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.open = KeyedTable(spark, f"{folder}/open_failures", self.SCHEMA, ["vehicle_id"])
-        self._verdicts = BatchTable(spark, f"{folder}/verdicts", self._VERDICT)
+        # Two partitions take turns: each batch reads the one and replaces the other.
+        self._unsettled = BatchTable(spark, f"{folder}/unsettled", self._FAILURE)
 
     def result(self) -> DataFrame:
         return self.open.read()
 
-    def add_batch(self, verdicts: DataFrame, batch_no: int) -> None:
-        """Apply one batch of verdicts; applying it again replaces the first attempt."""
-        self._verdicts.write(verdicts, batch_no)
-        with staging_area(self.spark):
-            affected = materialise(self._affected_vehicles(batch_no))
-            earliest = affected.agg(F.min("since").cast("string")).first()[0]
-            known = self._verdicts.read(self._verdicts.batches(before=batch_no + 1))
-            recent = known.where(F.col("inspection_day") >= F.lit(earliest).cast("date"))
-            histories = lookup_join(recent, affected.drop("since"), ["vehicle_id"], "left_semi")
-            standings = _failures_since_last_pass(materialise(histories))
-            self.open.upsert(standings, batch_no, remove=F.col("n_failures") == 0)
-
-    def _affected_vehicles(self, batch_no: int) -> DataFrame:
-        """The vehicles whose standing a batch can change, and ``since`` when their verdicts matter.
-
-        A pass changes nothing without open failures. Whatever came before the first open or newly
-        arrived failure is settled, which lets the scan skip the files of older verdicts.
+    def unsettled(self, before: int) -> DataFrame:
+        """The single failures that were open before the given batch, which must be the newest."""
+        return self._unsettled.read([(before - 1) % 2] if before else [])
+
+    def add_batch(self, news: DataFrame, batch_no: int) -> None:
+        """Apply one batch; applying it again replaces the first attempt.
+
+        ``news`` holds the batch's failures and, without a day, each of its vehicles' ``last_pass``.
         """
-        arrived = self._verdicts.read([batch_no])
-        waiting = self.open.read(batch_no).select("vehicle_id", "open_since")
-        returned = waiting.join(arrived.select("vehicle_id").distinct(), "vehicle_id")
-        unsettled = arrived.where("failed").select("vehicle_id", "inspection_day").union(returned)
-        return unsettled.groupBy("vehicle_id").agg(F.min("inspection_day").alias("since"))
+        with staging_area(self.spark):
+            news, is_failure = materialise(news), F.col("inspection_day").isNotNull()
+            arrived = news.where(is_failure).select(*self._FAILURE.names)
+            latest = F.struct("last_pass").alias("news")
+            passes = news.where(~is_failure).select("vehicle_id", latest)
+            failures = self.unsettled(batch_no).union(arrived)
+            judged = lookup_join(failures, passes, ["vehicle_id"], "left", salt_by=["src_order"])
+            settled = (_moment() < F.col("news.last_pass")).eqNullSafe(True)
+            judged = materialise(judged.withColumn("is_open", ~settled))
+
+            standings = _standings(judged.where(F.col("news").isNotNull()))
+            together(
+                self.spark,
+                lambda: self._unsettled.write(judged.where("is_open"), batch_no % 2),
+                lambda: self.open.upsert(standings, batch_no, remove=F.col("n_failures") == 0),
+            )
 
     def _writer(self, records: DataFrame) -> DataStreamWriter:
-        judged = dated(records.dropna(subset=["vehicle_id", "decision"]))
-        verdicts = judged.withColumn("failed", failed()).select(*self._VERDICT.names)
-        return verdicts.writeStream.foreachBatch(self.add_batch)
-
-
-def _failures_since_last_pass(verdicts: DataFrame) -> DataFrame:
-    """One row per vehicle that ever failed, with ``n_failures`` 0 if it has passed since."""
-    moment = F.struct("inspection_day", "src_order")
-    passes = verdicts.where(~F.col("failed")).groupBy("vehicle_id")
-    last_passes = materialise(passes.agg(F.max(moment).alias("last_pass")))
-    failures = lookup_join(verdicts.where("failed"), last_passes, ["vehicle_id"], "left")
-    is_open = F.col("last_pass").isNull() | (moment > F.col("last_pass"))
+        verdicts = dated(records.dropna(subset=["vehicle_id", "decision"]))
+        last_pass = F.max(F.when(~failed(), _moment())).alias("last_pass")
+        failures = verdicts.where(failed()).select(*self._FAILURE.names)
+        passes = verdicts.groupBy("vehicle_id").agg(last_pass)
+        news = failures.unionByName(passes, allowMissingColumns=True)
+        return news.writeStream.outputMode("update").foreachBatch(self.add_batch)
+
+
+def _moment() -> Column:
+    return F.struct("inspection_day", "src_order")
+
+
+def _standings(failures: DataFrame) -> DataFrame:
+    """One row per vehicle, with ``n_failures`` 0 if none of its failures is open any more."""
+    is_open = F.col("is_open")
     return failures.groupBy("vehicle_id").agg(
         F.count_if(is_open).alias("n_failures"),
         F.min(F.when(is_open, F.col("inspection_day"))).alias("open_since"),
         F.max("inspection_day").alias("last_failed_on"),
-        F.max_by("station_code", moment).alias("station_code"),
+        F.max_by("station_code", _moment()).alias("station_code"),
     )

@@ -1,7 +1,6 @@
-"""Upserts and insert-only merges into Parquet that are safe to repeat after a failure."""
+"""Upserts into Parquet that are safe to repeat after a failure."""
 
 from collections.abc import Sequence
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,9 +10,6 @@ from lanebook.operators.ordering import first_rows_per_group
 from lanebook.schema import LONG, columns, joined
 from lanebook.sources.batches import BatchTable
 
-# Beyond this many dates in one batch, a list of them would no longer skip much of the history.
-_MAX_LISTED_DATES = 200
-
 
 class KeyedTable:
     """A table with one row per key, merged batch by batch.
@@ -44,12 +40,27 @@ class KeyedTable:
         version = {"changed_in": F.lit(batch_no), "removed": F.lit(remove)}
         self._changes.write(rows.withColumns(version), batch_no)
         if (batch_no + 1) % self.snapshot_every == 0:
-            self._snapshots.write(self._latest(batch_no, before=batch_no + 1), batch_no)
+            self._write_snapshot(batch_no)
+
+    def snapshot(self) -> str | None:
+        """A folder that holds the current rows as plain Parquet, written now unless it exists.
+
+        It is None before the first batch. Call it only while no batch is under way.
+        """
+        batches = self._changes.batches()
+        if not batches:
+            return None
+        if batches[-1] not in self._snapshots.batches():
+            self._write_snapshot(batches[-1])
+        return self._snapshots.folder(batches[-1])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those from before a batch, on which that batch must build."""
         return self._latest(before, before).select(*self.schema.names)
 
+    def _write_snapshot(self, batch_no: int) -> None:
+        self._snapshots.write(self._latest(batch_no, before=batch_no + 1), batch_no)
+
     def _latest(self, snapshot_before: int | None, before: int | None) -> DataFrame:
         snapshot = self._snapshots.batches(snapshot_before)[-1:]
         changes = [no for no in self._changes.batches(before) if no > max(snapshot, default=-1)]
@@ -57,20 +68,3 @@ class KeyedTable:
         if len(snapshot) + len(changes) > 1:
             versions = first_rows_per_group(versions, self.keys, 1, "_rank", [self._winner_first])
         return versions.where(~F.col("removed"))
-
-
-def unseen(rows: DataFrame, histories: Sequence[DataFrame], date: str) -> DataFrame:
-    """The distinct ``rows`` that are in none of the histories, nulls equal, sorted for storage.
-
-    The history is a table and not stream state, because it is as large as the fact table. A
-    running stream brings few dates per batch, so the scan skips the files of all other dates.
-    """
-    history = reduce(DataFrame.unionByName, (part.select(*rows.columns) for part in histories))
-    dates = [row[date] for row in rows.select(date).distinct().take(_MAX_LISTED_DATES + 1)]
-    if len(dates) <= _MAX_LISTED_DATES:
-        listed = F.col(date).isin([value for value in dates if value is not None])
-        history = history.where(listed | F.col(date).isNull())
-    # An anti join would send all copies of a row to one task; this merges them before the shuffle.
-    both = rows.withColumn("known", F.lit(False)).union(history.withColumn("known", F.lit(True)))
-    merged = both.groupBy(*rows.columns).agg(F.bool_or("known").alias("known"))
-    return merged.where(~F.col("known")).drop("known").sortWithinPartitions(date)

@@ -1,4 +1,4 @@
-from datetime import date
+from datetime import date, timedelta
 from itertools import count
 
 import pytest
@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from lanebook.recipes.steps import MassEdit
 from lanebook.schema import LONG, MODEL, TEXT, columns
+from lanebook.streaming.history import DayHistory
 from lanebook.streaming.job import record_stream
 from lanebook.streaming.loading import CleanedRecords, NewFacts, Vehicles
 from lanebook.streaming.monitoring import DailyVolume, OpenFailures, StationRates
@@ -25,7 +26,7 @@ def feed(spark, tmp_path):
         arrived = records(spark, *({"src_order": next(positions), **change} for change in changes))
         if changes:
             arrived.coalesce(1).write.mode("append").parquet(inbox)
-        job.start(record_stream(spark, inbox, max_files=1)).awaitTermination()
+        job.catch_up(record_stream(spark, inbox, max_files=1))
         return job.result()
 
     with session_settings(spark, {"spark.sql.shuffle.partitions": "2"}):
@@ -139,3 +140,49 @@ def test_a_replayed_batch_of_verdicts_leaves_the_same_failures(spark, tmp_path,
     with pytest.raises(StreamingQueryException, match="lost before the commit"):
         feed(job, on(2), on(2) | FAIL | {"vehicle_id": 11})
     assert rows_of(feed(job), "vehicle_id", "n_failures") == [(11, 2)]
+
+
+def test_settled_verdicts_are_forgotten_and_still_hold(spark, tmp_path, feed):
+    job = OpenFailures(spark, str(tmp_path / "job"))
+    for batch_no in range(6):
+        passed = [on(batch_no + 1) | {"vehicle_id": batch_no - 1}] * 5
+        feed(job, on(batch_no + 1) | FAIL | {"vehicle_id": batch_no}, *passed)
+        assert values_of(job.unsettled(before=batch_no + 1), "vehicle_id") == [batch_no]
+    late = [on(1) | FAIL | {"vehicle_id": vehicle} for vehicle in range(6)]
+    assert rows_of(feed(job, *late), "vehicle_id", "n_failures") == [(5, 2)]
+
+
+def test_catching_up_leaves_a_table_for_any_parquet_reader(spark, tmp_path, feed):
+    job = Vehicles(spark, str(tmp_path / "job"))
+    assert job.vehicles.snapshot() is None
+    feed(job, {"src_order": 5})
+    feed(job, {"src_order": 2, "make": "BOLT"})
+    assert rows_of(spark.read.parquet(job.vehicles.snapshot()), "make") == [("BOLT",)]
+
+
+def spoil(folder) -> None:
+    """Make the Parquet files under a folder unreadable, so that opening one fails the test."""
+    assert [file.write_text("made-up damage") for file in folder.rglob("*.parquet")]
+
+
+def test_a_batch_opens_only_its_own_days_however_many_they_are(spark, tmp_path):
+    history = DayHistory(spark, str(tmp_path), columns(on=TEXT, n=LONG), "on")
+    days = [str(date(2023, 1, 1) + timedelta(offset)) for offset in range(220)]
+    first = [(day, 1) for day in (*days, None, "1.1.2023")]
+    assert history.add(table(spark, "on string, n long", first * 2), 0).count() == 222
+    for day in days[:10]:
+        spoil(tmp_path / f"day={day}")
+    second = table(spark, "on string, n long", [*first[10:], (days[10], 2), (None, 2)])
+    for _ in ("first attempt", "second attempt"):
+        assert rows_of(history.add(second, 1)) == [(days[10], 2), (None, 2)]
+
+
+def test_a_day_of_many_batches_is_compacted(spark, tmp_path):
+    history = DayHistory(spark, str(tmp_path), columns(on=TEXT, n=LONG), "on", compact_at=3)
+    day = "2023-01-01"
+    for batch_no in (0, 1, 2, 3, 3, 4, 5, 6, 7):
+        so_far = table(spark, "on string, n long", [(day, n) for n in range(batch_no + 1)])
+        assert rows_of(history.add(so_far, batch_no)) == [(day, batch_no)]
+        assert len(history.parts([day], before=batch_no + 1)[day]) <= 3
+        if batch_no == 4:
+            spoil(tmp_path / f"day={day}/batch=0")
