@@ -21,7 +21,7 @@ def predict_body_type(training: DataFrame, records: DataFrame) -> DataFrame:
     """Add ``predicted``: the commonest body type among the most similar training records.
 
     It is null only without training records. Votes are counted and looked up per distinct vehicle
-    description, so the records themselves are joined just once.
+    description, so the records themselves, which need their ``src_order``, are joined just once.
     """
     votes, vehicles = together(
         records.sparkSession,
@@ -29,7 +29,9 @@ def predict_body_type(training: DataFrame, records: DataFrame) -> DataFrame:
         lambda: materialise(_with_model_key(records.select(*_FEATURES).distinct())),
     )
     predictions = materialise(back_off(votes, vehicles, "body_type", _LEVELS).drop("model_key"))
-    return lookup_join(records, predictions, _FEATURES, "left", null_safe=True)
+    return lookup_join(
+        records, predictions, _FEATURES, "left", null_safe=True, salt_by=["src_order"]
+    )
 
 
 def back_off(

@@ -1,120 +1,204 @@
-"""Learning from accepted recipes which further spellings are likely variants of each other."""
+"""Learning from reviewed pairs and accepted recipes which further spellings are variants."""
 
-from collections.abc import Mapping
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.feature import FeatureHasher
+from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanebook.functions.spelling import fold, ngram_key, token_key
-from lanebook.functions.text import named
+from lanebook.learning import convergence
 from lanebook.operators.joins import lookup_join
-from lanebook.operators.shares import count_by, dominant_value, most_frequent
-from lanebook.operators.spellings import one_edit_pairs
+from lanebook.operators.shares import count_by, dominant_value
+from lanebook.operators.spellings import one_edit_pairs, spelling_counts
+from lanebook.runtime.parallel import for_each
 from lanebook.runtime.scratch import materialise
 
 _SPELLING = ["column_name", "spelling"]
 _PAIR = ["column_name", "rare", "common"]
 
-# Ways of looking at a spelling. Whether a pair agrees in each is what the model mostly sees.
-_VIEWS = ("token_key", "bigram_key", "digits", "letters", "context")
+# Spellings that agree in one of these are candidates, as are those one typo apart in the first two.
+_KEYS = ("compact", "token_key", "bigram_key")
 
-_MIN_TYPO_LENGTH = 3
+_SLOTS = 2**12
+# The precision of a normal prior on each weight.
+_PRIOR_PRECISION = 1.0
 
 
-def propose_merges(df: DataFrame, context_of: Mapping[str, str], rules: DataFrame) -> DataFrame:
-    """The candidate pairs on which the accepted rules are silent, each with its ``score``."""
-    pairs = materialise(candidate_pairs(describe_spellings(df, context_of, rules)))
-    decided = F.col("merged").isNotNull()
-    return score_pairs(pairs.where(decided), pairs.where(~decided)).drop("merged", "evidence")
+def propose_merges(
+    df: DataFrame, names: Sequence[str], rules: DataFrame, reviews: DataFrame
+) -> DataFrame:
+    """The candidate pairs in the named columns that nobody has decided, each with its ``score``.
+
+    ``rules`` are the ``edit_rules`` of accepted recipes, and ``reviews`` the log of verdicts on
+    single pairs. Either may be empty.
+    """
+    pairs = materialise(candidate_pairs(spelling_counts(df, names), rules))
+    verdicts = materialise(reviewed_pairs(reviews))
+    either_way = verdicts.select(_PAIR).union(verdicts.select("column_name", "common", "rare"))
+    unreviewed = pairs.join(either_way, _PAIR, "anti")
+    examples = verdicts.unionByName(unreviewed.select(*_PAIR, "merged")).dropna(subset="merged")
+    return score_pairs(examples, unreviewed.where(F.col("merged").isNull()).drop("merged"))
+
+
+def reviewed_pairs(reviews: DataFrame) -> DataFrame:
+    """Each pair that reviewers decided, in sorted order, with their latest verdict ``merged``."""
+    both = ("spelling_a", "spelling_b")
+    pair = ("header_name", F.least(*both), F.greatest(*both))
+    decided = reviews.dropna(subset="merged").groupBy(*pair)
+    latest = F.max_by("merged", F.struct("reviewed_on", "review_id"))
+    return decided.agg(latest).toDF(*_PAIR, "merged")
+
+
+def candidate_pairs(counts: DataFrame, rules: DataFrame) -> DataFrame:
+    """Each spelling beside the leader of its own key cluster, and of clusters one typo away.
+
+    Keys are made of folded spellings of any length, so a typo is found even together with a change
+    of case, punctuation, spacing or word order. Members are paired with leaders only, never with
+    each other. ``merged`` tells whether the rules give both the same target. It is null unless they
+    know both spellings: edit lists are never complete, so silence is not a refusal.
+    """
+    described = _with_keys(counts, "spelling").join(_targets(rules), _SPELLING, "left")
+    # With its count negated, the commoner spelling is the smaller struct.
+    own = F.struct((-F.col("n")).alias("minus_n"), "spelling", "target").alias("own")
+    views = described.select("column_name", own, "keys.*").unpivot(
+        ["column_name", "own"], list(_KEYS), "view", "key"
+    )
+    scope = F.concat_ws(":", "view", "column_name").alias("scope")
+    keyed = materialise(views.where(F.col("key") != "").select("column_name", "own", scope, "key"))
+
+    leaders = materialise(keyed.groupBy("scope", "key").agg(F.min("own").alias("leader")))
+    searched = leaders.where(~F.col("scope").startswith(_KEYS[-1]))
+    sized = searched.select("scope", "key", -F.col("leader.minus_n")).toDF(*_SPELLING, "n")
+    typos = one_edit_pairs(sized, min_length=1).select(*_PAIR).toDF("scope", "rare", "key")
+    neighbours = typos.join(leaders, ["scope", "key"]).select("scope", "rare", "leader")
+    led = lookup_join(keyed, materialise(leaders.union(neighbours)), ["scope", "key"])
+    pairs = led.where(F.col("own.spelling") != F.col("leader.spelling"))
+    return pairs.select(
+        "column_name",
+        F.col("own.spelling").alias("rare"),
+        F.col("leader.spelling").alias("common"),
+        (-F.col("own.minus_n")).alias("n_rare"),
+        (-F.col("leader.minus_n")).alias("n_common"),
+        (F.col("own.target") == F.col("leader.target")).alias("merged"),
+    ).distinct()
 
 
-def describe_spellings(df: DataFrame, context_of: Mapping[str, str], rules: DataFrame) -> DataFrame:
-    """Each spelling of some columns with its rows ``n``, its views and its accepted ``target``.
+def score_pairs(examples: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Add ``score``, the probability of a merge under a logistic model of decided ``examples``.
 
-    ``context_of`` names, for each column, another on which true variants agree, as those of a
-    model do on its make. ``rules`` are the ``edit_rules`` of recipes that people have accepted.
+    The model sees only the two texts, in either order, so it also learns from reviewed spellings
+    that no record has.
     """
-    cells = (
-        F.struct(
-            F.lit(name).alias("column_name"),
-            named(name).alias("spelling"),
-            named(context).alias("context"),
-        )
-        for name, context in context_of.items()
+    spark, clues = examples.sparkSession, list(_clues())
+    known, asked = for_each(spark, lambda df: materialise(_with_clues(df)), (examples, pairs))
+    # One example of each answer, without evidence, keeps the fit defined if an answer never occurs.
+    smoothing = spark.range(0, 2, 1, 1).select(F.col("id").cast("double").alias("merged"))
+    training = known.select(F.col("merged").cast("double"), *clues)
+    training = training.unionByName(smoothing, allowMissingColumns=True)
+
+    hasher = FeatureHasher(inputCols=clues, outputCol="features", numFeatures=_SLOTS)
+    regression = LogisticRegression(
+        labelCol="merged",
+        regParam=_PRIOR_PRECISION / training.count(),
+        standardization=False,
+        maxIter=convergence.MAX_ITERATIONS,
+        tol=1e-4,
     )
-    seen = df.select(F.inline(F.array(*cells))).dropna(subset="spelling")
-    spellings = dominant_value(count_by(seen, *seen.columns), _SPELLING, "context").drop("n_top")
+    model = regression.fit(hasher.transform(training))
+    convergence.report_convergence("model of spelling merges", model.summary.totalIterations)
+    scored = model.transform(hasher.transform(asked))
+    return scored.select(*pairs.columns, vector_to_array(F.col("probability"))[1].alias("score"))
 
+
+def _targets(rules: DataFrame) -> DataFrame:
+    """The accepted target of each spelling that the rules mention; a target is its own."""
     mentions = rules.dropna(subset=["from_value", "to_value"]).select(
         F.col("header_name").alias("column_name"),
         F.explode(F.array("from_value", "to_value")).alias("spelling"),
         F.col("to_value").alias("target"),
     )
     targets = dominant_value(count_by(mentions, *mentions.columns), _SPELLING, "target")
+    return targets.select(*_SPELLING, "target")
 
-    folded = F.col("folded")
-    views = {
-        "token_key": token_key(folded),
-        "bigram_key": ngram_key(folded),
-        "digits": F.regexp_replace(folded, r"\P{Nd}", ""),
-        "letters": F.regexp_replace(folded, r"\P{L}", ""),
-    }
-    described = spellings.withColumn("folded", fold(F.col("spelling"))).withColumns(views)
-    return materialise(described.join(targets.select(*_SPELLING, "target"), _SPELLING, "left"))
 
+def _with_keys(df: DataFrame, column: str, name: str = "keys") -> DataFrame:
+    """Add a struct of the ``_KEYS`` of a column of spellings."""
+    folded = F.col(name)
+    keys = (F.regexp_replace(folded, r"(?U)\s+", ""), token_key(folded), ngram_key(folded))
+    named = (F.coalesce(key, F.lit("")).alias(label) for key, label in zip(keys, _KEYS))
+    return df.withColumn(name, fold(F.col(column))).withColumn(name, F.struct(*named))
 
-def candidate_pairs(spellings: DataFrame) -> DataFrame:
-    """Each spelling beside a commoner one that is one typo away or leads its key cluster.
 
-    A cluster's members are paired with its leader only, never with each other. ``merged`` tells
-    whether the rules give both the same target. It is null unless they know both spellings: edit
-    lists are never complete, so silence is not a refusal.
-    """
-    keys = spellings.unpivot([*_SPELLING, "n"], ["token_key", "bigram_key"], "view", "key").dropna()
-    cluster = ["column_name", "view", "key"]
-    leaders = keys.groupBy(*cluster).agg(
-        most_frequent("spelling").alias("common"), F.count("*").alias("size")
-    )
-    led = lookup_join(keys, materialise(leaders.where(F.col("size") > 1)), cluster)
-    clustered = led.withColumnRenamed("spelling", "rare").where(F.col("rare") != F.col("common"))
-    typos = one_edit_pairs(spellings.select(*_SPELLING, "n"), _MIN_TYPO_LENGTH)
-
-    pairs = materialise(clustered.select(*_PAIR).union(typos.select(*_PAIR)).distinct())
-    described = spellings.select(*_SPELLING, F.struct("n", "target", *_VIEWS))
-    for side in ("rare", "common"):
-        key = ["column_name", side]
-        pairs = lookup_join(pairs, described.toDF(*key, f"of_{side}"), key)
-    rare, common = F.col("of_rare"), F.col("of_common")
-    return pairs.select(
-        *_PAIR,
-        rare["n"].alias("n_rare"),
-        common["n"].alias("n_common"),
-        (rare["target"] == common["target"]).alias("merged"),
-        F.array(*(clue.cast("double") for clue in _clues())).alias("evidence"),
-    )
-
-
-def score_pairs(examples: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Add ``score``, the probability of a merge under a logistic model of decided ``examples``."""
-    # One example of each answer, without evidence, keeps the fit defined if an answer never occurs.
-    smoothing = examples.sparkSession.range(0, 2, 1, 1).select("id", F.lit([0.0] * len(_clues())))
-    training = examples.select(F.col("merged").cast("double"), "evidence").union(smoothing)
-    features = array_to_vector(F.col("evidence"))
-    regression = LogisticRegression(labelCol="merged", regParam=0.001, maxIter=20)
-    model = regression.fit(training.withColumn("features", features))
-    scored = model.transform(pairs.withColumn("features", features))
-    return scored.select(*pairs.columns, vector_to_array(F.col("probability"))[1].alias("score"))
+def _with_clues(pairs: DataFrame) -> DataFrame:
+    """Add the ``_clues``, read off the form in which the two spellings are most alike."""
+    keyed = _with_keys(_with_keys(pairs, "rare", "a"), "common", "b")
 
+    def comparison(key: str) -> Column:
+        a, b = (F.struct(F.length(f"{s}.{key}"), F.col(f"{s}.{key}").alias("text")) for s in "ab")
+        distance = F.levenshtein(a["text"], b["text"], 5)
+        return F.struct(
+            F.when(distance >= 0, distance).otherwise(6).alias("distance"),
+            F.least(a, b)["text"].alias("short"),
+            F.greatest(a, b)["text"].alias("long"),
+        )
 
-def _clues() -> list[Column]:
-    rare, common = F.col("of_rare"), F.col("of_common")
-    return [
-        *(rare[view].eqNullSafe(common[view]) for view in _VIEWS),
-        F.length("rare") > F.length("common"),
-        F.length("rare") < F.length("common"),
-        F.log1p(F.length("common")),
-        F.log(rare["n"]),
-        F.log(common["n"] / rare["n"]),
-    ]
+    def n_equal_at_start(a: Column, b: Column) -> Column:
+        same = F.zip_with(F.split(a, ""), F.split(b, ""), lambda x, y: x.eqNullSafe(y))
+        return F.least(F.array_position(F.array_append(same, False), False) - 1, F.length(a))
+
+    def middle(text: Column) -> Column:
+        return F.substr(text, F.col("head") + 1, F.length(text) - F.col("head") - F.col("tail"))
+
+    compact, by_tokens = comparison("compact"), comparison("token_key")
+    nearer = F.when(by_tokens["distance"] < compact["distance"], by_tokens).otherwise(compact)
+    short, long = F.col("form.short"), F.col("form.long")
+    tail = n_equal_at_start(F.reverse(short), F.reverse(long))
+    steps = (
+        {"form": nearer},
+        {"head": n_equal_at_start(short, long).cast("int")},
+        {"tail": F.least(tail, F.length(short) - F.col("head")).cast("int")},
+        {"removed": middle(short), "added": middle(long)},
+    )
+    clues = (clue.cast("string").alias(name) for name, clue in _clues().items())
+    compared = reduce(lambda df, step: df.withColumns(step), steps, keyed)
+    return compared.select(*pairs.columns, *clues)
+
+
+def _clues() -> dict[str, Column]:
+    """Categorical evidence on what differs: ``removed`` against ``added``, and where."""
+    distance, short, long = (F.col(f"form.{part}") for part in ("distance", "short", "long"))
+    removed, added, head = F.col("removed"), F.col("added"), F.col("head")
+
+    def shape(text: Column) -> Column:
+        vowels = F.regexp_replace(F.left(text, F.lit(3)), "[aeiou]", "A")
+        return F.regexp_replace(F.regexp_replace(vowels, r"\d", "9"), "[^A9]", "b")
+
+    def unordered(first: Column, second: Column) -> Column:
+        return F.concat_ws("/", F.least(first, second), F.greatest(first, second))
+
+    def distance_of(pattern: str, replacement: str = "") -> Column:
+        a, b = (F.regexp_replace(text, pattern, replacement) for text in (short, long))
+        return F.concat_ws("/", F.levenshtein(a, b, 2), F.length(a) == F.length(b))
+
+    edit = F.when(distance <= 2, unordered(shape(removed), shape(added)))
+    place = F.when(head == 0, "start").when(F.col("tail") == 0, "end").otherwise("inside")
+    growth = F.least(F.length(long) - F.length(short), F.lit(4))
+    ends = {"first": F.left, "last": F.right}
+    letters = {end: [pick(text, F.lit(1)) for text in (short, long)] for end, pick in ends.items()}
+    return {
+        "x_distance": F.concat_ws("/", "column_name", distance, growth),
+        "x_edit": F.concat_ws("/", distance, edit, place),
+        "x_length": F.concat_ws("/", F.least(F.length(long), F.lit(5)), distance > 0, distance > 1),
+        "x_bigrams": F.col("a.bigram_key") == F.col("b.bigram_key"),
+        "x_digits": distance_of(r"\D"),
+        "x_vowels": distance_of("[^aeiou]"),
+        "x_undoubled": distance_of(r"(.)\1++", "$1"),
+        **{
+            f"x_{end}": F.when(a != b, F.concat_ws("/", unordered(shape(a), shape(b)), growth))
+            for end, (a, b) in letters.items()
+        },
+    }

@@ -7,6 +7,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from lanebook.learning import convergence
 from lanebook.plans.records import failed, vehicle_age
 from lanebook.runtime.parallel import on_all_cores
 from lanebook.runtime.scratch import materialise, staging_area
@@ -37,9 +38,14 @@ def train_risk_model(records: DataFrame, path: str) -> None:
     with staging_area(spark):
         training = materialise(hashed.select("label", "features"))
         regression = LogisticRegression(
-            regParam=_PRIOR_PRECISION / training.count(), standardization=False, maxIter=20
+            regParam=_PRIOR_PRECISION / training.count(),
+            standardization=False,
+            maxIter=convergence.MAX_ITERATIONS,
+            tol=1e-4,
         )
-        PipelineModel([hasher, regression.fit(training)]).save(path)
+        model = regression.fit(training)
+        convergence.report_convergence("risk model", model.summary.totalIterations)
+        PipelineModel([hasher, model]).save(path)
 
 
 def score_risk(records: DataFrame, path: str) -> DataFrame:

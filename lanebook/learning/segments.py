@@ -5,6 +5,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lanebook.learning import convergence
 from lanebook.operators.ordering import first_rows
 from lanebook.runtime.parallel import for_each
 from lanebook.runtime.scratch import materialise
@@ -13,7 +14,6 @@ from lanebook.runtime.scratch import materialise
 MIX_CATEGORIES = ("M1", "M1G", "N1", "N3", "O1", "O4", "L3e")
 
 _STARTS = 4
-_MAX_ITERATIONS = 300
 _MIXES_PER_TASK = 200_000
 
 
@@ -45,13 +45,12 @@ def segment_mixes(mixes: DataFrame, k: int = 5) -> DataFrame:
     vectors = laid_out.withColumn("features", array_to_vector("mix"))
 
     def fit(seed: int) -> KMeansModel:
-        means = KMeans(
-            k=k, seed=seed, maxIter=_MAX_ITERATIONS, weightCol="weight", predictionCol="segment"
-        )
-        return means.fit(vectors)
+        means = KMeans(k=k, seed=seed, weightCol="weight", predictionCol="segment")
+        return means.setMaxIter(convergence.MAX_ITERATIONS).fit(vectors)
 
     def flaws(model: KMeansModel) -> tuple[int, float]:
         return model.summary.clusterSizes.count(0), model.summary.trainingCost
 
     best = min(for_each(mixes.sparkSession, fit, range(_STARTS)), key=flaws)
+    convergence.report_convergence("station segmentation", best.summary.numIter)
     return best.transform(mixes.withColumn("features", array_to_vector("mix"))).drop("features")

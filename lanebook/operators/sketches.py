@@ -21,10 +21,14 @@ def distinct_cube(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
     """Rows ``n`` and estimated ``n_distinct`` values for every subset of the non-null ``keys``.
 
     Only the finest groups read the rows. Subtotals merge their sketches, so a value that occurs
-    in several groups counts once.
+    in several groups counts once. The grand total is there even without any rows.
     """
     finest = df.groupBy(*keys).agg(
         F.count("*").alias("n"), distinct_sketch(F.col(column)).alias("sketch")
     )
     estimate = F.hll_sketch_estimate(F.hll_union_agg("sketch"))
-    return finest.cube(*keys).agg(F.sum("n").alias("n"), estimate.alias("n_distinct"))
+    cube = finest.cube(*keys).agg(F.sum("n").alias("n"), estimate.alias("n_distinct"))
+    counts = ("n", "n_distinct")
+    nothing = df.sparkSession.range(0, 1, 1, 1).select(*(F.col("id").alias(c) for c in counts))
+    padded = cube.unionByName(nothing, allowMissingColumns=True)
+    return padded.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counts))

@@ -17,7 +17,7 @@ from lanebook.recipes.pooling import pooled_edits
 from lanebook.recipes.tracing import rule_usage
 from lanebook.runtime.scratch import scratch_path
 from lanebook.schema import HEADER_OF
-from lanebook.sources.dataset import read_records, read_table
+from lanebook.sources.dataset import read_optional_table, read_records, read_table
 
 _MAKE, _MODEL = HEADER_OF["make"], HEADER_OF["model"]
 
@@ -81,15 +81,17 @@ def resolve_edit_chains(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def learn_spelling_merges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rank new merges of spellings by how much they resemble those of the accepted recipes.
+    """Rank new merges of spellings by how much they resemble those that people accepted.
 
     Each row proposes replacing a rarer spelling by a commoner one, with the records of both and the
-    estimated probability that the merge is right.
+    estimated probability that a reviewer would agree. It learns from the accepted recipes and, if
+    the folder has one, from the log of pairs that reviewers merged or kept apart.
     """
     records = under_headers(read_records(spark, data_dir))
     recipes = read_table(spark, data_dir, "recipes")
     accepted = recipes.where(F.col("recipe_name").isin(STANDARD_RECIPE, CATALOGUE_RECIPE))
-    proposals = propose_merges(records, {_MAKE: _MODEL, _MODEL: _MAKE}, edit_rules(accepted)).toDF(
+    reviews = read_optional_table(spark, data_dir, "spelling_reviews")
+    proposals = propose_merges(records, [_MAKE, _MODEL], edit_rules(accepted), reviews).toDF(
         "header_name", "from_value", "to_value", "n_from", "n_to", "score"
     )
     order_by = largest_first("score", "header_name", "from_value", "to_value")

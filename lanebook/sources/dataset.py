@@ -1,7 +1,10 @@
 """The tables of a data folder, each stored as ``<name>.parquet``."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import BooleanType, DateType
 
+from lanebook.operators.rows import literal_rows
+from lanebook.runtime import files
 from lanebook.schema import LONG, MODEL, ORDERED_RECORD, TEXT, TIMESTAMP, columns
 
 SCHEMAS = {
@@ -10,6 +13,14 @@ SCHEMAS = {
     "cleaned_lines": columns(file_name=TEXT, line_no=LONG, line=TEXT),
     "recipes": columns(recipe_name=TEXT, recipe_json=TEXT),
     "category_labels": columns(category=TEXT, legend=TEXT),
+    "spelling_reviews": columns(
+        review_id=LONG,
+        reviewed_on=DateType(),
+        header_name=TEXT,
+        spelling_a=TEXT,
+        spelling_b=TEXT,
+        merged=BooleanType(),
+    ),
     **{f"stored_{table}": schema for table, schema in MODEL.items()},
 }
 
@@ -19,6 +30,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_optional_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like ``read_table``, but a table that the folder lacks is empty."""
+    if files.exists(spark, f"{data_dir}/{name}.parquet"):
+        return read_table(spark, data_dir, name)
+    return literal_rows(spark, [], SCHEMAS[name])
+
+
 def read_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The flat inspection records as delivered."""
     return read_table(spark, data_dir, "inspection_records")

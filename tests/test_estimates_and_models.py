@@ -6,17 +6,21 @@ import pytest
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.sql import functions as F
 
-from lanebook.learning import merges
+from lanebook.learning import convergence, merges
 from lanebook.learning.imputation import predict_body_type
 from lanebook.learning.risk import score_risk, train_risk_model
 from lanebook.learning.segments import segment_mixes
+from lanebook.operators.spellings import spelling_counts
 from lanebook.plans.clean import under_headers
 from lanebook.queries import estimates, inputs, predictions, spellings
 from lanebook.recipes.documents import edit_rules
 from lanebook.runtime.scratch import materialise
 from lanebook.schema import RECORD
-from lanebook.sources.dataset import read_records
-from tests.support import records, rows_of, run_sql, table, values_of
+from lanebook.sources.dataset import read_records, read_table
+from tests.awkward_data import write_tables
+from tests.support import record_rows, records, rows_of, run_sql, table, values_of
+
+pytestmark = pytest.mark.filterwarnings("error::lanebook.learning.convergence.NotConverged")
 
 DATED = """(
     SELECT *, CASE WHEN strftime(try_cast(inspected_on AS DATE), '%Y-%m-%d') = inspected_on
@@ -140,15 +144,59 @@ def test_there_are_fewer_segments_only_for_lack_of_mixes(spark, n_mixes, n_segme
     assert set(values_of(segmented, "segment")) == set(range(n_segments))
 
 
+def area_under_roc(scored) -> float:
+    evaluate = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate
+    return evaluate(scored.withColumn("label", F.col("merged").cast("double")))
+
+
 def test_merge_scores_separate_held_out_decisions(spark, sample_data):
-    flat = under_headers(read_records(spark, sample_data))
+    counts = spelling_counts(under_headers(read_records(spark, sample_data)), ["MARK", "MUDEL"])
     rules = edit_rules(inputs.saved_recipe(spark, sample_data, inputs.CATALOGUE_RECIPE))
-    described = merges.describe_spellings(flat, {"MARK": "MUDEL", "MUDEL": "MARK"}, rules)
-    decided = materialise(merges.candidate_pairs(described).dropna())
+    decided = materialise(merges.candidate_pairs(counts, rules).dropna())
     held_out = F.pmod(F.xxhash64("common"), F.lit(3)) == 0
     scored = merges.score_pairs(decided.where(~held_out), decided.where(held_out))
-    area_under_roc = BinaryClassificationEvaluator(rawPredictionCol="score").evaluate
-    assert area_under_roc(scored.withColumn("label", F.col("merged").cast("double"))) > 0.9
+    assert area_under_roc(scored) > 0.9
+
+
+def test_merge_scores_predict_the_later_reviews_of_each_column(spark, sample_data):
+    reviews = read_table(spark, sample_data, "spelling_reviews")
+    is_later = F.col("reviewed_on") >= "2023-10-01"
+    earlier, later = (merges.reviewed_pairs(reviews.where(side)) for side in (~is_later, is_later))
+    unseen = later.join(earlier, ["column_name", "rare", "common"], "anti")
+    scored = materialise(merges.score_pairs(earlier, unseen))
+    for header in ("MARK", "MUDEL"):
+        of_column = scored.where(F.col("column_name") == header)
+        assert area_under_roc(of_column) > 0.9
+        confident = of_column.where(F.col("score") > 0.8)
+        assert confident.agg(F.avg(F.col("merged").cast("int"))).first()[0] > 0.9
+
+
+def test_short_variants_and_typos_among_other_changes_are_candidates(spark):
+    pairs = {("X6", "X5"), ("KHKZ-982", "KHZ/982"), ("rover lannd", "LAND ROVER"), ("J", "J2")}
+    spelt = [("MUDEL", word, n) for pair in pairs for word, n in zip(pair, (1, 9), strict=True)]
+    counts = table(spark, "column_name string, spelling string, n long", spelt)
+    no_rules = table(spark, "header_name string, from_value string, to_value string", [])
+    assert set(rows_of(merges.candidate_pairs(counts, no_rules), "rare", "common")) == pairs
+
+
+def test_a_fit_that_runs_out_of_iterations_says_so(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(convergence, "MAX_ITERATIONS", 1)
+    pairs = [("MARK", "AB", "A-B", True), ("MARK", "A1", "A2", False)]
+    decided = table(spark, "column_name string, rare string, common string, merged boolean", pairs)
+    verdicts = records(spark, {}, {"decision": "UNFIT", "make": "BOLT"})
+    mixes = table(spark, "mix array<double>", [[i / 10, 1 - i / 10] for i in range(9)])
+    for fit in (
+        lambda: merges.score_pairs(decided, decided),
+        lambda: train_risk_model(verdicts, str(tmp_path / "model")),
+        lambda: segment_mixes(mixes),
+    ):
+        with pytest.warns(convergence.NotConverged):
+            fit()
+
+
+def test_the_reach_of_no_records_is_one_row_of_zeros(spark, tmp_path):
+    write_tables(tmp_path, {"inspection_records": record_rows([{"vehicle_id": None}])})
+    assert rows_of(estimates.approx_station_reach(spark, str(tmp_path))) == [(None, None, 0, 0)]
 
 
 def test_proposed_merges_are_new_and_ranked_by_score(spark, awkward_data):

@@ -5,7 +5,7 @@ import re
 import pytest
 
 from lanebook.queries import all_queries, inputs
-from tests.support import plan_of
+from tests.support import plan_of, stored_steps
 
 QUERIES = all_queries()
 
@@ -46,5 +46,15 @@ def test_top_rows_are_cut_before_the_shuffle(spark, sample_data):
     ],
 )
 def test_no_plan_pairs_everything_gathers_rows_or_leaves_the_jvm(spark, awkward_data, name):
-    plan = plan_of(QUERIES[name](spark, awkward_data))
-    assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan)
+    with stored_steps() as steps:
+        result = QUERIES[name](spark, awkward_data)
+    for step in (*steps, result):
+        assert not re.search("Cartesian|NestedLoop|SinglePartition|Python|Pandas", plan_of(step))
+
+
+def test_a_salted_join_reads_only_the_columns_that_are_needed(spark, sample_data, as_if_large):
+    plan = plan_of(QUERIES["impute_body_type"](spark, sample_data))
+    (read_schema,) = (line for line in re.findall(r"ReadSchema: (.*)", plan) if "src_order" in line)
+    assert "_salt" in plan
+    needed = ["src_order", "inspected_on", "make", "model", "category", "body_type"]
+    assert re.findall(r"(\w+):", read_schema) == needed
