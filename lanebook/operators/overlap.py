@@ -1,6 +1,6 @@
 """Pairs of large sets that have members in common."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanebook.operators.joins import lookup_join
@@ -11,6 +11,8 @@ from lanebook.runtime.scratch import materialise
 # A member of more sets than this is widespread. The value affects the work, never the result.
 WIDESPREAD_ABOVE = 32
 
+_BLOCK_SETS = 256
+
 
 def similar_sets(
     df: DataFrame,
@@ -27,7 +29,8 @@ def similar_sets(
     An ordinary member is in few sets and adds one to each of their pairs, which is linear work.
     A widespread member, such as a placeholder id, would pair every set with every other. Such
     members are only counted for pairs that are candidates anyway: those with an ordinary member
-    in common, and those whose widespread members alone could reach the threshold.
+    in common, and those that meet in a prefix of their rarer widespread members. The commonest
+    ones are in no prefix unless they could reach the threshold by themselves.
     """
     pairs = df.select(F.col(owner).alias("owner"), F.col(member).alias("member"))
     memberships = materialise(pairs.dropna().distinct())
@@ -68,24 +71,36 @@ def _jaccard(n_common: Column) -> Column:
 
 
 def _meetings(smaller: DataFrame, larger: DataFrame) -> DataFrame:
-    """One row per member that a set ``a`` shares with a larger set ``b``."""
-    of_a, of_b = (side.select("member", "set") for side in (smaller, larger))
-    met = of_a.toDF("member", "a").join(of_b.toDF("member", "b"), "member")
-    return met.where(F.col("a") < F.col("b")).drop("member")
+    """One row per member that a set ``a`` shares with a larger set ``b``.
+
+    The sets of a member meet block by block, so that no task gets all the pairs of a large one.
+    """
+    n_blocks = F.ceil(F.col("n_sets") / _BLOCK_SETS)
+    own = F.pmod(F.xxhash64("owner"), n_blocks)
+    every = F.explode(F.sequence(F.lit(0), n_blocks - 1))
+    tile = ["member", "row", "column"]
+    of_a = smaller.select("member", own, every, "set").toDF(*tile, "a")
+    of_b = larger.select("member", every, own, "set").toDF(*tile, "b")
+    return of_a.join(of_b, tile).where(F.col("a") < F.col("b")).drop(*tile)
 
 
 def _possible_matches(widespread: DataFrame, min_overlap: float, size_above: int) -> DataFrame:
     """The pairs that could reach the threshold without any ordinary member in common.
 
-    At best a set shares all its widespread members with as small a partner as can be: for the
-    smaller set of the pair one of its own size, for the larger one just above ``size_above``.
+    Such a pair meets in the rarest member that it shares, and then shares at best that one and all
+    commoner ones. Its partner is at best as small as can be: for the smaller set of the pair one of
+    its own size, for the larger one just above ``size_above``.
     """
-    size, n_widespread = F.col("set.size"), F.col("set.n_widespread")
+    commonest_first = Window.partitionBy("owner").orderBy(F.desc("n_sets"))
+    levels = count_by(widespread, "owner", "n_sets")
+    tails = levels.withColumn("n", F.sum("n").over(commonest_first))
+    ranked = lookup_join(widespread, materialise(tails), ["owner", "n_sets"], salt_by=["member"])
+    size, at_best = F.col("set.size"), F.col("n")
 
-    def able(partner_size: Column) -> DataFrame:
-        return widespread.where(n_widespread / (size + partner_size - n_widespread) >= min_overlap)
+    def prefix(partner_size: Column) -> DataFrame:
+        return ranked.where(at_best / (size + partner_size - at_best) >= min_overlap)
 
-    return _meetings(able(size), able(F.greatest(F.lit(size_above + 1), n_widespread)))
+    return _meetings(prefix(size), prefix(F.greatest(F.lit(size_above + 1), at_best)))
 
 
 def _members_in_common(pairs: DataFrame, memberships: DataFrame) -> DataFrame:

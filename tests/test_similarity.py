@@ -11,7 +11,7 @@ from lanebook.functions.spelling import token_key
 from lanebook.operators import spellings
 from lanebook.operators.itemsets import frequent_sets
 from lanebook.operators.overlap import similar_sets
-from tests.support import in_order, rows_of, table
+from tests.support import in_order, rows_of, stored_steps, table
 
 
 def counts_of(spark, words):
@@ -87,3 +87,23 @@ def test_frequent_sets_count_very_long_baskets_whole(spark):
 def test_too_few_baskets_give_no_frequent_sets(spark):
     baskets = table(spark, "items array<string>", [["a"]])
     assert rows_of(frequent_sets(baskets, F.col("items"), 0.1, min_count=2)) == []
+
+
+def test_a_member_of_every_set_does_not_make_every_pair_a_candidate(spark):
+    def n_candidates(n_sets: int) -> int:
+        """For sets of 97 own members, one that all share, and three that about 50 share."""
+        owner, slot = F.expr("id div 101"), F.col("id") % 101
+        fleet = -1 - 3 * F.pmod(F.xxhash64("id"), F.lit(n_sets // 50)) - slot
+        member = F.when(slot == 0, -1).when(slot <= 3, fleet).otherwise(F.col("id"))
+        rows = spark.range(101 * n_sets).select(owner.alias("owner"), member.alias("member"))
+        with stored_steps() as steps:
+            found = similar_sets(rows, "owner", "member", min_overlap=0.02, size_above=100)
+        shared = F.sort_array(F.collect_set("member"))
+        fleets = rows.where("member < 0").groupBy("owner").agg(shared)
+        alike = Counter(tuple(members) for _, members in fleets.collect())
+        assert found.count() == sum(n * (n - 1) // 2 for n in alike.values())
+        return max(step.count() for step in steps if {"a", "b"} <= set(step.columns))
+
+    few, many = n_candidates(500), n_candidates(2000)
+    assert many < 0.05 * (2000 * 1999 / 2)
+    assert many < 5 * few
