@@ -1,6 +1,6 @@
 """The cleaning operations that recipes are made of."""
 
-from collections.abc import Collection, Mapping
+from collections.abc import Collection, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +21,12 @@ def edit_table(spark: SparkSession, edits: Edits) -> DataFrame:
     return literal_rows(spark, edits.items(), columns(from_value=TEXT, to_value=TEXT))
 
 
-def mass_edit(df: DataFrame, column: str, edits: Edits) -> DataFrame:
+def mass_edit(df: DataFrame, column: str, edits: Edits, row_key: Sequence[str] = ()) -> DataFrame:
     """Replace each cell that equals a listed spelling exactly, once, and leave the others alone.
 
     It is a hash join, whose cost per row does not grow with the list; a map literal would be
     searched entry by entry. Cells of other types are compared as text and keep their type.
+    ``row_key`` names columns that tell rows apart, by which a frequent spelling can be salted.
     """
     # Grouping tells Spark that spellings are unique, so it skips the join if the column is unused.
     spellings = edit_table(df.sparkSession, edits).groupBy(F.col("from_value").alias("_spelling"))
@@ -34,16 +35,25 @@ def mass_edit(df: DataFrame, column: str, edits: Edits) -> DataFrame:
     if not isinstance(edits, DataFrame):
         size = sum(3 * CELL_BYTES + len((old + new).encode()) for old, new in edits.items())
     cells = df.withColumn("_spelling", named(column).cast("string"))
-    matched = lookup_join(cells, rules, ["_spelling"], "left", lookup_bytes=size)
+    matched = lookup_join(cells, rules, ["_spelling"], "left", lookup_bytes=size, salt_by=row_key)
     edited = F.coalesce("_target", "_spelling").try_cast(df.schema[column].dataType)
     return matched.withColumn(column, edited).drop("_spelling", "_target")
 
 
-def add_column(df: DataFrame, name: str, value: Column | str, index: int) -> DataFrame:
-    """Insert a computed column, given as a Column or as Spark SQL, at a position from 0."""
+def add_column(
+    df: DataFrame, name: str, value: Column | str, index: int, blank_on_error: bool = True
+) -> DataFrame:
+    """Insert a computed column, given as a Column or as Spark SQL, at a position from 0.
+
+    With ``blank_on_error``, a row on which the formula fails, as by a bad cast, an overflow or a
+    division by zero, gets null. Spark may compute a part that a formula has twice ahead of that
+    guard, so write such a part with ``try_cast``, ``try_divide`` and their like.
+    """
     existing = [named(other) for other in df.columns]
-    added = (F.expr(value) if isinstance(value, str) else value).alias(name)
-    return df.select(*existing[:index], added, *existing[index:])
+    added = F.expr(value) if isinstance(value, str) else value
+    if blank_on_error:
+        added = _null_on_error(df.sparkSession, added)
+    return df.select(*existing[:index], added.alias(name), *existing[index:])
 
 
 def selection(
@@ -66,3 +76,10 @@ def remove_rows(
 ) -> DataFrame:
     """Remove the rows that ``selection`` picks: by default those where ``column`` is blank."""
     return df.where(~selection(column, values, blank, invert))
+
+
+def _null_on_error(spark: SparkSession, value: Column) -> Column:
+    """Wrap any formula in the guard that Spark's own ``try_*`` functions are made with."""
+    sql = spark._jvm.org.apache.spark.sql
+    guarded = sql.catalyst.expressions.TryEval(spark._jsparkSession.expression(value._jc))
+    return Column(sql.classic.ExpressionUtils.column(guarded))

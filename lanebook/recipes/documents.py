@@ -96,11 +96,13 @@ def _steps(recipe_json: Column) -> Column:
     """The array of steps, or null unless the text is exactly one JSON array of objects.
 
     On its own ``from_json`` accepts a lone object and ignores trailing text. Inside an envelope
-    that has to be read to its end, it does neither.
+    that has to be read to its end, it accepts only trailing text that continues an object. Such
+    text cannot also leave an array with one element, which is the second test.
     """
     envelope = F.concat(F.lit('{"steps":'), recipe_json, F.lit(',"complete":true}'))
     shape = F.from_json(envelope, "steps array<struct<op: string>>, complete boolean", _STRICT_JSON)
-    sound = F.exists(
+    is_one_value = F.json_array_length(F.concat(F.lit("["), recipe_json, F.lit("]"))) == 1
+    sound = is_one_value & F.exists(
         F.array(shape), lambda it: it["complete"] & F.forall(it["steps"], lambda s: s.isNotNull())
     )
     return F.when(sound, F.from_json(recipe_json, f"array<struct<{_STEP_SCHEMA}>>", _STRICT_JSON))

@@ -120,6 +120,8 @@ def _parse_column_addition(step: dict[str, Any], expressions: Expressions) -> st
     name, index = step["newColumnName"], step["columnInsertIndex"]
     if not isinstance(index, int) or index < 0:
         raise RecipeError(f"{index!r} is not a column index")
+    if step.get("onError") not in (None, steps.BLANK_ON_ERROR):
+        raise RecipeError(f"onError {step['onError']!r} is not supported")
     if name in expressions:
         return steps.AddColumn(name, expressions[name], index)
     formula = _JOINED_CELLS.fullmatch(step["expression"])
@@ -127,7 +129,8 @@ def _parse_column_addition(step: dict[str, Any], expressions: Expressions) -> st
         raise RecipeError(f"column {name!r} needs a Spark expression for {step['expression']!r}")
     left, between, right = formula.groups()
     value = F.concat(named(left).cast("string"), F.lit(between), named(right).cast("string"))
-    return steps.AddColumn(name, value, index)
+    # Joining texts cannot fail, and without a guard Spark can push filters through it.
+    return steps.AddColumn(name, value, index, blank_on_error=False)
 
 
 def _parse_row_removal(facets: list[dict[str, Any]]) -> steps.RemoveRows:

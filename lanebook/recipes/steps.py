@@ -22,21 +22,25 @@ class MassEdit:
     column: str
     edits: cleaning.Edits
 
-    def apply(self, df: DataFrame) -> DataFrame:
-        return cleaning.mass_edit(df, self.column, self.edits)
+    def apply(self, df: DataFrame, row_key: Sequence[str] = ()) -> DataFrame:
+        return cleaning.mass_edit(df, self.column, self.edits, row_key)
 
 
 @dataclass(frozen=True)
 class AddColumn:
-    """Insert a column computed by a Column or a Spark SQL expression, at an index from 0."""
+    """Insert a column computed by a Column or a Spark SQL expression, at an index from 0.
+
+    A row on which the formula fails gets a blank cell, or else stops the job.
+    """
 
     op: ClassVar[str] = "core/column-addition"
     column: str
     value: Column | str
     index: int
+    blank_on_error: bool = True
 
     def apply(self, df: DataFrame) -> DataFrame:
-        return cleaning.add_column(df, self.column, self.value, self.index)
+        return cleaning.add_column(df, self.column, self.value, self.index, self.blank_on_error)
 
 
 @dataclass(frozen=True)
@@ -72,8 +76,9 @@ Recipe = Sequence[Step]
 
 KNOWN_OPS = (MassEdit.op, AddColumn.op, RemoveColumn.op, RemoveRows.op)
 
-# The only mode that steps may name, and the options that they must leave switched off.
+# The only mode and error handling that steps may name, and the options that they must leave off.
 SUPPORTED_MODE = "row-based"
+BLANK_ON_ERROR = "set-to-blank"
 UNSUPPORTED_EDIT_FLAGS = ("fromBlank", "fromError")
 UNSUPPORTED_FACET_FLAGS = ("selectError", "omitBlank", "omitError")
 
@@ -91,7 +96,7 @@ def apply_recipe(df: DataFrame, recipe: Recipe, carry: Sequence[str] = ()) -> Da
     df = df.select(*own_columns(df), *carry)
     for step_no, step in enumerate(recipe, start=1):
         require_applicable(df, step, step_no)
-        df = step.apply(df)
+        df = step.apply(df, carry) if isinstance(step, MassEdit) else step.apply(df)
     return df.select(*carry, *own_columns(df))
 
 

@@ -66,6 +66,9 @@ RECIPES = {
     "lone_step": saved(mass_edit("MARK", (["a"], "b")))[1:-1],
     "cut_off": saved_recipes.STANDARD[:-1],
     "trailing_text": saved_recipes.CATALOGUE + " etc.",
+    "trailing_field": saved_recipes.CATALOGUE + ',"x":1',
+    "trailing_end": saved_recipes.CATALOGUE + ',"complete":true}',
+    "trailing_array": saved_recipes.CATALOGUE + "],[",
     "stray_number": saved_recipes.CATALOGUE[:-1] + ", 1]",
     "stray_null": saved_recipes.CATALOGUE[:-1] + ", null]",
     "single_quotes": "[{'op': 'core/column-removal'}]",

@@ -142,3 +142,16 @@ def test_parts_that_are_not_one_recipe_are_refused(spark, parts, problem):
     rows = table(spark, "recipe_name string, recipe_json string", zip("pq", parts, strict=False))
     with pytest.raises(RecipeError, match=problem):
         load_recipe(rows)
+
+
+@pytest.mark.parametrize("formula", ["10 div cast(x as int)", "try_divide(10, try_cast(x as int))"])
+def test_an_error_in_an_added_column_gives_a_blank(spark, formula):
+    recipe = parse_recipe(saved(joined_column("y", "x", "", "x", 1)), {"y": formula})
+    cells = spark.range(3).select(F.lit(["5", "junk", "0"])[F.col("id").cast("int")].alias("x"))
+    assert rows_of(apply_recipe(cells, recipe)) == [("0", None), ("5", 2), ("junk", None)]
+
+
+@pytest.mark.parametrize("on_error", ["keep-original", "store-error"])
+def test_other_error_handling_is_refused(on_error):
+    with pytest.raises(RecipeError, match=on_error):
+        parse_recipe(saved(joined_column("y", "x", "", "x", 1) | {"onError": on_error}))
