@@ -8,14 +8,16 @@ from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 
-from lanebook.plans import load, model
+from lanebook.plans import model
+from lanebook.plans.clean import read_cleaned
+from lanebook.plans.corrections import CorrectedStore
 from lanebook.plans.merge import merge_records
 from lanebook.plans.report import DEFAULTS, ReportSettings
 from lanebook.plans.stages import STAGES, InspectionJob, StageFailed
 from lanebook.queries import all_queries
 from lanebook.recipes.documents import read_recipe_files
 from lanebook.recipes.loading import load_recipe
-from lanebook.runtime.scratch import staging_area
+from lanebook.runtime.scratch import materialise, staging_area, unique_name
 from lanebook.sources.database import Database
 from lanebook.sources.delimited import COMMA
 from lanebook.sources.lines import read_lines
@@ -65,12 +67,23 @@ def _run(args: argparse.Namespace) -> None:
     print(f"Finished run {job.run(args.stages, args.run_id)}.")
 
 
+def _correct(args: argparse.Namespace) -> None:
+    """Bring a raw table up to date with republished files, and log what each one changed."""
+    spark = _session()
+    with staging_area(spark):
+        n_new = CorrectedStore(spark, args.output).apply(read_lines(spark, args.landing), args.sep)
+    print(f"{n_new} new deliveries")
+
+
 def _merge(args: argparse.Namespace) -> None:
     """Add a cleaned export to the seven tables, keeping their rows and keys."""
     spark = _session()
     with staging_area(spark):
-        records = load.staged_records(read_lines(spark, args.export))
-        added = merge_records(records, model.open_model(spark, args.model))
+        export = read_cleaned(read_lines(spark, args.export), multiline=True)
+        quarantine = args.quarantine or f"{args.model}/quarantine/{unique_name('merge')}"
+        n_rejected = export.parsed.set_aside(quarantine)
+        added = merge_records(materialise(export.records()), model.open_model(spark, args.model))
+    print(f"{n_rejected} lines set aside in {quarantine}")
     for table, n_rows in added.items():
         print(f"{table}: {n_rows} rows added")
 
@@ -87,7 +100,12 @@ def _stream(args: argparse.Namespace) -> None:
     """Keep a table current from the Parquet files of records that arrive in a folder."""
     spark = _session()
     job = _STREAM_JOBS[args.job](spark, args)
-    job.start(record_stream(spark, args.inbox, args.max_files), args.every).awaitTermination()
+    records = record_stream(spark, args.inbox, args.max_files)
+    if args.every:
+        job.start(records, args.every).awaitTermination()
+    else:
+        for folder in job.catch_up(records):
+            print(f"The current table is in {folder}")
     job.result().show()
 
 
@@ -114,7 +132,7 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser("lanebook", description="Jobs for vehicle-inspection records.")
     commands = parser.add_subparsers(required=True, metavar="command")
     parsers = {}
-    for action in (_run, _merge, _publish, _stream, _query, _list):
+    for action in (_run, _correct, _merge, _publish, _stream, _query, _list):
         name = action.__name__.lstrip("_")
         parsers[name] = commands.add_parser(name, help=action.__doc__, description=action.__doc__)
         parsers[name].set_defaults(command=action)
@@ -135,9 +153,15 @@ def _parser() -> argparse.ArgumentParser:
         help="rate only groups with more records than this (default: %(default)s)",
     )
 
+    add = parsers["correct"].add_argument
+    add("--landing", required=True, help="delivered CSV file or folder")
+    add("--output", required=True, help="folder for the rows, the change log and the quarantine")
+    add("--sep", default=COMMA, help="separator of the delivered files (default: a comma)")
+
     add = parsers["merge"].add_argument
     add("--export", required=True, help="cleaned tab-separated file or folder")
     add("--model", required=True, help="folder of the seven tables")
+    add("--quarantine", help="folder for unreadable lines (default: a new one under the model)")
 
     add = parsers["publish"].add_argument
     add("--model", required=True, help="folder of the seven tables")

@@ -1,12 +1,14 @@
 """Cleaning: replay a recipe over inspection records, and export the result."""
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
 
 from lanebook.recipes.steps import Recipe, apply_recipe
 from lanebook.schema import CLEANED_RECORD, COLUMN_OF, HEADER_OF
-from lanebook.sources.delimited import missing_to_null, with_types
-from lanebook.sources.exports import read_export, read_export_in_order, write_export
+from lanebook.sources.csv_files import Parsed, read_typed
+from lanebook.sources.exports import read_export, write_export
+from lanebook.sources.lines import with_source_order
 
 # Columns that say where a record came from. Recipes do not see them.
 _ORIGIN = ("src_order", "file_name", "line_no")
@@ -34,15 +36,21 @@ def export_cleaned(raw_rows: DataFrame, recipe: Recipe, path: str) -> DataFrame:
     return read_export(raw_rows.sparkSession, path, cleaned.schema, HEADER_OF)
 
 
-def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
-    """What ``export_cleaned`` wrote, as typed records with ``src_order``.
+class CleanedExport(NamedTuple):
+    """Cleaned tab-separated files as a table of ``lines``, and those lines ``parsed``."""
+
+    lines: DataFrame
+    parsed: Parsed
+
+    def records(self) -> DataFrame:
+        """The typed records, with ``src_order`` by file and line."""
+        return with_source_order(self.parsed.rows.drop("make_model", "n_bad_cells"), self.lines)
+
+
+def read_cleaned(lines: DataFrame, multiline: bool = False) -> CleanedExport:
+    """The one reader of cleaned exports, for the load, the merge and the report alike.
 
-    Missing-value tokens, bad numbers and columns that the recipe removed are null.
+    Missing-value tokens, bad numbers and columns that a file lacks are null. With ``multiline`` a
+    quoted cell may hold line breaks, as those of ``export_cleaned`` can.
     """
-    cells = read_export_in_order(spark, path)
-    absent = F.lit(None).cast("string")
-    texts = (
-        (missing_to_null(F.col(header)) if header in cells.columns else absent).alias(name)
-        for name, header in HEADER_OF.items()
-    )
-    return with_types(cells.select("src_order", *texts), CLEANED_RECORD).drop("n_bad_cells")
+    return CleanedExport(lines, read_typed(lines, CLEANED_RECORD, HEADER_OF, multiline=multiline))

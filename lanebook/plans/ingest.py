@@ -4,6 +4,8 @@ Deliveries come as a table of lines (file_name, landed_at, line_no, line); ``rea
 from a folder. A file can be delivered several times, and only its earliest delivery counts.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,18 +14,17 @@ from lanebook.operators.joins import lookup_join
 from lanebook.operators.shares import count_by
 from lanebook.runtime.parallel import together
 from lanebook.runtime.scratch import materialise, staging_area
-from lanebook.schema import HEADER_OF, INT, LONG, RECORD, TEXT, TIMESTAMP, as_text, columns, joined
+from lanebook.schema import HEADER_OF, LONG, RECORD, TEXT, TIMESTAMP, as_text, columns, joined
 from lanebook.sources import delimited
 from lanebook.sources.batches import BatchTable
-from lanebook.sources.delimited import COMMA
+from lanebook.sources.delimited import COMMA, REJECTED_LINES
 from lanebook.sources.lines import read_lines
-from lanebook.sources.multiline import assemble_records
+from lanebook.sources.multiline import assemble_records, lines_outside
 
 DELIVERY = ["file_name", "landed_at"]
 RECORD_HEADERS = [HEADER_OF[name] for name in RECORD.names]
 
 RAW_ROWS = joined(columns(file_name=TEXT, line_no=LONG), as_text(RECORD))
-REJECTED_LINES = columns(file_name=TEXT, line_no=LONG, reason=TEXT, n_fields=INT, line=TEXT)
 LOADED_FILES = columns(file_name=TEXT, landed_at=TIMESTAMP)
 
 
@@ -89,10 +90,12 @@ def describe(deliveries: DataFrame, lines: DataFrame, sep: str = COMMA) -> DataF
     return materialise(layouts.withColumn("loadable", loadable))
 
 
-def raw_rows(lines: DataFrame, layouts: DataFrame, sep: str = COMMA) -> DataFrame:
+def raw_rows(
+    lines: DataFrame, layouts: DataFrame, sep: str = COMMA, keep: Sequence[str] = ()
+) -> DataFrame:
     """One all-text row per well-formed line, its cells stripped and null where empty."""
     body = delimited.body_lines(lines, layouts.where("loadable"))
-    return _as_records(body.where(delimited.is_well_formed(sep)), layouts, sep, "line_no")
+    return _as_records(body.where(delimited.is_well_formed(sep)), layouts, sep, "line_no", *keep)
 
 
 def multiline_rows(lines: DataFrame, layouts: DataFrame, sep: str = COMMA) -> DataFrame:
@@ -101,10 +104,13 @@ def multiline_rows(lines: DataFrame, layouts: DataFrame, sep: str = COMMA) -> Da
     return _as_records(assemble_records(body, DELIVERY, sep), layouts, sep, "line_no", "n_lines")
 
 
-def rejected_lines(lines: DataFrame, layouts: DataFrame, sep: str = COMMA) -> DataFrame:
+def rejected_lines(
+    lines: DataFrame, layouts: DataFrame, sep: str = COMMA, keep: Sequence[str] = ()
+) -> DataFrame:
     """The lines that ``raw_rows`` leaves out, each with its text and the first reason that fits."""
     loaded = F.col("loadable") & delimited.is_well_formed(sep)
-    return _with_reason(delimited.body_lines(lines, layouts).where(~loaded.eqNullSafe(True)), sep)
+    rejected = delimited.body_lines(lines, layouts).where(~loaded.eqNullSafe(True))
+    return _with_reason(rejected, sep, *keep)
 
 
 def audit_deliveries(lines: DataFrame, sep: str = COMMA) -> DataFrame:
@@ -149,10 +155,7 @@ def _split(
     if not multiline:
         return raw_rows(lines, layouts, sep), rejected_lines(lines, layouts, sep)
     rows = multiline_rows(lines, layouts, sep)
-    last_line = F.col("line_no") + F.col("n_lines") - 1
-    used = rows.select("file_name", F.explode(F.sequence("line_no", last_line)).alias("line_no"))
-    unused = delimited.body_lines(lines, layouts).join(used, ["file_name", "line_no"], "anti")
-    return rows, _with_reason(unused, sep)
+    return rows, _with_reason(lines_outside(rows, delimited.body_lines(lines, layouts)), sep)
 
 
 def _as_records(well_formed: DataFrame, layouts: DataFrame, sep: str, *keep: str) -> DataFrame:
@@ -160,19 +163,9 @@ def _as_records(well_formed: DataFrame, layouts: DataFrame, sep: str, *keep: str
     return parsed.select("file_name", *keep, *delimited.bound_cells(RECORD.names))
 
 
-def _with_reason(rejected: DataFrame, sep: str) -> DataFrame:
-    loadable, n_fields, n_columns = F.col("loadable"), F.col("n_fields"), F.col("n_columns")
-    reason = (
-        F.when(~loadable, "header")
-        .when(n_fields < n_columns, "too_few_fields")
-        .when(n_fields > n_columns, "too_many_fields")
-        .otherwise("quoting")
-    )
-    return (
-        rejected.withColumn("n_fields", F.when(loadable, delimited.field_count(F.col("text"), sep)))
-        .withColumn("reason", reason)
-        .select(*REJECTED_LINES.names)
-    )
+def _with_reason(rejected: DataFrame, sep: str, *keep: str) -> DataFrame:
+    explained = delimited.with_reason(rejected, sep, F.col("loadable"))
+    return explained.select(*REJECTED_LINES.names, *keep)
 
 
 def _lines_as_in_first(lines: DataFrame, repeats: DataFrame) -> DataFrame:

@@ -8,14 +8,12 @@ from pyspark.sql import functions as F
 
 from lanebook.operators.dimensions import with_generated_key
 from lanebook.operators.keys import check_keys
-from lanebook.plans.model import DECLARED_KEYS, Model
+from lanebook.plans.clean import read_cleaned
+from lanebook.plans.model import DECLARED_KEYS, StoredModel
 from lanebook.plans.normalise import Tables, build_tables
-from lanebook.runtime.parallel import for_each
 from lanebook.runtime.scratch import materialise, staging_area, unique_name
 from lanebook.runtime.stamps import is_stamped, stamp
-from lanebook.schema import CLEANED_RECORD, HEADER_OF, MODEL, NATURALLY_KEYED, PRIMARY_KEY
-from lanebook.sources.delimited import read_typed
-from lanebook.sources.lines import with_source_order
+from lanebook.schema import MODEL, NATURALLY_KEYED, PRIMARY_KEY
 
 log = logging.getLogger(__name__)
 
@@ -24,55 +22,47 @@ class BrokenKeys(RuntimeError):
     """The model's tables violate their primary or foreign keys."""
 
 
-def exported_rows(lines: DataFrame) -> DataFrame:
-    """The typed rows of cleaned tab-separated exports, given as a table of lines."""
-    return read_typed(lines, CLEANED_RECORD, HEADER_OF)
-
-
-def staged_records(lines: DataFrame) -> DataFrame:
-    """Cleaned exports parsed once into a staging table, with ``src_order`` by file and line."""
-    rows = exported_rows(lines).drop("make_model", "n_bad_cells")
-    return materialise(with_source_order(rows, lines))
-
-
-def load_export(lines: DataFrame, model: Model, run_id: str | None = None) -> dict[str, DataFrame]:
-    """Load cleaned exports, and drop their staging table afterwards."""
+def load_export(
+    lines: DataFrame, model: StoredModel, run_id: str | None = None, multiline: bool = False
+) -> dict[str, DataFrame]:
+    """Load cleaned exports, given as a table of lines, and drop their staging table afterwards."""
     with staging_area(lines.sparkSession):
-        return load_records(staged_records(lines), model, run_id)
+        return load_records(materialise(read_cleaned(lines, multiline).records()), model, run_id)
 
 
 def load_records(
     records: DataFrame,
-    model: Model,
+    model: StoredModel,
     run_id: str | None = None,
     only: Collection[str] = tuple(MODEL),
 ) -> dict[str, DataFrame]:
     """Build the tables from cleaned records, and return them as stored.
 
+    They are built beside the model's present tables, and take their place only when all seven are
+    complete and their keys are sound. A load that fails leaves the model as it was.
+
     A second call with the same ``run_id`` and records finishes an interrupted load and leaves the
     finished tables alone. Generated keys depend only on the records, so old and new tables fit.
-    ``only`` fills just some tables, which must include those that they are built from, and
-    leaves the others empty for a later call.
+    ``only`` builds just some tables, which must include those that they are built from.
     """
     spark = records.sparkSession
     run_id = run_id or unique_name("load")
-    unfinished = [name for name in model if not is_stamped(spark, model[name].path, run_id)]
-    # Children are emptied first and filled last, so a key never points at a row of another load.
-    for name in reversed(unfinished):
-        if model[name].has_rows():
-            model[name].clear()
-    for_each(spark, lambda name: model[name].create(), only)
+    draft = model.draft(run_id)
 
     def store(name: str, rows: DataFrame) -> DataFrame:
         keyed = rows if name in NATURALLY_KEYED else with_generated_key(rows, PRIMARY_KEY[name])
-        model[name].replace(keyed)
-        stamp(spark, model[name].path, run_id)
+        draft[name].replace(keyed)
+        stamp(spark, draft[name].path, run_id)
         log.info("Loaded table %s.", name)
-        return model[name].read()
+        return draft[name].read()
 
-    finished = {name: model[name].read() for name in model if name not in unfinished}
+    finished = {n: draft[n].read() for n in draft if is_stamped(spark, draft[n].path, run_id)}
     with staging_area(spark):
-        return build_tables(records, set(only) - set(finished), store, finished)
+        tables = build_tables(records, set(only) - set(finished), store, finished)
+    if set(tables) == set(MODEL):
+        require_sound_keys(tables)
+        model.adopt(run_id)
+    return tables
 
 
 def require_sound_keys(tables: Tables) -> None:

@@ -1,6 +1,7 @@
 """The stored relational model: opening, copying, checking and reading it back flat."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +10,7 @@ from pyspark.sql import functions as F
 from lanebook.operators.joins import lookup_join
 from lanebook.operators.keys import Key
 from lanebook.plans.normalise import Tables, posts
+from lanebook.runtime import files
 from lanebook.runtime.parallel import for_each
 from lanebook.schema import DEFECT_SEPARATOR, MODEL, PARENTS, PRIMARY_KEY, RECORD, TEXT
 from lanebook.sources.database import Database, DatabaseTable
@@ -16,6 +18,8 @@ from lanebook.sources.tables import CatalogTable, ParquetTable
 
 Model = Mapping[str, ParquetTable]
 
+_FACT_KEY = [PRIMARY_KEY["inspections"]]
+
 # The seven primary keys with the six foreign keys that use them.
 DECLARED_KEYS = tuple(
     Key(table, key, used_by=[child for child, parents in PARENTS.items() if table in parents])
@@ -26,14 +30,56 @@ DECLARED_KEYS = tuple(
 JOIN_CODES = (Key("stations", "station_code", "unique"), Key("defects", "defect_code", "unique"))
 
 
-def open_model(spark: SparkSession, folder: str, namespace: str | None = None) -> Model:
+@dataclass(frozen=True, eq=False)
+class StoredModel(Mapping[str, ParquetTable]):
+    """The seven tables under a folder, by name, as of the last complete load.
+
+    Each load writes to ``loads/<run id>`` and ends by adding one marker to ``current``, so readers
+    go from seven old tables to seven new ones in a single step, on any file system. Earlier loads
+    stay until a retention policy removes them. Without any marker, the tables lie directly under
+    the folder. Given a ``namespace``, they are also registered in the catalog.
+    """
+
+    spark: SparkSession
+    folder: str
+    namespace: str | None = None
+
+    def __getitem__(self, name: str) -> ParquetTable:
+        loads = self._adopted()
+        path = self.draft(loads[-1][1])[name].path if loads else f"{self.folder}/{name}"
+        if self.namespace is None:
+            return ParquetTable(self.spark, path, MODEL[name])
+        return CatalogTable(self.spark, path, MODEL[name], f"{self.namespace}.{name}")
+
+    def __iter__(self) -> Iterator[str]:
+        return iter(MODEL)
+
+    def __len__(self) -> int:
+        return len(MODEL)
+
+    def draft(self, run_id: str) -> Model:
+        """The tables of one load, whether or not it is complete."""
+        folder = f"{self.folder}/loads/{run_id}"
+        return {name: ParquetTable(self.spark, f"{folder}/{name}", MODEL[name]) for name in MODEL}
+
+    def adopt(self, run_id: str) -> None:
+        """Make a complete load the current one. Adopting an earlier load rolls the model back."""
+        number, current = max(self._adopted(), default=(0, None))
+        if current != run_id:
+            files.touch(self.spark, f"{self.folder}/current/{number + 1}-{run_id}")
+        if self.namespace is not None:
+            for table in self.values():
+                table.relocate()
+
+    def _adopted(self) -> list[tuple[int, str]]:
+        markers = files.matching(self.spark, self.folder, "current/[0-9]*-*")
+        names = (marker.rsplit("/", 1)[1].split("-", 1) for marker in markers)
+        return sorted((int(number), run_id) for number, run_id in names)
+
+
+def open_model(spark: SparkSession, folder: str, namespace: str | None = None) -> StoredModel:
     """The seven tables under ``folder``, also registered in the catalog if given a namespace."""
-    if namespace is None:
-        return {name: ParquetTable(spark, f"{folder}/{name}", MODEL[name]) for name in MODEL}
-    return {
-        name: CatalogTable(spark, f"{folder}/{name}", MODEL[name], f"{namespace}.{name}")
-        for name in MODEL
-    }
+    return StoredModel(spark, folder, namespace)
 
 
 def read_model(model: Model) -> dict[str, DataFrame]:
@@ -76,7 +122,9 @@ def table_figures(tables: Tables) -> DataFrame:
 
 def placed_inspections(tables: Tables) -> DataFrame:
     """Every inspection with its station and inspector, which are null behind a broken key."""
-    return lookup_join(tables["inspections"], posts(tables), ["station_employee_id"], "left")
+    return lookup_join(
+        tables["inspections"], posts(tables), ["station_employee_id"], "left", salt_by=_FACT_KEY
+    )
 
 
 def joined_inspections(tables: Tables) -> DataFrame:
@@ -84,7 +132,9 @@ def joined_inspections(tables: Tables) -> DataFrame:
     links = tables["inspection_defects"].dropna(subset="inspection_id")
     codes = lookup_join(links, tables["defects"].dropna(), ["defect_id"])
     lists = codes.groupBy("inspection_id").agg(F.collect_set("defect_code").alias("defect_codes"))
-    described = lookup_join(placed_inspections(tables), tables["vehicles"], ["vehicle_id"], "left")
+    described = lookup_join(
+        placed_inspections(tables), tables["vehicles"], ["vehicle_id"], "left", salt_by=_FACT_KEY
+    )
     listed = described.join(lists, "inspection_id", "left")
     return listed.withColumn("defect_codes", F.sort_array(F.coalesce("defect_codes", F.array())))
 

@@ -9,6 +9,7 @@ names therefore has its inspections under both.
 """
 
 from collections.abc import Callable, Collection, Mapping
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,15 +17,24 @@ from pyspark.sql import functions as F
 from lanebook.operators import dimensions
 from lanebook.operators.joins import lookup_join
 from lanebook.operators.rows import split_explode
-from lanebook.runtime.parallel import for_each
+from lanebook.runtime.parallel import in_background
 from lanebook.runtime.scratch import materialise
-from lanebook.schema import DEFECT_SEPARATOR, INSPECTION, VEHICLE_ATTRIBUTES, VERDICT, VISIT
+from lanebook.schema import (
+    DEFECT_SEPARATOR,
+    INSPECTION,
+    PARENTS,
+    VEHICLE_ATTRIBUTES,
+    VERDICT,
+    VISIT,
+)
 
 Tables = Mapping[str, DataFrame]
 
 # A post is one inspector at one station.
 POST = ["station_code", "employee_id"]
 
+_POST_KEYS = "posts"
+
 
 def vehicle_rows(records: DataFrame, _: Tables | None = None) -> DataFrame:
     first = dimensions.first_wins(records, "vehicle_id", VEHICLE_ATTRIBUTES, "src_order")
@@ -96,7 +106,8 @@ def posts(tables: Tables) -> DataFrame:
 
 
 def _with_post_key(records: DataFrame, built: Tables) -> DataFrame:
-    return lookup_join(records, posts(built).drop("station_name"), POST).drop(*POST)
+    keys = built[_POST_KEYS] if _POST_KEYS in built else posts(built)
+    return lookup_join(records, keys.drop("station_name"), POST, salt_by=["src_order"]).drop(*POST)
 
 
 BUILDERS: dict[str, Callable[[DataFrame, Tables], DataFrame]] = {
@@ -109,17 +120,23 @@ BUILDERS: dict[str, Callable[[DataFrame, Tables], DataFrame]] = {
     "inspection_defects": inspection_defect_rows,
 }
 
-# Tables in one wave do not depend on each other and can be built at the same time.
-_WAVES = (
-    ("stations", "employees"),
-    ("vehicles", "station_employees"),
-    ("inspections", "defects"),
-    ("inspection_defects",),
-)
+# What each table is built from, directly or not. Every table comes after all that it needs.
+_NEEDS = {
+    "stations": (),
+    "employees": (),
+    "vehicles": (),
+    "defects": (),
+    "station_employees": ("stations", "employees"),
+    "inspections": ("stations", "station_employees"),
+    "inspection_defects": ("stations", "station_employees", "inspections", "defects"),
+}
 
 # These need only the first record of each inspector under each station name and code.
 _STAFF_TABLES = {"stations", "employees", "station_employees"}
 
+# These reach their station and inspector through ``posts``, which is stored once for both.
+_FACT_TABLES = {"inspections", "inspection_defects"}
+
 
 def build_tables(
     records: DataFrame,
@@ -129,18 +146,30 @@ def build_tables(
 ) -> dict[str, DataFrame]:
     """Build the named tables, parents first, on top of the ``finished`` ones, and return them all.
 
-    ``store(name, rows)`` takes a builder's rows and returns them with their keys.
+    ``store(name, rows)`` takes a builder's rows and returns them with their keys. Each table starts
+    as soon as those that it is built from are ready, and is stored after all that it refers to.
     """
-    built = dict(finished or {})
-    staff = records
-    if len(_STAFF_TABLES.intersection(names)) > 1:
+    staff_tables = _STAFF_TABLES.intersection(names)
+    ready = {name: partial(dict.get, finished, name) for name in finished or {}}
+
+    def first_staff_records() -> DataFrame:
         firsts = dimensions.distinct_values(records, ["station_name", *POST], "src_order")
-        staff = materialise(firsts.withColumnRenamed("first_seen", "src_order"))
+        return materialise(firsts.withColumnRenamed("first_seen", "src_order"))
 
-    def build(name: str) -> DataFrame:
-        return store(name, BUILDERS[name](staff if name in _STAFF_TABLES else records, built))
+    def tables(needed: Collection[str]) -> Tables:
+        return {name: ready[name]() for name in needed if name in ready}
 
-    for wave in _WAVES:
-        wanted = [name for name in wave if name in names]
-        built.update(zip(wanted, for_each(records.sparkSession, build, wanted), strict=True))
-    return built
+    def build(name: str) -> DataFrame:
+        source = staff() if name in staff_tables else records
+        lookups = [_POST_KEYS] if name in _FACT_TABLES else []
+        rows = BUILDERS[name](source, tables([*_NEEDS[name], *lookups]))
+        tables(PARENTS.get(name, ()))
+        return store(name, rows)
+
+    with in_background(records.sparkSession) as start:
+        staff = start(first_staff_records) if len(staff_tables) > 1 else lambda: records
+        for name in (name for name in _NEEDS if name in names):
+            if name in _FACT_TABLES and _POST_KEYS not in ready:
+                ready[_POST_KEYS] = start(lambda: materialise(posts(tables(_NEEDS["inspections"]))))
+            ready[name] = start(partial(build, name))
+    return tables(_NEEDS)

@@ -1,12 +1,13 @@
 """The report on the inspection market and on the strictness of its stations.
 
-It counts cleaned flat records, never the loaded inspections. Apart from the column profile, all
-its tables are functions of tallies: either ``tallied`` records, or their sums per station, name
-and category, which is how ``publish_report`` gets by with one aggregation of the records.
+It counts cleaned flat records, never the loaded inspections. Apart from the first rows and the
+column profile, all its tables are functions of tallies: either ``tallied`` records, or their sums
+per station, name and category, which is how ``publish_report`` gets by with one aggregation.
 """
 
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -24,6 +25,7 @@ from lanebook.schema import RECORD
 from lanebook.sources.tables import replace_table
 
 REPORT_TABLES = (
+    "preview",
     "profile",
     "station_volume",
     "category_share",
@@ -35,6 +37,7 @@ REPORT_TABLES = (
     "rate_histogram",
     "extremes",
     "category_rates",
+    "annotations",
 )
 
 
@@ -52,6 +55,10 @@ class ReportSettings:
     histogram_bins: int = 30
     # How many of the strictest, and of the most lenient, stations are named.
     n_extremes: int = 5
+    n_preview_rows: int = 6
+    # The captions of the mean and the median rate.
+    mean_caption: str = "Keskmine: "
+    median_caption: str = "Mediaan: "
 
 
 DEFAULTS = ReportSettings()
@@ -115,6 +122,17 @@ def rate_summary(rates: DataFrame) -> DataFrame:
     return summary.toDF("n_stations", "mean_rate", "median_rate")
 
 
+def with_rate_labels(summary: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """Add ``mean_label`` and ``median_label`` to a ``rate_summary``; null without a rate."""
+    captions = {"mean": settings.mean_caption, "median": settings.median_caption}
+    return summary.withColumns(
+        {
+            f"{name}_label": F.concat(F.lit(text), percent_label(F.col(f"{name}_rate"), F.lit(1)))
+            for name, text in captions.items()
+        }
+    )
+
+
 def rate_histogram(rates: DataFrame, settings: ReportSettings = DEFAULTS) -> DataFrame:
     """The distribution of stored ``station_rates``."""
     return distribution.histogram(rates, "fail_rate", settings.histogram_bins)
@@ -147,12 +165,37 @@ def category_rates(tallies: DataFrame, settings: ReportSettings = DEFAULTS) -> D
     return ranked.select("category", "fail_rate", "n", label, F.col("sort_no").cast("int"))
 
 
+def annotations(report: Mapping[str, DataFrame], settings: ReportSettings = DEFAULTS) -> DataFrame:
+    """The lines and labels on the charts of a published report, one row per chart and mark.
+
+    A mark with only ``x`` or ``y`` is a line across the chart, and one with both is a point.
+    """
+
+    def marks(rows: DataFrame, chart: str, mark: Column | str, **cells: Column | str) -> DataFrame:
+        given = (rows[cell] if isinstance(cell, str) else cell for cell in cells.values())
+        return rows.select(F.lit(chart), F.lit(mark), *given).toDF("chart", "mark", *cells)
+
+    summary, once = report["rate_summary"].dropna(subset="mean_rate"), report["gini"]
+    stations = report["extremes"].select("label", "n", "fail_rate").distinct()
+    cutoff = report["pareto_cutoff"]
+    parts = (
+        marks(cutoff, "pareto", "cutoff", x="point_share", y="cum_share", label="label"),
+        marks(once, "pareto", "stations", x=F.lit(settings.busiest_share)),
+        marks(once, "pareto", "inspections", y=F.lit(1 - settings.busiest_share)),
+        marks(summary, "histogram", "mean", x="mean_rate", label="mean_label"),
+        marks(summary, "histogram", "median", x="median_rate", label="median_label"),
+        marks(summary, "scatter", "mean", y="mean_rate"),
+        marks(stations, "scatter", F.col("label"), x="n", y="fail_rate", label="label"),
+    )
+    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+
+
 def publish_report(
     records: DataFrame, labels: DataFrame, folder: str, settings: ReportSettings = DEFAULTS
 ) -> dict[str, DataFrame]:
     """Replace all ``REPORT_TABLES`` under ``folder``, and return them as stored.
 
-    ``records`` are cleaned typed records, from a table or from an export (``exported_rows``).
+    ``records`` are cleaned typed records with ``src_order``, from a table or from an export.
     """
     spark = records.sparkSession
     stored: dict[str, DataFrame] = {}
@@ -175,17 +218,20 @@ def publish_report(
         publish(
             pareto_cutoff=lambda: concentration.pareto_cutoff(curve, settings.busiest_share),
             gini=lambda: concentration.gini(curve),
-            rate_summary=lambda: rate_summary(rates),
+            rate_summary=lambda: with_rate_labels(rate_summary(rates), settings),
             rate_histogram=lambda: rate_histogram(rates, settings),
             extremes=lambda: extremes(rates, tallies, settings),
         )
+        publish(annotations=lambda: annotations(stored, settings))
 
-    with staging_area(spark):
-        together(
-            spark,
-            publish_from_tallies,
-            lambda: publish(profile=lambda: profile(records.select(*RECORD.names))),
+    def publish_from_records() -> None:
+        publish(
+            preview=lambda: first_rows(records, settings.n_preview_rows, "row_no", ["src_order"]),
+            profile=lambda: profile(records.select(*RECORD.names)),
         )
+
+    with staging_area(spark):
+        together(spark, publish_from_tallies, publish_from_records)
     return stored
 
 

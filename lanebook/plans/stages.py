@@ -12,16 +12,20 @@ from lanebook.operators.rows import literal_rows
 from lanebook.plans.clean import export_cleaned, read_cleaned
 from lanebook.plans.ingest import RawStore
 from lanebook.plans.load import load_records
-from lanebook.plans.model import Model, open_model, read_model
+from lanebook.plans.model import StoredModel, open_model, read_model
 from lanebook.plans.report import DEFAULTS, REPORT_TABLES, ReportSettings, publish_report
 from lanebook.recipes.documents import read_recipe_files
 from lanebook.recipes.loading import load_recipe
 from lanebook.recipes.steps import Recipe
 from lanebook.runtime import files
-from lanebook.runtime.scratch import materialise, staging_area, unique_name
+from lanebook.runtime.parallel import together
+from lanebook.runtime.scratch import staging_area, unique_name
 from lanebook.runtime.stamps import is_finished, is_stamped, stamp
+from lanebook.schema import ORDERED_RECORD
 from lanebook.sources.dataset import SCHEMAS
 from lanebook.sources.delimited import COMMA, QUOTING
+from lanebook.sources.lines import read_lines
+from lanebook.sources.tables import ParquetTable
 
 log = logging.getLogger(__name__)
 
@@ -64,7 +68,7 @@ class InspectionJob:
         return f"{self.output}/cleaned"
 
     @property
-    def model(self) -> Model:
+    def model(self) -> StoredModel:
         return open_model(self.spark, f"{self.output}/model")
 
     @property
@@ -80,8 +84,7 @@ class InspectionJob:
             raise ValueError(f"Unknown stages: {', '.join(sorted(unknown))}.")
         run_id = run_id or unique_name("run")
         for stage in (stage for stage in STAGES if stage in stages):
-            folders = self._output_folders(stage)
-            if all(is_stamped(self.spark, folder, run_id) for folder in folders):
+            if all(is_stamped(self.spark, path, run_id) for path in self._output_folders(stage)):
                 log.info("Stage %s of run %s is already finished.", stage, run_id)
                 continue
             log.info("Starting stage %s of run %s.", stage, run_id)
@@ -90,15 +93,28 @@ class InspectionJob:
                     self._run_stage(stage, run_id)
             except Exception as error:
                 raise StageFailed(stage, run_id, error) from error
-            for folder in folders:
+            for folder in self._output_folders(stage):
                 stamp(self.spark, folder, run_id)
         return run_id
 
-    def exported(self) -> DataFrame:
-        """The typed rows of the cleaned export."""
+    def exported(self, run_id: str | None = None) -> DataFrame:
+        """The typed records of the cleaned export, which each run parses once.
+
+        They are stored in ``parsed/records``, and unreadable lines in ``parsed/quarantine``.
+        """
         if not is_finished(self.spark, self.export_path):
             raise FileNotFoundError(f"There is no complete export at {self.export_path}.")
-        return read_cleaned(self.spark, self.export_path)
+        records, run_id = self._parsed_records, run_id or unique_name("run")
+        if not is_stamped(self.spark, records.path, run_id):
+            with staging_area(self.spark):
+                export = read_cleaned(read_lines(self.spark, self.export_path), multiline=True)
+                together(
+                    self.spark,
+                    lambda: records.replace(export.records()),
+                    lambda: export.parsed.set_aside(f"{self.output}/parsed/quarantine"),
+                )
+            stamp(self.spark, records.path, run_id)
+        return records.read()
 
     def report_table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(files.literal(f"{self.report_path}/{name}"))
@@ -107,7 +123,7 @@ class InspectionJob:
         """The number of rows in each stored output."""
         outputs = {
             "raw": self.raw.rows(),
-            "cleaned": self.exported(),
+            "cleaned": self._parsed_records.read(),
             **read_model(self.model),
             **{name: self.report_table(name) for name in report_tables},
         }
@@ -117,6 +133,10 @@ class InspectionJob:
         )
         return reduce(DataFrame.unionByName, counts)
 
+    @property
+    def _parsed_records(self) -> ParquetTable:
+        return ParquetTable(self.spark, f"{self.output}/parsed/records", ORDERED_RECORD)
+
     def _run_stage(self, stage: str, run_id: str) -> None:
         match stage:
             case "ingest" if isinstance(self._given("landing"), str):
@@ -128,9 +148,9 @@ class InspectionJob:
                     raise ValueError("the ingest stage has never run")
                 export_cleaned(self.raw.rows(), self._load_recipe(), self.export_path)
             case "load":
-                load_records(materialise(self.exported()), self.model, run_id)
+                load_records(self.exported(run_id), self.model, run_id)
             case "report":
-                records = materialise(self.exported())
+                records = self.exported(run_id)
                 publish_report(records, self._label_table(), self.report_path, self.settings)
 
     def _output_folders(self, stage: str) -> list[str]:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from lanebook.plans import ingest
-from lanebook.plans.clean import export_cleaned
-from lanebook.plans.load import exported_rows
+from lanebook.plans.ages import with_ages
+from lanebook.plans.clean import export_cleaned, read_cleaned
+from lanebook.plans.corrections import CorrectedStore
 from lanebook.plans.stages import InspectionJob
 from lanebook.queries import inputs
 from lanebook.runtime.scratch import materialise, scratch_path, staging_area
@@ -37,6 +38,29 @@ def ingest_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return raw.rows()
 
 
+def apply_corrected_deliveries(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Let every delivery replace its file's rows, and list the records it added or withdrew.
+
+    The result is the change log after two runs, of which the second finds nothing to do. A delivery
+    that only reorders, requotes or pads its file logs nothing.
+    """
+    lines = read_table(spark, data_dir, "landing_lines")
+    store = CorrectedStore(spark, scratch_path(spark, "corrected"))
+    store.apply(lines)
+    store.apply(lines)
+    return store.changes()
+
+
+def add_columns_blank_on_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compute registration year, age and defects per year from raw text, by a recipe.
+
+    Junk in a cell, an overflow or an age of 0 blanks the computed cell, and costs no row.
+    """
+    rows = ingest.raw_rows(*_first_deliveries(spark, data_dir))
+    sources = rows.select("file_name", "line_no", "first_reg_year", "inspected_on", "defects")
+    return with_ages(sources)
+
+
 def quarantine_bad_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store every delivered line that cannot be loaded, and list it with the reason.
 
@@ -74,7 +98,7 @@ def read_typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     Empty cells and NA are null. An id or a year that is not a plain integer is null too, and is
     counted, so that one bad cell costs neither the row nor the run.
     """
-    rows = exported_rows(read_table(spark, data_dir, "cleaned_lines"))
+    rows = read_cleaned(read_table(spark, data_dir, "cleaned_lines")).parsed.rows
     return rows.withColumnRenamed("n_bad_cells", "n_bad_numbers")
 
 

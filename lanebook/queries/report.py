@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanebook.operators.profile import profile
 from lanebook.plans import report
-from lanebook.plans.load import exported_rows
+from lanebook.plans.clean import read_cleaned
 from lanebook.plans.records import tallied
 from lanebook.queries import inputs
 from lanebook.runtime.scratch import materialise, scratch_path
@@ -18,13 +18,22 @@ def publish_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
     The single row gives the size and concentration of the market, typical strictness, the stations
     at both ends and the category that fails most. It is read from the written tables.
     """
-    return _publish(spark, data_dir, inputs.usable_records(spark, data_dir))
+    return report.headline(_publish(spark, data_dir, inputs.usable_records(spark, data_dir)))
+
+
+def annotate_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the report, and return the lines and labels to draw on its charts.
+
+    They are the mean and median rate, the strictest and most lenient stations, and the 80/20 guides
+    of the Pareto curve with the point where it really stands.
+    """
+    return _publish(spark, data_dir, inputs.usable_records(spark, data_dir))["annotations"]
 
 
 def publish_export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the same report from the cleaned tab-separated exports."""
-    rows = exported_rows(read_table(spark, data_dir, "cleaned_lines"))
-    return _publish(spark, data_dir, materialise(rows))
+    records = read_cleaned(read_table(spark, data_dir, "cleaned_lines")).records()
+    return report.headline(_publish(spark, data_dir, materialise(records)))
 
 
 def profile_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +114,6 @@ def _tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     return tallied(inputs.usable_records(spark, data_dir))
 
 
-def _publish(spark: SparkSession, data_dir: str, records: DataFrame) -> DataFrame:
+def _publish(spark: SparkSession, data_dir: str, records: DataFrame) -> dict[str, DataFrame]:
     labels = read_table(spark, data_dir, "category_labels")
-    return report.headline(report.publish_report(records, labels, scratch_path(spark, "report")))
+    return report.publish_report(records, labels, scratch_path(spark, "report"))

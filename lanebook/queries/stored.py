@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from lanebook.operators.keys import check_keys
 from lanebook.operators.rows import literal_rows
-from lanebook.plans import market, model, repair
+from lanebook.plans import market, model, repair, returns
 from lanebook.plans.merge import merge_records
 from lanebook.queries import inputs
 from lanebook.runtime.scratch import scratch_path
@@ -127,6 +127,23 @@ def station_change_since_last_load(spark: SparkSession, data_dir: str) -> DataFr
     return market.station_change(old, read_records(spark, data_dir))
 
 
+def station_customer_flows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who wins whose customers: vehicles by their last stored station and their first new one.
+
+    Null on the one side stands for new vehicles, and on the other for those that did not return.
+    """
+    return returns.customer_flows(read_stored_model(spark, data_dir), read_records(spark, data_dir))
+
+
+def recurring_defects(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which defects come back, against how often they appear on vehicles that never had them.
+
+    Only vehicles inspected again after their last stored inspection count.
+    """
+    stored = read_stored_model(spark, data_dir)
+    return returns.recurring_defects(stored, read_records(spark, data_dir))
+
+
 def _extended(spark: SparkSession, data_dir: str, table: str, records: DataFrame) -> DataFrame:
     """A copy of one stored table after merging the records into it twice, with ``is_new``."""
     stored = read_table(spark, data_dir, f"stored_{table}")

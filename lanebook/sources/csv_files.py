@@ -1,6 +1,8 @@
-"""One call from any headered CSV or TSV files to a table."""
+"""From any headered CSV or TSV files to a table, accounting for every line."""
 
-from collections.abc import Collection
+import logging
+from collections.abc import Collection, Mapping
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +13,24 @@ from lanebook.runtime.scratch import materialise
 from lanebook.sources import delimited
 from lanebook.sources.inference import infer_schema
 from lanebook.sources.lines import read_lines
-from lanebook.sources.multiline import assemble_records
+from lanebook.sources.multiline import assemble_records, has_open_quotes, lines_outside
+from lanebook.sources.tables import replace_table
+
+log = logging.getLogger(__name__)
+
+
+class Parsed(NamedTuple):
+    """The ``rows`` of some files, and the ``rejected`` lines that are behind none of them."""
+
+    rows: DataFrame
+    rejected: DataFrame
+
+    def set_aside(self, quarantine: str | None = None) -> int:
+        """Count the rejected lines and warn of them; given a path, also store them there."""
+        rejected = replace_table(self.rejected, quarantine) if quarantine else self.rejected
+        if n_lines := rejected.count():
+            log.warning("%d lines could not be read. Quarantine: %s.", n_lines, quarantine)
+        return n_lines
 
 
 def read_csv(
@@ -20,23 +39,22 @@ def read_csv(
     sep: str = delimited.COMMA,
     trim: bool = True,
     multiline: bool = False,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """The well-formed records of the files at ``path`` as text, behind ``file_name``, ``line_no``.
 
     There is a column for every name in any header, and empty cells are null. With ``multiline`` a
-    quoted cell may hold line breaks.
+    quoted cell may hold line breaks. Other lines are reported, and stored at ``quarantine``.
     """
     lines = read_lines(spark, path)
-    headers = materialise(delimited.read_headers(lines, sep))
+    headers = materialise(_all_headers(lines, sep))
     places = headers.select(F.posexplode("header")).groupBy("col").agg(F.min("pos").alias("pos"))
-    names = [row["col"] for row in places.orderBy("pos", "col").collect()]
+    names = [row["col"] for row in delimited.collect_columns(places.orderBy("pos", "col"))]
     layouts = delimited.with_layout(headers, names)
-    body = delimited.body_lines(lines, layouts)
-    if multiline:
-        records = assemble_records(body, ["file_name"], sep)
-    else:
-        records = body.where(delimited.is_well_formed(sep))
-    parsed = delimited.with_cells(records, layouts, sep, *((strip, blank_to_null) if trim else ()))
+    records = _records(lines, layouts, sep, multiline)
+    records.set_aside(quarantine)
+    tidy = (strip, blank_to_null) if trim else ()
+    parsed = delimited.with_cells(records.rows, layouts, sep, *tidy)
     return parsed.select("file_name", "line_no", *delimited.bound_cells(names))
 
 
@@ -45,8 +63,53 @@ def read_typed_tsv(
     path: str,
     schema: StructType | None = None,
     missing: Collection[str] = delimited.MISSING_TOKENS,
+    quarantine: str | None = None,
 ) -> DataFrame:
     """Tab-separated files as ``read_typed`` gives them; without a schema the types are inferred."""
     lines = read_lines(spark, path)
-    schema = schema or infer_schema(lines, missing=missing)
-    return delimited.read_typed(lines, schema, missing=missing)
+    parsed = read_typed(lines, schema or infer_schema(lines, missing=missing), missing=missing)
+    parsed.set_aside(quarantine)
+    return parsed.rows
+
+
+def read_typed(
+    lines: DataFrame,
+    schema: StructType,
+    header_of: Mapping[str, str] | None = None,
+    sep: str = delimited.TAB,
+    missing: Collection[str] = delimited.MISSING_TOKENS,
+    multiline: bool = False,
+) -> Parsed:
+    """The well-formed records as typed rows, bound by header name, and the other lines.
+
+    Cells are not stripped. Empty cells and ``missing`` tokens are null. A cell that does not fit
+    its column's type becomes null too, and counts in the row's ``n_bad_cells``.
+    """
+    wanted = [(header_of or {}).get(name, name) for name in schema.names]
+    layouts = materialise(delimited.with_layout(_all_headers(lines, sep), wanted))
+    records, rejected = _records(lines, layouts, sep, multiline)
+    parsed = delimited.with_cells(
+        records, layouts, sep, lambda cell: delimited.missing_to_null(cell, missing)
+    )
+    cells = parsed.select("file_name", "line_no", *delimited.bound_cells(schema.names))
+    return Parsed(delimited.with_types(cells, schema), rejected)
+
+
+def _all_headers(lines: DataFrame, sep: str) -> DataFrame:
+    return delimited.with_headers(lines.drop("line_no", "line").distinct(), lines, sep)
+
+
+def _records(lines: DataFrame, layouts: DataFrame, sep: str, multiline: bool) -> Parsed:
+    """Sort the lines below the headers into well-formed records and the rest.
+
+    With ``multiline``, the lines that a stray quote swallows get a second chance one by one.
+    """
+    body = delimited.body_lines(lines, layouts)
+    well_formed = delimited.is_well_formed(sep).eqNullSafe(True)
+    records = body.where(well_formed)
+    if multiline and has_open_quotes(lines):
+        assembled = assemble_records(body, ["file_name"], sep)
+        body = materialise(lines_outside(assembled, body))
+        records = assembled.unionByName(body.where(well_formed), allowMissingColumns=True)
+    rejected = delimited.with_reason(body.where(~well_formed), sep, F.col("n_columns").isNotNull())
+    return Parsed(records, rejected.select(*delimited.REJECTED_LINES.names))

@@ -8,10 +8,10 @@ The format: line 1 is the header. A field is bare, or wholly wrapped in double q
 quotes doubled. A byte-order mark and a line's trailing carriage return are not content.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
@@ -19,8 +19,7 @@ from lanebook.functions.casts import to_type
 from lanebook.functions.text import blank_to_null, named, regex_literal
 from lanebook.operators.joins import lookup_join
 from lanebook.runtime.parallel import on_all_cores
-from lanebook.runtime.scratch import materialise
-from lanebook.schema import TEXT, columns
+from lanebook.schema import INT, LONG, TEXT, columns
 
 COMMA, TAB = ",", "\t"
 
@@ -30,9 +29,14 @@ QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
 # What an export writes for a missing value, besides an empty cell.
 MISSING_TOKENS = ("NA",)
 
+REJECTED_LINES = columns(file_name=TEXT, line_no=LONG, reason=TEXT, n_fields=INT, line=TEXT)
+
 # One freak header must not make every line of every other file this wide.
 _MAX_SHARED_WIDTH = 64
 
+# More header names than this mean that files lack their header, and data is being taken for one.
+MAX_COLUMNS = 10_000
+
 
 def without_line_end(line: Column) -> Column:
     """A line without its trailing carriage return."""
@@ -70,6 +74,14 @@ def read_headers(lines: DataFrame, sep: str) -> DataFrame:
     return first_lines.withColumn("header", _split_fields(text, sep)).drop("line_no", "line")
 
 
+def collect_columns(per_name: DataFrame) -> list[Row]:
+    """Collect a table with one row per header name, refusing more than a table could have."""
+    rows = per_name.take(MAX_COLUMNS + 1)
+    if len(rows) > MAX_COLUMNS:
+        raise ValueError(f"The headers have over {MAX_COLUMNS} names. Do all files have a header?")
+    return rows
+
+
 def with_layout(headers: DataFrame, wanted: Collection[str]) -> DataFrame:
     """Replace ``header`` by its length ``n_columns`` and the ``positions`` of the wanted names.
 
@@ -83,7 +95,8 @@ def with_layout(headers: DataFrame, wanted: Collection[str]) -> DataFrame:
 def body_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     """The lines below the header in the given files, with their ``text`` and file's columns."""
     file_key = [name for name in files.columns if name in lines.columns]
-    body = lookup_join(on_all_cores(lines).where(F.col("line_no") > 1), files, file_key)
+    below = on_all_cores(lines).where(F.col("line_no") > 1)
+    body = lookup_join(below, files, file_key, salt_by=["line_no"])
     return body.withColumn("text", without_line_end(F.col("line")))
 
 
@@ -92,6 +105,19 @@ def is_well_formed(sep: str) -> Column:
     return field_count(F.col("text"), sep) == F.col("n_columns")
 
 
+def with_reason(rejected: DataFrame, sep: str, header_usable: Column) -> DataFrame:
+    """Add to lines that cannot be read their ``n_fields`` and the first ``reason`` that fits."""
+    n_fields, n_columns = F.col("n_fields"), F.col("n_columns")
+    reason = (
+        F.when(~header_usable, "header")
+        .when(n_fields < n_columns, "too_few_fields")
+        .when(n_fields > n_columns, "too_many_fields")
+        .otherwise("quoting")
+    )
+    found = F.when(header_usable, field_count(F.col("text"), sep))
+    return rejected.withColumn("n_fields", found).withColumn("reason", reason)
+
+
 def with_cells(
     records: DataFrame, files: DataFrame, sep: str, *tidy: Callable[[Column], Column]
 ) -> DataFrame:
@@ -125,25 +151,6 @@ def bound_cells(names: Collection[str]) -> list[Column]:
     return [F.expr(f"get(cells, get(positions, {i}))").alias(name) for i, name in enumerate(names)]
 
 
-def read_typed(
-    lines: DataFrame,
-    schema: StructType,
-    header_of: Mapping[str, str] | None = None,
-    sep: str = TAB,
-    missing: Collection[str] = MISSING_TOKENS,
-) -> DataFrame:
-    """The well-formed lines as typed rows, bound by header name; other lines are skipped.
-
-    Cells are not stripped. Empty cells and ``missing`` tokens are null. A cell that does not fit
-    its column's type becomes null too, and counts in the row's ``n_bad_cells``.
-    """
-    wanted = [(header_of or {}).get(name, name) for name in schema.names]
-    files = materialise(with_layout(read_headers(lines, sep), wanted))
-    body = body_lines(lines, files).where(is_well_formed(sep))
-    parsed = with_cells(body, files, sep, lambda cell: missing_to_null(cell, missing))
-    return with_types(parsed.select("file_name", "line_no", *bound_cells(schema.names)), schema)
-
-
 def missing_to_null(cell: Column, missing: Collection[str] = MISSING_TOKENS) -> Column:
     return F.when(~cell.isin("", *missing), cell)
 

@@ -1,17 +1,12 @@
-"""Writing delimited files that read back without loss, and reading files that share one header."""
+"""Writing delimited files that read back without loss."""
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from lanebook.functions.text import named
-from lanebook.operators.joins import lookup_join
-from lanebook.operators.ordering import ROW_BITS, row_in_partition
-from lanebook.operators.rows import literal_rows
 from lanebook.runtime import files
-from lanebook.schema import LONG, TEXT, columns
+from lanebook.schema import columns
 from lanebook.sources.delimited import QUOTING, TAB
 from lanebook.sources.tables import overwriting
 
@@ -47,25 +42,6 @@ def read_export(
 ) -> DataFrame:
     """Read what ``write_export`` wrote. A wrong header or a broken record is an error."""
     headed = columns(**{(header_of or {}).get(f.name, f.name): f.dataType for f in schema})
-    return _reader(spark, sep).csv(files.literal(path), headed).toDF(*schema.names)
-
-
-def read_export_in_order(spark: SparkSession, path: str, sep: str = TAB) -> DataFrame:
-    """All columns of an export as text under their headers, behind a position ``src_order``.
-
-    The positions follow the order in which the rows were written, but their values depend on how
-    files are packed into tasks. Store the result before using it more than once.
-    """
-    cells = _reader(spark, sep).csv(files.literal(path))
-    names = (uri.rsplit("/", 1)[1] for uri in cells.inputFiles())
-    # Part numbers can outgrow their padding, so of two numbers the longer one comes later.
-    in_order = sorted(names, key=lambda name: [(len(piece), piece) for piece in name.split("-")])
-    ranks = literal_rows(spark, enumerate(in_order), columns(_rank=LONG, _file=TEXT))
-    placed = cells.withColumns({"_file": F.col("_metadata.file_name"), "_row": row_in_partition()})
-    src_order = (F.shiftleft("_rank", ROW_BITS) + F.col("_row")).alias("src_order")
-    return lookup_join(placed, ranks, ["_file"]).select(src_order, *map(named, cells.columns))
-
-
-def _reader(spark: SparkSession, sep: str) -> DataFrameReader:
-    strict = {"enforceSchema": False, "mode": "FAILFAST"}
-    return spark.read.options(**_FORMAT, **strict, sep=sep, multiLine=True)
+    reader = spark.read.options(**_FORMAT, sep=sep, multiLine=True)
+    strict = reader.options(enforceSchema=False, mode="FAILFAST")
+    return strict.csv(files.literal(path), headed).toDF(*schema.names)

@@ -67,5 +67,6 @@ def infer_schema(
     missing: Collection[str] = delimited.MISSING_TOKENS,
 ) -> StructType:
     """A schema for ``read_typed`` under which no cell is bad, with the columns sorted by name."""
-    types = infer_types(lines, sep, missing).select("header_name", "inferred_type").collect()
+    inferred = infer_types(lines, sep, missing).select("header_name", "inferred_type")
+    types = delimited.collect_columns(inferred)
     return StructType([StructField(name, DataType.fromDDL(kind)) for name, kind in sorted(types)])

@@ -49,7 +49,7 @@ def read_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) ->
     last_line_no = F.sum("n").over(Window.partitionBy("file_name").orderBy("split"))
     shift = (last_line_no - F.col("last_place")).alias("shift")
     shifts = materialise(splits.select("file_name", "split", shift))
-    placed = lookup_join(scanned, shifts, ["file_name", "split"])
+    placed = lookup_join(scanned, shifts, ["file_name", "split"], salt_by=["place"])
     return conform(placed.withColumn("line_no", F.col("place") + F.col("shift")), LINES)
 
 
@@ -59,8 +59,10 @@ def with_source_order(rows: DataFrame, lines: DataFrame) -> DataFrame:
     It is the line's position in all files laid end to end by name, so no row has to be sorted.
     """
     sizes = lines.groupBy("file_name").agg(F.max("line_no").alias("size"))
-    ends, _ = running_totals(sizes, ["file_name"], {"end": F.col("size")})
+    # Spark's part numbers can outgrow their five digits, and then the longer number comes later.
+    extra_digits = F.length(F.regexp_extract("file_name", r"\Apart-\d{5}(\d*)-", 1))
+    ends, _ = running_totals(sizes, [extra_digits, "file_name"], {"end": F.col("size")})
     starts = ends.select("file_name", (F.col("end") - F.col("size")).alias("_start"))
-    placed = lookup_join(rows, starts, ["file_name"])
+    placed = lookup_join(rows, starts, ["file_name"], salt_by=["line_no"])
     src_order = (F.col("_start") + F.col("line_no")).alias("src_order")
     return placed.select(src_order, "*").drop("file_name", "line_no", "_start")

@@ -53,6 +53,18 @@ def assemble_records(
     return single.unionByName(spread).withColumnRenamed("first_line", "line_no")
 
 
+def has_open_quotes(lines: DataFrame) -> bool:
+    """Whether any line leaves a quote open. If none does, every record is a single line."""
+    return not lines.where(occurrences(F.col("line"), '"') % 2 == 1).isEmpty()
+
+
+def lines_outside(records: DataFrame, body: DataFrame) -> DataFrame:
+    """The lines of ``body`` that are part of none of the assembled ``records``."""
+    last_line = F.col("line_no") + F.col("n_lines") - 1
+    used = records.select("file_name", F.explode(F.sequence("line_no", last_line)).alias("line_no"))
+    return body.join(used, used.columns, "anti")
+
+
 def _mark_records(body: DataFrame, file_key: Sequence[str], block_lines: int) -> DataFrame:
     """Add whether each line starts and ends inside quotes, and its record's ``first_line``.
 

@@ -17,16 +17,10 @@ class ParquetTable:
     path: str
     schema: StructType
 
-    def has_rows(self) -> bool:
-        return files.exists(self.spark, self.path) and not self._scan().isEmpty()
-
     def create(self) -> None:
         """Make the table, empty but typed, unless it is there."""
         if not files.exists(self.spark, self.path):
-            self.clear()
-
-    def clear(self) -> None:
-        self.replace(literal_rows(self.spark, [], self.schema))
+            self.replace(literal_rows(self.spark, [], self.schema))
 
     def replace(self, rows: DataFrame) -> None:
         self._save(overwriting(conform(rows, self.schema), self.path))
@@ -36,9 +30,6 @@ class ParquetTable:
 
     def read(self) -> DataFrame:
         """The rows stored now; later appends do not show in the returned frame."""
-        return self._scan()
-
-    def _scan(self) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(files.literal(self.path))
 
     def _save(self, writer: DataFrameWriter) -> None:
@@ -57,6 +48,13 @@ class CatalogTable(ParquetTable):
             files.make_folder(self.spark, self.path)
             self.spark.catalog.createTable(self.name, self.path, "parquet", self.schema)
 
+    def relocate(self) -> None:
+        """Make the catalog's table of this name show the rows at ``path``."""
+        self.create()
+        location = "'" + self.path.replace("\\", "\\\\").replace("'", "\\'") + "'"
+        self.spark.sql(f"ALTER TABLE {self.name} SET LOCATION {location}")
+        self.spark.catalog.refreshTable(self.name)
+
     def read(self) -> DataFrame:
         return self.spark.table(self.name)
 

@@ -1,12 +1,16 @@
 """The whole job on real files, as it is run from the command line."""
 
+import os
+
 import pytest
 
 from lanebook.cli import main
+from lanebook.plans.corrections import CorrectedStore
+from lanebook.plans.model import open_model
 from lanebook.plans.stages import InspectionJob
 from lanebook.sources.database import embedded_database
 from tests.saved_recipes import STANDARD, saved
-from tests.support import records, rows_of
+from tests.support import records, rows_of, values_of
 
 HEADER = (
     "PUNKTI_KOOD,TOOTAJA,SOIDUK_ID,YV_KUUPAEV,YLEVAATUSOTSUS,RIKKED,MARK,MUDEL,KATEGOORIA,KERETYYP"
@@ -67,6 +71,32 @@ def test_line_breaks_in_cells_survive_ingestion_and_export(spark, tmp_path, run)
     assert in_order == ["loose\nwheel", "D1;D2", None]
 
 
+def test_the_load_and_the_merge_read_an_export_alike(spark, tmp_path, run, capsys):
+    two_lines = 'A,1,12,2023-01-03,UNFIT,"loose\nwheel",BOLT,Z,M1,BOX'
+    (tmp_path / "landing/0.csv").write_text(f"{HEADER}\n{two_lines}\n")
+    assert run("--multiline", "--stages", "ingest", "clean") == 0
+    # A corrupted file, made up for the test.
+    (tmp_path / "out/cleaned/part-99999-x.csv").write_text("MARK\tMUDEL\ncut off\n")
+    assert run("--stages", "load") == 0
+    options = {"export": "out/cleaned", "model": "merged", "quarantine": "rejected"}
+    assert main(["merge", *(f"--{key}={tmp_path / name}" for key, name in options.items())]) == 0
+
+    for tables, rejected in (("out/model", "out/parsed/quarantine"), ("merged", "rejected")):
+        stored = open_model(spark, str(tmp_path / tables))
+        assert stored["inspections"].read().count() == 3
+        assert values_of(stored["defects"].read(), "defect_code") == ["D1", "D2", "loose\nwheel"]
+        assert values_of(spark.read.parquet(str(tmp_path / rejected)), "line") == ["cut off"]
+
+
+def test_a_republished_file_replaces_its_rows(spark, tmp_path):
+    delivered = tmp_path / "day.csv"
+    for landed_at, make in enumerate(("ACME", "BOLT"), start=1_700_000_000):
+        delivered.write_text(f"MARK\n{make}\n")
+        os.utime(delivered, (landed_at, landed_at))
+        assert main(["correct", f"--landing={delivered}", f"--output={tmp_path}/out"]) == 0
+    assert values_of(CorrectedStore(spark, f"{tmp_path}/out").rows(), "make") == ["BOLT"]
+
+
 @pytest.mark.parametrize("stage", ["clean", "load", "report"])
 def test_a_stage_fails_without_the_output_of_the_one_before(run, capsys, stage):
     assert run("--stages", stage) == 1

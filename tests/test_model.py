@@ -60,6 +60,10 @@ def contents(tables) -> dict[str, list[tuple]]:
     return {name: rows_of(rows) for name, rows in tables.items()}
 
 
+def files_of(tables) -> set[str]:
+    return {file for rows in tables.values() for file in rows.inputFiles()}
+
+
 def lose_the_cluster(*_):
     raise OSError("cluster lost")
 
@@ -67,26 +71,49 @@ def lose_the_cluster(*_):
 def test_a_load_builds_the_seven_tables_for_spark_sql(spark, tmp_path, cleaned):
     namespace = unique_name("model")
     spark.sql(f"CREATE DATABASE {namespace}")
-    tables = load.load_records(cleaned, model.open_model(spark, str(tmp_path), namespace))
+    target = model.open_model(spark, str(tmp_path), namespace)
+    target["employees"].replace(table(spark, "employee_id long", [99]))
+    tables = load.load_records(cleaned, target)
     assert contents({name: spark.sql(f"TABLE {namespace}.{name}") for name in MODEL}) == LOADED
     exact = normalise.defect_links(cleaned, tables).where("exact_match")
     assert rows_of(exact, "defect_id", "inspection_id") == [(1, 1), (2, 1), (3, 1)]
 
 
-def test_a_load_that_breaks_off_leaves_sound_keys_and_can_be_finished(
+def test_a_load_that_breaks_off_anywhere_keeps_the_old_tables_and_can_be_finished(
     spark, tmp_path, cleaned, monkeypatch
 ):
     target = model.open_model(spark, str(tmp_path))
-    load.load_records(records(spark, {"vehicle_id": 99, "defects": "old"}), target)
-    monkeypatch.setitem(normalise.BUILDERS, "inspections", lose_the_cluster)
-    with pytest.raises(OSError, match="cluster lost"):
-        load.load_records(cleaned, target, "second")
-    load.require_sound_keys(model.read_model(target))
+    old = load.load_records(records(spark, {"vehicle_id": 99, "defects": "old"}), target, "first")
+    old_contents, old_files = contents(old), files_of(old)
+    for name in normalise.BUILDERS:
+        with monkeypatch.context() as patch, pytest.raises(OSError, match="cluster lost"):
+            patch.setitem(normalise.BUILDERS, name, lose_the_cluster)
+            load.load_records(cleaned, target, f"without_{name}")
+        assert files_of(model.read_model(target)) == old_files
+    assert contents(model.read_model(target)) == old_contents
+
+    vehicles = tmp_path / "loads/without_inspections/vehicles"
+    finished_files = set(vehicles.iterdir())
+    load.load_records(cleaned.repartition(5), target, "without_inspections")
+    assert contents(model.read_model(target)) == LOADED
+    assert set(vehicles.iterdir()) == finished_files
 
-    monkeypatch.undo()
-    finished_files = set((tmp_path / "vehicles").iterdir())
-    assert contents(load.load_records(cleaned.repartition(5), target, "second")) == LOADED
-    assert set((tmp_path / "vehicles").iterdir()) == finished_files
+    target.adopt("first")
+    assert files_of(model.read_model(target)) == old_files
+
+
+def test_neither_a_partial_load_nor_one_with_broken_keys_goes_live(
+    spark, tmp_path, cleaned, monkeypatch
+):
+    target = model.open_model(spark, str(tmp_path))
+    target["employees"].replace(table(spark, "employee_id long", [99]))
+    partial = load.load_records(cleaned, target, only=["employees"])
+    assert contents(partial) == {"employees": [(1,), (2,)]}
+    monkeypatch.setitem(normalise.BUILDERS, "employees", lambda *_: target["employees"].read())
+    with pytest.raises(load.BrokenKeys, match="station_employees.employee_id"):
+        load.load_records(cleaned, target)
+    assert not (tmp_path / "current").exists()
+    assert rows_of(target["employees"].read()) == [(99,)]
 
 
 def test_merging_part_by_part_gives_the_tables_of_one_load(spark, tmp_path, cleaned):

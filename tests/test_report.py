@@ -5,7 +5,7 @@ import pytest
 from lanebook.plans.report import REPORT_TABLES, headline, publish_report
 from lanebook.queries import inputs, sql
 from lanebook.sources.dataset import read_table
-from tests.support import assert_same_table, records, rows_of, run_sql, table
+from tests.support import assert_same_table, records, rows_of, run_sql, table, values_of
 
 SAME_AS = {
     "profile": "profile_columns",
@@ -43,3 +43,11 @@ def test_a_report_without_records_has_zero_counts_and_no_figures(spark, tmp_path
     no_labels = table(spark, "category string, legend string", [])
     empty = publish_report(records(spark), no_labels, str(tmp_path))
     assert rows_of(headline(empty)) == [(0, 0, *[None] * 7)]
+
+
+def test_the_report_has_its_first_rows_and_labelled_rates(report, awkward_data):
+    first = run_sql(awkward_data, sql.statements()["preview_records"])["src_order"].to_pylist()
+    assert values_of(report["preview"], "src_order") == sorted(first)
+    summary = report["rate_summary"].first()
+    assert summary.mean_label == f"Keskmine: {summary.mean_rate:.1%}"
+    assert summary.median_label == f"Mediaan: {summary.median_rate:.1%}"

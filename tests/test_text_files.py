@@ -10,8 +10,8 @@ import pytest
 
 from lanebook.schema import INT, TEXT, columns
 from lanebook.sources import delimited
-from lanebook.sources.csv_files import read_csv, read_typed_tsv
-from lanebook.sources.exports import read_export, read_export_in_order, write_export
+from lanebook.sources.csv_files import read_csv, read_typed, read_typed_tsv
+from lanebook.sources.exports import read_export, write_export
 from lanebook.sources.lines import read_lines, with_source_order
 from lanebook.sources.multiline import assemble_records
 from tests.support import lines, rows_of, session_settings, table
@@ -36,7 +36,7 @@ def as_csv(row: tuple[str, ...], sep: str) -> str:
 def test_any_cell_is_parsed_as_it_was_written(spark, sep):
     rows = tricky_rows(TRICKY_CHARS)
     text = "\n".join(as_csv(row, sep) for row in [("a", "b", "c"), *rows])
-    parsed = delimited.read_typed(lines(spark, f=text), columns(a=TEXT, b=TEXT, c=TEXT), sep=sep)
+    parsed = read_typed(lines(spark, f=text), columns(a=TEXT, b=TEXT, c=TEXT), sep=sep).rows
     expected = [(no, *(cell or None for cell in row)) for no, row in enumerate(rows, 2)]
     assert rows_of(parsed, "line_no", "a", "b", "c") == expected
 
@@ -53,14 +53,19 @@ def test_an_export_reads_back_without_loss_and_replaces_the_last_one(spark, tmp_
 
 def test_an_export_in_many_files_keeps_its_row_order(spark, tmp_path):
     write_export(spark.range(0, 3000, 1, numPartitions=30), str(tmp_path / "export"))
-    placed = rows_of(read_export_in_order(spark, str(tmp_path / "export")))
-    assert [int(cell) for _, cell in placed] == [*range(3000)]
-    assert len({src_order for src_order, _ in placed}) == 3000
+    (tmp_path / "export/part-99999-x.csv").write_text("id\n3000")
+    (tmp_path / "export/part-100000-x.csv").write_text("id\n3001")
+    exported = read_lines(spark, str(tmp_path / "export"))
+    parsed = read_typed(exported, columns(id=TEXT)).rows
+    placed = rows_of(with_source_order(parsed, exported), "src_order", "id")
+    assert [int(cell) for _, cell in placed] == [*range(3002)]
+    assert len({src_order for src_order, _ in placed}) == 3002
 
 
 def test_each_file_is_bound_by_its_own_header(spark):
     files = lines(spark, f="A\tn\nx\t1\nshort\nNA\t2.0", g="n\tother\tn\n3\ty\t4", h="A\n N/A ")
-    parsed = delimited.read_typed(files, columns(a=TEXT, n=INT), {"a": "A"})
+    parsed, rejected = read_typed(files, columns(a=TEXT, n=INT), {"a": "A"})
+    assert rows_of(rejected) == [("f", 3, "too_few_fields", 1, "short")]
     assert rows_of(parsed) == [
         ("f", 2, "x", 1, 0),
         ("f", 4, None, None, 1),
@@ -69,10 +74,22 @@ def test_each_file_is_bound_by_its_own_header(spark):
     ]
 
 
+def test_every_line_of_a_multiline_file_is_read_or_rejected(spark):
+    text = 'a\tb\n1\t"two\nlines"\n2\tstray"\n3\tswallowed\n4'
+    files = lines(spark, f=text, g='broken"header\n5\tx')
+    parsed, rejected = read_typed(files, columns(a=INT, b=TEXT), multiline=True)
+    assert rows_of(parsed, "a", "b") == [(1, "two\nlines"), (3, "swallowed")]
+    assert rows_of(rejected, "file_name", "line_no", "reason") == [
+        ("f", 4, "quoting"),
+        ("f", 6, "too_few_fields"),
+        ("g", 2, "header"),
+    ]
+
+
 def test_a_very_wide_file_is_read_beside_narrow_ones(spark):
     filler = "\t" * 50_000
     files = lines(spark, narrow="a\nx", wide=f'{filler}a\n{filler}"y ""z"""')
-    parsed = delimited.read_typed(files, columns(a=TEXT))
+    parsed = read_typed(files, columns(a=TEXT)).rows
     assert rows_of(parsed, "file_name", "a") == [("narrow", "x"), ("wide", 'y "z"')]
 
 
@@ -87,10 +104,12 @@ def test_inferred_types_fit_every_cell_of_every_file(spark, tmp_path):
     ]
 
 
-def test_csv_files_with_different_headers_form_one_text_table(spark, tmp_path):
+def test_csv_files_with_different_headers_form_one_text_table(spark, tmp_path, tmp_path_factory):
     (tmp_path / "f").write_text('z,a\n 1.0 ,"two\nlines"\n 007 , \n')
     (tmp_path / "g").write_text("z,b,a\nNA,x,y\n")
-    trimmed = read_csv(spark, str(tmp_path))
+    quarantine = str(tmp_path_factory.mktemp("quarantine"))
+    trimmed = read_csv(spark, str(tmp_path), quarantine=quarantine)
+    assert rows_of(spark.read.parquet(quarantine), "file_name", "line_no") == [("f", 2), ("f", 3)]
     assert trimmed.columns == ["file_name", "line_no", "z", "a", "b"]
     assert rows_of(trimmed) == [("f", 4, "007", None, None), ("g", 2, "NA", "y", "x")]
     whole = read_csv(spark, str(tmp_path / "f"), trim=False, multiline=True)
