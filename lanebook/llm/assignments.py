@@ -8,6 +8,7 @@ words and names that were assigned earlier, which a string may also embed as ``$
 
 import re
 from collections.abc import Iterator
+from itertools import islice
 from typing import NamedTuple
 
 _TARGET = re.compile(
@@ -45,21 +46,24 @@ def find_assignments(text: str) -> list[Assignment]:
     """All assignments in order. A name stands for the latest assignment to it."""
     found: list[Assignment] = []
     latest: dict[str, int] = {}
-    at = 0
+    at = value_end = 0
     while target := _TARGET.search(text, at):
         at = target.end()
         assignment = Assignment(target["tag"] or target["name"], [], [])
         terms = [(*target.span("content"), True)] if target["tag"] else _terms(text, at)
-        for start, end, quoted in terms:
-            value = text[start:end]
+        # An assignment inside another's value gets one term, so no chain is read more than once.
+        for start, end, quoted in islice(terms, 1 if at < value_end else None):
+            value, value_end = text[start:end], max(value_end, end)
             names = [braced or plain for braced, plain in _EMBEDDED.findall(value)]
             if not quoted and all(name in latest for name in value.split("+")):
                 names = value.split("+")
             elif _EMBEDDED.sub("", value):
                 assignment.literals.append((start, end, quoted))
             assignment.uses.extend(latest[name] for name in names if name in latest)
-            # A bare word may itself be the next name, as in "settings: password = ...".
-            at = max(at, start if not quoted and _names_next_value(text, start, end) else end)
+            # The search goes on inside a string, which may hold settings of its own, and at a bare
+            # word that is itself the next name, as in "settings: password = ...".
+            if start == at and not quoted and not _names_next_value(text, start, end):
+                at = end
         latest[assignment.name] = len(found)
         found.append(assignment)
     return found

@@ -5,8 +5,8 @@ and the difference of the two sizes over their sum is its *advantage*: positive
 dictionary wins. A logistic curve, fitted on advantages that were measured out of fold, turns the
 advantage into the probability of being good.
 
-A text that merely repeats itself shrinks to almost nothing with either dictionary, and its advantage
-is noise. The curve therefore also takes the *density*, the mean compressed size per raw byte.
+A text that merely repeats itself shrinks to almost nothing with either dictionary, and its
+advantage is noise. The curve therefore also takes the *density*, the compressed size per raw byte.
 """
 
 import math
@@ -68,7 +68,8 @@ def fit_classifier(
         for measured, texts in zip(measures, excerpts):
             measured.extend(zip(*_compare(dictionaries, texts[fold::_FOLDS])[2:]))
     calibration = _calibrate(*map(np.array, measures), prior)
-    return CompressionClassifier(_train_dictionaries(excerpts, dictionary_bytes), calibration, prior)
+    dictionaries = _train_dictionaries(excerpts, dictionary_bytes)
+    return CompressionClassifier(dictionaries, calibration, prior)
 
 
 def score_documents(docs: DataFrame, classifier: CompressionClassifier) -> DataFrame:
@@ -84,7 +85,8 @@ def score_documents(docs: DataFrame, classifier: CompressionClassifier) -> DataF
     )
     compared = docs.select("doc_id", compare("text").alias("sizes"))
     by_advantage, by_density, offset = classifier.calibration
-    log_odds = by_advantage * F.col("sizes.advantage") + by_density * F.col("sizes.density") + offset
+    advantage, density = F.col("sizes.advantage"), F.col("sizes.density")
+    log_odds = by_advantage * advantage + by_density * density + offset
     score = F.when(F.col("sizes.good_bytes") > 0, 1 / (1 + F.exp(-log_odds)))
     return compared.select("doc_id", score.otherwise(classifier.prior).alias("score"), "sizes.*")
 

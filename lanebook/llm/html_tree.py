@@ -72,7 +72,7 @@ class Page:
         self._pieces: list[str] = []
         self._in_link = self._has_plain_text = False
 
-        parts = _MARKUP.split(source.removeprefix("﻿"))
+        parts = _MARKUP.split(source.removeprefix("\N{BYTE ORDER MARK}"))
         self._add_text(parts[0])
         for closing, tag, attributes, text in zip(*(parts[i::5] for i in range(2, 6))):
             if tag:

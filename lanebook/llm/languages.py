@@ -150,7 +150,8 @@ def _reliability(sample: DataFrame, weights: np.ndarray, codewords: np.ndarray)
     predict = text_udf(lambda texts: [_soft_bits(weights, texts).tolist()], "bits array<double>")
     bits = sample.select("label_no", F.posexplode(predict("text")["bits"]).alias("bit", "value"))
     mean_signs = np.zeros_like(codewords)
-    for language, bit, sign in bits.groupBy("label_no", "bit").agg(F.avg(F.sign("value"))).collect():
+    signs = bits.groupBy("label_no", "bit").agg(F.avg(F.sign("value")))
+    for language, bit, sign in signs.collect():
         mean_signs[language, bit] = sign
     hit_rates = (1 + codewords * mean_signs) / 2 + 1e-6
     return hit_rates / hit_rates.sum(axis=1, keepdims=True)
@@ -160,7 +161,7 @@ def _decode(model: LanguageModel, min_gap: float, texts: list[bytes]) -> tuple:
     lettered = np.array([bool(_LETTER.search(text.decode(errors="replace"))) for text in texts])
     if len(model.languages) < 2:
         nearest = (*model.languages, UNDETERMINED)[0]
-        score = gap = float(len(model.languages))
+        score, gap = float(len(model.languages)), 1.0
     else:
         agreement = _soft_bits(model.weights, texts) @ (model.reliability * model.codewords).T
         losses = np.round((1 - agreement) / 2, 6)

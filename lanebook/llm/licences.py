@@ -80,7 +80,7 @@ def canonical_digests(texts: DataFrame, key: Column | str) -> DataFrame:
     )
     own = steps.columns[0]
     whole_bytes = F.octet_length(F.btrim(text, F.lit("\n"))).alias("whole_bytes")
-    scoped = steps.select(own, text, whole_bytes).select("*", F.explode(scopes).alias("scope", "of"))
+    scoped = steps.select(own, whole_bytes, F.explode(scopes).alias("scope", "of"))
     parts = scoped.select(own, "whole_bytes", "scope", F.posexplode("of").alias("position", "part"))
 
     scope, part = F.col("scope"), F.btrim("part", F.lit("\n"))

@@ -61,8 +61,8 @@ def scan_secrets(docs: DataFrame, min_score: float = 0.5) -> DataFrame:
     has a ``kind``, ``start`` and ``end`` (code points, end exclusive), a ``name`` and a ``score``:
 
     - ``assign``: a password, secret, token or API key, from its name through a value of six or more
-      characters; ``access``: a cloud access key id; ``hex``: 24 or more lower-case hex digits. These
-      score 1 and never overlap their own kind.
+      characters; ``access``: a cloud access key id; ``hex``: 24 or more lower-case hex digits.
+      These score 1 and never overlap their own kind.
     - ``literal``: a value assigned to the sensitive ``name``; ``propagated``: a value that reaches
       it through other names. These are reported from ``min_score`` up.
 

@@ -10,6 +10,7 @@ counted in between, never text.
 """
 
 import re
+from bisect import bisect
 from collections import Counter
 from collections.abc import Callable, Iterator
 
@@ -64,7 +65,7 @@ def extract_main_text(pages: DataFrame, min_pages: int = 3, site_share: float =
 
 
 def _recurring(pages: DataFrame, key: Column, min_pages: int, site_share: float) -> DataFrame:
-    """Per page with any, the indexes of its ``recurring`` elements and of the ``site_wide`` ones."""
+    """Per page with any, the indexes of its ``recurring`` and of its ``site_wide`` elements."""
     result = scratch_path(pages.sparkSession, "templates")
     with staging_area(pages.sparkSession):
         host = F.lower(F.regexp_extract("url", _HOST, 1))
@@ -161,14 +162,20 @@ def _find_article(page: Page, roles: list[str | None], recurring: set[int]) -> t
 
     Text that is the page's own counts fully, while links and recurring text only break ties.
     Without a declared article or main part, it is the element with the most in its paragraphs. A
-    form around the whole page, as some frameworks make, is no obstacle.
+    wrapper around most of the page and its heading or main part is no obstacle, whatever its class
+    says, and neither is a form around the whole page, as some frameworks make.
     """
     elements = page.elements
+    landmarks = [index for index, element in enumerate(elements) if element.tag in ("h1", "main")]
 
     def is_obstacle(index: int) -> bool:
-        element = elements[index]
-        wraps_page = element.tag == "form" and element.n_chars > 0.9 * elements[0].n_chars > 200
-        return roles[index] in ("furniture", "header") and not wraps_page
+        if roles[index] not in ("furniture", "header"):
+            return False
+        element, page_chars = elements[index], elements[0].n_chars
+        if element.tag == "form" and element.n_chars > 0.9 * page_chars > 200:
+            return False
+        has_landmark = bisect(landmarks, index) < bisect(landmarks, element.end - 1)
+        return not (element.tag == "div" and has_landmark and element.n_chars > 0.5 * page_chars)
 
     barred = _subtrees(elements, is_obstacle)
     within, in_paragraphs = [0.0] * len(elements), Counter()

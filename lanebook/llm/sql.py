@@ -45,7 +45,8 @@ WITH split AS (
         [line FOR line IN string_split(body, chr(10))
          IF regexp_matches(line, '[^\x20\x09-\x0D]')] AS lines
     FROM documents),
-words AS (SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS position FROM split),
+words AS (
+    SELECT doc_id, unnest(words) AS word, generate_subscripts(words, 1) AS position FROM split),
 windows AS (
     SELECT doc_id, position,
         word || ' ' || lead(word) OVER in_text || ' ' || lead(word, 2) OVER in_text AS phrase
