@@ -12,8 +12,7 @@ from pyspark.sql import functions as F
 
 from lanebook.llm.corpus import attach, doc_key, own_columns
 from lanebook.llm.suffix_array import longest_earlier_matches
-from lanebook.operators.joins import CELL_BYTES, lookup_join
-from lanebook.operators.ordering import number_and_count
+from lanebook.operators.joins import lookup_join
 from lanebook.runtime.scratch import materialise, scratch_path, staging_area
 
 MIN_CHARS = 20
@@ -35,10 +34,11 @@ def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int =
     """
     result = scratch_path(docs.sparkSession, "runs")
     with staging_area(docs.sparkSession):
-        matches = longest_earlier_matches(*_line_symbols(docs))
+        matches = longest_earlier_matches(_line_symbols(docs))
         line = F.struct("line_no", "matched", "n_chars", "chars_so_far")
         listed = matches.groupBy("doc").agg(F.sort_array(F.collect_list(line)).alias("lines"))
-        runs = listed.select("doc", _maximal_runs(F.col("lines"), min_chars, min_lines).alias("runs"))
+        maximal = _maximal_runs(F.col("lines"), min_chars, min_lines)
+        runs = listed.select("doc", maximal.alias("runs"))
         return materialise(runs.where(F.size("runs") > 0), result)
 
 
@@ -66,29 +66,25 @@ def delete_repeated_runs(
     return joined.where(keeps_something).select(own_columns(docs, text=text))
 
 
-def _line_symbols(docs: DataFrame) -> tuple[DataFrame, int]:
-    """The occurrences of repeated lines as input for the suffix array, and the number of ids."""
-    split = docs.select(doc_key(), F.split("text", "\n").alias("lines"))
-    exploded = split.select("doc", F.posexplode_outer("lines").alias("line_no", "line"))
-    trimmed = exploded.withColumn("line", F.btrim("line", F.lit(_PADDING)))
-    halves = {"high": F.xxhash64("line"), "low": F.xxhash64(F.lit(1), "line")}
-    hashed = trimmed.where(F.col("line") != "").withColumns({**halves, "n_chars": F.length("line")})
-
-    in_doc = Window.partitionBy("doc").orderBy("line_no")
-    once = hashed.drop("line").repartition("doc").distinct()
-    places = {"position": F.row_number(), "chars_so_far": F.sum("n_chars")}
-    lines = materialise(once.withColumns({k: v.over(in_doc) for k, v in places.items()}))
-
-    digest = list(halves)
-    repeated = lines.groupBy(digest).count().where(F.col("count") > 1).drop("count")
-    ids, n_ids = number_and_count(repeated, "symbol", digest)
-    known = lookup_join(
-        lines, ids, digest, lookup_bytes=n_ids * 4 * CELL_BYTES, salt_by=["doc", "position"]
-    )
-    sequenced = known.withColumn("sequence", F.col("position") - F.row_number().over(in_doc))
-    end = F.max("position").over(Window.partitionBy("doc", "sequence"))
-    symbols = sequenced.withColumn("remaining", end - F.col("position") + 1)
-    return symbols.drop("sequence", *digest), n_ids
+def _line_symbols(docs: DataFrame) -> DataFrame:
+    """The occurrences of repeated lines, each with the id of its line as ``symbol``."""
+
+    def numbered(line: Column, line_no: Column) -> Column:
+        return F.struct(line_no.alias("line_no"), F.btrim(line, F.lit(_PADDING)).alias("line"))
+
+    filled = F.filter(F.transform(F.split("text", "\n"), numbered), lambda it: it["line"] != "")
+    keyed = docs.select(doc_key(), "text")
+    exploded = keyed.select("doc", F.posexplode(filled).alias("position", "it"))
+    line = F.col("it.line")
+    digest = {"high": F.xxhash64(line), "low": F.xxhash64(F.lit(1), line)}
+    described = {"line_no": F.col("it.line_no"), "n_chars": F.length(line), **digest}
+    lines = materialise(exploded.withColumns(described).drop("it"))
+
+    repeated = lines.groupBy(*digest).count().where(F.col("count") > 1)
+    ids = materialise(repeated.select(*digest, F.monotonically_increasing_id().alias("symbol")))
+    known = lookup_join(lines, ids, list(digest), salt_by=["doc", "position"]).drop(*digest)
+    so_far = F.sum("n_chars").over(Window.partitionBy("doc").orderBy("position"))
+    return known.distinct().withColumn("chars_so_far", so_far)
 
 
 def _maximal_runs(lines: Column, min_chars: int, min_lines: int) -> Column:

@@ -1,98 +1,155 @@
 """A distributed suffix array over many sequences of integer symbols, and the repeats it reveals.
 
-The input has one row per symbol: ``doc``, ``position``, ``symbol`` (numbered from 1 without gaps)
-and ``remaining``, the length of the suffix that starts there. A gap in a document's positions ends
-a sequence. Equal suffixes share one entry of the array, so a text copied a million times is no
-harder to sort than a text copied once.
+The input has one row per symbol: ``doc``, ``position`` and ``symbol``. A gap in a document's
+positions ends a sequence. Equal suffixes share one entry of the array, so a text copied a million
+times is no harder to sort than a text copied once.
 """
 
 from collections.abc import Callable
 from functools import reduce
+from typing import NamedTuple
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanebook.operators.joins import CELL_BYTES, lookup_join
 from lanebook.operators.ordering import number_and_count
 from lanebook.runtime.scratch import materialise
 
+HEAD_SYMBOLS = 32
 SLICE_ENTRIES = 4096
 
+_PLACE = ["doc", "position"]
 
-def longest_earlier_matches(
-    symbols: DataFrame, n_symbols: int, slice_entries: int = SLICE_ENTRIES
-) -> DataFrame:
+
+class Suffixes(NamedTuple):
+    """Suffixes with the keys that sort them.
+
+    Each of the ``rows`` has ``remaining`` (its length), ``length`` (its sequence's), ``head`` (its
+    first ``head_symbols`` symbols) and ``ranks``: by twice as many symbols, four times as many and
+    so on, for as long as the suffix lasts. There were ``n_doublings`` such passes.
+    """
+
+    rows: DataFrame
+    head_symbols: int
+    n_doublings: int
+
+
+def longest_earlier_matches(symbols: DataFrame) -> DataFrame:
     """Add ``matched``: how many symbols from here on also occur, in a row, at an earlier place.
 
     Earlier means in a smaller ``doc``, or in the same one at a smaller position; the two
     occurrences may overlap. Further columns of ``symbols`` are kept.
     """
-    suffixes, n_entries, n_levels = sort_suffixes(symbols, n_symbols)
-    entries = with_common_prefixes(suffixes, n_levels)
-    first_occurrences = _match_with_earlier_neighbours(entries, n_entries, slice_entries)
-    joined = suffixes.join(first_occurrences, ["doc", "position"], "left")
-    return joined.withColumn("matched", F.coalesce("matched", "remaining")).drop("rank", "ranks")
+    suffixes = rank_suffixes(symbols)
+    return match_earlier(suffixes, *suffix_array(suffixes))
 
 
-def sort_suffixes(symbols: DataFrame, n_symbols: int) -> tuple[DataFrame, int, int]:
-    """Sort by prefix doubling (Manber and Myers, "Suffix Arrays", 1993).
+def rank_suffixes(symbols: DataFrame, head_symbols: int = HEAD_SYMBOLS) -> Suffixes:
+    """Find sort keys by prefix doubling (Manber and Myers, "Suffix Arrays", 1993).
 
-    Each pass ranks suffixes by twice as many symbols: by their own rank and that of the suffix so
-    many symbols on. A pass that splits no tie is the last. Returns the rows with ``rank``, their
-    place in the array from 1, and ``ranks``, their ranks by 1, 2, 4, ... symbols; then the number
-    of different suffixes, and the length of ``ranks``.
+    Each pass ranks suffixes by twice as many symbols: by their own ranks and those of the suffix so
+    many symbols on. The first passes are saved by starting from a head of several symbols, and a
+    sequence drops out once its suffixes are ranked in full, so passes get cheaper as they go.
     """
-    ranked = symbols.withColumnRenamed("symbol", "rank").withColumn("ranks", F.array("rank"))
-    n_ranks, n_levels, halves = n_symbols, 1, ["rank", "next_rank"]
-    while True:
-        paired = materialise(_with_next_rank(ranked, 1 << n_levels - 1))
-        finer, n_finer = number_and_count(paired.select(halves).distinct(), "finer", halves)
-        if n_finer == n_ranks:
-            return paired.drop("next_rank"), n_ranks, n_levels
-        size = n_finer * 4 * CELL_BYTES
-        joined = lookup_join(paired, finer, halves, lookup_bytes=size, salt_by=["doc", "position"])
-        ranked = joined.withColumns(
-            {"rank": F.col("finer"), "ranks": F.concat("ranks", F.array("finer"))}
-        ).drop("next_rank", "finer")
-        n_ranks, n_levels = n_finer, n_levels + 1
-
-
-def with_common_prefixes(suffixes: DataFrame, n_levels: int) -> DataFrame:
-    """The array itself: ``rank``, the earliest (``doc``, ``position``) of that suffix, and ``lcp``.
-
-    ``lcp`` is the length of the prefix that an entry shares with the one before. It is built bit
-    by bit from the highest: two suffixes share 2 ** k more symbols if their ranks by that many
-    symbols are equal just behind what they are known to share.
+    length, no_ranks = F.col("length"), F.array().cast("array<long>")
+    rows = materialise(_with_heads(symbols, head_symbols)).withColumn("ranks", no_ranks)
+    longest = rows.agg(F.max(length)).first()[0] or 0
+    if longest <= head_symbols:
+        return Suffixes(rows, head_symbols, 0)
+
+    # While passes last, the rank of the head goes in front and stands in for the head itself.
+    ranked = _with_rank(rows.where(length > head_symbols), "head", head_symbols)
+    ranked_symbols, n_doublings, parts = head_symbols, 0, []
+    while ranked_symbols < longest:
+        ahead = F.lead("ranks", ranked_symbols).over(Window.partitionBy("doc").orderBy("position"))
+        halves = F.when(F.col("remaining") > ranked_symbols, F.concat("ranks", ahead))
+        paired = materialise(ranked.withColumn("halves", halves))
+        parts.append(paired.where(length <= ranked_symbols).drop("halves"))
+        going_on = paired.where(length > ranked_symbols)
+        ranked_symbols, n_doublings = 2 * ranked_symbols, n_doublings + 1
+        ranked = _with_rank(going_on, "halves", 2 * n_doublings).drop("halves")
+    doubled = reduce(DataFrame.union, [*parts, ranked])
+    doubled = materialise(doubled.withColumn("ranks", F.slice("ranks", 2, n_doublings)))
+    return Suffixes(rows.where(length <= head_symbols).union(doubled), head_symbols, n_doublings)
+
+
+def suffix_array(suffixes: Suffixes) -> tuple[DataFrame, int]:
+    """The different suffixes in order, and their number.
+
+    An entry has its ``rank`` from 1, the earliest ``doc`` and ``position`` of its suffix, and
+    ``lcp``, the length of the prefix that it shares with the entry before. Equal ranks give the
+    highest power of two in that length, and the suffixes just behind that part give the rest.
     """
-    earliest = suffixes.groupBy("rank").agg(F.min(F.struct("doc", "position", "ranks")).alias("own"))
-    entries = materialise(earliest)
-    before = entries.select((F.col("rank") + 1).alias("rank"), F.col("own").alias("before"))
-    equal = F.zip_with("own.ranks", "before.ranks", lambda own, other: own == other)
-    n_equal = F.coalesce(F.array_size(F.array_remove(equal, False)), F.lit(0))
-    neighbours = entries.join(before, "rank", "left").select(
-        "rank",
-        *(F.col(side).dropFields("ranks").alias(side) for side in ("own", "before")),
-        F.floor(F.pow(2, n_equal - 1)).cast("int").alias("lcp"),
+    rows, head_symbols, n_doublings = suffixes
+    keys = ["head", "ranks"]
+    distinct = rows.groupBy(keys).agg(F.min(F.struct(*_PLACE)).alias("first"))
+    entries, n_entries = number_and_count(distinct, "rank", keys)
+    own = entries.select("rank", F.struct("first.*", *keys).alias("own"))
+    before = own.select((F.col("rank") + 1).alias("rank"), F.col("own").alias("before"))
+    neighbours = own.join(before, "rank", "left").withColumn(
+        "lcp", _known_to_share(F.col("own"), F.col("before"), head_symbols)
     )
 
-    settled, extended = neighbours.where(F.col("lcp") < 2), neighbours.where(F.col("lcp") >= 2)
-    ranks_at = suffixes.select("doc", "position", "ranks")
-    for level in reversed(range(n_levels - 2)):
-        for side in ("own", "before"):
-            behind = {"doc": F.col(side)["doc"], "position": F.col(side)["position"] + F.col("lcp")}
-            found = extended.withColumns(behind).join(ranks_at, list(behind), "left")
-            extended = found.withColumn(f"{side}_rank", F.col("ranks")[level]).drop("ranks")
-        more = F.when(F.col("own_rank") == F.col("before_rank"), 1 << level).otherwise(0)
-        extended = extended.select("rank", "own", "before", (F.col("lcp") + more).alias("lcp"))
-    return settled.union(extended).select("rank", "own.doc", "own.position", "lcp")
-
-
-def _with_next_rank(ranked: DataFrame, distance: int) -> DataFrame:
-    """Add the rank of the suffix ``distance`` symbols on, or 0 past the end of the sequence."""
-    in_doc = Window.partitionBy("doc").orderBy("position")
-    ahead = F.when(F.col("remaining") > distance, F.lead("rank", distance).over(in_doc))
-    return ranked.withColumn("next_rank", ahead.otherwise(0))
+    if n_doublings:
+        lcp = F.col("lcp")
+        extended = neighbours.where(lcp >= head_symbols)
+        long_ones = rows.where(F.col("length") > head_symbols).select(*_PLACE, F.struct(*keys))
+        for _ in range(n_doublings):
+            for side in ("own", "before"):
+                behind = {"doc": F.col(side)["doc"], "position": F.col(side)["position"] + lcp}
+                rest = long_ones.toDF(*_PLACE, f"{side}_rest")
+                extended = extended.withColumns(behind).join(rest, _PLACE, "left")
+            more = _known_to_share(F.col("own_rest"), F.col("before_rest"), head_symbols)
+            extended = extended.select("rank", "own", "before", (lcp + more).alias("lcp"))
+        neighbours = neighbours.where(lcp < head_symbols).union(extended)
+    return neighbours.select("rank", "own.doc", "own.position", "lcp"), n_entries
+
+
+def match_earlier(
+    suffixes: Suffixes, entries: DataFrame, n_entries: int, slice_entries: int = SLICE_ENTRIES
+) -> DataFrame:
+    """A suffix's first occurrence matches as far as its neighbours allow, and later ones fully."""
+    first_occurrences = _match_with_earlier_neighbours(entries, n_entries, slice_entries)
+    joined = suffixes.rows.join(first_occurrences, _PLACE, "left")
+    matched = joined.withColumn("matched", F.coalesce("matched", "remaining"))
+    return matched.drop("remaining", "length", "head", "ranks")
+
+
+def _with_heads(symbols: DataFrame, head_symbols: int) -> DataFrame:
+    position = F.col("position")
+    sequence = position - F.row_number().over(Window.partitionBy("doc").orderBy(position))
+    in_sequence = Window.partitionBy("doc", "sequence").orderBy(position)
+    whole = in_sequence.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    described = {
+        "remaining": F.max(position).over(whole) - position + 1,
+        "length": F.count("*").over(whole),
+        "head": F.collect_list("symbol").over(in_sequence.rowsBetween(0, head_symbols - 1)),
+    }
+    sequenced = symbols.withColumn("sequence", sequence)
+    return sequenced.withColumns(described).drop("sequence", "symbol")
+
+
+def _with_rank(rows: DataFrame, key: str, key_cells: int) -> DataFrame:
+    """Append to ``ranks`` the rank of ``key``, an array of at most ``key_cells``, if it is set."""
+    names, n_names = number_and_count(rows.select(key).dropna().distinct(), "rank", [key])
+    size = n_names * (key_cells + 2) * CELL_BYTES
+    named = lookup_join(rows, names, [key], "left", lookup_bytes=size, salt_by=_PLACE)
+    ranks = F.array_compact(F.array_append("ranks", F.col("rank")))
+    return named.withColumn("ranks", ranks).drop("rank")
+
+
+def _known_to_share(first: Column, second: Column, head_symbols: int) -> Column:
+    """How many symbols two different suffixes share by their keys alone; 0 if one is missing."""
+
+    def n_equal(key: str) -> Column:
+        same = F.zip_with(first[key], second[key], lambda a, b: a.eqNullSafe(b))
+        return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
+
+    by_ranks = F.call_function("shiftleft", F.lit(head_symbols), n_equal("ranks"))
+    shared = F.when(first["head"] == second["head"], by_ranks).otherwise(n_equal("head"))
+    return F.coalesce(shared, F.lit(0))
 
 
 def _match_with_earlier_neighbours(entries: DataFrame, n_entries: int, fan_in: int) -> DataFrame:
