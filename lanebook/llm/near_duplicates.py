@@ -25,7 +25,7 @@ from lanebook.llm.corpus import attach, doc_key, own_columns
 from lanebook.llm.order_minhash import OrderMinHash, word_sequences
 from lanebook.llm.tokens import text_udf
 from lanebook.operators.graphs import linked_components
-from lanebook.operators.joins import broadcast_if_small, lookup_join
+from lanebook.operators.joins import broadcast_if_small, hot_key_finder, lookup_join, salted_join
 from lanebook.operators.ordering import number_rows
 from lanebook.runtime.parallel import together
 from lanebook.runtime.scratch import materialise
@@ -113,10 +113,10 @@ def _components(nodes: DataFrame, docs: DataFrame, matching: Matching) -> DataFr
     texts, to_leaders = together(
         docs.sparkSession,
         lambda: materialise(_texts_of(members, docs)),
-        lambda: _dealt_out(_leader_pairs(members, matching)),
+        lambda: materialise(_leader_pairs(members, matching)),
     )
     components = linked_components(_aligned(to_leaders, texts, matching.similarity))
-    undecided = _dealt_out(_pairs_across_classes(members, components, matching))
+    undecided = materialise(_pairs_across_classes(members, components, matching))
     further = _aligned(undecided, texts, matching.similarity)
     return components if further.isEmpty() else linked_components(further.union(components))
 
@@ -211,20 +211,17 @@ def _prefix_entries(members: DataFrame, known: DataFrame, matching: Matching) ->
     )
 
 
-def _dealt_out(pairs: DataFrame) -> DataFrame:
-    """Store pairs in many parts: each is two numbers now, but two texts and an alignment next."""
-    partitions = int(pairs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return materialise(pairs.repartition(partitions, "a", "b"))
-
-
 def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
     if pairs.isEmpty():
         return pairs
+    spelt = pairs
     for side, other in ("ab", "ba"):
-        pairs = lookup_join(pairs, texts.toDF(side, f"text_{side}"), [side], salt_by=[other])
+        hot = hot_key_finder(pairs, [side])
+        own = texts.toDF(side, f"text_{side}")
+        spelt = salted_join(spelt, own, [side], salt_by=[other], hot_keys=hot)
     align = text_udf(partial(_are_similar, similarity), "similar boolean")
-    return materialise(pairs.where(align("text_a", "text_b")["similar"]).select("a", "b"))
+    return materialise(spelt.where(align("text_a", "text_b")["similar"]).select("a", "b"))
 
 
 def _are_similar(similarity: float, firsts: list[bytes], seconds: list[bytes]) -> list[list[bool]]:
