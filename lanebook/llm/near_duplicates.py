@@ -4,14 +4,17 @@ Texts that agree in a band of their sketches share a bucket. A bucket may hold a
 corpus, so its pairs are never listed. Instead:
 
 1. Texts with the same words become one node.
-2. Every node is aligned with the first node of each of its buckets. That is linear work, and it
-   joins almost every group of near copies, however large.
+2. Every bucket has two leaders: its shortest text, which is the purest form of what the bucket
+   shares, and one drawn by hash, which is probably of its largest group. Each node is aligned with
+   the leader of either kind that it meets most often. Two alignments per node join almost every
+   group of near copies, however large.
 3. What could still change the classes are pairs in one bucket that step 2 left in *different*
    classes. Only those are formed, tile by tile, and aligned.
 
 Boilerplate crowds unrelated texts into a few buckets. In step 3, a pair that meets in crowded
-buckets only must therefore agree in several bands, as near copies all but surely do. That allows an
-exact prefix filter: a node skips its most crowded buckets, and no such pair is lost.
+buckets only must therefore agree in several bands and in most of its shingles. Both conditions rule
+out single nodes before any pair is formed, and lose no pair that meets them: a node skips its most
+crowded buckets, and skips all crowds if too few of its shingles occur in any other class.
 """
 
 from dataclasses import dataclass
@@ -39,10 +42,11 @@ class Matching:
     """When two texts are near copies.
 
     Their edit similarity, 1 less the word edits between them over the longer one's words, must be
-    ``similarity`` or more, and their sketches must meet: in one bucket of at most ``crowd`` texts,
-    or in ``bands_in_crowd`` buckets of any size. With the defaults, texts of a few dozen words or
-    more whose shingles have a Jaccard similarity of 0.8 fail to meet less than once in 100,000
-    times; at 0.5, and outside crowds, about once in 600.
+    ``similarity`` or more. A pair is sure to be aligned, or else connected, if it shares a bucket
+    of at most ``crowd`` texts; or if it shares ``bands_in_crowd`` buckets of any size and the part
+    ``similarity`` of each text's shingles. With the defaults, texts of a few dozen words or more
+    whose shingles have a Jaccard similarity of 0.8 are missed less than once in 100,000 times; at
+    0.5, and outside crowds, about once in 600.
     """
 
     similarity: float = 0.8
@@ -68,7 +72,7 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
         F.count("*").alias("n_rows"),
         *(F.first(name).alias(name) for name in ("n_words", "bands")),
     )
-    nodes = number_rows(distinct, "node", ["doc", "fingerprint"])
+    nodes = number_rows(distinct, "node", ["n_words", "doc", "fingerprint"])
 
     placed = nodes.join(broadcast_if_small(_components(nodes, docs, matching)), "node", "left")
     copies = placed.where(F.col("component").isNotNull() | (F.col("n_rows") > 1))
@@ -78,9 +82,7 @@ def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataF
         F.min("doc").alias("first"), F.sum("n_rows").alias("class_size")
     )
     described = lookup_join(copies.select("fingerprint", "component"), classes, ["component"])
-    members = lookup_join(
-        rows.select("doc", "fingerprint"), materialise(described), ["fingerprint"], "left"
-    )
+    members = lookup_join(rows.select("doc", "fingerprint"), described, ["fingerprint"], "left")
     first = F.coalesce("first", "doc")
     return members.select(
         F.col("doc.id").alias("doc_id"),
@@ -116,23 +118,28 @@ def _components(nodes: DataFrame, docs: DataFrame, matching: Matching) -> DataFr
         lambda: materialise(_leader_pairs(members, matching)),
     )
     components = linked_components(_aligned(to_leaders, texts, matching.similarity))
-    undecided = materialise(_pairs_across_classes(members, components, matching))
+    undecided = materialise(_pairs_across_classes(members, components, texts, matching))
     further = _aligned(undecided, texts, matching.similarity)
     return components if further.isEmpty() else linked_components(further.union(components))
 
 
 def _shared_buckets(nodes: DataFrame) -> DataFrame:
-    """Each node that shares a bucket, with those ``buckets`` from the smallest to the largest."""
-    entries = nodes.select("node", "n_words", F.explode("bands").alias("bucket"))
-    buckets = entries.groupBy("bucket").agg(
-        F.count("*").alias("size"),
-        F.min("node").alias("leader"),
-        F.min_by("n_words", "node").alias("leader_words"),
-    )
-    shared = lookup_join(entries, materialise(buckets.where(F.col("size") > 1)), ["bucket"])
-    bucket = F.struct("size", "bucket", "leader", "leader_words")
-    listed = shared.groupBy("node").agg(F.sort_array(F.collect_list(bucket)).alias("buckets"))
-    return listed.join(nodes.select("node", "doc", "n_words"), "node")
+    """Each node that shares a bucket, with those ``buckets`` from the smallest to the largest.
+
+    Nearly all buckets have one node, so the one shuffle of all of them carries nothing but counts.
+    """
+    entries = nodes.select("node", "doc", "n_words", F.explode("bands").alias("bucket"))
+    sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
+    shared = materialise(lookup_join(entries, materialise(sizes), ["bucket"], salt_by=["node"]))
+
+    def leader(order: Column) -> Column:
+        return F.struct(*(F.min_by(name, order).alias(name) for name in ("node", "n_words")))
+
+    # Nodes are numbered from the shortest text to the longest.
+    both = F.array(leader(F.col("node")), leader(F.xxhash64("node"))).alias("leaders")
+    led = salted_join(shared, shared.groupBy("bucket").agg(both), ["bucket"], salt_by=["node"])
+    buckets = F.sort_array(F.collect_list(F.struct("size", "bucket", "leaders")))
+    return led.groupBy("node", "doc", "n_words").agg(buckets.alias("buckets"))
 
 
 def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
@@ -145,21 +152,34 @@ def _lengths_allow(first: Column, second: Column, similarity: float) -> Column:
 
 
 def _leader_pairs(members: DataFrame, matching: Matching) -> DataFrame:
-    def worth_aligning(bucket: Column) -> Column:
-        possible = _lengths_allow(F.col("n_words"), bucket["leader_words"], matching.similarity)
-        return possible & (bucket["leader"] != F.col("node"))
+    node, leader = F.col("node"), F.col("leader")
 
-    leaders = F.array_distinct(F.filter("buckets", worth_aligning)["leader"])
-    return members.select(F.explode(leaders).alias("a"), F.col("node").alias("b"))
+    def is_possible(other: Column) -> Column:
+        fits = _lengths_allow(F.col("n_words"), other["n_words"], matching.similarity)
+        return fits & (other["node"] != node)
 
+    def of_kind(kind: int) -> Column:
+        leaders = F.transform("buckets.leaders", lambda both: both[kind])
+        return F.filter(leaders, is_possible)["node"]
 
-def _pairs_across_classes(members: DataFrame, known: DataFrame, matching: Matching) -> DataFrame:
-    """Each pair that meets, is in two ``known`` components and was not yet aligned, exactly once.
+    def rivals(one: Column) -> Column:
+        return F.struct(F.size(F.array_remove("met", one)), one.alias("node"))
+
+    met = members.select(node, F.explode(F.array(of_kind(0), of_kind(1))).alias("met"))
+    most_often = F.array_min(F.transform(F.array_distinct("met"), rivals))["node"]
+    led = met.where(F.size("met") > 0).select(node, most_often.alias("leader"))
+    return led.select(F.least(node, leader), F.greatest(node, leader)).toDF("a", "b").distinct()
+
+
+def _pairs_across_classes(
+    members: DataFrame, known: DataFrame, texts: DataFrame, matching: Matching
+) -> DataFrame:
+    """Each pair that meets and is in two ``known`` components, exactly once.
 
     In every bucket, only the nodes outside its largest component look for partners, so a huge
     component is never paired with itself.
     """
-    entries = materialise(_prefix_entries(members, known, matching))
+    entries = _prefix_entries(members, known, matching)
     parts = entries.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", "n").alias("largest"),
@@ -169,6 +189,10 @@ def _pairs_across_classes(members: DataFrame, known: DataFrame, matching: Matchi
     mixed = lookup_join(
         entries, materialise(buckets.where(F.col("n_rows") > 0)), ["bucket"], salt_by=["node"]
     )
+    if not (crowd := mixed.where("crowded")).isEmpty():
+        loners = materialise(_too_distinctive(crowd, texts, matching))
+        skipping = broadcast_if_small(loners).withColumn("crowded", F.lit(True))
+        mixed = mixed.join(skipping, ["node", "crowded"], "left_anti")
 
     def tiled(side: DataFrame, own: str, every: str) -> DataFrame:
         placed = side.withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"n_{own}s")))
@@ -193,24 +217,33 @@ def _prefix_entries(members: DataFrame, known: DataFrame, matching: Matching) ->
     """One row per node and bucket that could be the smallest one in which it meets a partner.
 
     A pair that shares k buckets has k - 1 larger ones after the smallest, so a node's last k - 1
-    cannot be that one. A bucket's leader is left out, having been aligned with all its members.
+    cannot be that one.
     """
-    followed = F.filter(
-        "buckets", lambda bucket: (bucket["size"] > 2) & (bucket["leader"] != F.col("node"))
-    )
     labelled = members.join(broadcast_if_small(known), "node", "left").select(
-        "node", "n_words", F.coalesce("component", "node").alias("component"), followed.alias("own")
+        "node", "n_words", F.coalesce("component", "node").alias("component"), "buckets"
     )
-    entries = labelled.select("*", F.posexplode("own").alias("place", "entry"))
+    entries = labelled.select("*", F.posexplode("buckets").alias("place", "entry"))
     crowded = F.col("entry.size") > matching.crowd
-    in_prefix = F.col("place") <= F.size("own") - matching.bands_in_crowd
+    in_prefix = F.col("place") <= F.size("buckets") - matching.bands_in_crowd
     return entries.where(in_prefix | ~crowded).select(
         *("node", "n_words", "component", "entry.bucket"),
         crowded.alias("crowded"),
-        F.col("own.bucket").alias("buckets"),
+        F.col("buckets.bucket").alias("buckets"),
     )
 
 
+def _too_distinctive(crowd: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+    """The nodes in crowds that share too few shingles even with all other components together."""
+    nodes = crowd.select("node", "component").distinct()
+    shingle = F.explode_outer(matching.sketch.shingles("text")).alias("shingle")
+    shingles = materialise(texts.join(nodes, "node").select("node", "component", shingle))
+    in_several = F.min("component") < F.max("component")
+    spread = shingles.groupBy("shingle").agg(in_several.alias("shared"))
+    marked = salted_join(shingles, spread.where("shared"), ["shingle"], "left", salt_by=["node"])
+    shares = marked.groupBy("node").agg((F.count("shared") / F.count("*")).alias("share"))
+    return shares.where(F.col("share") < matching.similarity - _ROUNDING).select("node")
+
+
 def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
     if pairs.isEmpty():

@@ -1,4 +1,4 @@
-"""Order MinHash sketches (Marçais et al., "Locality-sensitive hashing for the edit distance", 2019).
+"""Order MinHash (Marçais et al., "Locality-sensitive hashing for the edit distance", 2019).
 
 Plain MinHash sees a text as a set of shingles. Here each shingle is labelled with the number of
 its occurrence, so repetition counts, and a band lists its few smallest shingles in the order in
@@ -49,6 +49,14 @@ class OrderMinHash:
         """
         return text_udf(self._sketch, "fingerprint binary, n_words int, bands array<long>")(text)
 
+    def shingles(self, text: Column | str) -> Column:
+        """The hashes of all occurrence-labelled shingles, of which the sketch is a sample."""
+        return text_udf(self._shingles, "hashes array<long>")(text)["hashes"]
+
+    def _shingles(self, texts: list[bytes]) -> list[list]:
+        windows = (window_hashes(words, self.shingle_words) for words in word_sequences(texts))
+        return [[_label_occurrences(shingles).view(np.int64) for shingles in windows]]
+
     def _sketch(self, texts: list[bytes]) -> tuple[list, ...]:
         salts = scramble(np.arange(self.n_bands, dtype=np.uint64) * ODD + np.uint64(self.seed + 1))
         sequences = word_sequences(texts)
