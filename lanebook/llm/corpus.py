@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanebook.functions.text import named
-from lanebook.operators.joins import broadcast_if_small
+from lanebook.llm.sieve import sifted
+from lanebook.operators.joins import fits_broadcast
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
@@ -49,8 +50,13 @@ def attach(
 
     Returns the joined rows and the struct that holds a row's findings. It is the only new column,
     so no name can clash. Findings of a measured small size are broadcast and no text is shuffled.
+    Otherwise, if only rows with findings are wanted, most others are sifted out before the shuffle.
     """
+    key = doc_key() if key is None else key
+    if fits_broadcast(findings):
+        findings = F.broadcast(findings)
+    elif how in ("inner", "left_semi"):
+        docs = sifted(docs, key, findings, "doc")
     name = unused_name(docs, "found")
-    packed = broadcast_if_small(findings).select(F.struct("*").alias(name))
     found = F.col(name)
-    return docs.join(packed, (doc_key() if key is None else key) == found["doc"], how), found
+    return docs.join(findings.select(F.struct("*").alias(name)), key == found["doc"], how), found

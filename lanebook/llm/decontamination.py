@@ -15,14 +15,12 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanebook.llm.corpus import attach, doc_key
+from lanebook.llm.sieve import sieve
 from lanebook.operators.joins import broadcast_if_small, lookup_join
 from lanebook.runtime.scratch import materialise
 
 _SEPARATORS = "".join(char for char in map(chr, range(0x80)) if not char.isalnum())
 
-# The sieve in front of the join has at most this many rows of 64 bits, whatever the benchmark.
-_SIEVE_ROWS = 1 << 22
-
 
 def words(text: Column) -> Column:
     """The runs of ASCII letters, digits and non-ASCII characters, with A to Z lower-cased."""
@@ -65,7 +63,7 @@ def find_contamination(
     candidates = materialise(fitting.select("doc", start.alias("start"), "window", "width", "need"))
     occurrences = materialise(_verified(candidates, docs, window_words))
 
-    listed = lookup_join(occurrences.select("doc", "window"), windows, ["window"])
+    listed = lookup_join(occurrences.select("doc", "window").distinct(), windows, ["window"])
     items = listed.groupBy("doc").agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     findings = materialise(_hit_spans(occurrences).join(items, "doc"))
     lengths = scanned.where(F.col("shingle").isNull())
@@ -117,11 +115,6 @@ def _scan(docs: DataFrame, shingles: DataFrame) -> DataFrame:
     shingle, which carries its length.
     """
     widths = sorted(width for (width,) in shingles.select("width").distinct().collect())
-    shingle = F.col("shingle")
-    sieve_row = F.pmod(F.shiftright(shingle, 6), F.lit(_SIEVE_ROWS))
-    own_bit = F.expr("shiftleft(1L, int(shingle & 63))")
-    sieve = shingles.groupBy(sieve_row.alias("sieve_row")).agg(F.bit_or(own_bit).alias("bits"))
-
     split = docs.select(doc_key(), words(F.col("text")).alias("words"))
     position, n_words = F.col("position"), F.size("words")
     placed = split.withColumn("position", F.explode(F.sequence(F.lit(-1), n_words - 1)))
@@ -133,10 +126,9 @@ def _scan(docs: DataFrame, shingles: DataFrame) -> DataFrame:
         position,
         F.posexplode(F.array(*hashes or [F.xxhash64(position)])).alias("width_no", "shingle"),
     )
-    is_length_row = (position == -1) & (F.col("width_no") == 0)
-    passes = (position >= 0) & (F.col("bits").bitwiseAND(own_bit) != 0)
-    sifted = hashed.join(F.broadcast(sieve), sieve_row == F.col("sieve_row"), "left")
-    return sifted.where(is_length_row | passes).select(
+    shingle, is_length_row = F.col("shingle"), (position == -1) & (F.col("width_no") == 0)
+    met, passes = sieve(hashed, shingle, shingles.select("shingle"))
+    return met.where(is_length_row | ((position >= 0) & passes)).select(
         "doc", "n_words", position, F.when(position >= 0, shingle).alias("shingle")
     )
 

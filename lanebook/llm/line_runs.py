@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanebook.llm.corpus import attach, doc_key, own_columns
+from lanebook.llm.sieve import sparse_join
 from lanebook.llm.suffix_array import longest_earlier_matches
-from lanebook.operators.joins import lookup_join
 from lanebook.runtime.scratch import materialise, scratch_path, staging_area
 
 MIN_CHARS = 20
@@ -82,7 +82,7 @@ def _line_symbols(docs: DataFrame) -> DataFrame:
 
     repeated = lines.groupBy(*digest).count().where(F.col("count") > 1)
     ids = materialise(repeated.select(*digest, F.monotonically_increasing_id().alias("symbol")))
-    known = lookup_join(lines, ids, list(digest), salt_by=["doc", "position"]).drop(*digest)
+    known = sparse_join(lines, ids, list(digest), salt_by="doc").drop(*digest)
     so_far = F.sum("n_chars").over(Window.partitionBy("doc").orderBy("position"))
     return known.distinct().withColumn("chars_so_far", so_far)
 

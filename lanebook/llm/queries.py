@@ -14,8 +14,8 @@ from lanebook.llm.licences import scan_licences
 from lanebook.llm.line_runs import deduplicate_lines
 from lanebook.llm.near_duplicates import duplicate_classes
 from lanebook.llm.secrets import PATTERN_KINDS, scan_secrets
+from lanebook.llm.sieve import sparse_join
 from lanebook.llm.site_templates import extract_main_text
-from lanebook.operators.joins import broadcast_if_small
 
 SOURCE_WEIGHTS = (1, 2, 3)
 GOOD_FROM_SCORE = 0.3
@@ -25,7 +25,7 @@ def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's basic measures, and whether it resembles those labelled as good."""
     docs = read_table(spark, data_dir, "documents")
     good = read_table(spark, data_dir, "labels").where(F.col("quality") == 1).select("doc_id")
-    trusted = docs.join(broadcast_if_small(good), "doc_id", "left_semi")
+    trusted = _labelled(docs, good)
     return likelihood_ratio.judge_documents(docs, likelihood_ratio.fit_log_ratios(trusted, docs))
 
 
@@ -34,7 +34,7 @@ def quality_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), _fold(5) == 0
     labels = read_table(spark, data_dir, "labels").where(~held_out)
     known = labels.select("doc_id", F.col("quality").alias("label"))
-    classifier = compression.fit_classifier(docs.join(broadcast_if_small(known), "doc_id"))
+    classifier = compression.fit_classifier(_labelled(docs, known))
     return compression.score_documents(docs, classifier).select(
         "doc_id",
         held_out.alias("held_out"),
@@ -129,6 +129,10 @@ def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _labelled(docs: DataFrame, labels: DataFrame) -> DataFrame:
+    return sparse_join(docs, labels, ["doc_id"], salt_by="text")
+
+
 def _fold(n_folds: int) -> Column:
     """The fold of a document by the checksum of its id. One without an id is in none."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % n_folds, F.lit(-1))
