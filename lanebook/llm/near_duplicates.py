@@ -26,6 +26,8 @@ from pyspark.sql import functions as F
 from lanebook.llm.alignment import edit_distance
 from lanebook.llm.corpus import attach, doc_key, own_columns
 from lanebook.llm.order_minhash import OrderMinHash, word_sequences
+from lanebook.llm.private_shingles import count_private_shingles
+from lanebook.llm.sieve import sparse_join
 from lanebook.llm.tokens import text_udf
 from lanebook.operators.graphs import linked_components
 from lanebook.operators.joins import broadcast_if_small, hot_key_finder, lookup_join, salted_join
@@ -130,7 +132,7 @@ def _shared_buckets(nodes: DataFrame) -> DataFrame:
     """
     entries = nodes.select("node", "doc", "n_words", F.explode("bands").alias("bucket"))
     sizes = entries.groupBy("bucket").agg(F.count("*").alias("size")).where(F.col("size") > 1)
-    shared = materialise(lookup_join(entries, materialise(sizes), ["bucket"], salt_by=["node"]))
+    shared = materialise(sparse_join(entries, materialise(sizes), ["bucket"], salt_by="node"))
 
     def leader(order: Column) -> Column:
         return F.struct(*(F.min_by(name, order).alias(name) for name in ("node", "n_words")))
@@ -186,11 +188,11 @@ def _pairs_across_classes(
         F.ceil(F.sum("n") / _TILE_NODES).alias("n_columns"),
         F.ceil((F.sum("n") - F.max("n")) / _TILE_NODES).alias("n_rows"),
     )
-    mixed = lookup_join(
-        entries, materialise(buckets.where(F.col("n_rows") > 0)), ["bucket"], salt_by=["node"]
-    )
-    if not (crowd := mixed.where("crowded")).isEmpty():
-        loners = materialise(_too_distinctive(crowd, texts, matching))
+    undecided = materialise(buckets.where(F.col("n_rows") > 0))
+    mixed = sparse_join(entries, undecided, ["bucket"], salt_by="node")
+    crowd = materialise(mixed.where("crowded").select("node", "component", "n_words").distinct())
+    if crowd_words := crowd.agg(F.sum("n_words")).first()[0]:
+        loners = materialise(_too_distinctive(crowd, crowd_words, texts, matching))
         skipping = broadcast_if_small(loners).withColumn("crowded", F.lit(True))
         mixed = mixed.join(skipping, ["node", "crowded"], "left_anti")
 
@@ -232,16 +234,15 @@ def _prefix_entries(members: DataFrame, known: DataFrame, matching: Matching) ->
     )
 
 
-def _too_distinctive(crowd: DataFrame, texts: DataFrame, matching: Matching) -> DataFrame:
+def _too_distinctive(
+    crowd: DataFrame, n_words: int, texts: DataFrame, matching: Matching
+) -> DataFrame:
     """The nodes in crowds that share too few shingles even with all other components together."""
-    nodes = crowd.select("node", "component").distinct()
-    shingle = F.explode_outer(matching.sketch.shingles("text")).alias("shingle")
-    shingles = materialise(texts.join(nodes, "node").select("node", "component", shingle))
-    in_several = F.min("component") < F.max("component")
-    spread = shingles.groupBy("shingle").agg(in_several.alias("shared"))
-    marked = salted_join(shingles, spread.where("shared"), ["shingle"], "left", salt_by=["node"])
-    shares = marked.groupBy("node").agg((F.count("shared") / F.count("*")).alias("share"))
-    return shares.where(F.col("share") < matching.similarity - _ROUNDING).select("node")
+    spelt = sparse_join(texts, crowd, ["node"], salt_by="node")
+    private = count_private_shingles(spelt, n_words, matching.sketch, matching.crowd)
+    n_shingles = F.col("n_words") - matching.sketch.shingle_words + 1
+    too_many = F.col("n_private") > (1 - matching.similarity + _ROUNDING) * n_shingles
+    return private.join(broadcast_if_small(crowd), "node").where(too_many).select("node")
 
 
 def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:

@@ -49,13 +49,12 @@ class OrderMinHash:
         """
         return text_udf(self._sketch, "fingerprint binary, n_words int, bands array<long>")(text)
 
-    def shingles(self, text: Column | str) -> Column:
-        """The hashes of all occurrence-labelled shingles, of which the sketch is a sample."""
-        return text_udf(self._shingles, "hashes array<long>")(text)["hashes"]
+    def shingles(self, texts: list[bytes]) -> list[np.ndarray]:
+        """Each text's occurrence-labelled shingles, of which its sketch is a sample."""
+        return [self._shingles(words) for words in word_sequences(texts)]
 
-    def _shingles(self, texts: list[bytes]) -> list[list]:
-        windows = (window_hashes(words, self.shingle_words) for words in word_sequences(texts))
-        return [[_label_occurrences(shingles).view(np.int64) for shingles in windows]]
+    def _shingles(self, words: np.ndarray) -> np.ndarray:
+        return _label_occurrences(window_hashes(words, self.shingle_words))
 
     def _sketch(self, texts: list[bytes]) -> tuple[list, ...]:
         salts = scramble(np.arange(self.n_bands, dtype=np.uint64) * ODD + np.uint64(self.seed + 1))
@@ -67,7 +66,7 @@ class OrderMinHash:
         )
 
     def _bands(self, words: np.ndarray, salts: np.ndarray) -> np.ndarray:
-        shingles = _label_occurrences(window_hashes(words, self.shingle_words))
+        shingles = self._shingles(words)
         if len(shingles) == 0:
             return np.empty(0, np.int64)
         multipliers = salts.astype(np.uint32)[:, None] | 1

@@ -1,0 +1,91 @@
+"""Counting the shingles of each text that no text of another class has.
+
+The texts in question consist mostly of the same passages. Each task therefore reduces a shingle
+that it already knows to be public to one entry, and ships the rest as one array per hash range.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from lanebook.llm.order_minhash import OrderMinHash
+from lanebook.llm.tokens import text_slices
+
+# How many entries a task holds before it ships them, and about how many a hash range gets.
+ENTRIES_PER_TASK = 1 << 20
+
+_PUBLIC = -1
+
+
+class _Entries(NamedTuple):
+    shingle: np.ndarray
+    component: np.ndarray
+    node: np.ndarray
+
+
+def count_private_shingles(
+    texts: DataFrame, n_words: int, sketch: OrderMinHash, max_holders: int
+) -> DataFrame:
+    """From positive ``node`` and ``component`` and ``text``, ``n_words`` in all, to ``n_private``.
+
+    A shingle is private if it has at most ``max_holders`` nodes, all of one component. A node
+    without any gets no row.
+    """
+    n_ranges = n_words // ENTRIES_PER_TASK + 1
+
+    def scatter(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, n_held = [], 0
+        for entries in _entries(batches, sketch):
+            held.append(_reduced([entries], max_holders))
+            n_held += len(held[-1].shingle)
+            if n_held >= ENTRIES_PER_TASK:
+                yield _by_range(_reduced(held, max_holders), n_ranges)
+                held, n_held = [], 0
+        if held:
+            yield _by_range(_reduced(held, max_holders), n_ranges)
+
+    def count(parcels: pa.Table) -> pa.Table:
+        arrays = (parcels[name].combine_chunks().flatten().to_numpy() for name in _Entries._fields)
+        holders = _reduced([_Entries(*arrays)], max_holders).node
+        nodes, counts = np.unique(holders[holders != _PUBLIC], return_counts=True)
+        return pa.table({"node": nodes, "n": counts})
+
+    schema = ", ".join(["range long", *(f"{name} array<long>" for name in _Entries._fields)])
+    parcels = texts.select("node", "component", "text").mapInArrow(scatter, schema)
+    counted = parcels.groupBy("range").applyInArrow(count, "node long, n long")
+    return counted.groupBy("node").agg(F.sum("n").alias("n_private"))
+
+
+def _entries(batches: Iterator[pa.RecordBatch], sketch: OrderMinHash) -> Iterator[_Entries]:
+    for batch in batches:
+        done = 0
+        for (texts,) in text_slices(batch["text"]):
+            shingles, rows = sketch.shingles(texts), batch.slice(done, len(texts))
+            sizes, done = [len(own) for own in shingles], done + len(texts)
+            holders = (np.repeat(rows[name].to_numpy(), sizes) for name in ("component", "node"))
+            yield _Entries(np.concatenate(shingles).view(np.int64), *holders)
+
+
+def _reduced(parts: list[_Entries], max_holders: int) -> _Entries:
+    """The entries sorted by shingle, with a single one, held by nobody, for each public shingle."""
+    columns = [np.concatenate(column) for column in zip(*parts)]
+    order = columns[0].argsort()
+    shingle, component, node = (column[order] for column in columns)
+    first = shingle.searchsorted(shingle)
+    disagrees = (component != component[first]) | (component == _PUBLIC)
+    public = ((np.bincount(first, disagrees) > 0) | (np.bincount(first) > max_holders))[first]
+    component[public] = node[public] = _PUBLIC
+    kept = ~public | (first == np.arange(len(first)))
+    return _Entries(shingle[kept], component[kept], node[kept])
+
+
+def _by_range(entries: _Entries, n_ranges: int) -> pa.RecordBatch:
+    ranges = (((entries.shingle >> 32) + 2**31) * n_ranges) >> 32
+    present, starts = np.unique(ranges, return_index=True)
+    offsets = pa.array(np.append(starts, len(ranges)), pa.int32())
+    lists = (pa.ListArray.from_arrays(offsets, column) for column in entries)
+    return pa.record_batch([present, *lists], ["range", *_Entries._fields])

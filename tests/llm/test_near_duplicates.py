@@ -1,7 +1,7 @@
 """Near copies against brute force. The copies and their edits are made up for the tests."""
 
 import random
-from collections import defaultdict
+from collections import Counter, defaultdict
 from itertools import combinations
 
 import numpy as np
@@ -9,12 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lanebook.llm import alignment, near_duplicates
+from lanebook.llm import alignment, near_duplicates, private_shingles
 from lanebook.llm.alignment import edit_distance
 from lanebook.llm.near_duplicates import Matching, drop_near_duplicates, duplicate_classes
 from lanebook.llm.order_minhash import OrderMinHash, word_sequences
 from tests.llm.corpora import corpus, odd_rows, prose
-from tests.support import in_order, rows_of, stored_steps
+from tests.support import in_order, rows_of, stored_steps, table
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=40)
 
@@ -87,6 +87,19 @@ def test_sketches_feel_order_and_repetition(spark):
     assert same == 1 and nearly > 0.9 and swapped < 0.4 and tripled < 0.15
 
 
+def test_private_shingles_are_those_of_brute_force(spark, monkeypatch):
+    monkeypatch.setattr(private_shingles, "ENTRIES_PER_TASK", 100)
+    rows = [(n, 1 + n % 5, edited(prose(n % 10 % 7, 40), 2, n)) for n in range(1, 41)]
+    holders = defaultdict(list)
+    for node, component, text in rows:
+        for shingle in zip(*(text.split()[at:] for at in range(5))):
+            holders[shingle].append((node, component))
+    private = (own for own in holders.values() if len(own) <= 3 and len({c for _, c in own}) == 1)
+    texts = table(spark, "node long, component long, text string", rows)
+    counted = private_shingles.count_private_shingles(texts, 1600, OrderMinHash(), max_holders=3)
+    assert dict(rows_of(counted)) == Counter(node for own in private for node, _ in own)
+
+
 def test_classes_are_those_of_aligning_every_pair(spark):
     originals = [prose(seed, 120) for seed in range(12)]
     texts = [*originals, *(edited(text, 3, n) for n, text in enumerate(originals[:6] * 2))]
