@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import SparkSession
 
 from lanebook.plans import model
-from lanebook.plans.clean import read_cleaned
+from lanebook.plans.clean import read_cleaned_records
 from lanebook.plans.corrections import CorrectedStore
 from lanebook.plans.merge import merge_records
 from lanebook.plans.report import DEFAULTS, ReportSettings
@@ -79,10 +79,10 @@ def _merge(args: argparse.Namespace) -> None:
     """Add a cleaned export to the seven tables, keeping their rows and keys."""
     spark = _session()
     with staging_area(spark):
-        export = read_cleaned(read_lines(spark, args.export), multiline=True)
+        export = read_cleaned_records(read_lines(spark, args.export), multiline=True)
         quarantine = args.quarantine or f"{args.model}/quarantine/{unique_name('merge')}"
-        n_rejected = export.parsed.set_aside(quarantine)
-        added = merge_records(materialise(export.records()), model.open_model(spark, args.model))
+        n_rejected = export.set_aside(quarantine)
+        added = merge_records(materialise(export.rows), model.open_model(spark, args.model))
     print(f"{n_rejected} lines set aside in {quarantine}")
     for table, n_rows in added.items():
         print(f"{table}: {n_rows} rows added")

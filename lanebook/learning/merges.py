@@ -45,7 +45,7 @@ def propose_merges(
 
 
 def reviewed_pairs(reviews: DataFrame) -> DataFrame:
-    """Each pair that reviewers decided, in sorted order, with their latest verdict ``merged``."""
+    """Each pair that people decided, in sorted order, with their latest verdict ``merged``."""
     both = ("spelling_a", "spelling_b")
     pair = ("header_name", F.least(*both), F.greatest(*both))
     decided = reviews.dropna(subset="merged").groupBy(*pair)

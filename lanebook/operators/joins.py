@@ -19,6 +19,9 @@ CELL_BYTES = 16
 _VARIABLE_WIDTH = (StringType, BinaryType, ArrayType, MapType, StructType)
 _MAX_SALTS = 10_000
 
+# Files this small are measured sooner by one task than by several and a shuffle.
+_TINY_BYTES = 1024 * 1024
+
 
 def join_on(
     left: DataFrame,
@@ -115,7 +118,9 @@ def fits_broadcast(lookup: DataFrame, lookup_bytes: int | None = None) -> bool:
     limit = int(settings.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
     if lookup_bytes is not None:
         return lookup_bytes <= limit
-    return _stored_bytes(lookup) <= limit and measure_bytes(lookup) <= limit
+    if (stored := _stored_bytes(lookup)) > limit:
+        return False
+    return measure_bytes(lookup.coalesce(1) if 0 < stored < _TINY_BYTES else lookup) <= limit
 
 
 def measure_bytes(df: DataFrame) -> int:

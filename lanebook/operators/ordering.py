@@ -38,17 +38,17 @@ def row_in_partition() -> Column:
 
 def number_rows(df: DataFrame, name: str, order_by: Order, start: int = 1) -> DataFrame:
     """Put a column ``name`` in front that numbers the rows from ``start`` without gaps."""
-    return number_and_count(df, name, order_by, start)[0]
+    sliced = _sorted_slices(df, order_by)
+    if len(sliced.inputFiles()) == 1:
+        return _numbered(sliced, name, F.lit(start))
+    return _numbered(sliced, name, _of_own_slice(_rows_before_slices(sliced)) + start)
 
 
-def number_and_count(
-    df: DataFrame, name: str, order_by: Order, start: int = 1
-) -> tuple[DataFrame, int]:
-    """The result of ``number_rows`` and its number of rows, which costs nothing more."""
+def number_and_count(df: DataFrame, name: str, order_by: Order) -> tuple[DataFrame, int]:
+    """The result of ``number_rows`` from 1, and its number of rows."""
     sliced = _sorted_slices(df, order_by)
-    before = _totals_before_slices(sliced, {name: F.lit(1)})[name]
-    number = _of_own_slice(before) + F.col("_row") + start
-    return sliced.select(number.alias(name), "*").drop("_slice", "_row"), before[-1]
+    before = _rows_before_slices(sliced)
+    return _numbered(sliced, name, _of_own_slice(before) + 1), before[-1]
 
 
 def running_totals(
@@ -109,6 +109,14 @@ def _sorted_slices(df: DataFrame, order_by: Order) -> DataFrame:
     return materialise(df.orderBy(*order_by).withColumns(place))
 
 
+def _numbered(sliced: DataFrame, name: str, first_of_slice: Column) -> DataFrame:
+    return sliced.select((first_of_slice + F.col("_row")).alias(name), "*").drop("_slice", "_row")
+
+
+def _rows_before_slices(sliced: DataFrame) -> list[int]:
+    return _totals_before_slices(sliced, {"rows": F.lit(1)})["rows"]
+
+
 def _totals_before_slices(sliced: DataFrame, amounts: Mapping[str, Column]) -> dict[str, list[int]]:
     """Per amount, its sum over all slices before slice 0, 1, ... and, last, over all of them."""
     sums = [F.sum(amount).alias(name) for name, amount in amounts.items()]

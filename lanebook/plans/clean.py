@@ -1,14 +1,13 @@
 """Cleaning: replay a recipe over inspection records, and export the result."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame
 
 from lanebook.recipes.steps import Recipe, apply_recipe
+from lanebook.runtime.parallel import together
 from lanebook.schema import CLEANED_RECORD, COLUMN_OF, HEADER_OF
 from lanebook.sources.csv_files import Parsed, read_typed
 from lanebook.sources.exports import read_export, write_export
-from lanebook.sources.lines import with_source_order
+from lanebook.sources.lines import file_starts, with_source_order
 
 # Columns that say where a record came from. Recipes do not see them.
 _ORIGIN = ("src_order", "file_name", "line_no")
@@ -36,21 +35,18 @@ def export_cleaned(raw_rows: DataFrame, recipe: Recipe, path: str) -> DataFrame:
     return read_export(raw_rows.sparkSession, path, cleaned.schema, HEADER_OF)
 
 
-class CleanedExport(NamedTuple):
-    """Cleaned tab-separated files as a table of ``lines``, and those lines ``parsed``."""
-
-    lines: DataFrame
-    parsed: Parsed
-
-    def records(self) -> DataFrame:
-        """The typed records, with ``src_order`` by file and line."""
-        return with_source_order(self.parsed.rows.drop("make_model", "n_bad_cells"), self.lines)
-
-
-def read_cleaned(lines: DataFrame, multiline: bool = False) -> CleanedExport:
-    """The one reader of cleaned exports, for the load, the merge and the report alike.
+def read_cleaned(lines: DataFrame, multiline: bool = False) -> Parsed:
+    """The one reader of cleaned exports, given as a table of lines, for load, merge and report.
 
     Missing-value tokens, bad numbers and columns that a file lacks are null. With ``multiline`` a
     quoted cell may hold line breaks, as those of ``export_cleaned`` can.
     """
-    return CleanedExport(lines, read_typed(lines, CLEANED_RECORD, HEADER_OF, multiline=multiline))
+    return read_typed(lines, CLEANED_RECORD, HEADER_OF, multiline=multiline)
+
+
+def read_cleaned_records(lines: DataFrame, multiline: bool = False) -> Parsed:
+    """Like ``read_cleaned``, but the rows are plain records with ``src_order`` by file and line."""
+    (rows, rejected), starts = together(
+        lines.sparkSession, lambda: read_cleaned(lines, multiline), lambda: file_starts(lines)
+    )
+    return Parsed(with_source_order(rows.drop("make_model", "n_bad_cells"), starts), rejected)

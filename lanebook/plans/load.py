@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from lanebook.operators.dimensions import with_generated_key
 from lanebook.operators.keys import check_keys
-from lanebook.plans.clean import read_cleaned
+from lanebook.plans.clean import read_cleaned_records
 from lanebook.plans.model import DECLARED_KEYS, StoredModel
 from lanebook.plans.normalise import Tables, build_tables
 from lanebook.runtime.scratch import materialise, staging_area, unique_name
@@ -27,7 +27,7 @@ def load_export(
 ) -> dict[str, DataFrame]:
     """Load cleaned exports, given as a table of lines, and drop their staging table afterwards."""
     with staging_area(lines.sparkSession):
-        return load_records(materialise(read_cleaned(lines, multiline).records()), model, run_id)
+        return load_records(materialise(read_cleaned_records(lines, multiline).rows), model, run_id)
 
 
 def load_records(

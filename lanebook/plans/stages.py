@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lanebook.operators.rows import literal_rows
-from lanebook.plans.clean import export_cleaned, read_cleaned
+from lanebook.plans.clean import export_cleaned, read_cleaned_records
 from lanebook.plans.ingest import RawStore
 from lanebook.plans.load import load_records
 from lanebook.plans.model import StoredModel, open_model, read_model
@@ -107,11 +107,12 @@ class InspectionJob:
         records, run_id = self._parsed_records, run_id or unique_name("run")
         if not is_stamped(self.spark, records.path, run_id):
             with staging_area(self.spark):
-                export = read_cleaned(read_lines(self.spark, self.export_path), multiline=True)
+                lines = read_lines(self.spark, self.export_path)
+                export = read_cleaned_records(lines, multiline=True)
                 together(
                     self.spark,
-                    lambda: records.replace(export.records()),
-                    lambda: export.parsed.set_aside(f"{self.output}/parsed/quarantine"),
+                    lambda: records.replace(export.rows),
+                    lambda: export.set_aside(f"{self.output}/parsed/quarantine"),
                 )
             stamp(self.spark, records.path, run_id)
         return records.read()

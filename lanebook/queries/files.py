@@ -98,7 +98,7 @@ def read_typed_export(spark: SparkSession, data_dir: str) -> DataFrame:
     Empty cells and NA are null. An id or a year that is not a plain integer is null too, and is
     counted, so that one bad cell costs neither the row nor the run.
     """
-    rows = read_cleaned(read_table(spark, data_dir, "cleaned_lines")).parsed.rows
+    rows = read_cleaned(read_table(spark, data_dir, "cleaned_lines")).rows
     return rows.withColumnRenamed("n_bad_cells", "n_bad_numbers")
 
 

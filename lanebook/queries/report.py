@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from lanebook.operators.profile import profile
 from lanebook.plans import report
-from lanebook.plans.clean import read_cleaned
+from lanebook.plans.clean import read_cleaned_records
 from lanebook.plans.records import tallied
 from lanebook.queries import inputs
 from lanebook.runtime.scratch import materialise, scratch_path
@@ -32,7 +32,7 @@ def annotate_market_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def publish_export_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the same report from the cleaned tab-separated exports."""
-    records = read_cleaned(read_table(spark, data_dir, "cleaned_lines")).records()
+    records = read_cleaned_records(read_table(spark, data_dir, "cleaned_lines")).rows
     return report.headline(_publish(spark, data_dir, materialise(records)))
 
 

@@ -84,8 +84,8 @@ def learn_spelling_merges(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank new merges of spellings by how much they resemble those that people accepted.
 
     Each row proposes replacing a rarer spelling by a commoner one, with the records of both and the
-    estimated probability that a reviewer would agree. It learns from the accepted recipes and, if
-    the folder has one, from the log of pairs that reviewers merged or kept apart.
+    estimated probability that the merge is right. It learns from the accepted recipes and, if
+    the folder has one, from the log of pairs that people merged or kept apart.
     """
     records = under_headers(read_records(spark, data_dir))
     recipes = read_table(spark, data_dir, "recipes")

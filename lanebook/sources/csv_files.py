@@ -47,7 +47,7 @@ def read_csv(
     quoted cell may hold line breaks. Other lines are reported, and stored at ``quarantine``.
     """
     lines = read_lines(spark, path)
-    headers = materialise(_all_headers(lines, sep))
+    headers = materialise(delimited.read_headers(lines, sep))
     places = headers.select(F.posexplode("header")).groupBy("col").agg(F.min("pos").alias("pos"))
     names = [row["col"] for row in delimited.collect_columns(places.orderBy("pos", "col"))]
     layouts = delimited.with_layout(headers, names)
@@ -86,7 +86,7 @@ def read_typed(
     its column's type becomes null too, and counts in the row's ``n_bad_cells``.
     """
     wanted = [(header_of or {}).get(name, name) for name in schema.names]
-    layouts = materialise(delimited.with_layout(_all_headers(lines, sep), wanted))
+    layouts = materialise(delimited.with_layout(delimited.read_headers(lines, sep), wanted))
     records, rejected = _records(lines, layouts, sep, multiline)
     parsed = delimited.with_cells(
         records, layouts, sep, lambda cell: delimited.missing_to_null(cell, missing)
@@ -95,16 +95,12 @@ def read_typed(
     return Parsed(delimited.with_types(cells, schema), rejected)
 
 
-def _all_headers(lines: DataFrame, sep: str) -> DataFrame:
-    return delimited.with_headers(lines.drop("line_no", "line").distinct(), lines, sep)
-
-
 def _records(lines: DataFrame, layouts: DataFrame, sep: str, multiline: bool) -> Parsed:
     """Sort the lines below the headers into well-formed records and the rest.
 
     With ``multiline``, the lines that a stray quote swallows get a second chance one by one.
     """
-    body = delimited.body_lines(lines, layouts)
+    body = delimited.body_lines(lines, layouts, "left")
     well_formed = delimited.is_well_formed(sep).eqNullSafe(True)
     records = body.where(well_formed)
     if multiline and has_open_quotes(lines):

@@ -92,11 +92,14 @@ def with_layout(headers: DataFrame, wanted: Collection[str]) -> DataFrame:
     return headers.withColumns(layout).drop("header")
 
 
-def body_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """The lines below the header in the given files, with their ``text`` and file's columns."""
+def body_lines(lines: DataFrame, files: DataFrame, how: str = "inner") -> DataFrame:
+    """The lines below the header in the given files, with their ``text`` and file's columns.
+
+    As a left join it keeps the lines of all other files too.
+    """
     file_key = [name for name in files.columns if name in lines.columns]
     below = on_all_cores(lines).where(F.col("line_no") > 1)
-    body = lookup_join(below, files, file_key, salt_by=["line_no"])
+    body = lookup_join(below, files, file_key, how, salt_by=["line_no"])
     return body.withColumn("text", without_line_end(F.col("line")))
 
 
@@ -131,7 +134,8 @@ def with_cells(
     by column, keeps the generated code small enough for the JVM to compile.
     """
     text, n_columns = F.col("text"), F.col("n_columns")
-    width = files.where(n_columns <= _MAX_SHARED_WIDTH).agg(F.max(n_columns)).first()[0] or 1
+    widths = files.select(n_columns).where(n_columns <= _MAX_SHARED_WIDTH)
+    (width,) = widths.orderBy(n_columns.desc()).first() or (1,)
     schema = columns(**{f"cell_{index}": TEXT for index in range(width + 1)})
     padded = F.concat(F.lit(sep), text, F.repeat(F.lit(sep), width - n_columns))
     options = {**QUOTING, "sep": sep, "maxColumns": str(width + 2)}

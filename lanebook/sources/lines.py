@@ -53,16 +53,17 @@ def read_lines(spark: SparkSession, path: str, skip: DataFrame | None = None) ->
     return conform(placed.withColumn("line_no", F.col("place") + F.col("shift")), LINES)
 
 
-def with_source_order(rows: DataFrame, lines: DataFrame) -> DataFrame:
-    """Replace the (file_name, line_no) of rows parsed from ``lines`` by one number, ``src_order``.
-
-    It is the line's position in all files laid end to end by name, so no row has to be sorted.
-    """
+def file_starts(lines: DataFrame) -> DataFrame:
+    """Where each file starts when all are laid end to end by name."""
     sizes = lines.groupBy("file_name").agg(F.max("line_no").alias("size"))
     # Spark's part numbers can outgrow their five digits, and then the longer number comes later.
     extra_digits = F.length(F.regexp_extract("file_name", r"\Apart-\d{5}(\d*)-", 1))
     ends, _ = running_totals(sizes, [extra_digits, "file_name"], {"end": F.col("size")})
-    starts = ends.select("file_name", (F.col("end") - F.col("size")).alias("_start"))
+    return materialise(ends.select("file_name", (F.col("end") - F.col("size")).alias("_start")))
+
+
+def with_source_order(rows: DataFrame, starts: DataFrame) -> DataFrame:
+    """Replace (file_name, line_no) by one number, ``src_order``, without sorting any row."""
     placed = lookup_join(rows, starts, ["file_name"], salt_by=["line_no"])
     src_order = (F.col("_start") + F.col("line_no")).alias("src_order")
     return placed.select(src_order, "*").drop("file_name", "line_no", "_start")

@@ -12,7 +12,7 @@ from lanebook.schema import INT, TEXT, columns
 from lanebook.sources import delimited
 from lanebook.sources.csv_files import read_csv, read_typed, read_typed_tsv
 from lanebook.sources.exports import read_export, write_export
-from lanebook.sources.lines import read_lines, with_source_order
+from lanebook.sources.lines import file_starts, read_lines, with_source_order
 from lanebook.sources.multiline import assemble_records
 from tests.support import lines, rows_of, session_settings, table
 
@@ -57,7 +57,7 @@ def test_an_export_in_many_files_keeps_its_row_order(spark, tmp_path):
     (tmp_path / "export/part-100000-x.csv").write_text("id\n3001")
     exported = read_lines(spark, str(tmp_path / "export"))
     parsed = read_typed(exported, columns(id=TEXT)).rows
-    placed = rows_of(with_source_order(parsed, exported), "src_order", "id")
+    placed = rows_of(with_source_order(parsed, file_starts(exported)), "src_order", "id")
     assert [int(cell) for _, cell in placed] == [*range(3002)]
     assert len({src_order for src_order, _ in placed}) == 3002
 
@@ -157,5 +157,5 @@ def test_files_are_named_relative_to_the_folder_and_can_be_skipped(spark, tmp_pa
 
 def test_source_order_runs_through_the_files_by_name(spark):
     source = lines(spark, second="d\ne", first="a\nb\nc")
-    placed = with_source_order(source, source)
+    placed = with_source_order(source, file_starts(source))
     assert rows_of(placed, "src_order", "line") == [*enumerate("abcde", 1)]
