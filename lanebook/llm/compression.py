@@ -1,12 +1,13 @@
 """A quality classifier that asks which kind of text a document compresses better with.
 
 One zstandard dictionary is trained on good text and one on bad. A text is compressed with each,
-and the difference of the two sizes over their sum is its *advantage*: positive if the good
+and the difference of the two sizes over its own is its *advantage*: positive if the good
 dictionary wins. A logistic curve, fitted on advantages that were measured out of fold, turns the
 advantage into the probability of being good.
 
 A text that merely repeats itself shrinks to almost nothing with either dictionary, and its
-advantage is noise. The curve therefore also takes the *density*, the compressed size per raw byte.
+advantage says little. The curve therefore also takes the *density*: the share of a text that
+remains when it is compressed without any dictionary.
 """
 
 import math
@@ -28,6 +29,7 @@ PIECE_BYTES = 1024
 EXCERPT_CHARS = 2000
 
 _LEVEL = 3
+_FRAME_BYTES = 9
 _FOLDS = 4
 _NEWTON_STEPS = 200
 
@@ -121,9 +123,9 @@ def _train_dictionaries(classes: Sequence[list[bytes]], size: int) -> tuple[byte
 
 def _compare(dictionaries: Sequence[bytes], texts: list[bytes]) -> tuple[np.ndarray, ...]:
     pieces = [_pieces(text) for text in texts]
-    bad, good = (_compressed_sizes(dictionary, pieces) for dictionary in dictionaries)
-    raw = np.array([max(len(text), 1) for text in texts])
-    return bad, good, (bad - good) / np.maximum(bad + good, 1), (bad + good) / (2 * raw)
+    bad, good, alone = (_compressed_sizes(own, pieces) for own in (*dictionaries, b""))
+    stored = [max(len(text) + _FRAME_BYTES * len(own), 1) for text, own in zip(texts, pieces)]
+    return bad, good, (bad - good) / stored, alone / stored
 
 
 def _compressed_sizes(dictionary: bytes, texts: list[list[bytes]]) -> np.ndarray:
