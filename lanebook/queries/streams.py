@@ -1,4 +1,7 @@
-"""The streaming jobs, fed from the record table in several deliveries with restarts between."""
+"""The streaming jobs, fed from the record table in several deliveries with restarts between.
+
+Each delivery spans all days, as in a backfill, so the jobs with a history keep it by month.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -29,7 +32,8 @@ def stream_load_facts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Keys come from the stored stations and inspectors. Records that match none are set aside.
     """
-    job = NewFacts(spark, scratch_path(spark, "facts"), read_stored_model(spark, data_dir))
+    stored = read_stored_model(spark, data_dir)
+    job = NewFacts(spark, scratch_path(spark, "facts"), stored, period="month")
     return replay(read_records(spark, data_dir), job)
 
 
@@ -46,7 +50,8 @@ def stream_daily_volume(spark: SparkSession, data_dir: str) -> DataFrame:
 
     A record that is delivered again, in whichever batch, does not count twice.
     """
-    return replay(read_records(spark, data_dir), DailyVolume(spark, scratch_path(spark, "days")))
+    job = DailyVolume(spark, scratch_path(spark, "days"), period="month")
+    return replay(read_records(spark, data_dir), job)
 
 
 def stream_open_failures(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import defaultdict
 from collections.abc import Collection
 from dataclasses import dataclass
+from typing import Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,35 +14,51 @@ from lanebook.operators.rows import conform, literal_rows
 from lanebook.runtime import files
 from lanebook.runtime.scratch import materialise
 
+Period = Literal["day", "month"]
+
+# How many characters of a valid date name its period.
+_NAME_CHARS = {"day": 10, "month": 7}
+
 # Rows without a valid date are spread over this many partitions by their date text.
 _UNDATED_PARTITIONS = 16
-_FOLDER_LEVELS = ("day", "batch", "whole")
 
 
 @dataclass(frozen=True)
-class DayHistory:
-    """Distinct rows, partitioned by the day in their text column ``date``.
+class DatedHistory:
+    """Distinct rows, partitioned by the day or the month in their text column ``date``.
 
     It is a table and not stream state, because it is as large as the fact table. A batch opens only
-    the days that it touches, however many those are. It adds one part to each, and writes a day
-    that already has ``compact_at`` parts anew as a whole. Parts older than a day's last whole one
-    are never read again, so a retention policy may remove them.
+    the periods that it touches, however many those are. It adds one part to each, and writes one
+    that already has ``compact_at`` parts anew as a whole. Parts older than a period's last whole
+    one are never read again, so a retention policy may remove them.
+
+    Days suit a live feed, whose batches touch few of them. A backfill touches every day anyway, and
+    by months it reads the same rows from far fewer files. A history keeps its first ``period``.
     """
 
     spark: SparkSession
     path: str
     schema: StructType
     date: str
+    period: Period = "day"
     compact_at: int = 16
 
+    def __post_init__(self) -> None:
+        if self.period not in _NAME_CHARS:
+            raise ValueError(f"The period must be day or month, not {self.period!r}.")
+        for other in _NAME_CHARS.keys() - {self.period}:
+            if files.matching(self.spark, self.path, f"{other}=*"):
+                raise ValueError(f"The history at {self.path} is kept by {other}.")
+
     def add(self, rows: DataFrame, batch_no: int, known: DataFrame | None = None) -> DataFrame:
         """Remember a batch and return its distinct rows that are new, nulls equal.
 
         ``known`` rows are remembered too, but are not new. Adding a batch again gives the same
         answer. The result is an intermediate table of the caller's staging area.
         """
-        day, origin = self._day().alias("day"), F.col("origin")
-        parts = self.parts([name for (name,) in rows.select(day).distinct().collect()], batch_no)
+        period, origin = self._period_name(), F.col("origin")
+        touched = [name for (name,) in rows.select(period).distinct().collect()]
+        parts = self.parts(touched, batch_no)
         crowded = [name for name, folders in parts.items() if len(folders) >= self.compact_at]
 
         stored, given, arrived = range(3)
@@ -51,34 +68,37 @@ class DayHistory:
                 tagged = tagged.union(conform(source, self.schema).withColumn("origin", F.lit(tag)))
         # An anti join would send all copies of a row to one task; this merges them beforehand.
         merged = tagged.groupBy(*self.schema.names).agg(F.min(origin).alias("origin"))
-        placed = merged.withColumn("day", day).withColumn("whole", F.col("day").isin(crowded))
+        placed = merged.withColumns({self.period: period, "whole": period.isin(crowded)})
         changes = materialise(placed.where((origin != stored) | F.col("whole")))
 
-        by_day = changes.drop("origin").hint("rebalance", "day")
-        writer = by_day.withColumn("batch", F.lit(batch_no)).write.partitionBy(*_FOLDER_LEVELS)
-        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)
+        gathered = changes.drop("origin").hint("rebalance", self.period)
+        writer = gathered.withColumn("batch", F.lit(batch_no)).write.mode("overwrite")
+        writer.option("partitionOverwriteMode", "dynamic").parquet(
+            self.path, partitionBy=[self.period, "batch", "whole"]
+        )
         return changes.where(origin == arrived).select(*self.schema.names)
 
-    def parts(self, days: Collection[str], before: int) -> dict[str, list[str]]:
-        """Per given day, the folders that hold all its rows from before a batch."""
-        pattern = f"day={{{','.join(days)}}}/batch=*/whole=*"
+    def parts(self, periods: Collection[str], before: int) -> dict[str, list[str]]:
+        """Per given period, the folders that hold all its rows from before a batch."""
+        pattern = f"{self.period}={{{','.join(periods)}}}/batch=*/whole=*"
         versions = []
-        for folder in files.matching(self.spark, self.path, pattern) if days else ():
-            day, batch_no, whole = (piece.partition("=")[2] for piece in folder.split("/")[-3:])
-            versions.append((int(batch_no), day, whole == "true", folder))
+        for folder in files.matching(self.spark, self.path, pattern) if periods else ():
+            name, batch_no, whole = (piece.partition("=")[2] for piece in folder.split("/")[-3:])
+            versions.append((int(batch_no), name, whole == "true", folder))
         live = defaultdict(list)
-        for batch_no, day, whole, folder in sorted(versions):
+        for batch_no, name, whole, folder in sorted(versions):
             if batch_no < before:
-                live[day] = [folder] if whole else [*live[day], folder]
+                live[name] = [folder] if whole else [*live[name], folder]
         return live
 
-    def _day(self) -> Column:
+    def _period_name(self) -> Column:
         date = F.col(self.date)
+        dated = F.substring(date, 1, _NAME_CHARS[self.period])
         undated = F.concat(F.lit("undated-"), F.pmod(F.xxhash64(date), F.lit(_UNDATED_PARTITIONS)))
-        return F.when(to_day(date).isNotNull(), date).otherwise(undated)
+        return F.when(to_day(date).isNotNull(), dated).otherwise(undated)
 
     def _read(self, parts: dict[str, list[str]]) -> DataFrame:
-        folders = [files.literal(folder) for of_day in parts.values() for folder in of_day]
+        folders = [files.literal(folder) for own in parts.values() for folder in own]
         if not folders:
             return literal_rows(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)

@@ -14,7 +14,7 @@ from lanebook.runtime.parallel import together
 from lanebook.runtime.scratch import materialise, staging_area
 from lanebook.schema import LONG, MODEL, ORDERED_RECORD, VEHICLE_ATTRIBUTES, columns, joined
 from lanebook.sources.batches import BatchTable
-from lanebook.streaming.history import DayHistory
+from lanebook.streaming.history import DatedHistory, Period
 from lanebook.streaming.job import StreamJob
 from lanebook.streaming.sinks import KeyedTable
 
@@ -74,14 +74,18 @@ class NewFacts(StreamJob):
     """Turns records into fact rows through the stored keys, leaving out those already loaded.
 
     Records whose inspector is not stored at their station go to the side table ``unmatched``.
-    The stored inspections are read once, with the first batch.
+    The stored inspections are read once, with the first batch, into a ``DatedHistory`` that is kept
+    by ``period``.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, stored: Tables) -> None:
+    def __init__(
+        self, spark: SparkSession, folder: str, stored: Tables, period: Period = "day"
+    ) -> None:
         super().__init__(spark, folder)
-        self.facts = BatchTable(spark, f"{folder}/facts", MODEL["inspections"][1:])
+        fact = MODEL["inspections"][1:]
+        self.facts = BatchTable(spark, f"{folder}/facts", fact)
         self.unmatched = BatchTable(spark, f"{folder}/unmatched", ORDERED_RECORD)
-        self.history = DayHistory(spark, f"{folder}/history", self.facts.schema, "inspected_on")
+        self.history = DatedHistory(spark, f"{folder}/history", fact, "inspected_on", period)
         self._loaded = stored["inspections"]
         self._posts = materialise(posts(stored).drop("station_name"))
         self._posts_bytes = measure_bytes(self._posts)

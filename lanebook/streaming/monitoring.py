@@ -13,7 +13,7 @@ from lanebook.runtime.parallel import together
 from lanebook.runtime.scratch import materialise, staging_area
 from lanebook.schema import INSPECTION, LONG, ORDERED_RECORD, RECORD, TEXT, columns
 from lanebook.sources.batches import BatchTable
-from lanebook.streaming.history import DayHistory
+from lanebook.streaming.history import DatedHistory, Period
 from lanebook.streaming.job import StreamJob
 from lanebook.streaming.sinks import KeyedTable
 
@@ -53,18 +53,19 @@ class StationRates(StreamJob):
 class DailyVolume(StreamJob):
     """Counts distinct inspections and failures per station and day, correcting days gone by.
 
-    Records without a valid date go to the side table ``undated``.
+    Records without a valid date go to the side table ``undated``. The inspections counted so far
+    are remembered in a ``DatedHistory`` that is kept by ``period``.
     """
 
     DAY = ("station_code", "inspection_day")
     SCHEMA = columns(station_code=TEXT, inspection_day=DateType(), n=LONG, n_failed=LONG)
 
-    def __init__(self, spark: SparkSession, folder: str) -> None:
+    def __init__(self, spark: SparkSession, folder: str, period: Period = "day") -> None:
         super().__init__(spark, folder)
         inspection = columns(**{name: RECORD[name].dataType for name in INSPECTION})
         self.days = KeyedTable(spark, f"{folder}/days", self.SCHEMA, self.DAY)
         self.undated = BatchTable(spark, f"{folder}/undated", ORDERED_RECORD)
-        self.history = DayHistory(spark, f"{folder}/history", inspection, "inspected_on")
+        self.history = DatedHistory(spark, f"{folder}/history", inspection, "inspected_on", period)
 
     def result(self) -> DataFrame:
         return self.days.read()

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lanebook.recipes.steps import MassEdit
 from lanebook.schema import LONG, MODEL, TEXT, columns
-from lanebook.streaming.history import DayHistory
+from lanebook.streaming.history import DatedHistory
 from lanebook.streaming.job import record_stream
 from lanebook.streaming.loading import CleanedRecords, NewFacts, Vehicles
 from lanebook.streaming.monitoring import DailyVolume, OpenFailures, StationRates
@@ -166,7 +166,7 @@ def spoil(folder) -> None:
 
 
 def test_a_batch_opens_only_its_own_days_however_many_they_are(spark, tmp_path):
-    history = DayHistory(spark, str(tmp_path), columns(on=TEXT, n=LONG), "on")
+    history = DatedHistory(spark, str(tmp_path), columns(on=TEXT, n=LONG), "on")
     days = [str(date(2023, 1, 1) + timedelta(offset)) for offset in range(220)]
     first = [(day, 1) for day in (*days, None, "1.1.2023")]
     assert history.add(table(spark, "on string, n long", first * 2), 0).count() == 222
@@ -178,7 +178,7 @@ def test_a_batch_opens_only_its_own_days_however_many_they_are(spark, tmp_path):
 
 
 def test_a_day_of_many_batches_is_compacted(spark, tmp_path):
-    history = DayHistory(spark, str(tmp_path), columns(on=TEXT, n=LONG), "on", compact_at=3)
+    history = DatedHistory(spark, str(tmp_path), columns(on=TEXT, n=LONG), "on", compact_at=3)
     day = "2023-01-01"
     for batch_no in (0, 1, 2, 3, 3, 4, 5, 6, 7):
         so_far = table(spark, "on string, n long", [(day, n) for n in range(batch_no + 1)])
@@ -186,3 +186,22 @@ def test_a_day_of_many_batches_is_compacted(spark, tmp_path):
         assert len(history.parts([day], before=batch_no + 1)[day]) <= 3
         if batch_no == 4:
             spoil(tmp_path / f"day={day}/batch=0")
+
+
+def test_a_history_by_months_has_few_files_and_opens_only_touched_months(spark, tmp_path):
+    history = DatedHistory(spark, str(tmp_path), columns(on=TEXT, n=LONG), "on", "month", 2)
+    days = [(str(date(2023, 1, 1) + timedelta(offset)), 1) for offset in range(90)]
+    assert history.add(table(spark, "on string, n long", days), 0).count() == 90
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+    spoil(tmp_path / "month=2023-01")
+    for batch_no in (1, 2, 2, 3):
+        known, new = days[40 + batch_no], ("2023-02-28", 1 + batch_no)
+        arrived = table(spark, "on string, n long", [known, new])
+        assert rows_of(history.add(arrived, batch_no)) == [new]
+
+
+def test_a_history_cannot_change_its_period_and_forget_its_rows(spark, tmp_path):
+    place = (spark, str(tmp_path), columns(on=TEXT, n=LONG), "on")
+    DatedHistory(*place, "day").add(table(spark, "on string, n long", [("2023-01-01", 1)]), 0)
+    with pytest.raises(ValueError, match="kept by day"):
+        DatedHistory(*place, "month")
