@@ -7,12 +7,13 @@ totals of the earlier slices to its position inside its own.
 Every ``order_by`` must tell all rows apart, or the result depends on how the input is split.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from lanebook.operators.joins import hot_key_finder
 from lanebook.runtime.scratch import materialise
 
 Order = Sequence[Column | str]
@@ -89,12 +90,30 @@ def first_rows_per_group(
     return df.withColumn(name, position).where(F.col(name) <= k)
 
 
-def with_successor(df: DataFrame, key: str, order_by: Order, where: Column) -> DataFrame:
+def with_successor(
+    df: DataFrame,
+    key: str,
+    order_by: Order,
+    where: Column,
+    hot_keys: Callable[[], dict[int, int]] | None = None,
+) -> DataFrame:
     """The rows that satisfy ``where``, each with the next row of its key as a struct ``next``.
 
-    It is ``lead`` for keys of any size: a key's rows may span many tasks, because neighbours meet
-    through their unique positions. ``next`` is null in a key's last row.
+    It is ``lead`` for keys of any size, and ``next`` is null in a key's last row. Ordinary keys
+    cost one shuffle. The rows of a frequent key span many tasks, and meet their neighbours through
+    their unique positions. ``hot_keys`` may be a ``hot_key_finder`` over a cheaper table with the
+    same keys, which spares computing ``df`` once more to find them.
     """
+    hot = (hot_keys or hot_key_finder(df, [key]))()
+    is_hot = F.hash(key).isin(list(hot))
+    following = F.lead(F.struct(*df.columns)).over(Window.partitionBy(key).orderBy(*order_by))
+    ordinary = df.where(~is_hot).withColumn("next", following).where(where)
+    if not hot:
+        return ordinary
+    return ordinary.union(_successors_by_position(df.where(is_hot), key, order_by, where))
+
+
+def _successors_by_position(df: DataFrame, key: str, order_by: Order, where: Column) -> DataFrame:
     numbered = number_rows(df, "_position", [key, *order_by])
     following = numbered.select(
         (F.col("_position") - 1).alias("_position"), F.struct(*df.columns).alias("next")

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lanebook.operators.dimensions import distinct_values
-from lanebook.operators.joins import join_on
+from lanebook.operators.joins import hot_key_finder, join_on
 from lanebook.operators.ordering import (
     first_rows_per_group,
     largest_first,
@@ -47,7 +47,8 @@ def retests(records: DataFrame) -> DataFrame:
         F.col("first_seen").alias("src_order"), *values, failed().alias("failed")
     )
     order_by = ["inspection_day", "src_order"]
-    return with_successor(inspections, "vehicle_id", order_by, where=F.col("failed")).select(
+    hot = hot_key_finder(records.dropna(subset="vehicle_id"), ["vehicle_id"])
+    return with_successor(inspections, "vehicle_id", order_by, F.col("failed"), hot).select(
         "src_order",
         "vehicle_id",
         "station_code",

@@ -48,3 +48,19 @@ def test_successors_are_found_across_the_slices_of_one_huge_key(spark):
     paired = ordering.with_successor(rows, "key", ["id"], where=F.col("id") > 0)
     expected = [(i, None if i in (899, 999) else i + 1) for i in range(1, 1000)]
     assert rows_of(paired, "id", "next.id") == expected
+
+
+@pytest.mark.parametrize("hot_key", [7, None])
+def test_successors_are_the_same_for_frequent_and_ordinary_keys(spark, hot_key):
+    rows = [(i, hot_key if i % 3 == 0 else i % 401) for i in range(1500)]
+    keyed = table(spark, "id long, key long", rows)
+    paired = ordering.with_successor(keyed, "key", ["id"], where=F.col("id") % 2 == 0)
+    expected = [(i, next((j for j, k in rows[i + 1 :] if k == key), None)) for i, key in rows[::2]]
+    assert rows_of(paired, "id", "next.id") == expected
+
+
+def test_successors_of_ordinary_keys_cost_one_shuffle(spark):
+    rows = spark.range(1000).withColumn("key", F.col("id") % 500)
+    paired = ordering.with_successor(rows, "key", ["id"], where=F.col("id") < 2)
+    assert plan_of(paired).count("hashpartitioning") == 1
+    assert rows_of(paired, "id", "next.id") == [(0, 500), (1, 501)]
