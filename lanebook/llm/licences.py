@@ -93,17 +93,15 @@ def canonical_digests(texts: DataFrame, key: Column | str) -> DataFrame:
 def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     """Which known licences each row's text, or a whole paragraph or line of it, is equal to.
 
-    ``catalogue`` has one row per wording: ``licence``, ``category`` and ``text``. Returns per input
-    row ``doc_id``, the ``digest`` of its whole text, and the sorted ``matches``, each with
+    ``catalogue`` has one row per wording: ``licence``, ``category`` and ``text``. In place of its
+    text, a row may give the text's canonical digest in a further column ``digest``. Returns per
+    input row ``doc_id``, the ``digest`` of its whole text, and the sorted ``matches``, each with
     ``licence``, ``category``, ``scope`` and ``position`` as in ``canonical_digests``.
 
     A null or empty text has a null digest and no matches. A wording that the catalogue lists under
     two licences matches both. Repeated rows each get the same result, also without an id.
     """
-    entry = F.struct("licence", "category").alias("entry")
-    wordings = canonical_digests(catalogue, entry).where(F.col("scope") == "text").dropna()
-    known = materialise(wordings.groupBy("digest").agg(F.collect_set("entry").alias("entries")))
-
+    known = materialise(_known_digests(catalogue))
     parts = canonical_digests(docs, doc_key())
     looked_up = lookup_join(parts, known, ["digest"], "left", salt_by=["doc", "position"])
     is_whole = F.col("scope") == "text"
@@ -116,3 +114,13 @@ def scan_licences(docs: DataFrame, catalogue: DataFrame) -> DataFrame:
     return rows.select(
         F.col("doc.id").alias("doc_id"), "digest", F.coalesce("matches", F.array()).alias("matches")
     )
+
+
+def _known_digests(catalogue: DataFrame) -> DataFrame:
+    """Each ``digest`` of the catalogue, with the licences that have it as ``entries``."""
+    entry = F.struct("licence", "category").alias("entry")
+    wordings = canonical_digests(catalogue, entry).where(F.col("scope") == "text")
+    digests = wordings.select("entry", "digest")
+    if "digest" in catalogue.columns:
+        digests = digests.union(catalogue.select(entry, "digest"))
+    return digests.dropna().groupBy("digest").agg(F.collect_set("entry").alias("entries"))

@@ -3,6 +3,7 @@
 import textwrap
 from hashlib import sha256
 from importlib.resources import files
+from pathlib import Path
 
 import pytest
 
@@ -17,6 +18,7 @@ def licence_text(name: str) -> str:
 
 
 MIT, BSD = licence_text("MIT"), licence_text("BSD-3-Clause")
+SYSTEM_LICENCES = Path("/usr/share/common-licenses")
 NOTICE = "Copyright (c) 2021 Made Up Ltd."
 BULLETED_BSD = BSD.replace("1.", "*").replace("2.", "(b)").replace("3.", "iii.")
 
@@ -70,3 +72,27 @@ def test_any_catalogue_serves_and_may_be_empty(spark):
     digest = sha256(b"doasyoulike").hexdigest()
     assert rows_of(scan_licences(docs, catalogue([]))) == [(1, digest, [])]
     assert rows_of(scan_licences(corpus(spark, []), own)) == []
+
+
+def test_a_catalogue_may_give_a_digest_in_place_of_a_text(spark):
+    rows = [("A", "free", None, sha256(b"doasyoulike").hexdigest()), ("B", "free", "Be kind", None)]
+    catalogue = table(spark, "licence string, category string, text string, digest string", rows)
+    docs = corpus(spark, [(1, "Do as you like!"), (2, "be kind."), (3, "Do as I like!")])
+    found = rows_of(scan_licences(docs, catalogue), "doc_id", "matches.licence")
+    assert found == [(1, ["A"]), (2, ["B"]), (3, [])]
+
+
+@pytest.mark.skipif(not SYSTEM_LICENCES.is_dir(), reason="needs the system's licence files")
+def test_long_licences_are_known_by_their_digests(spark):
+    names = "Apache-2.0 CC0-1.0 GFDL-1.2 GFDL-1.3 GPL-1 GPL-2 GPL-3 LGPL-2 LGPL-2.1 LGPL-3 MPL-1.1"
+    cases = []
+    for name in (*names.split(), "MPL-2.0"):
+        text, licence = (SYSTEM_LICENCES / name).read_text(), name if "." in name else f"{name}.0"
+        terms = "".join(text.partition("END OF TERMS AND CONDITIONS")[:2])
+        commented = textwrap.indent(f"{NOTICE}\n\n{text}", "# ").replace("icense", "icence")
+        cases += [(same, [licence]) for same in (text, terms, commented.replace("\n", "\r\n"))]
+        cases.append((text.replace(" not ", " ", 1), []))
+    docs = corpus(spark, [(doc_id, text) for doc_id, (text, _) in enumerate(cases)])
+    rows = scan_licences(docs, standard_catalogue(spark)).orderBy("doc_id").collect()
+    whole = [[match.licence for match in row.matches if match.scope == "text"] for row in rows]
+    assert whole == [licences for _, licences in cases]
