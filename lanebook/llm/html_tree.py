@@ -36,6 +36,8 @@ _MARKUP = re.compile(
            | (/?) ([a-z][^\s/>]*) ((?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*) >? )""",
     re.VERBOSE | re.IGNORECASE | re.DOTALL,
 )
+# Python refuses to convert very long numbers, and eight digits are already beyond all of Unicode.
+_DECIMAL_REFERENCE = re.compile("&#0*([0-9]{1,8})[0-9]*")
 
 
 @dataclass(slots=True)
@@ -84,6 +86,8 @@ class Page:
             self._close()
 
     def _add_text(self, text: str) -> None:
+        if "&#" in text:
+            text = _DECIMAL_REFERENCE.sub(r"&#\1", text)
         self._pieces.append(html.unescape(text))
         self._has_plain_text |= not self._in_link and any(map(str.isalnum, text))
 

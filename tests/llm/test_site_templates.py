@@ -52,6 +52,7 @@ ALONE = {
         prose(n, 50) for n in range(3000)
     ),
     "<p>cut off<script>var a = 1": "cut off",
+    f"<p>&#{'0' * 5000}65;&#{'1' * 5000};&#1114112;&#128512;": "A\ufffd\ufffd\U0001f600",
     "<nav>Only a menu</nav><article></article>": "",
     "plain text": "plain text",
     "": "",
