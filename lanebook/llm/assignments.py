@@ -46,11 +46,17 @@ def find_assignments(text: str) -> list[Assignment]:
     """All assignments in order. A name stands for the latest assignment to it."""
     found: list[Assignment] = []
     latest: dict[str, int] = {}
-    at = value_end = 0
+    at = value_end = call_at = 0
     while target := _TARGET.search(text, at):
         at = target.end()
         assignment = Assignment(target["tag"] or target["name"], [], [])
-        terms = [(*target.span("content"), True)] if target["tag"] else _terms(text, at)
+        # Every value inside a word that ends in a call runs into that call, so it is sought once.
+        if at >= call_at and (first := _TERM.match(text, at)):
+            call_at = first.start("call")
+        if target["tag"]:
+            terms = [(*target.span("content"), True)]
+        else:
+            terms = _terms(text, at) if at >= call_at else []
         # An assignment inside another's value gets one term, so no chain is read more than once.
         for start, end, quoted in islice(terms, 1 if at < value_end else None):
             value, value_end = text[start:end], max(value_end, end)

@@ -35,6 +35,7 @@ CASES = {
     ],
     f'PART={VALUE}\nTOKEN="${{PART}}"': [("propagated", "TOKEN", VALUE)],
     f'a = "{VALUE}"\na = read()\npassword = a': [],
+    f'a=b=connect(pwd="{VALUE}")': [("literal", "pwd", VALUE)],
     f'title = "{VALUE}"; password_hint = "{VALUE}"; if password == "{VALUE}": pass': [],
     'password = "changeme"\nsecret = os.environ["KEY"]\ntoken = self.next_token\npwd = ""': [],
     "The secret: patience, and the key: practice.": [],
@@ -81,7 +82,7 @@ def test_the_patterns_find_what_a_plain_search_finds(spark):
 def test_long_and_hostile_texts_are_scanned_to_their_end(spark):
     doubling = "\n".join(f"v{n + 1} = v{n} + v{n}" for n in range(5000))
     fillers = [prose(1, 100_000), "z" * 300_000, "a=" * 100_000, 'a="""' * 50_001, "<a>" * 100_000]
-    fillers.append("a=1 + " * 50_000 + "1")
+    fillers += ["a=1 + " * 50_000 + "1", "a=bcdefghijklmnopqrs+" * 50_000 + "call()"]
     texts = [f'v0 = "{VALUE}"\n{doubling}\nsecret = v5000']
     texts += [f"{filler}\n{ACCESS_KEY}" for filler in fillers]
     kinds = [[finding.kind for finding in findings] for findings in scanned(spark, texts)]
