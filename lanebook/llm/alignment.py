@@ -11,10 +11,17 @@ from collections.abc import Iterator
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
+ROUNDING = 1e-9
+
 _FIRST_BAND = 128
 _CELLS_PER_BLOCK = 1 << 22
 
 
+def allowed_edits(n_longer: int | np.ndarray, similarity: float) -> np.ndarray:
+    """The most edits that leave a pair this similar, given the length of its longer sequence."""
+    return np.floor((1 - similarity + ROUNDING) * n_longer).astype(np.int64)
+
+
 def edit_distance(first: np.ndarray, second: np.ndarray, limit: int) -> int | None:
     """The fewest insertions, deletions and substitutions between two sequences, if within limit."""
     shorter, longer = sorted(_without_common_ends(first, second), key=len)

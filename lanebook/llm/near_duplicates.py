@@ -9,12 +9,10 @@ corpus, so its pairs are never listed. Instead:
    the leader of either kind that it meets most often. Two alignments per node join almost every
    group of near copies, however large.
 3. What could still change the classes are pairs in one bucket that step 2 left in *different*
-   classes. Only those are formed, tile by tile, and aligned.
+   classes. Only those are compared, so the choice of leaders affects the cost alone.
 
-Boilerplate crowds unrelated texts into a few buckets. In step 3, a pair that meets in crowded
-buckets only must therefore agree in several bands and in most of its shingles. Both conditions rule
-out single nodes before any pair is formed, and lose no pair that meets them: a node skips its most
-crowded buckets, and skips all crowds if too few of its shingles occur in any other class.
+Boilerplate crowds unrelated texts into a few buckets. In step 3 these are worked through tile by
+tile, where a count of common words, which every near copy passes, spares most alignments.
 """
 
 from dataclasses import dataclass
@@ -23,10 +21,10 @@ from functools import partial
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lanebook.llm.alignment import edit_distance
+from lanebook.llm.alignment import ROUNDING, allowed_edits, edit_distance
 from lanebook.llm.corpus import attach, doc_key, own_columns
+from lanebook.llm.crowds import crowd_links
 from lanebook.llm.order_minhash import OrderMinHash, word_sequences
-from lanebook.llm.private_shingles import count_private_shingles
 from lanebook.llm.sieve import sparse_join
 from lanebook.llm.tokens import text_udf
 from lanebook.operators.graphs import linked_components
@@ -36,7 +34,6 @@ from lanebook.runtime.parallel import together
 from lanebook.runtime.scratch import materialise
 
 _TILE_NODES = 512
-_ROUNDING = 1e-9
 
 
 @dataclass(frozen=True)
@@ -45,8 +42,8 @@ class Matching:
 
     Their edit similarity, 1 less the word edits between them over the longer one's words, must be
     ``similarity`` or more. A pair is sure to be aligned, or else connected, if it shares a bucket
-    of at most ``crowd`` texts; or if it shares ``bands_in_crowd`` buckets of any size and the part
-    ``similarity`` of each text's shingles. With the defaults, texts of a few dozen words or more
+    of at most ``crowd`` texts; or if it shares ``bands_in_crowd`` buckets of any size.
+    With the defaults, texts of a few dozen words or more
     whose shingles have a Jaccard similarity of 0.8 are missed less than once in 100,000 times; at
     0.5, and outside crowds, about once in 600.
     """
@@ -120,8 +117,7 @@ def _components(nodes: DataFrame, docs: DataFrame, matching: Matching) -> DataFr
         lambda: materialise(_leader_pairs(members, matching)),
     )
     components = linked_components(_aligned(to_leaders, texts, matching.similarity))
-    undecided = materialise(_pairs_across_classes(members, components, texts, matching))
-    further = _aligned(undecided, texts, matching.similarity)
+    further = _links_across_classes(members, components, texts, matching)
     return components if further.isEmpty() else linked_components(further.union(components))
 
 
@@ -150,7 +146,7 @@ def _texts_of(members: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def _lengths_allow(first: Column, second: Column, similarity: float) -> Column:
-    return F.least(first, second) >= (similarity - _ROUNDING) * F.greatest(first, second)
+    return F.least(first, second) >= (similarity - ROUNDING) * F.greatest(first, second)
 
 
 def _leader_pairs(members: DataFrame, matching: Matching) -> DataFrame:
@@ -173,46 +169,32 @@ def _leader_pairs(members: DataFrame, matching: Matching) -> DataFrame:
     return led.select(F.least(node, leader), F.greatest(node, leader)).toDF("a", "b").distinct()
 
 
-def _pairs_across_classes(
+def _links_across_classes(
     members: DataFrame, known: DataFrame, texts: DataFrame, matching: Matching
 ) -> DataFrame:
-    """Each pair that meets and is in two ``known`` components, exactly once.
+    """Links for the near copies that meet in a bucket and are in two ``known`` components.
 
-    In every bucket, only the nodes outside its largest component look for partners, so a huge
-    component is never paired with itself.
+    Each pair is judged once, in the smallest bucket that it shares.
     """
     entries = _prefix_entries(members, known, matching)
     parts = entries.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     buckets = parts.groupBy("bucket").agg(
-        F.max_by("component", "n").alias("largest"),
-        F.ceil(F.sum("n") / _TILE_NODES).alias("n_columns"),
-        F.ceil((F.sum("n") - F.max("n")) / _TILE_NODES).alias("n_rows"),
+        F.max_by("component", "n").alias("largest"), F.count("*").alias("n_components")
     )
-    undecided = materialise(buckets.where(F.col("n_rows") > 0))
-    mixed = sparse_join(entries, undecided, ["bucket"], salt_by="node")
-    crowd = materialise(mixed.where("crowded").select("node", "component", "n_words").distinct())
-    if crowd_words := crowd.agg(F.sum("n_words")).first()[0]:
-        loners = materialise(_too_distinctive(crowd, crowd_words, texts, matching))
-        skipping = broadcast_if_small(loners).withColumn("crowded", F.lit(True))
-        mixed = mixed.join(skipping, ["node", "crowded"], "left_anti")
-
-    def tiled(side: DataFrame, own: str, every: str) -> DataFrame:
-        placed = side.withColumn(own, F.pmod(F.xxhash64("node"), F.col(f"n_{own}s")))
-        return placed.withColumn(every, F.explode(F.sequence(F.lit(0), F.col(f"n_{every}s") - 1)))
-
-    seekers = tiled(mixed.where(F.col("component") != F.col("largest")), "row", "column")
-    met = seekers.alias("a").join(
-        tiled(mixed, "column", "row").alias("b"), ["bucket", "row", "column"]
-    )
-    in_largest = F.col("b.component") == F.col("b.largest")
-    shared = F.array_intersect("a.buckets", "b.buckets")
-    return met.where(
-        (F.col("a.component") != F.col("b.component"))
-        & (in_largest | (F.col("a.node") < F.col("b.node")))
+    undecided = materialise(buckets.where(F.col("n_components") > 1).drop("n_components"))
+    mixed = materialise(sparse_join(entries, undecided, ["bucket"], salt_by="node"))
+    few, crowds = mixed.where(~F.col("crowded")), mixed.where("crowded")
+
+    met = few.alias("a").join(few.alias("b"), "bucket")
+    pairs = met.where(
+        (F.col("a.component") < F.col("b.component"))
         & _lengths_allow(F.col("a.n_words"), F.col("b.n_words"), matching.similarity)
-        & (F.get(shared, 0) == F.col("bucket"))
-        & (~F.col("a.crowded") | (F.size(shared) >= matching.bands_in_crowd))
+        & ~F.arrays_overlap("a.earlier", "b.earlier")
     ).select(F.col("a.node").alias("a"), F.col("b.node").alias("b"))
+    links = _aligned(materialise(pairs), texts, matching.similarity)
+    if crowds.isEmpty():
+        return links
+    return links.union(crowd_links(crowds, texts, matching.similarity, _TILE_NODES))
 
 
 def _prefix_entries(members: DataFrame, known: DataFrame, matching: Matching) -> DataFrame:
@@ -230,21 +212,10 @@ def _prefix_entries(members: DataFrame, known: DataFrame, matching: Matching) ->
     return entries.where(in_prefix | ~crowded).select(
         *("node", "n_words", "component", "entry.bucket"),
         crowded.alias("crowded"),
-        F.col("buckets.bucket").alias("buckets"),
+        F.slice("buckets.bucket", 1, F.col("place")).alias("earlier"),
     )
 
 
-def _too_distinctive(
-    crowd: DataFrame, n_words: int, texts: DataFrame, matching: Matching
-) -> DataFrame:
-    """The nodes in crowds that share too few shingles even with all other components together."""
-    spelt = sparse_join(texts, crowd, ["node"], salt_by="node")
-    private = count_private_shingles(spelt, n_words, matching.sketch, matching.crowd)
-    n_shingles = F.col("n_words") - matching.sketch.shingle_words + 1
-    too_many = F.col("n_private") > (1 - matching.similarity + _ROUNDING) * n_shingles
-    return private.join(broadcast_if_small(crowd), "node").where(too_many).select("node")
-
-
 def _aligned(pairs: DataFrame, texts: DataFrame, similarity: float) -> DataFrame:
     """The pairs whose whole texts are similar enough."""
     if pairs.isEmpty():
@@ -263,6 +234,6 @@ def _are_similar(similarity: float, firsts: list[bytes], seconds: list[bytes]) -
     words = dict(zip(texts, word_sequences(texts)))
     verdicts = []
     for first, second in zip(map(words.get, firsts), map(words.get, seconds)):
-        limit = int((1 - similarity + _ROUNDING) * max(len(first), len(second)))
+        limit = int(allowed_edits(max(len(first), len(second)), similarity))
         verdicts.append(edit_distance(first, second, limit) is not None)
     return [verdicts]

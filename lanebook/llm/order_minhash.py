@@ -49,12 +49,8 @@ class OrderMinHash:
         """
         return text_udf(self._sketch, "fingerprint binary, n_words int, bands array<long>")(text)
 
-    def shingles(self, texts: list[bytes]) -> list[np.ndarray]:
-        """Each text's occurrence-labelled shingles, of which its sketch is a sample."""
-        return [self._shingles(words) for words in word_sequences(texts)]
-
     def _shingles(self, words: np.ndarray) -> np.ndarray:
-        return _label_occurrences(window_hashes(words, self.shingle_words))
+        return label_occurrences(window_hashes(words, self.shingle_words))
 
     def _sketch(self, texts: list[bytes]) -> tuple[list, ...]:
         salts = scramble(np.arange(self.n_bands, dtype=np.uint64) * ODD + np.uint64(self.seed + 1))
@@ -77,8 +73,8 @@ class OrderMinHash:
         return bands.view(np.int64)
 
 
-def _label_occurrences(shingles: np.ndarray) -> np.ndarray:
-    """Give the second, third and later occurrence of a shingle a hash of its own."""
+def label_occurrences(shingles: np.ndarray) -> np.ndarray:
+    """Give the second, third and later occurrence of a shingle or word a hash of its own."""
     ordered = np.sort(shingles)
     if (ordered[1:] != ordered[:-1]).all():
         return shingles

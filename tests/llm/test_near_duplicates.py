@@ -9,12 +9,12 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from lanebook.llm import alignment, near_duplicates, private_shingles
+from lanebook.llm import alignment, crowds, near_duplicates
 from lanebook.llm.alignment import edit_distance
 from lanebook.llm.near_duplicates import Matching, drop_near_duplicates, duplicate_classes
-from lanebook.llm.order_minhash import OrderMinHash, word_sequences
+from lanebook.llm.order_minhash import OrderMinHash, label_occurrences, word_sequences
 from tests.llm.corpora import corpus, odd_rows, prose
-from tests.support import in_order, rows_of, stored_steps, table
+from tests.support import in_order, rows_of, stored_steps
 
 SEQUENCES = st.lists(st.integers(0, 3), max_size=40)
 
@@ -37,15 +37,13 @@ def edited(text: str, n_edits: int, seed: int) -> str:
     return " ".join(words)
 
 
-def classes_by_brute_force(texts: list[str], shingle_share: float = 0.0) -> list[int]:
+def classes_by_brute_force(texts: list[str]) -> list[int]:
     """Per text, the smallest index that a chain of similar texts reaches."""
     words = word_sequences([text.encode() for text in texts])
-    shingles = [set(zip(*(own[at:] for at in range(5)))) for own in words]
     classes = list(range(len(texts)))
     for a, b in combinations(classes, 2):
         limit = max(len(words[a]), len(words[b])) // 5
-        needed = shingle_share * max(len(shingles[a]), len(shingles[b]))
-        if classes[a] == classes[b] or len(shingles[a] & shingles[b]) < needed:
+        if classes[a] == classes[b]:
             continue
         if edit_distance(words[a], words[b], limit) is not None:
             kept, merged = sorted((classes[a], classes[b]))
@@ -53,10 +51,6 @@ def classes_by_brute_force(texts: list[str], shingle_share: float = 0.0) -> list
     return classes
 
 
-def refines(finer: list[int], coarser: list[int]) -> bool:
-    return len(set(zip(finer, coarser, strict=True))) == len(set(finer))
-
-
 @settings(max_examples=400, deadline=None)
 @given(SEQUENCES, SEQUENCES, st.integers(0, 45))
 def test_the_band_gives_the_distance_of_the_full_table(first, second, limit):
@@ -87,17 +81,13 @@ def test_sketches_feel_order_and_repetition(spark):
     assert same == 1 and nearly > 0.9 and swapped < 0.4 and tripled < 0.15
 
 
-def test_private_shingles_are_those_of_brute_force(spark, monkeypatch):
-    monkeypatch.setattr(private_shingles, "ENTRIES_PER_TASK", 100)
-    rows = [(n, 1 + n % 5, edited(prose(n % 10 % 7, 40), 2, n)) for n in range(1, 41)]
-    holders = defaultdict(list)
-    for node, component, text in rows:
-        for shingle in zip(*(text.split()[at:] for at in range(5))):
-            holders[shingle].append((node, component))
-    private = (own for own in holders.values() if len(own) <= 3 and len({c for _, c in own}) == 1)
-    texts = table(spark, "node long, component long, text string", rows)
-    counted = private_shingles.count_private_shingles(texts, 1600, OrderMinHash(), max_holders=3)
-    assert dict(rows_of(counted)) == Counter(node for own in private for node, _ in own)
+def test_common_words_are_counted_with_their_repeats(monkeypatch):
+    monkeypatch.setattr(crowds, "_ITEMS_PER_PRODUCT", 7)
+    texts = [prose(seed, 10 * seed).encode() for seed in range(12)]
+    labelled = [label_occurrences(words) for words in word_sequences(texts)]
+    bags = [Counter(text.split()) for text in texts]
+    counts = crowds._shared_counts(labelled, np.arange(5), np.arange(5, 12))
+    assert counts.tolist() == [[(a & b).total() for b in bags[5:]] for a in bags[:5]]
 
 
 def test_classes_are_those_of_aligning_every_pair(spark):
@@ -115,12 +105,12 @@ def test_classes_are_those_of_aligning_every_pair(spark):
     ]
 
 
-def test_crowds_lose_no_pair_with_enough_shingles_in_common(spark, as_if_large, monkeypatch):
+def test_classes_in_crowds_are_those_of_aligning_every_pair(spark, as_if_large, monkeypatch):
     monkeypatch.setattr(near_duplicates, "_TILE_NODES", 16)
     leader_pairs = near_duplicates._leader_pairs
     monkeypatch.setattr(near_duplicates, "_leader_pairs", lambda *a: leader_pairs(*a).limit(0))
     # One passage crowds all these into the same buckets. Every second copy is changed so densely
-    # that it shares no other shingle with its original, and so too few to be sure of finding it.
+    # that it shares no other shingle with its original, though it is alike word for word.
     passage, texts = prose(30, 150), []
     for seed in range(100, 130):
         own, every = prose(seed, 48).split(), 4 if seed % 2 else 16
@@ -129,9 +119,8 @@ def test_crowds_lose_no_pair_with_enough_shingles_in_common(spark, as_if_large,
 
     found = duplicate_classes(corpus(spark, enumerate(texts)), Matching(crowd=1))
     classes = [own for _, own in rows_of(found, "doc_id", "class_id")]
-    sure = classes_by_brute_force(texts, shingle_share=0.8)
-    assert len(set(sure)) == 45
-    assert refines(sure, classes) and refines(classes, classes_by_brute_force(texts))
+    assert classes == classes_by_brute_force(texts)
+    assert classes[::2] == classes[1::2]
 
 
 def test_a_huge_group_costs_far_fewer_alignments_than_it_has_pairs(spark):
