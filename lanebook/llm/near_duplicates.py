@@ -41,17 +41,16 @@ class Matching:
     """When two texts are near copies.
 
     Their edit similarity, 1 less the word edits between them over the longer one's words, must be
-    ``similarity`` or more. A pair is sure to be aligned, or else connected, if it shares a bucket
-    of at most ``crowd`` texts; or if it shares ``bands_in_crowd`` buckets of any size.
-    With the defaults, texts of a few dozen words or more
-    whose shingles have a Jaccard similarity of 0.8 are missed less than once in 100,000 times; at
-    0.5, and outside crowds, about once in 600.
+    ``similarity`` or more. Such a pair is sure to be connected if it shares a bucket, of any size.
+    With the default sketch, texts whose shingles have a Jaccard similarity of 0.5 share none about
+    once in 600 times, and at 0.3 about once in four.
+
+    Buckets of more than ``crowd`` texts are compared in tiles, which affects the cost alone.
     """
 
     similarity: float = 0.8
     sketch: OrderMinHash = OrderMinHash()
     crowd: int = 16
-    bands_in_crowd: int = 10
 
 
 def duplicate_classes(docs: DataFrame, matching: Matching = Matching()) -> DataFrame:
@@ -176,7 +175,7 @@ def _links_across_classes(
 
     Each pair is judged once, in the smallest bucket that it shares.
     """
-    entries = _prefix_entries(members, known, matching)
+    entries = _bucket_entries(members, known, matching)
     parts = entries.groupBy("bucket", "component").agg(F.count("*").alias("n"))
     buckets = parts.groupBy("bucket").agg(
         F.max_by("component", "n").alias("largest"), F.count("*").alias("n_components")
@@ -197,21 +196,15 @@ def _links_across_classes(
     return links.union(crowd_links(crowds, texts, matching.similarity, _TILE_NODES))
 
 
-def _prefix_entries(members: DataFrame, known: DataFrame, matching: Matching) -> DataFrame:
-    """One row per node and bucket that could be the smallest one in which it meets a partner.
-
-    A pair that shares k buckets has k - 1 larger ones after the smallest, so a node's last k - 1
-    cannot be that one.
-    """
+def _bucket_entries(members: DataFrame, known: DataFrame, matching: Matching) -> DataFrame:
+    """One row per node and shared bucket, with the node's smaller buckets as ``earlier``."""
     labelled = members.join(broadcast_if_small(known), "node", "left").select(
         "node", "n_words", F.coalesce("component", "node").alias("component"), "buckets"
     )
     entries = labelled.select("*", F.posexplode("buckets").alias("place", "entry"))
-    crowded = F.col("entry.size") > matching.crowd
-    in_prefix = F.col("place") <= F.size("buckets") - matching.bands_in_crowd
-    return entries.where(in_prefix | ~crowded).select(
+    return entries.select(
         *("node", "n_words", "component", "entry.bucket"),
-        crowded.alias("crowded"),
+        (F.col("entry.size") > matching.crowd).alias("crowded"),
         F.slice("buckets.bucket", 1, F.col("place")).alias("earlier"),
     )
 

@@ -123,6 +123,23 @@ def test_classes_in_crowds_are_those_of_aligning_every_pair(spark, as_if_large,
     assert classes[::2] == classes[1::2]
 
 
+def test_thousands_of_other_users_of_a_passage_unlink_no_pair(spark):
+    # The two texts of a pair share no shingle outside the passage, so they meet in its crowds only.
+    passage, pairs = prose(30, 100), []
+    for seed in range(100, 108):
+        own = prose(seed, 48).split()
+        changed = [f"z{seed}" if at % 4 == 0 else word for at, word in enumerate(own)]
+        pairs += [f"{passage} {' '.join(words)}" for words in (own, changed)]
+    others = [f"{passage} {prose(seed, 60)}" for seed in range(1000, 3000)]
+
+    expected = classes_by_brute_force(pairs)
+    assert expected == [no - no % 2 for no in range(len(pairs))]
+    for texts in (pairs, pairs + others):
+        found = duplicate_classes(corpus(spark, enumerate(texts)))
+        classes = [own for _, own in rows_of(found, "doc_id", "class_id")]
+        assert classes == [*expected, *range(len(pairs), len(texts))]
+
+
 def test_a_huge_group_costs_far_fewer_alignments_than_it_has_pairs(spark):
     original, n = prose(1, 150), 1500
     texts = [*(edited(original, 2, seed) for seed in range(n)), *[original] * n, prose(2, 150)]
