@@ -13,42 +13,60 @@ from pyspark.sql import functions as F
 from lanebook.llm.corpus import attach, doc_key, own_columns
 from lanebook.llm.sieve import sparse_join
 from lanebook.llm.suffix_array import longest_earlier_matches
+from lanebook.operators.joins import lookup_join
 from lanebook.runtime.scratch import materialise, scratch_path, staging_area
 
 MIN_CHARS = 20
+FREQUENT_FROM = 10
 
 _PADDING = " \t\v\f\r"
 
 
-def repeated_runs(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1) -> DataFrame:
+def repeated_runs(
+    docs: DataFrame,
+    min_chars: int = MIN_CHARS,
+    min_lines: int = 1,
+    frequent_from: int | None = FREQUENT_FROM,
+) -> DataFrame:
     """For each document that has any, the maximal runs of lines that also occur earlier.
 
     Earlier means in a document with a smaller id, or further up in the same one. A run counts if it
-    has ``min_lines`` lines and ``min_chars`` characters, so a short line such as a closing brace
-    goes only as part of something longer. Lines compare exactly, but for white space at their ends.
-    Blank lines neither count nor interrupt a run.
+    has ``min_lines`` lines and either ``min_chars`` characters or ``frequent_from`` occurrences in
+    the corpus. So short boilerplate goes, and a short line that repeats by chance stays. For source
+    code, whose closing braces are frequent too, pass None to go by length alone. Lines compare
+    exactly, but for white space at their ends. Blank lines neither count nor interrupt a run.
 
     Returns the key ``doc`` and ``runs``: in order, each run's ``first`` and ``last`` line, from 0.
     Runs may overlap. A missing id sorts first, texts with equal ids are ordered by their digests,
     and rows equal in id and text are one document, not copies of each other.
     """
-    result = scratch_path(docs.sparkSession, "runs")
+    result, min_lines = scratch_path(docs.sparkSession, "runs"), max(min_lines, 1)
     with staging_area(docs.sparkSession):
-        matches = longest_earlier_matches(_line_symbols(docs))
-        line = F.struct("line_no", "matched", "n_chars", "chars_so_far")
+        symbols = _with_frequent(_line_symbols(docs), min_chars, min_lines, frequent_from)
+        matches = longest_earlier_matches(symbols)
+        line = F.struct("line_no", "matched", "n_chars", "chars_so_far", "frequent")
         listed = matches.groupBy("doc").agg(F.sort_array(F.collect_list(line)).alias("lines"))
-        maximal = _maximal_runs(F.col("lines"), min_chars, min_lines)
-        runs = listed.select("doc", maximal.alias("runs"))
-        return materialise(runs.where(F.size("runs") > 0), result)
-
-
-def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1) -> DataFrame:
+        found = listed.select("doc", F.inline(_counted_runs(F.col("lines"), min_chars, min_lines)))
+        in_order = Window.partitionBy("doc").orderBy("first")
+        above = in_order.rowsBetween(Window.unboundedPreceding, -1)
+        covered = F.coalesce(F.max("last").over(above), F.lit(-1))
+        maximal = found.withColumn("covered", covered).where(F.col("last") > F.col("covered"))
+        runs = F.sort_array(F.collect_list(F.struct("first", "last")))
+        return materialise(maximal.groupBy("doc").agg(runs.alias("runs")), result)
+
+
+def deduplicate_lines(
+    docs: DataFrame,
+    min_chars: int = MIN_CHARS,
+    min_lines: int = 1,
+    frequent_from: int | None = FREQUENT_FROM,
+) -> DataFrame:
     """One row per input row: ``doc_id``, ``text`` without its ``repeated_runs``, and ``runs``.
 
     The first occurrence of every line in the corpus stays. A text without runs is unchanged, also
     if it is null or empty, and one that loses all its lines becomes empty.
     """
-    joined, found = attach(docs, repeated_runs(docs, min_chars, min_lines), "left")
+    joined, found = attach(docs, repeated_runs(docs, min_chars, min_lines, frequent_from), "left")
     return joined.select(
         "doc_id",
         _without(found["runs"]).alias("text"),
@@ -57,10 +75,13 @@ def deduplicate_lines(docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: in
 
 
 def delete_repeated_runs(
-    docs: DataFrame, min_chars: int = MIN_CHARS, min_lines: int = 1
+    docs: DataFrame,
+    min_chars: int = MIN_CHARS,
+    min_lines: int = 1,
+    frequent_from: int | None = FREQUENT_FROM,
 ) -> DataFrame:
     """The rows with all their columns and shortened texts, less those that lost all their lines."""
-    joined, found = attach(docs, repeated_runs(docs, min_chars, min_lines), "left")
+    joined, found = attach(docs, repeated_runs(docs, min_chars, min_lines, frequent_from), "left")
     text = _without(found["runs"])
     keeps_something = found.isNull() | text.rlike(r"\S")
     return joined.where(keeps_something).select(own_columns(docs, text=text))
@@ -87,17 +108,39 @@ def _line_symbols(docs: DataFrame) -> DataFrame:
     return known.distinct().withColumn("chars_so_far", so_far)
 
 
-def _maximal_runs(lines: Column, min_chars: int, min_lines: int) -> Column:
-    """Of the match that starts at each line, those long enough and not inside the one before."""
+def _with_frequent(
+    symbols: DataFrame, min_chars: int, n_lines: int, frequent_from: int | None
+) -> DataFrame:
+    """Add ``frequent``: the ``n_lines`` from here on are short, and the corpus has them often.
+
+    A longer frequent run consists of such runs, so no other length needs to be counted.
+    """
+    if frequent_from is None:
+        return symbols.withColumn("frequent", F.lit(False))
+    ahead = Window.partitionBy("doc").orderBy("position").rangeBetween(0, n_lines - 1)
+    run = F.collect_list("symbol").over(ahead)
+    is_short = (F.size(run) == n_lines) & (F.sum("n_chars").over(ahead) < min_chars)
+    placed = materialise(symbols.withColumn("run", F.when(is_short, run)))
+    counts = placed.where(F.col("run").isNotNull()).groupBy("run").count()
+    frequent = materialise(counts.where(F.col("count") >= frequent_from))
+    marked = lookup_join(placed, frequent, ["run"], "left", salt_by=["doc", "position"])
+    return marked.withColumn("frequent", F.col("count").isNotNull()).drop("run", "count")
+
+
+def _counted_runs(lines: Column, min_chars: int, min_lines: int) -> Column:
+    """Per line, its match if long enough and not inside the one before, else its frequent run."""
 
     def run_from(first: Column, index: Column) -> Column:
+        def up_to(last: Column) -> Column:
+            return F.struct(first["line_no"].alias("first"), last["line_no"].alias("last"))
+
         length = first["matched"]
         last = F.get(lines, index + length - 1)
         n_chars = last["chars_so_far"] - first["chars_so_far"] + first["n_chars"]
         maximal = F.coalesce(F.get(lines, index - 1)["matched"], F.lit(0)) <= length
-        counts = maximal & (length >= max(min_lines, 1)) & (n_chars >= min_chars)
-        ends = F.struct(first["line_no"].alias("first"), last["line_no"].alias("last"))
-        return F.when(counts, ends)
+        run = F.when(maximal & (n_chars >= min_chars), up_to(last))
+        run = run.when(first["frequent"], up_to(F.get(lines, index + min_lines - 1)))
+        return F.when(length >= min_lines, run)
 
     return F.array_compact(F.transform(lines, run_from))
 

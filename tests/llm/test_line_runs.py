@@ -1,11 +1,12 @@
 """The suffix array and line deduplication against brute force."""
 
 import random
+from collections import Counter
 from os.path import commonprefix
 
 import pytest
 
-from lanebook.llm.line_runs import deduplicate_lines, delete_repeated_runs
+from lanebook.llm.line_runs import FREQUENT_FROM, deduplicate_lines, delete_repeated_runs
 from lanebook.llm.suffix_array import match_earlier, rank_suffixes, suffix_array
 from tests.llm.corpora import corpus, odd_rows, prose
 from tests.support import in_order, rows_of, table
@@ -60,6 +61,13 @@ def test_later_copies_of_long_enough_runs_are_deleted(spark, as_if_large):
         if length >= 2 and len("".join(documents[no][at : at + length])) >= 12
         for offset in range(length)
     }
+    counts = Counter(pair for lines in documents for pair in zip(lines, lines[1:]))
+    deleted |= {
+        (no, at + offset)
+        for (no, at), length in earlier_matches(documents).items()
+        if length >= 2 and counts[tuple(documents[no][at : at + 2])] >= FREQUENT_FROM
+        for offset in range(2)
+    }
     docs = corpus(spark, enumerate(map("\n".join, documents)))
     assert rows_of(deduplicate_lines(docs, min_chars=12, min_lines=2), "doc_id", "text") == [
         (no, "\n".join(line for at, line in enumerate(lines) if (no, at) not in deleted))
@@ -67,6 +75,17 @@ def test_later_copies_of_long_enough_runs_are_deleted(spark, as_if_large):
     ]
 
 
+def test_later_copies_of_short_lines_go_if_they_are_frequent(spark):
+    long = prose(1, 20)
+    rows = [(no, f"own {no}\nShare\nend {no}" + "\nYes." * (no < 9)) for no in range(10)]
+    expected = [rows[0], *((no, text.replace("Share\n", "")) for no, text in rows[1:])]
+    rows += [(no, f"{long}\nShare\nBye\nown {no}") for no in (10, 11)]
+    expected += [(10, f"{long}\nBye\nown 10"), (11, "own 11")]
+    repeated_row = [(12, "No.\nown 12\nNo.")] * 10
+    found = deduplicate_lines(corpus(spark, rows + repeated_row))
+    assert rows_of(found, "doc_id", "text") == expected + repeated_row
+
+
 def test_odd_rows_pass_and_documents_that_lose_everything_go(spark):
     first, second, rows = prose(1, 20), prose(2, 20), odd_rows()
     untouched = [(1, f"{first}\n{second}\n}}"), *rows]
