@@ -8,7 +8,7 @@ words and names that were assigned earlier, which a string may also embed as ``$
 
 import re
 from collections.abc import Iterator
-from itertools import islice
+from heapq import heappop, heappush
 from typing import NamedTuple
 
 _TARGET = re.compile(
@@ -31,57 +31,101 @@ _JOINER = re.compile(r"""[ \t]*\+\s*|[ \t]+\.[ \t]+|(?<=["'])[ \t]+(?=["'])""")
 _EMBEDDED = re.compile(r"\$?\{([\w.-]+)\}|\$(\w+)")
 
 
-class Assignment(NamedTuple):
-    """A name, the literals written in its value, and the earlier assignments that it uses.
+class Term(NamedTuple):
+    """A part of a value: the literal written there, if any, and the assignments that it uses.
 
     A literal is (start, end, quoted), in code points and without its quotes.
     """
 
-    name: str
-    literals: list[tuple[int, int, bool]]
+    literal: tuple[int, int, bool] | None
     uses: list[int]
 
 
+class Assignment(NamedTuple):
+    """A name and the terms of its value.
+
+    A value may end in terms that an earlier one has too, as in ``a=1 + b=2 + 3``. Those are not
+    listed again: ``rest`` has the number of that assignment and of the first such term in it.
+    """
+
+    name: str
+    terms: list[Term]
+    rest: tuple[int, int] | None
+
+
+class _Strings:
+    """The strings read so far, to be asked about places from left to right."""
+
+    def __init__(self, text_end: int) -> None:
+        self._ahead: list[tuple[int, int]] = []
+        self._open_ends = [text_end]
+
+    def add(self, start: int, end: int) -> None:
+        heappush(self._ahead, (start, end))
+
+    def end_around(self, at: int) -> int:
+        """Where the innermost string around ``at`` ends, or else the text."""
+        while self._ahead and self._ahead[0][0] <= at:
+            self._open_ends.append(heappop(self._ahead)[1])
+        while len(self._open_ends) > 1 and self._open_ends[-1] <= at:
+            self._open_ends.pop()
+        return self._open_ends[-1]
+
+
 def find_assignments(text: str) -> list[Assignment]:
     """All assignments in order. A name stands for the latest assignment to it."""
     found: list[Assignment] = []
     latest: dict[str, int] = {}
-    at = value_end = call_at = 0
+    # Terms are remembered by their offsets, so no chain is read more than once.
+    read: dict[tuple[int, int, int], tuple[int, int]] = {}
+    strings = _Strings(len(text))
+    at = call_at = 0
     while target := _TARGET.search(text, at):
         at = target.end()
-        assignment = Assignment(target["tag"] or target["name"], [], [])
+        limit = strings.end_around(at)
         # Every value inside a word that ends in a call runs into that call, so it is sought once.
         if at >= call_at and (first := _TERM.match(text, at)):
             call_at = first.start("call")
         if target["tag"]:
-            terms = [(*target.span("content"), True)]
+            spans = [(*target.span("content"), True)]
         else:
-            terms = _terms(text, at) if at >= call_at else []
-        # An assignment inside another's value gets one term, so no chain is read more than once.
-        for start, end, quoted in islice(terms, 1 if at < value_end else None):
-            value, value_end = text[start:end], max(value_end, end)
+            spans = _terms(text, at, limit) if at >= call_at else []
+        terms, rest = [], None
+        for start, end, quoted in spans:
+            if terms and (rest := read.get((start, end, limit))):
+                break
+            read[start, end, limit] = (len(found), len(terms))
+            value, literal = text[start:end], None
             names = [braced or plain for braced, plain in _EMBEDDED.findall(value)]
             if not quoted and all(name in latest for name in value.split("+")):
                 names = value.split("+")
             elif _EMBEDDED.sub("", value):
-                assignment.literals.append((start, end, quoted))
-            assignment.uses.extend(latest[name] for name in names if name in latest)
+                literal = (start, end, quoted)
+            terms.append(Term(literal, [latest[name] for name in names if name in latest]))
             # The search goes on inside a string, which may hold settings of its own, and at a bare
             # word that is itself the next name, as in "settings: password = ...".
-            if start == at and not quoted and not _names_next_value(text, start, end):
+            if quoted:
+                strings.add(start, end)
+            elif start == at and not _names_next_value(text, start, end):
                 at = end
-        latest[assignment.name] = len(found)
-        found.append(assignment)
+        name = target["tag"] or target["name"]
+        latest[name] = len(found)
+        found.append(Assignment(name, terms, rest))
     return found
 
 
-def _terms(text: str, at: int) -> Iterator[tuple[int, int, bool]]:
-    """The parts of the value that starts at ``at``, up to the first call or subscript."""
-    while (term := _TERM.match(text, at)) and not term["call"]:
+def _terms(text: str, at: int, limit: int) -> Iterator[tuple[int, int, bool]]:
+    """The parts of the value that starts at ``at``, up to a call, a subscript or ``limit``.
+
+    A first part that runs past the limit shows that a stray quote set it, and lifts it.
+    """
+    term = _TERM.match(text, at)
+    if term and term.end() > limit:
+        limit = len(text)
+    while term and not term["call"]:
         yield *term.span(term.lastgroup), term.lastgroup != "bare"
-        if not (joiner := _JOINER.match(text, term.end())):
-            return
-        at = joiner.end()
+        joiner = _JOINER.match(text, term.end(), limit)
+        term = joiner and _TERM.match(text, joiner.end(), limit)
 
 
 def _names_next_value(text: str, start: int, end: int) -> bool:

@@ -9,6 +9,7 @@ line says ``db_password = part + rest``, and ``password = "changeme"`` adds noth
 import math
 import re
 from collections import Counter
+from operator import itemgetter
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -101,22 +102,35 @@ def _literal_findings(text: str) -> list[tuple]:
     Values flow forwards and are summed up as a strength, so no string is ever built; the best score
     then flows backwards to the literals that contributed. Both passes are linear.
     """
+
+    def strength_of(literal: tuple[int, int, bool] | None) -> float:
+        return _strength(text[literal[0] : literal[1]], literal[2]) if literal else 0.0
+
     assignments = find_assignments(text)
+    # Per assignment, the strength of its value from each term on.
     strengths, best = [], []
-    for name, literals, uses in assignments:
-        own = sum(_strength(text[start:end], quoted) for start, end, quoted in literals)
-        strengths.append(min(1.0, own + sum(strengths[used] for used in set(uses))))
-        best.append((_sensitivity(name) * strengths[-1], "literal", name))
-
-    findings = []
-    for index in reversed(range(len(assignments))):
-        score, kind, name = best[index]
-        for used in assignments[index].uses:
-            if score > best[used][0]:
-                best[used] = (score, "propagated", name)
-        for start, end, quoted in assignments[index].literals if score else ():
-            if _strength(text[start:end], quoted):
-                findings.append((start, KINDS.index(kind), end, name, score))
+    for name, terms, rest in assignments:
+        sums, counted = [strengths[rest[0]][rest[1]] if rest else 0.0], set()
+        for literal, uses in reversed(terms):
+            inherited = sum(strengths[used][0] for used in set(uses) - counted)
+            counted.update(uses)
+            sums.append(min(1.0, sums[-1] + strength_of(literal) + inherited))
+        strengths.append(sums[::-1])
+        best.append((_sensitivity(name) * sums[-1], "literal", name))
+
+    findings, joining = [], {}
+    for index, (_, terms, rest) in reversed(list(enumerate(assignments))):
+        claim = best[index]
+        for term_no, (literal, uses) in enumerate(terms):
+            claim = max(claim, joining.get((index, term_no), claim), key=itemgetter(0))
+            score, kind, name = claim
+            for used in uses:
+                if score > best[used][0]:
+                    best[used] = (score, "propagated", name)
+            if score and strength_of(literal):
+                findings.append((literal[0], KINDS.index(kind), literal[1], name, score))
+        if rest:
+            joining[rest] = max(claim, joining.get(rest, claim), key=itemgetter(0))
     return findings
 
 

@@ -39,6 +39,16 @@ CASES = {
     f'title = "{VALUE}"; password_hint = "{VALUE}"; if password == "{VALUE}": pass': [],
     'password = "changeme"\nsecret = os.environ["KEY"]\ntoken = self.next_token\npwd = ""': [],
     "The secret: patience, and the key: practice.": [],
+    f"""run: "db_password = 'ab' + '{VALUE}'"\n""": [
+        ("literal", "db_password", "ab"),
+        ("literal", "db_password", VALUE),
+    ],
+    f'script = """\npart = "{VALUE}"\npwd = "ab" + part\n"""': [
+        ("propagated", "pwd", VALUE),
+        ("literal", "pwd", "ab"),
+    ],
+    f"""run = "pwd = '{VALUE}' + " + suffix + "Zq81!w";""": [("literal", "pwd", VALUE)],
+    f'a="Zq81!w" + pwd=1 + "{VALUE}"': [("literal", "pwd", VALUE)],
 }
 
 
@@ -83,6 +93,7 @@ def test_long_and_hostile_texts_are_scanned_to_their_end(spark):
     doubling = "\n".join(f"v{n + 1} = v{n} + v{n}" for n in range(5000))
     fillers = [prose(1, 100_000), "z" * 300_000, "a=" * 100_000, 'a="""' * 50_001, "<a>" * 100_000]
     fillers += ["a=1 + " * 50_000 + "1", "a=bcdefghijklmnopqrs+" * 50_000 + "call()"]
+    fillers += ['run: "' + "a=1 + " * 50_000 + '1"']
     texts = [f'v0 = "{VALUE}"\n{doubling}\nsecret = v5000']
     texts += [f"{filler}\n{ACCESS_KEY}" for filler in fillers]
     kinds = [[finding.kind for finding in findings] for findings in scanned(spark, texts)]
