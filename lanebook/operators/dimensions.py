@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from lanebook.operators.joins import lookup_join
 from lanebook.operators.ordering import number_rows
 from lanebook.operators.rows import split_explode
+from lanebook.operators.spreading import per_key
 
 
 def first_wins(df: DataFrame, key: str, attributes: Sequence[str], order: str) -> DataFrame:
@@ -44,19 +45,24 @@ def with_generated_key(values: DataFrame, key: str, start: int = 1) -> DataFrame
     return number_rows(values, key, ["first_seen", *others], start).drop("first_seen")
 
 
-def with_stored_key(values: DataFrame, table: DataFrame, key: str) -> DataFrame:
+def with_stored_key(values: DataFrame, table: DataFrame, key: str, n_values: int = 0) -> DataFrame:
     """Give distinct rows the smallest ``key`` among their ``n_copies`` equals in ``table``.
 
     Nulls are equal, and the key is null for a row that is not stored. One aggregation over both
-    inputs does the work of de-duplicating the table and of joining to it.
+    inputs does the work of de-duplicating the table and of joining to it. ``n_values``, the rough
+    number of ``values``, sizes its tasks without computing them twice.
     """
     compared = [name for name in table.columns if name != key]
-    groups = values.unionByName(table, allowMissingColumns=True).groupBy(*compared)
-    matched = groups.agg(
-        F.min("first_seen").alias("first_seen"),
-        F.min(key).alias(key),
-        F.count(key).alias("n_copies"),
-    )
+
+    def match(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*compared).agg(
+            F.min("first_seen").alias("first_seen"),
+            F.min(key).alias(key),
+            F.count(key).alias("n_copies"),
+        )
+
+    both = values.unionByName(table, allowMissingColumns=True)
+    matched = per_key(both, compared, match, measured=table, more_rows=n_values)
     return matched.where(F.col("first_seen").isNotNull())
 
 

@@ -26,7 +26,7 @@ def merge_records(records: DataFrame, model: Model) -> dict[str, int]:
     """
     spark = records.sparkSession
     for_each(spark, lambda table: table.create(), model.values())
-    merge = _Merge(model)
+    merge = _Merge(model, records.count())
     with staging_area(spark):
         build_tables(records, list(model), merge.store)
     return merge.added
@@ -35,8 +35,9 @@ def merge_records(records: DataFrame, model: Model) -> dict[str, int]:
 class _Merge:
     """Appends each table's missing rows, and remembers what its children need to know."""
 
-    def __init__(self, model: Model) -> None:
+    def __init__(self, model: Model, n_records: int) -> None:
         self.model = model
+        self.n_records = n_records
         self.stored = read_model(model)
         self.added = dict.fromkeys(model, 0)
         # Per key column, the ids of rows that earlier loads stored again, with their first id.
@@ -46,11 +47,13 @@ class _Merge:
         """Append those ``rows`` that are new, and return all under their stored or new keys."""
         key = PRIMARY_KEY[name]
         if name in NATURALLY_KEYED:
-            self._append(name, materialise(rows.join(self.stored[name], key, "anti")))
+            # Going by their compressed size, Spark would broadcast millions of stored keys.
+            stored_keys = self.stored[name].select(key).hint("merge")
+            self._append(name, materialise(rows.join(stored_keys, key, "anti")))
             return rows
 
         stored = redirect(self.stored[name], self.moves)
-        matched = materialise(with_stored_key(rows, stored, key))
+        matched = materialise(with_stored_key(rows, stored, key, self.n_records))
         is_new = F.col(key).isNull()
         any_new, any_repeated = matched.agg(F.bool_or(is_new), F.max("n_copies") > 1).first()
         if any_repeated and _users_of(self.stored, name):
