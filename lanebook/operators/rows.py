@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from lanebook.functions.text import named, split_on, strip
+from lanebook.operators.spreading import per_key
 
 
 def literal_rows(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
@@ -47,10 +48,11 @@ def split_explode(
 def drop_repeats(df: DataFrame, order: str) -> DataFrame:
     """Of rows equal in all but the unique column ``order``, the first, with ``n_copies``.
 
-    Nulls equal each other. Copies collapse inside each task, before the shuffle.
+    Nulls equal each other. The copies of a frequent row collapse before the shuffle.
     """
     values = [name for name in df.columns if name != order]
-    firsts = df.groupBy(*values).agg(F.min(order).alias(order), F.count("*").alias("n_copies"))
+    figures = F.min(order).alias(order), F.count("*").alias("n_copies")
+    firsts = per_key(df, values, lambda rows: rows.groupBy(*values).agg(*figures))
     return firsts.select(*df.columns, "n_copies")
 
 

@@ -44,6 +44,8 @@ def per_key(
     That takes one more pass over ``df``, or over ``measured``, a cheaper table with the same
     frequent keys. The tasks leave room for ``more_rows`` besides the rows of that pass.
     """
+    if not keys:
+        return aggregate(df)
     columns = [named(key) for key in keys]
     key_hash = F.hash(*columns)
     n_rows, hot = _size_and_hot_hashes(df if measured is None else measured, key_hash)

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from lanebook.operators import dimensions
+from lanebook.operators.rows import drop_repeats
 from lanebook.operators.spreading import ROWS_PER_TASK_SETTING
 from lanebook.plans import model
 from lanebook.plans.merge import merge_records
@@ -53,3 +54,12 @@ def test_a_merge_does_not_broadcast_the_stored_vehicles(spark, tmp_path):
         assert merge_records(fleet(spark, 30), target) == {"vehicles": 20}
     assert not any("Broadcast" in plan_of(step) for step in steps)
     assert {"vehicle_id"} in shuffled_columns(steps[0])
+
+
+def test_repeats_are_dropped_in_small_tasks_even_if_half_the_rows_are_one(spark, small_tasks):
+    vehicle = F.when(F.col("id") < ROWS, F.col("id"))
+    kept = drop_repeats(fleet(spark, 2 * ROWS, vehicle_id=vehicle), "src_order")
+    assert_in_small_tasks(kept, ROWS + 1)
+    repeated = kept.where("n_copies > 1")
+    assert rows_of(repeated, "vehicle_id", "src_order", "n_copies") == [(None, ROWS, ROWS)]
+    assert ["count" in columns for columns in shuffled_columns(kept)] == [False, True]
