@@ -1,13 +1,14 @@
 """Following vehicles from the stored year into the new records.
 
 Both analyses first reduce each side to one row per vehicle, day or code, so a placeholder id with
-a large share of the records reaches no join as more than a few rows.
+a large share of the records reaches no join or window as more than a few rows.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lanebook.operators.joins import join_on, lookup_join
+from lanebook.operators.spreading import per_key
 from lanebook.plans.model import placed_inspections
 from lanebook.plans.normalise import Tables
 from lanebook.plans.records import dated, defect_set
@@ -21,21 +22,16 @@ def customer_flows(stored: Tables, records: DataFrame) -> DataFrame:
     ``share`` is of all vehicles with that ``from_station``. Of visits on one day, the smallest code
     counts.
     """
-    day = F.unix_date("inspection_day")
 
-    def visits(rows: DataFrame) -> DataFrame:
-        return dated(rows.dropna(subset=["vehicle_id", "station_code"]))
+    def visits(rows: DataFrame, is_old: bool) -> DataFrame:
+        known = dated(rows.dropna(subset=["vehicle_id", "station_code"]))
+        return known.select(
+            "vehicle_id", "inspection_day", "station_code", F.lit(is_old).alias("is_old")
+        )
 
-    latest = F.min(F.struct((-day).alias("days_back"), "station_code")).alias("last")
-    old = visits(placed_inspections(stored)).groupBy("vehicle_id").agg(latest)
-    new = visits(records).groupBy("vehicle_id", day.alias("day")).agg(
-        F.min("station_code").alias("station_code")
-    )
-    is_later = F.col("last").isNull() | (F.col("day") > -F.col("last.days_back"))
-    moves = old.join(new, "vehicle_id", "full").groupBy("vehicle_id").agg(
-        F.min("last.station_code").alias("from_station"),
-        F.min_by("station_code", F.when(is_later, F.col("day"))).alias("to_station"),
-    )
+    both = visits(placed_inspections(stored), True).unionByName(visits(records, False))
+    vehicles = stored["inspections"].select("vehicle_id").union(records.select("vehicle_id"))
+    moves = per_key(both, ["vehicle_id"], _moves, measured=vehicles.dropna())
     flows = materialise(moves.groupBy("from_station", "to_station").agg(F.count("*").alias("n")))
     totals = flows.groupBy("from_station").agg(F.sum("n").alias("total"))
     return join_on(flows, totals, ["from_station"], null_safe=True).select(
@@ -46,6 +42,18 @@ def customer_flows(stored: Tables, records: DataFrame) -> DataFrame:
     )
 
 
+def _moves(visits: DataFrame) -> DataFrame:
+    """Per vehicle, the station of its last old visit and that of its first new one after it."""
+    day, is_old, left_on = map(F.col, ("inspection_day", "is_old", "left_on"))
+    days = visits.groupBy("vehicle_id", is_old, day).agg(F.min("station_code").alias("code"))
+    old_day = F.when(is_old, day)
+    marked = days.withColumn("left_on", F.max(old_day).over(Window.partitionBy("vehicle_id")))
+    return marked.groupBy("vehicle_id").agg(
+        F.max_by("code", old_day).alias("from_station"),
+        F.min_by("code", F.when(left_on.isNull() | (day > left_on), day)).alias("to_station"),
+    )
+
+
 def recurring_defects(stored: Tables, records: DataFrame) -> DataFrame:
     """Per defect, how often returning vehicles show it again, and how often for the first time.
 

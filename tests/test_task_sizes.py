@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 from lanebook.operators import dimensions
 from lanebook.operators.rows import drop_repeats
 from lanebook.operators.spreading import ROWS_PER_TASK_SETTING
-from lanebook.plans import model
+from lanebook.plans import model, returns
 from lanebook.plans.merge import merge_records
-from tests.support import PLAIN_RECORD, plan_of, rows_of, session_settings, stored_steps
+from lanebook.schema import MODEL
+from tests.support import PLAIN_RECORD, plan_of, rows_of, session_settings, stored_steps, table
 
 ROWS, ROWS_PER_TASK = 100_000, 5_000
 
@@ -63,3 +64,19 @@ def test_repeats_are_dropped_in_small_tasks_even_if_half_the_rows_are_one(spark,
     repeated = kept.where("n_copies > 1")
     assert rows_of(repeated, "vehicle_id", "src_order", "n_copies") == [(None, ROWS, ROWS)]
     assert ["count" in columns for columns in shuffled_columns(kept)] == [False, True]
+
+
+def test_customer_flows_shuffle_the_visits_once(spark, small_tasks):
+    old = fleet(spark, ROWS // 2, inspected_on="2022-06-01", station_employee_id=1)
+    inspections = old.withColumnRenamed("src_order", "inspection_id").to(MODEL["inspections"])
+    stored = {
+        "stations": table(spark, MODEL["stations"].toDDL(), [(1, "South", "B")]),
+        "station_employees": table(spark, MODEL["station_employees"].toDDL(), [(1, 1, 1)]),
+        "inspections": inspections,
+    }
+    day = F.when(F.col("id") < 10, "2022-06-01").otherwise("2023-01-01")
+    with stored_steps() as steps:
+        flows = returns.customer_flows(stored, fleet(spark, 2 * ROWS, inspected_on=day))
+    moved = [("B", "A", 49_990), ("B", None, 10), (None, "A", 150_000)]
+    assert rows_of(flows.drop("share")) == moved
+    assert sum("vehicle_id" in columns for columns in shuffled_columns(steps[0])) == 1
