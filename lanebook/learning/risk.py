@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lanebook.learning import convergence
+from lanebook.operators.spreading import tasks_for
 from lanebook.plans.records import failed, vehicle_age
 from lanebook.runtime.parallel import on_all_cores
 from lanebook.runtime.scratch import materialise, staging_area
@@ -22,6 +23,9 @@ _PRIOR_PRECISION = 20.0
 
 _LEAST_RISK = 1e-6
 
+# Examples are dealt to tasks in lots of 16 neighbours, whose numbers take little room to store.
+_LOT_BITS = 4
+
 
 def train_risk_model(records: DataFrame, path: str) -> None:
     """Fit a logistic regression on the records with a decision, and save it at a new ``path``."""
@@ -36,9 +40,9 @@ def train_risk_model(records: DataFrame, path: str) -> None:
     hasher = FeatureHasher(inputCols=list(features), outputCol="features", numFeatures=_SLOTS)
     hashed = hasher.transform(examples.unionByName(smoothing, allowMissingColumns=True))
     with staging_area(spark):
-        training = materialise(hashed.select("label", "features"))
+        training, n_examples = _stored_in_even_tasks(hashed.select("label", "features"))
         regression = LogisticRegression(
-            regParam=_PRIOR_PRECISION / training.count(),
+            regParam=_PRIOR_PRECISION / n_examples,
             standardization=False,
             maxIter=convergence.MAX_ITERATIONS,
             tol=1e-4,
@@ -56,6 +60,20 @@ def score_risk(records: DataFrame, path: str) -> DataFrame:
     return scored.select(*records.columns, risk.alias("risk"))
 
 
+def _stored_in_even_tasks(examples: DataFrame) -> tuple[DataFrame, int]:
+    """The examples in tasks of a fixed size, and their number.
+
+    The fit caches each task's vectors and reads them in every iteration. They take many times the
+    room there that they take in a file, so splits by file size would be far too large.
+    """
+    lot = F.shiftright(F.monotonically_increasing_id(), _LOT_BITS)
+    stored = materialise(examples.withColumn("lot", lot))
+    n_examples = stored.count()
+    tasks = tasks_for(examples.sparkSession, n_examples)
+    dealt = stored.repartition(tasks, "lot") if tasks > 1 else stored
+    return dealt.drop("lot"), n_examples
+
+
 def _features() -> dict[str, Column]:
     age = vehicle_age()
     return {

@@ -3,8 +3,10 @@
 import re
 
 import pytest
+from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import functions as F
 
+from lanebook.learning.risk import train_risk_model
 from lanebook.operators import dimensions
 from lanebook.operators.rows import drop_repeats
 from lanebook.operators.spreading import ROWS_PER_TASK_SETTING
@@ -80,3 +82,18 @@ def test_customer_flows_shuffle_the_visits_once(spark, small_tasks):
     moved = [("B", "A", 49_990), ("B", None, 10), (None, "A", 150_000)]
     assert rows_of(flows.drop("share")) == moved
     assert sum("vehicle_id" in columns for columns in shuffled_columns(steps[0])) == 1
+
+
+def test_the_risk_model_is_fitted_on_all_examples_in_small_tasks(
+    spark, small_tasks, tmp_path, monkeypatch
+):
+    fit = LogisticRegression.fit
+
+    def check_and_fit(regression, training):
+        assert_in_small_tasks(training.select("label"), ROWS + 2)
+        return fit(regression, training)
+
+    monkeypatch.setattr(LogisticRegression, "fit", check_and_fit)
+    decision = F.when(F.col("id") % 4 == 0, "FAILED").otherwise("KORRAS")
+    train_risk_model(fleet(spark, decision=decision), str(tmp_path / "model"))
+    assert (tmp_path / "model/stages").is_dir()
