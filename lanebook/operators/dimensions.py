@@ -10,6 +10,9 @@ from lanebook.operators.ordering import number_rows
 from lanebook.operators.rows import split_explode
 from lanebook.operators.spreading import per_key
 
+# Consecutive keys take a fraction of the room under this codec that they take under the default.
+KEY_CODEC = "zstd"
+
 
 def first_wins(df: DataFrame, key: str, attributes: Sequence[str], order: str) -> DataFrame:
     """One row per non-null key, with ``order`` and all attributes from the key's first row.
@@ -42,7 +45,7 @@ def distinct_tokens(
 def with_generated_key(values: DataFrame, key: str, start: int = 1) -> DataFrame:
     """Replace ``first_seen`` by a key that numbers the rows by it, then by their own columns."""
     others = [name for name in values.columns if name != "first_seen"]
-    return number_rows(values, key, ["first_seen", *others], start).drop("first_seen")
+    return number_rows(values, key, ["first_seen", *others], start, keep=others, codec=KEY_CODEC)
 
 
 def with_stored_key(values: DataFrame, table: DataFrame, key: str, n_values: int = 0) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType
 
 from lanebook.operators.rows import literal_rows
+from lanebook.runtime.scratch import materialise
 from lanebook.schema import INT, TEXT, columns
 
 _CHECKS = columns(domain=INT, slot=INT, table_name=TEXT, column_name=TEXT, check_kind=TEXT)
@@ -30,47 +31,69 @@ def check_keys(tables: Mapping[str, DataFrame], keys: Sequence[Key]) -> DataFram
     A key is violated by each repeat of a value, a foreign key by each row whose value the parent
     lacks. Nulls violate neither. All checks share one aggregation: a value's occurrences as a key
     (slot 0) and as each foreign key meet in one group, so no table is joined to another.
+
+    Integers meet in blocks of 64, as the bits of one number. That settles all but how many rows
+    dangle, so only a key that has such rows is counted again, value by value.
     """
     checks = [
         (domain, slot, table, key.column, "foreign" if slot else key.kind)
         for domain, key in enumerate(keys)
         for slot, table in enumerate([key.table, *key.used_by])
     ]
-    cells = reduce(
-        DataFrame.unionByName,
-        (_cells(tables[table], column, domain, slot) for domain, slot, table, column, _ in checks),
-    )
     slots = range(1 + max(len(key.used_by) for key in keys))
-    per_value = cells.groupBy("domain", "number", "text").agg(
-        F.array(*(F.count_if(F.col("slot") == slot) for slot in slots)).alias("uses")
+
+    def tally(domains: Sequence[int], *grain: str) -> DataFrame:
+        cells = (
+            _cells(tables[table], column, domain, slot)
+            for domain, slot, table, column, _ in checks
+            if domain in domains
+        )
+        return _tally(reduce(DataFrame.unionByName, cells), slots, grain)
+
+    counts = materialise(tally(range(len(keys)), "block", "text"))
+    dangling = counts.where((F.col("slot") > 0) & (F.col("n_violations") > 0))
+    if broken := [row.domain for row in dangling.collect()]:
+        settled = counts.where(~F.col("domain").isin(broken))
+        counts = settled.unionByName(tally(broken, "block", "text", "bit"))
+    listed = literal_rows(counts.sparkSession, checks, _CHECKS)
+    return listed.join(counts, ["domain", "slot"], "left").drop("domain", "slot").fillna(0)
+
+
+def _tally(cells: DataFrame, slots: Sequence[int], grain: Sequence[str]) -> DataFrame:
+    """The figures of each check. One dangling value counts against all rows of its group."""
+    in_slot = [F.col("slot") == slot for slot in slots]
+    groups = cells.groupBy("domain", *grain).agg(
+        F.array(*map(F.count_if, in_slot)).alias("uses"),
+        F.array(*(F.bit_or(F.when(i, F.col("bit")).otherwise(0)) for i in in_slot)).alias("bits"),
     )
-    uses = per_value.select(
+    uses = groups.select(
         "domain",
-        (F.col("number").isNull() & F.col("text").isNull()).alias("missing"),
-        F.col("uses")[0].alias("n_as_key"),
+        "bits",
+        (F.col("block").isNull() & F.col("text").isNull()).alias("missing"),
         F.posexplode("uses").alias("slot", "n"),
     )
-    n = F.col("n")
+    n, used, stored = F.col("n"), F.get("bits", "slot"), F.get("bits", 0)
     violations = (
         F.when(F.col("missing"), 0)
-        .when(F.col("slot") == 0, F.greatest(n - 1, F.lit(0)))
-        .when(F.col("n_as_key") == 0, n)
+        .when(F.col("slot") == 0, n - F.bit_count(stored))
+        .when(used.bitwiseAND(stored) != used, n)
     )
-    counts = uses.groupBy("domain", "slot").agg(
+    return uses.groupBy("domain", "slot").agg(
         F.sum(n).alias("n_rows"),
         F.sum(F.when(F.col("missing"), n)).alias("n_null"),
         F.sum(violations).alias("n_violations"),
     )
-    listed = literal_rows(cells.sparkSession, checks, _CHECKS)
-    return listed.join(counts, ["domain", "slot"], "left").drop("domain", "slot").fillna(0)
 
 
 def _cells(table: DataFrame, column: str, domain: int, slot: int) -> DataFrame:
     integral = isinstance(table.schema[column].dataType, IntegralType)
     cell, nothing = F.col(column), F.lit(None)
+    number = (cell if integral else nothing).cast("long")
+    place = F.coalesce(number.bitwiseAND(63), F.lit(0)).cast("int")
     return table.select(
         F.lit(domain).alias("domain"),
         F.lit(slot).alias("slot"),
-        (cell if integral else nothing).cast("long").alias("number"),
+        F.shiftright(number, 6).alias("block"),
+        F.call_function("shiftleft", F.lit(1).cast("long"), place).alias("bit"),
         (nothing if integral else cell).cast("string").alias("text"),
     )

@@ -37,9 +37,20 @@ def row_in_partition() -> Column:
     return F.monotonically_increasing_id() % (1 << ROW_BITS)
 
 
-def number_rows(df: DataFrame, name: str, order_by: Order, start: int = 1) -> DataFrame:
-    """Put a column ``name`` in front that numbers the rows from ``start`` without gaps."""
-    sliced = _sorted_slices(df, order_by)
+def number_rows(
+    df: DataFrame,
+    name: str,
+    order_by: Order,
+    start: int = 1,
+    *,
+    keep: Sequence[str] = ("*",),
+    codec: str | None = None,
+) -> DataFrame:
+    """Put a column ``name`` in front that numbers the rows from ``start`` without gaps.
+
+    Only the columns ``keep`` outlast the sort. They are stored with the Parquet ``codec`` given.
+    """
+    sliced = _sorted_slices(df, order_by, keep, codec)
     if len(sliced.inputFiles()) == 1:
         return _numbered(sliced, name, F.lit(start))
     return _numbered(sliced, name, _of_own_slice(_rows_before_slices(sliced)) + start)
@@ -123,9 +134,11 @@ def _successors_by_position(df: DataFrame, key: str, order_by: Order, where: Col
     return paired.select(*df.columns, F.when(same_key, F.col("next")).alias("next"))
 
 
-def _sorted_slices(df: DataFrame, order_by: Order) -> DataFrame:
+def _sorted_slices(
+    df: DataFrame, order_by: Order, keep: Sequence[str] = ("*",), codec: str | None = None
+) -> DataFrame:
     place = {"_slice": F.spark_partition_id(), "_row": row_in_partition()}
-    return materialise(df.orderBy(*order_by).withColumns(place))
+    return materialise(df.orderBy(*order_by).select(*keep).withColumns(place), codec=codec)
 
 
 def _numbered(sliced: DataFrame, name: str, first_of_slice: Column) -> DataFrame:

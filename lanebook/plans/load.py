@@ -67,7 +67,8 @@ def load_records(
 
 def require_sound_keys(tables: Tables) -> None:
     """Fail if any of the model's primary or foreign keys is violated."""
-    violated = check_keys(tables, DECLARED_KEYS).where(F.col("n_violations") > 0).collect()
+    with staging_area(tables["inspections"].sparkSession):
+        violated = check_keys(tables, DECLARED_KEYS).where(F.col("n_violations") > 0).collect()
     if violated:
         found = (f"{row.table_name}.{row.column_name} ({row.n_violations})" for row in violated)
         raise BrokenKeys(f"Violated keys: {', '.join(sorted(found))}.")

@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lanebook.operators.dimensions import KEY_CODEC
 from lanebook.operators.joins import lookup_join
 from lanebook.operators.keys import Key
 from lanebook.plans.normalise import Tables, posts
@@ -60,7 +61,10 @@ class StoredModel(Mapping[str, ParquetTable]):
     def draft(self, run_id: str) -> Model:
         """The tables of one load, whether or not it is complete."""
         folder = f"{self.folder}/loads/{run_id}"
-        return {name: ParquetTable(self.spark, f"{folder}/{name}", MODEL[name]) for name in MODEL}
+        return {
+            name: ParquetTable(self.spark, f"{folder}/{name}", MODEL[name], codec=KEY_CODEC)
+            for name in MODEL
+        }
 
     def adopt(self, run_id: str) -> None:
         """Make a complete load the current one. Adopting an earlier load rolls the model back."""

@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from lanebook.operators import dimensions
 from lanebook.operators.joins import lookup_join
 from lanebook.operators.rows import split_explode
+from lanebook.operators.spreading import per_key
 from lanebook.runtime.parallel import in_background
 from lanebook.runtime.scratch import materialise
 from lanebook.schema import (
@@ -37,8 +38,10 @@ _POST_KEYS = "posts"
 
 
 def vehicle_rows(records: DataFrame, _: Tables | None = None) -> DataFrame:
-    first = dimensions.first_wins(records, "vehicle_id", VEHICLE_ATTRIBUTES, "src_order")
-    return first.drop("src_order")
+    def firsts(rows: DataFrame) -> DataFrame:
+        return dimensions.first_wins(rows, "vehicle_id", VEHICLE_ATTRIBUTES, "src_order")
+
+    return per_key(records.dropna(subset="vehicle_id"), ["vehicle_id"], firsts).drop("src_order")
 
 
 def station_rows(records: DataFrame, _: Tables | None = None) -> DataFrame:
@@ -83,12 +86,19 @@ def defect_links(records: DataFrame, built: Tables) -> DataFrame:
     lists = records.dropna(subset=list(VISIT)).select(
         "src_order", *VISIT, own.alias("own"), "defects"
     )
-    visit = ["station_employee_id", "vehicle_id", "inspected_on"]
+    # The vehicle leads because a sort is fastest when its first column tells most rows apart.
+    visit = ["vehicle_id", "station_employee_id", "inspected_on"]
+
+    def distinct_defects(rows: DataFrame) -> DataFrame:
+        keyed = lookup_join(defect_codes(rows), built["defects"], ["defect_code"])
+        return dimensions.distinct_values(keyed, [*visit, "own", "defect_id"], "src_order")
+
+    # Lists travel whole and are split in the task that also gets their visit's inspections.
     placed = _with_post_key(lists.dropna(subset="defects"), built)
-    keyed = lookup_join(defect_codes(placed), built["defects"], ["defect_code"])
-    found = dimensions.distinct_values(keyed, [*visit, "own", "defect_id"], "src_order")
+    found = per_key(placed, visit, distinct_defects, more_rows=built["inspections"].count())
+    inspections = built["inspections"].hint("merge")
     # The inspection implies its visit. Grouping by that too reuses the join's partitioning.
-    links = found.join(built["inspections"], visit).groupBy(*visit, "defect_id", "inspection_id")
+    links = found.join(inspections, visit).groupBy(*visit, "defect_id", "inspection_id")
     return links.agg(
         F.min("first_seen").alias("first_seen"), F.bool_or(F.col("own") == own).alias("exact_match")
     ).drop(*visit)

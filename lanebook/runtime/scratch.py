@@ -44,14 +44,14 @@ def scratch_path(spark: SparkSession, label: str) -> str:
     return f"{_staging_folder.get() or _application_folder(spark)}/{unique_name(label)}"
 
 
-def materialise(df: DataFrame, path: str | None = None) -> DataFrame:
+def materialise(df: DataFrame, path: str | None = None, codec: str | None = None) -> DataFrame:
     """Compute ``df`` once and return a scan of the stored result.
 
     To carry a result out of a staging area, give a ``scratch_path`` taken before it began.
     """
     spark = df.sparkSession
     path = path or scratch_path(spark, "step")
-    df.write.parquet(path)
+    df.write.parquet(path, compression=codec)
     return spark.read.schema(df.schema).parquet(files.literal(path))
 
 

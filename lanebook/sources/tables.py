@@ -1,6 +1,6 @@
 """Typed tables that can be created, replaced, appended to and read."""
 
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
@@ -16,6 +16,7 @@ class ParquetTable:
     spark: SparkSession
     path: str
     schema: StructType
+    codec: str | None = field(default=None, kw_only=True)
 
     def create(self) -> None:
         """Make the table, empty but typed, unless it is there."""
@@ -33,7 +34,7 @@ class ParquetTable:
         return self.spark.read.schema(self.schema).parquet(files.literal(self.path))
 
     def _save(self, writer: DataFrameWriter) -> None:
-        writer.parquet(self.path)
+        writer.parquet(self.path, compression=self.codec)
 
 
 @dataclass(frozen=True)

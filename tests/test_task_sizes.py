@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from lanebook.learning.risk import train_risk_model
 from lanebook.operators import dimensions
+from lanebook.operators.keys import Key, check_keys
 from lanebook.operators.rows import drop_repeats
 from lanebook.operators.spreading import ROWS_PER_TASK_SETTING
-from lanebook.plans import model, returns
+from lanebook.plans import load, model, normalise, returns
 from lanebook.plans.merge import merge_records
 from lanebook.schema import MODEL
 from tests.support import PLAIN_RECORD, plan_of, rows_of, session_settings, stored_steps, table
@@ -97,3 +98,38 @@ def test_the_risk_model_is_fitted_on_all_examples_in_small_tasks(
     decision = F.when(F.col("id") % 4 == 0, "FAILED").otherwise("KORRAS")
     train_risk_model(fleet(spark, decision=decision), str(tmp_path / "model"))
     assert (tmp_path / "model/stages").is_dir()
+
+
+def test_vehicles_are_built_in_small_tasks(spark, small_tasks):
+    assert_in_small_tasks(normalise.vehicle_rows(fleet(spark)))
+
+
+def test_defect_lists_are_shuffled_once_and_unsplit(spark, small_tasks, tmp_path):
+    records = fleet(spark)
+    target = model.open_model(spark, str(tmp_path))
+    tables = load.load_records(records, target, only=set(MODEL) - {"inspection_defects"})
+    links = normalise.defect_links(records, tables)
+    (lists,) = (columns for columns in shuffled_columns(links) if "own" in columns)
+    assert "defects" in lists
+    assert links.where("exact_match").count() == 3 * ROWS
+
+
+def test_generating_keys_does_not_store_the_order_of_appearance(spark):
+    values = table(spark, "value string, first_seen long", [("a", 9), ("b", 4)])
+    with stored_steps() as steps:
+        assert rows_of(dimensions.with_generated_key(values, "key")) == [(1, "b"), (2, "a")]
+    assert not any("first_seen" in step.columns for step in steps)
+
+
+def test_keys_checked_in_blocks_are_still_counted_exactly(spark):
+    edges = [-(2**63), -65, -64, -1, 0, 63, 64, 2**63 - 1]
+    tables = {
+        "parent": table(spark, "id long", [*edges, 63, 63, -1, None]),
+        "sound": table(spark, "id long", [*edges, 0, None]),
+        "broken": table(spark, "id long", [*edges, 1, 1, -2, 500]),
+    }
+    with stored_steps() as steps:
+        checks = check_keys(tables, [Key("parent", "id", used_by=["sound", "broken"])])
+    found = rows_of(checks, "table_name", "n_rows", "n_null", "n_violations")
+    assert found == [("broken", 12, 0, 4), ("parent", 12, 1, 3), ("sound", 10, 1, 0)]
+    assert "block" in shuffled_columns(steps[0])[0]
