@@ -8,7 +8,7 @@ Stations are distinct (name, code) pairs, but records reach them by code alone.
 names therefore has its inspections under both.
 """
 
-from collections.abc import Callable, Collection, Mapping
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -76,11 +76,12 @@ def inspection_defect_rows(records: DataFrame, built: Tables) -> DataFrame:
     return defect_links(records, built).drop("exact_match")
 
 
-def defect_links(records: DataFrame, built: Tables) -> DataFrame:
+def defect_links(records: DataFrame, built: Tables, carry: Sequence[str] = ()) -> DataFrame:
     """Link each record's defects to every inspection of its visit, whatever its decision and kind.
 
     A passed re-test thus inherits the defects of that day's failed test. ``exact_match`` tells
-    whether some record behind the link has the inspection's own decision and kind.
+    whether some record behind the link has the inspection's own decision and kind. ``carry`` names
+    columns of the inspection to keep with each link, which spares joining to it again.
     """
     own = F.struct("decision", "kind")
     lists = records.dropna(subset=list(VISIT)).select(
@@ -98,10 +99,11 @@ def defect_links(records: DataFrame, built: Tables) -> DataFrame:
     found = per_key(placed, visit, distinct_defects, more_rows=built["inspections"].count())
     inspections = built["inspections"].hint("merge")
     # The inspection implies its visit. Grouping by that too reuses the join's partitioning.
-    links = found.join(inspections, visit).groupBy(*visit, "defect_id", "inspection_id")
+    implied = dict.fromkeys([*visit, *carry])
+    links = found.join(inspections, visit).groupBy(*implied, "defect_id", "inspection_id")
     return links.agg(
         F.min("first_seen").alias("first_seen"), F.bool_or(F.col("own") == own).alias("exact_match")
-    ).drop(*visit)
+    ).select("defect_id", "inspection_id", "first_seen", "exact_match", *carry)
 
 
 def defect_codes(records: DataFrame) -> DataFrame:

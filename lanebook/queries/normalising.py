@@ -118,12 +118,12 @@ def inspection_defect_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     records = inputs.usable_records(spark, data_dir)
     tables = _load(records, "defects", *_FACT_TABLES)
-    path = scratch_path(spark, "inspection_defects")
-    with staging_area(spark):
-        links = with_generated_key(normalise.defect_links(records, tables), "inspection_defect_id")
-        bridge = replace_table(links, path)
-    coded = lookup_join(bridge, tables["defects"], ["defect_id"])
-    return coded.join(model.placed_inspections(tables), "inspection_id").select(
+    shown = MODEL["inspections"].names[1:]
+    links = normalise.defect_links(records, tables, carry=shown)
+    keyed = with_generated_key(links, "inspection_defect_id")
+    replace_table(keyed.drop(*shown), scratch_path(spark, "inspection_defects"))
+    coded = lookup_join(keyed, tables["defects"], ["defect_id"])
+    return model.placed_inspections({**tables, "inspections": coded}).select(
         "inspection_defect_id", "station_name", *INSPECTION, "defect_code", "exact_match"
     )
 

@@ -13,6 +13,7 @@ from lanebook.operators.rows import drop_repeats
 from lanebook.operators.spreading import ROWS_PER_TASK_SETTING
 from lanebook.plans import load, model, normalise, returns
 from lanebook.plans.merge import merge_records
+from lanebook.queries.normalising import inspection_defect_links
 from lanebook.schema import MODEL
 from tests.support import PLAIN_RECORD, plan_of, rows_of, session_settings, stored_steps, table
 
@@ -133,3 +134,15 @@ def test_keys_checked_in_blocks_are_still_counted_exactly(spark):
     found = rows_of(checks, "table_name", "n_rows", "n_null", "n_violations")
     assert found == [("broken", 12, 0, 4), ("parent", 12, 1, 3), ("sound", 10, 1, 0)]
     assert "block" in shuffled_columns(steps[0])[0]
+
+
+def test_defect_links_are_shown_without_shuffling_the_inspections_again(spark, tmp_path):
+    fleet(spark, 2).write.parquet(str(tmp_path / "inspection_records.parquet"))
+    with stored_steps() as steps:
+        links = inspection_defect_links(spark, str(tmp_path))
+    assert not any("/inspections/" in file for file in links.inputFiles())
+    bridge = steps[-1]
+    assert bridge.columns == [*MODEL["inspection_defects"].names, "exact_match"]
+    assert rows_of(bridge) == [(i + 1, i % 3 + 1, i // 3 + 1, True) for i in range(6)]
+    shown = rows_of(links, "inspection_defect_id", "defect_code", "vehicle_id")
+    assert shown == [(i + 1, f"D{i % 3 + 1}", i // 3) for i in range(6)]
