@@ -146,3 +146,13 @@ def test_defect_links_are_shown_without_shuffling_the_inspections_again(spark, t
     assert rows_of(bridge) == [(i + 1, i % 3 + 1, i // 3 + 1, True) for i in range(6)]
     shown = rows_of(links, "inspection_defect_id", "defect_code", "vehicle_id")
     assert shown == [(i + 1, f"D{i % 3 + 1}", i // 3) for i in range(6)]
+
+
+def test_inspections_are_built_in_small_tasks(spark, small_tasks):
+    built = {
+        "stations": table(spark, MODEL["stations"].toDDL(), [(1, "North", "A")]),
+        "station_employees": table(spark, MODEL["station_employees"].toDDL(), [(1, 1, 1)]),
+    }
+    twice = fleet(spark, 2 * ROWS, vehicle_id=F.col("id") % ROWS)
+    inspections = normalise.inspection_rows(twice, built)
+    assert_in_small_tasks(inspections.where("first_seen = vehicle_id"))
